@@ -1,0 +1,126 @@
+"""Real-time popularity of categories: the running ranking of the year, and sudden spikes."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from postflow.functions.utc import DAY, HOUR, slot_number, slot_start, utc_day, utc_year
+from postflow.operators.decoding import decode_messages
+from postflow.sources.batch_tables import days_of
+from postflow.streaming.job import StreamJob, all_messages
+
+HOURS_PER_DAY = DAY // HOUR
+
+
+class YearlyCategoryRanking(StreamJob):
+    """All categories of each UTC year, ranked by their pins so far."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.ranking = self._keyed_table(
+            "ranking",
+            "year int, category string, rank int, n_pins bigint, share double, last_seen timestamp",
+            "year",
+            "category",
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return (
+            decode_messages(stream, ["category"], keep=["timestamp"])
+            .where(F.isnotnull("category"))
+            .select(
+                utc_year("timestamp").alias("year"),
+                "category",
+                F.lit(1).alias("n_pins"),
+                F.col("timestamp").alias("last_seen"),
+            )
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.ranking.read(before=batch_id, columns=["n_pins", "last_seen"])
+        totals = (
+            batch.unionByName(stored)
+            .groupBy("year", "category")
+            .agg(F.sum("n_pins").alias("n_pins"), F.max("last_seen").alias("last_seen"))
+        )
+        year = Window.partitionBy("year")
+        ranked = totals.withColumns(
+            {
+                "rank": F.row_number().over(year.orderBy(F.desc("n_pins"), "category")),
+                "share": F.col("n_pins") / F.sum("n_pins").over(year),
+            }
+        )
+        self.ranking.upsert(ranked, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.ranking.read()
+
+
+class CategorySpikes(StreamJob):
+    """Alerts for the hours in which a category gets far more posts than over the day before.
+
+    A spike has ``min_pins`` posts or more, and over ``factor`` times the hourly mean of the 24 hours
+    before it. The feed's first 24 hours have nothing to compare with. Late messages can raise an
+    alert or withdraw one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, min_pins: int = 3, factor: int = 4
+    ):
+        super().__init__(spark, folder)
+        self.min_pins = min_pins
+        self.factor = factor
+        hourly = "hour_start timestamp, category string, n_pins bigint, day date"
+        self.hourly = self._keyed_table("hourly", hourly, "hour_start", "category")
+        self.alerts = self._keyed_table("alerts", f"{hourly}, n_previous_24h bigint", "hour_start", "category")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return decode_messages(stream, ["category"], keep=["timestamp"]).select(
+            slot_start("timestamp", HOUR).alias("hour_start"), "category", utc_day("timestamp").alias("day")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(*self.hourly.key).agg(F.count("*").alias("n_pins"))
+        self.hourly.accumulate(totals, batch_id, n_pins=F.sum)
+
+        # A count bears on its own hour and the next 24. The feed's former first day is judged again
+        # too, in case an even earlier message has now given it something to compare with.
+        changed = days_of(self.hourly.read_batch(batch_id)) | self._first_day(before=batch_id)
+        due = changed | {day + DAY for day in changed}
+        spikes = self._spikes(self.hourly.read(due | {day - DAY for day in due}))
+        self.alerts.upsert(
+            spikes.where(F.col("day").isin(due)), batch_id, replacing=self.alerts.read(due, before=batch_id)
+        )
+
+    def read(self) -> DataFrame:
+        return self.alerts.read().drop("day")
+
+    def _first_day(self, before: int) -> set[date]:
+        if not self.hourly.has_batches(before):
+            return set()
+        return days_of(self.hourly.keys_ever_stored(before).orderBy("day").limit(1))
+
+    def _spikes(self, hourly: DataFrame) -> DataFrame:
+        hour = slot_number("hour_start", HOUR)
+        first_hour = self.hourly.keys_ever_stored().agg(F.min(hour)).scalar()
+        day_before = Window.partitionBy("category").orderBy(hour).rangeBetween(-HOURS_PER_DAY, -1)
+        return (
+            hourly.where(F.isnotnull("category"))
+            .withColumn("n_previous_24h", F.coalesce(F.sum("n_pins").over(day_before), F.lit(0)))
+            .where(hour >= first_hour + HOURS_PER_DAY)
+            .where(F.col("n_pins") >= self.min_pins)
+            .where(F.col("n_pins") * HOURS_PER_DAY > F.col("n_previous_24h") * self.factor)
+        )
+
+
+def stream_category_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's ranking of categories once the whole topic has been consumed."""
+    return YearlyCategoryRanking(spark).run(all_messages(spark, data_dir))
+
+
+def stream_category_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that stand once the whole topic has been consumed."""
+    return CategorySpikes(spark).run(all_messages(spark, data_dir))

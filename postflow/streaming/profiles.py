@@ -1,0 +1,162 @@
+"""Real-time popularity of profiles, from their posts. Undecodable messages count as posts too."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postflow.functions.counts import followers
+from postflow.functions.utc import DAY, slot_start, utc_day
+from postflow.operators.decoding import decode_messages
+from postflow.operators.popularity import popularity_measures, profile_popularity, recommend_profiles
+from postflow.operators.ranking import last_per_key
+from postflow.schema import MESSAGE_ENVELOPE, MESSAGE_POSITION
+from postflow.sources.batch_tables import days_of
+from postflow.sources.dataset import read_table
+from postflow.streaming.job import StreamJob, all_messages
+
+POPULARITY_SCHEMA = "window_start timestamp, profile_id bigint, n_pins bigint, max_followers bigint"
+
+
+def posts_with_followers(messages: DataFrame) -> DataFrame:
+    """The envelope of each message that has a poster, and the ``followers`` that it reports."""
+    posts = decode_messages(messages.where(F.isnotnull("profile_id")), ["follower_count"])
+    return posts.select(*MESSAGE_ENVELOPE, followers().alias("followers"))
+
+
+class DailyPopularity(StreamJob):
+    """Each profile's posts and largest follower count per UTC day, corrected by any late message."""
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        super().__init__(spark, folder)
+        self.popularity = self._keyed_table(
+            "popularity", f"{POPULARITY_SCHEMA}, day date", "window_start", "profile_id"
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return posts_with_followers(stream).select(
+            slot_start("timestamp", DAY).alias("window_start"),
+            utc_day("timestamp").alias("day"),
+            "profile_id",
+            "followers",
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        totals = batch.groupBy(*self.popularity.key).agg(*popularity_measures())
+        self.popularity.accumulate(totals, batch_id, n_pins=F.sum, max_followers=F.max)
+
+    def read(self) -> DataFrame:
+        return self.popularity.read().drop("day")
+
+
+class DailyRecommendations(DailyPopularity):
+    """Each day's ``k`` most popular profiles.
+
+    Popularity never falls within a day, so the new leaders are among the old leaders and the
+    profiles that the batch changed. The rest of the day is not ranked again.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, k: int = 10):
+        super().__init__(spark, folder)
+        self.k = k
+        self.leaders = self._keyed_table(
+            "leaders", f"{POPULARITY_SCHEMA}, day date, rank int", "window_start", "rank"
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        contenders = self.popularity.read_batch(batch_id)
+        if self.leaders.has_batches(before=batch_id):
+            holders = self.leaders.read(days_of(contenders), before=batch_id)
+            both = recommend_profiles(contenders, self.k).unionByName(holders)
+            contenders = last_per_key(both, self.popularity.key, ["n_pins"])
+        self.leaders.upsert(recommend_profiles(contenders, self.k), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.leaders.read().select("window_start", "rank", "profile_id", "n_pins", "max_followers")
+
+
+class ClosedPopularityWindows(StreamJob):
+    """Publishes each window's popularity once, when the watermark has passed it.
+
+    Later messages are dropped and the window's state is freed, so a published row never changes.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        window: str = "1 day",
+        watermark: str = "1 hour",
+    ):
+        super().__init__(spark, folder)
+        self.window = window
+        self.watermark = watermark
+        self.closed = self._append_table("closed", POPULARITY_SCHEMA)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return profile_popularity(posts_with_followers(stream), window=self.window, watermark=self.watermark)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.closed.append(batch, batch_id)
+
+    def read(self) -> DataFrame:
+        return self.closed.read()
+
+
+class ProfileStates(StreamJob):
+    """One current row per profile: its posts so far, latest follower count and account details.
+
+    This state grows with the profiles and not with time, so it lives in Spark's state store.
+    """
+
+    output_mode = "update"
+
+    def __init__(self, accounts: DataFrame, folder: str | None = None):
+        super().__init__(accounts.sparkSession, folder)
+        self.accounts = accounts
+        self.states = self._keyed_table(
+            "states",
+            """profile_id bigint, handle string, country string, n_pins bigint,
+            first_seen timestamp, last_seen timestamp, followers bigint""",
+            "profile_id",
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        reading = F.when(F.isnotnull("followers"), F.struct("timestamp", *MESSAGE_POSITION, "followers"))
+        return (
+            posts_with_followers(stream)
+            .groupBy("profile_id")
+            .agg(
+                F.count("*").alias("n_pins"),
+                F.min("timestamp").alias("first_seen"),
+                F.max("timestamp").alias("last_seen"),
+                F.max(reading)["followers"].alias("followers"),
+            )
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.states.upsert(batch.join(self.accounts, "profile_id", "left"), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.states.read()
+
+
+def stream_profile_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile's daily popularity once the whole topic has been consumed."""
+    return DailyPopularity(spark).run(all_messages(spark, data_dir))
+
+
+def stream_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's ten profiles to recommend once the whole topic has been consumed."""
+    return DailyRecommendations(spark).run(all_messages(spark, data_dir))
+
+
+def stream_closed_popularity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily popularity for the days that ended an hour or more before the topic's newest post."""
+    return ClosedPopularityWindows(spark).run(all_messages(spark, data_dir))
+
+
+def stream_profile_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recommender's row for each profile once the whole topic has been consumed."""
+    return ProfileStates(read_table(spark, data_dir, "user_profiles")).run(all_messages(spark, data_dir))
