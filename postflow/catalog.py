@@ -1,0 +1,121 @@
+"""Every ready-made query by name. Each takes a session and a dataset's folder."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from postflow.models import (
+    category_classifier,
+    profile_segments,
+    taste_recommender,
+    volume_forecast,
+)
+from postflow.plans import (
+    adhoc,
+    archive_files,
+    categories,
+    data_quality,
+    delivery,
+    engagement,
+    ingest,
+    merged_tables,
+    profiles,
+    recommendations,
+    reconciliation,
+    repins,
+    serving_loads,
+    sketches,
+    tags,
+)
+from postflow.streaming import (
+    consumers,
+    live_categories,
+    live_engagement,
+    live_profiles,
+    paths,
+    routing,
+    sessions,
+)
+
+_QUERIES = (
+    ingest.ingest_validate_publish,
+    ingest.ingest_quarantine_rejects,
+    ingest.ingest_error_rates,
+    consumers.archive_topic_to_json,
+    consumers.stream_clean_to_table,
+    consumers.query_realtime_table,
+    consumers.replay_topic_from_time,
+    archive_files.scan_archive_files,
+    archive_files.batch_clean_json_files,
+    archive_files.infer_archive_schema,
+    archive_files.archive_compact_files,
+    reconciliation.archive_catch_up_from_topic,
+    reconciliation.history_plus_realtime_counts,
+    serving_loads.batch_load_serving_table,
+    serving_loads.serving_incremental_load,
+    serving_loads.serving_backfill_follower_counts,
+    serving_loads.preview_clean_pins,
+    merged_tables.serving_upsert_latest_pin,
+    merged_tables.category_counts_incremental_merge,
+    merged_tables.profile_follower_history,
+    paths.batch_path_end_to_end,
+    paths.stream_path_end_to_end,
+    paths.both_paths_from_one_topic,
+    adhoc.adhoc_sql_serving_table,
+    adhoc.adhoc_sql_country_categories,
+    adhoc.adhoc_search_pins,
+    data_quality.decode_topic_messages,
+    data_quality.payload_schema_drift,
+    data_quality.missing_value_report,
+    data_quality.cleaning_rule_effects,
+    data_quality.scale_follower_counts,
+    data_quality.follower_count_audit,
+    data_quality.repeated_pin_report,
+    data_quality.download_audit,
+    delivery.topic_partition_health,
+    delivery.topic_offset_gaps,
+    delivery.archive_lag_by_day,
+    categories.category_popularity,
+    categories.top_category_per_year,
+    categories.category_monthly_trend,
+    categories.category_rolling_reach,
+    categories.category_media_totals,
+    tags.top_tags_per_category,
+    tags.trending_tags,
+    tags.related_tags,
+    profiles.follower_distribution,
+    profiles.top_profiles_per_category,
+    profiles.rising_profiles,
+    profiles.profile_cohort_retention,
+    engagement.category_engagement,
+    engagement.engagement_by_follower_band,
+    engagement.profile_influence_rank,
+    repins.most_repinned_images,
+    repins.repin_families,
+    recommendations.similar_profiles,
+    recommendations.personal_profile_recommendations,
+    sketches.approx_distinct_reach,
+    sketches.approx_follower_quantiles,
+    sketches.approx_frequent_tags,
+    routing.stream_clean_with_dead_letters,
+    routing.stream_drop_retries,
+    routing.stream_route_late_messages,
+    live_profiles.stream_profile_popularity,
+    live_profiles.stream_profile_recommendations,
+    live_profiles.stream_closed_popularity_windows,
+    live_profiles.stream_profile_latest_state,
+    live_categories.stream_category_year_to_date,
+    live_categories.stream_category_spikes,
+    live_engagement.stream_sliding_profile_engagement,
+    live_engagement.stream_approx_profile_audience,
+    live_engagement.stream_first_hour_engagement,
+    sessions.stream_posting_sessions,
+    category_classifier.predict_pin_category,
+    taste_recommender.learn_profile_recommendations,
+    volume_forecast.forecast_category_volume,
+    profile_segments.segment_profiles,
+)
+
+QUERIES: dict[str, Callable[..., DataFrame]] = {query.__name__: query for query in _QUERIES}

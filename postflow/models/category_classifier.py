@@ -1,7 +1,7 @@
 """Predicting a pin's category from its words and tags.
 
-The model is a sparse form of naive Bayes: a table of the terms that are significantly more common
-in a category than elsewhere, each with the logarithm of that ratio. Training is a count and
+The model is a sparse form of naive Bayes: each term speaks for the category in which it most
+exceeds its expected count, with the logarithm of that ratio as its weight. Training is a count and
 prediction a join, so neither the vocabulary nor the categories have to fit on one machine.
 """
 
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import distinct_tags, distinct_words
 from postflow.functions.utc import midnight
+from postflow.operators.ranking import last_per_key
 from postflow.operators.skew import HotKeys
 from postflow.sources.dataset import read_table
-from postflow.workspace import checkpointed, staged
+from postflow.workspace import staged
 
-# A term speaks for a category if it exceeds its expected count by this many standard deviations.
+# A term is kept only if it exceeds its expected count by this many standard deviations.
 SIGNIFICANCE = 3
 
 # Weights are whole millionths. Their sums then cannot depend on the order of addition, so equal
@@ -35,47 +36,52 @@ def _terms() -> Column:
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """``term, label, weight`` rows, and the ``fallback`` for pins without any of these terms."""
+    """A ``label`` and ``weight`` per ``term``, and the ``fallback`` for pins without such terms."""
 
     weights: DataFrame
     fallback: str | None
-    common_terms: HotKeys
 
     @classmethod
     def train(cls, pins: DataFrame) -> CategoryModel:
         """Learn from raw pins that have a category."""
-        counts = checkpointed(
+        counts = staged(
             pins.select(F.col("category").alias("label"), F.explode(_terms()).alias("term"))
             .groupBy("term", "label")
             .count()
+        )
+        labels = staged(counts.groupBy("label").agg(F.sum("count").alias("label_total")))
+        label_share = F.col("label_total") / labels.agg(F.sum("label_total")).scalar()
+        observed, expected = F.col("count"), F.col("expected")
+        compared = (
+            HotKeys.find(counts, "label")
+            .join(counts, labels)
             .withColumn("term_total", F.sum("count").over(Window.partitionBy("term")))
+            .withColumn("expected", F.col("term_total") * label_share)
+            .withColumn("excess", observed - expected)
         )
-        grand_total = counts.agg(F.sum("count")).scalar()
-        label_totals = staged(counts.groupBy("label").agg(F.sum("count").alias("label_total")))
-        observed, expected = F.col("count"), F.col("term_total") * (F.col("label_total") / grand_total)
-        weights = (
-            counts.join(label_totals, "label")
-            .where(observed > expected + SIGNIFICANCE * F.sqrt(expected))
-            .select("term", "label", F.ceil(F.log((observed + 1) / (expected + 1)) * _WEIGHT_UNITS).alias("weight"))
+        weight = F.ceil(F.log((observed + 1) / (expected + 1)) * _WEIGHT_UNITS)
+        weights = staged(
+            last_per_key(compared, ["term"], ["excess", "label"])
+            .where(F.col("excess") > SIGNIFICANCE * F.sqrt(expected))
+            .select("term", "label", weight.alias("weight"), "term_total")
         )
         commonest = pins.groupBy("category").count().orderBy(F.desc("count"), "category").first()
-        term_totals = counts.select("term", "term_total").distinct()
-        return cls(
-            staged(weights),
-            commonest["category"] if commonest else None,
-            HotKeys.from_counts(term_totals, "term", "term_total"),
-        )
+        return cls(weights, commonest["category"] if commonest else None)
 
     def predict(self, pins: DataFrame, *keep: str) -> DataFrame:
-        """``predicted_category`` for each pin, with the columns to ``keep``, which must identify it."""
-        terms = pins.select(*keep, F.explode_outer(_terms()).alias("term"))
+        """Each pin's ``predicted_category``, beside the columns to ``keep``, which identify it."""
+        terms = pins.select(*keep, F.posexplode_outer(_terms()).alias("place", "term"))
+        common_terms = HotKeys.from_counts(self.weights, "term", "term_total")
+        stands_for_pin = F.coalesce("place", F.lit(0)) == 0
         scores = (
-            self.common_terms.join(terms, self.weights, "left")
+            common_terms.join(terms, self.weights, "left")
+            .where(F.isnotnull("label") | stands_for_pin)
+            .repartition(*keep)
             .groupBy(*keep, "label")
             .agg(F.sum("weight").alias("score"))
         )
-        best = F.max(F.struct("score", "label"))["label"]
-        return scores.groupBy(*keep).agg(F.coalesce(best, F.lit(self.fallback)).alias("predicted_category"))
+        best = F.coalesce(F.max(F.struct("score", "label"))["label"], F.lit(self.fallback))
+        return scores.groupBy(*keep).agg(best.alias("predicted_category"))
 
 
 def predict_pin_category(

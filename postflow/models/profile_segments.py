@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators.ranking import top_k
 from postflow.sources.dataset import read_table
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 # The most used categories get a dimension each. Any others share a few more by hash, which keeps
 # the vectors bounded whatever producers send as a category.
@@ -20,10 +20,12 @@ MAX_ITERATIONS = 50
 
 
 def category_mixes(pins: DataFrame) -> DataFrame:
-    """``profile_id, n_pins, top_category, mix``, where the mix is a vector of shares per category."""
-    counts = checkpointed(pins.groupBy("profile_id", "category").agg(F.count("*").alias("n_pins")))
-    commonest = top_k(counts.groupBy("category").count(), [], [F.desc("count"), "category"], OWN_DIMENSIONS)
-    own = checkpointed(commonest.select("category", (F.col("rank") - 1).alias("dimension")))
+    """``profile_id, n_pins, top_category, mix``; the mix is a vector of shares per category."""
+    counts = staged(pins.groupBy("profile_id", "category").agg(F.count("*").alias("n_pins")))
+    commonest = top_k(
+        counts.groupBy("category").count(), [], [F.desc("count"), "category"], OWN_DIMENSIONS
+    )
+    own = staged(commonest.select("category", (F.col("rank") - 1).alias("dimension")))
     n_own = own.count()
     size = n_own if n_own < OWN_DIMENSIONS else OWN_DIMENSIONS + SHARED_DIMENSIONS
     shared = OWN_DIMENSIONS + F.pmod(F.hash("category"), F.lit(SHARED_DIMENSIONS))
@@ -31,7 +33,10 @@ def category_mixes(pins: DataFrame) -> DataFrame:
     cells = (
         counts.join(F.broadcast(own), "category", "left")
         .groupBy("profile_id", F.coalesce("dimension", shared).alias("dimension"))
-        .agg(F.sum("n_pins").alias("n_pins"), F.min(F.struct(-F.col("n_pins"), "category")).alias("top"))
+        .agg(
+            F.sum("n_pins").alias("n_pins"),
+            F.min(F.struct(-F.col("n_pins"), "category")).alias("top"),
+        )
     )
     profiles = cells.groupBy("profile_id").agg(
         F.sum("n_pins").alias("n_pins"),
@@ -40,16 +45,21 @@ def category_mixes(pins: DataFrame) -> DataFrame:
     )
     shares = F.transform(
         F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda dimension: F.coalesce(F.try_element_at("cells", dimension), F.lit(0)) / F.col("n_pins"),
+        lambda dimension: F.coalesce(F.try_element_at("cells", dimension), F.lit(0))
+        / F.col("n_pins"),
     )
     return profiles.withColumn("mix", array_to_vector(shares)).drop("cells")
 
 
 def segment_profiles(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:
     """Each profile's number of pins, main category and interest segment, numbered from 0."""
-    pins = read_table(spark, data_dir, "pin_events").where(F.isnotnull("profile_id") & F.isnotnull("category"))
-    profiles = checkpointed(category_mixes(pins))
+    pins = read_table(spark, data_dir, "pin_events").where(
+        F.isnotnull("profile_id") & F.isnotnull("category")
+    )
+    profiles = staged(category_mixes(pins))
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0)).drop("mix")
-    k_means = KMeans(k=segments, seed=0, maxIter=MAX_ITERATIONS, featuresCol="mix", predictionCol="segment")
+    k_means = KMeans(
+        k=segments, seed=0, maxIter=MAX_ITERATIONS, featuresCol="mix", predictionCol="segment"
+    )
     return k_means.fit(profiles).transform(profiles).drop("mix")

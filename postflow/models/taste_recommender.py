@@ -18,7 +18,7 @@ from postflow.operators.shortlists import first_unmet
 from postflow.operators.skew import HotKeys
 from postflow.plans.engagement import each_once
 from postflow.sources.dataset import read_table
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 MAX_TASTES = 128
 REFINEMENTS = 2
@@ -35,7 +35,7 @@ class _Links:
     """``viewer_id, profile_id, weight``, where repeated interactions add less and less."""
 
     def __init__(self, interactions: DataFrame):
-        self.rows = checkpointed(
+        self.rows = staged(
             each_once(interactions, "viewer_id", "profile_id")
             .groupBy("viewer_id", "profile_id")
             .agg(F.ceil(100 * F.log1p(F.count("*"))).alias("weight"))
@@ -48,22 +48,26 @@ class _Links:
 
     def viewer_tastes(self, profile_tastes: DataFrame) -> DataFrame:
         """Each viewer takes the taste that they give the most weight to."""
-        weights = self.labelled("profile_id", profile_tastes).groupBy("viewer_id", "taste").sum("weight")
-        return checkpointed(weights.groupBy("viewer_id").agg(_strongest("sum(weight)")))
+        weights = (
+            self.labelled("profile_id", profile_tastes).groupBy("viewer_id", "taste").sum("weight")
+        )
+        return staged(weights.groupBy("viewer_id").agg(_strongest("sum(weight)")))
 
     def profile_tastes(self, viewer_tastes: DataFrame) -> DataFrame:
         """Each profile takes the taste that gives it the most weight beyond its fair share.
 
         Without that correction the largest taste would swallow the others.
         """
-        weights = checkpointed(
+        weights = staged(
             self.labelled("viewer_id", viewer_tastes)
             .groupBy("profile_id", "taste")
             .agg(F.sum("weight").alias("weight"))
         )
         total = weights.agg(F.sum("weight")).scalar()
         taste_totals = weights.groupBy("taste").agg(F.sum("weight").alias("taste_total"))
-        fair = F.sum("weight").over(Window.partitionBy("profile_id")) * (F.col("taste_total") / total)
+        fair = (
+            F.sum("weight").over(Window.partitionBy("profile_id")) * (F.col("taste_total") / total)
+        )
         return (
             weights.join(F.broadcast(taste_totals.limit(MAX_TASTES)), "taste")
             .withColumn("excess", F.col("weight") - fair)
@@ -73,13 +77,13 @@ class _Links:
 
 
 def recommend_by_taste(interactions: DataFrame, k: int = 10) -> DataFrame:
-    """``viewer_id, rank, profile_id, score``: each viewer's best ``k`` profiles that are new to them.
+    """``viewer_id, rank, profile_id, score`` for the best ``k`` profiles new to each viewer.
 
     A score is the profile's number of viewers with the same taste, plus a fraction that grows with
     its whole audience.
     """
     links = _Links(interactions)
-    audiences = checkpointed(links.rows.groupBy("profile_id").agg(F.count("*").alias("audience")))
+    audiences = staged(links.rows.groupBy("profile_id").agg(F.count("*").alias("audience")))
     seeds = top_k(audiences, [], [F.desc("audience"), "profile_id"], MAX_TASTES)
     tastes = links.viewer_tastes(seeds.select("profile_id", F.col("rank").alias("taste")))
     for _ in range(REFINEMENTS):
@@ -100,7 +104,9 @@ def recommend_by_taste(interactions: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("viewer_id", "profile_id")
         .agg(F.max("score").alias("score"))
     )
-    return top_k(picks, ["viewer_id"], best_first, k).select("viewer_id", "rank", "profile_id", "score")
+    return top_k(picks, ["viewer_id"], best_first, k).select(
+        "viewer_id", "rank", "profile_id", "score"
+    )
 
 
 def learn_profile_recommendations(
@@ -108,6 +114,7 @@ def learn_profile_recommendations(
 ) -> DataFrame:
     """Ten new profiles for each viewer, learnt from the interactions before a date."""
     interactions = read_table(spark, data_dir, "pin_interactions").where(
-        (F.col("occurred_at") < midnight(train_before)) & (F.col("viewer_id") != F.col("profile_id"))
+        (F.col("occurred_at") < midnight(train_before))
+        & (F.col("viewer_id") != F.col("profile_id"))
     )
     return recommend_by_taste(interactions)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postflow.functions.utc import DAY, midnight
 from postflow.operators.popularity import category_popularity
 from postflow.plans.categories import categorised_pins
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 WEEK_DAYS = 7
 YEAR_DAYS = 52 * WEEK_DAYS
@@ -33,26 +33,32 @@ def _weekday_factors(history: DataFrame) -> list[float]:
 
 
 def _level(at: int, first: int, weekdays: list[float]) -> Column:
-    """The exponentially weighted pins on an average weekday, over the offsets from ``first`` to ``at``."""
+    """The pins on an average weekday between the offsets ``first`` and ``at``, recent ones most."""
     decay = 0.5 ** (1 / LEVEL_HALF_LIFE_DAYS)
-    exposure = sum(decay ** (at - offset) * weekdays[offset % WEEK_DAYS] for offset in range(first, at))
+    exposure = sum(
+        decay ** (at - offset) * weekdays[offset % WEEK_DAYS] for offset in range(first, at)
+    )
     weighted = F.when(F.col("offset") < at, F.col("n_pins") * F.pow(decay, at - F.col("offset")))
     return F.sum(weighted.otherwise(0)) / exposure
 
 
 def _season(first: int, days: int, weekdays: list[float]) -> Column:
-    """Last year's pins on the forecast days over what its level predicted; 1 without that history."""
+    """Last year's pins on the forecast days over what its level predicted; 1 if unknown."""
     if first > -YEAR_DAYS - LEVEL_HALF_LIFE_DAYS:
         return F.lit(1.0)
     a_year_ago = F.col("offset").between(-YEAR_DAYS, days - 1 - YEAR_DAYS)
     observed = F.sum(F.when(a_year_ago, F.col("n_pins")).otherwise(0))
-    expected = _level(-YEAR_DAYS, first, weekdays) * sum(weekdays[i % WEEK_DAYS] for i in range(days))
+    expected = (
+        _level(-YEAR_DAYS, first, weekdays) * sum(weekdays[i % WEEK_DAYS] for i in range(days))
+    )
     return (observed + SEASON_PRIOR_PINS) / (expected + SEASON_PRIOR_PINS)
 
 
 def forecast_daily_pins(daily: DataFrame, start: date, days: int) -> DataFrame:
     """``category, day, forecast`` from ``start`` on, given ``category, day, n_pins`` before it."""
-    history = daily.where(F.col("day") < start).withColumn("offset", F.datediff("day", F.lit(start)))
+    history = (
+        daily.where(F.col("day") < start).withColumn("offset", F.datediff("day", F.lit(start)))
+    )
     first = history.agg(F.min("offset")).first()[0] or -1
     weekdays = _weekday_factors(history)
     outlook = _level(0, first, weekdays) * _season(first, days, weekdays)
@@ -73,8 +79,10 @@ def forecast_category_volume(
     spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1), days: int = 14
 ) -> DataFrame:
     """Each category's forecast for ``days`` days from ``start``, next to what really came."""
-    pins = categorised_pins(spark, data_dir).where(F.col("timestamp") < midnight(start + days * DAY))
-    daily = checkpointed(category_popularity(pins, "day").withColumnRenamed("period_start", "day"))
+    pins = (
+        categorised_pins(spark, data_dir).where(F.col("timestamp") < midnight(start + days * DAY))
+    )
+    daily = staged(category_popularity(pins, "day").withColumnRenamed("period_start", "day"))
     return (
         forecast_daily_pins(daily, start, days)
         .join(daily, ["category", "day"], "left")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators.ranking import top_k
 from postflow.operators.skew import HotKeys
-from postflow.workspace import checkpointed, staged
+from postflow.workspace import staged
 
 SMALL_BASKET_ITEMS = 64
 
@@ -40,7 +40,9 @@ class Closeness:
 
 
 SHARED_WEIGHT = Closeness(lambda: F.col("shared"), ("partner",))
-JACCARD = Closeness(lambda: F.expr("shared / (size + partner_size - shared)"), ("partner_size", "partner"))
+JACCARD = Closeness(
+    lambda: F.expr("shared / (size + partner_size - shared)"), ("partner_size", "partner")
+)
 
 
 @dataclass(frozen=True)
@@ -55,11 +57,15 @@ class Baskets:
     small_items: int
 
     @classmethod
-    def of_arrays(cls, df: DataFrame, items: Column, small_items: int = SMALL_BASKET_ITEMS) -> Baskets:
+    def of_arrays(
+        cls, df: DataFrame, items: Column, small_items: int = SMALL_BASKET_ITEMS
+    ) -> Baskets:
         """From an array of distinct items per row. Equal sets become one basket of more weight."""
         sets = df.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
-        baskets = checkpointed(
-            sets.withColumns({"basket": F.monotonically_increasing_id(), "n_items": F.size("items")})
+        baskets = staged(
+            sets.withColumns(
+                {"basket": F.monotonically_increasing_id(), "n_items": F.size("items")}
+            )
         )
         large = baskets.where(F.col("n_items") > small_items)
         return cls(
@@ -69,11 +75,15 @@ class Baskets:
         )
 
     @classmethod
-    def of_rows(cls, df: DataFrame, basket: str, item: str, small_items: int = SMALL_BASKET_ITEMS) -> Baskets:
+    def of_rows(
+        cls, df: DataFrame, basket: str, item: str, small_items: int = SMALL_BASKET_ITEMS
+    ) -> Baskets:
         """From rows that put a non-null item in a non-null basket, possibly more than once."""
-        members = checkpointed(df.select(basket, item).toDF("basket", "item").distinct())
-        sizes = members.groupBy("basket").agg(F.count("*").alias("n_items"), F.lit(1).alias("weight"))
-        sized = checkpointed(HotKeys.find(members, "basket").join(members, sizes))
+        members = staged(df.select(basket, item).toDF("basket", "item").distinct())
+        sizes = (
+            members.groupBy("basket").agg(F.count("*").alias("n_items"), F.lit(1).alias("weight"))
+        )
+        sized = staged(HotKeys.find(members, "basket").join(members, sizes))
         small = sized.where(F.col("n_items") <= small_items).groupBy("basket", "weight")
         return cls(
             small.agg(F.collect_list("item").alias("items")).drop("basket"),
@@ -91,7 +101,9 @@ class _Masks:
 
     def bit(self) -> Column:
         """The bit of a row's ``basket``, or 0 if it has none."""
-        bits = (F.when(F.col("basket") == row["basket"], 1 << i) for i, row in enumerate(self.baskets))
+        bits = (
+            F.when(F.col("basket") == row["basket"], 1 << i) for i, row in enumerate(self.baskets)
+        )
         return F.coalesce(*bits, F.lit(0))
 
     def weight(self, mask: str) -> Column:
@@ -107,13 +119,20 @@ def _pairs_within(baskets: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _tiles(members: DataFrame, tile_items: int) -> DataFrame:
-    """``weight, items, partners`` for every two blocks of about ``tile_items`` items of a basket."""
+    """``weight, items, partners`` for every two of a basket's blocks of about ``tile_items``."""
     n_blocks = F.ceil(F.col("n_items") / tile_items)
     blocks = members.groupBy(
-        "basket", "weight", n_blocks.alias("n_blocks"), F.pmod(F.xxhash64("item"), n_blocks).alias("block")
+        "basket",
+        "weight",
+        n_blocks.alias("n_blocks"),
+        F.pmod(F.xxhash64("item"), n_blocks).alias("block"),
     ).agg(F.collect_list("item").alias("items"))
-    placed = blocks.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    mirrored = placed.selectExpr("basket", "other_block AS block", "block AS other_block", "items AS partners")
+    placed = blocks.withColumn(
+        "other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    )
+    mirrored = placed.selectExpr(
+        "basket", "other_block AS block", "block AS other_block", "items AS partners"
+    )
     return placed.join(mirrored, ["basket", "block", "other_block"])
 
 
@@ -125,7 +144,9 @@ def _partners_by_mask(
     Of all the items that share at least a given weight with an item, only the first ``k`` others
     can: any further one is beaten by these, unless it shares more in some other basket.
     """
-    parts = F.filter(F.sequence(F.lit(1), F.col("mask")), lambda part: part.bitwiseAND(F.col("mask")) == part)
+    parts = F.filter(
+        F.sequence(F.lit(1), F.col("mask")), lambda part: part.bitwiseAND(F.col("mask")) == part
+    )
     masked = items.where(masks.weight("mask") >= min_shared)
     mask_parts = (
         masked.select("mask")
@@ -156,7 +177,9 @@ def closest_partners(
     """
     masks = _Masks(baskets.large, mask_bits)
     large = baskets.large.withColumn("bit", masks.bit())
-    members = baskets.small.select("weight", F.explode("items").alias("item"), F.lit(0).alias("bit"))
+    members = baskets.small.select(
+        "weight", F.explode("items").alias("item"), F.lit(0).alias("bit")
+    )
     items = staged(
         members.unionByName(large.select(*members.columns))
         .groupBy("item")
@@ -167,7 +190,9 @@ def closest_partners(
     pairs = _pairs_within(baskets.small, "items", "items")
     if len(masks.baskets) == mask_bits:
         unmasked = large.where(F.col("bit") == 0).join(items, "item", "left_semi")
-        pairs = pairs.union(_pairs_within(_tiles(unmasked, baskets.small_items), "items", "partners"))
+        pairs = pairs.union(
+            _pairs_within(_tiles(unmasked, baskets.small_items), "items", "partners")
+        )
     pairs = pairs.where(F.col("item") < F.col("partner"))
     if sum(row["weight"] for row in masks.baskets) >= min_shared:
         shortlisted = _partners_by_mask(items, masks, closeness, k, min_shared)
@@ -196,5 +221,7 @@ def closest_partners(
         AS (item, size, partner, partner_size)""",
         "shared",
     )
-    ranked = top_k(both_ways.withColumn("score", closeness.score()), ["item"], [F.desc("score"), "partner"], k)
+    ranked = top_k(
+        both_ways.withColumn("score", closeness.score()), ["item"], [F.desc("score"), "partner"], k
+    )
     return ranked.select("item", "rank", "partner", "shared", "size", "partner_size", "score")

@@ -1,92 +1,123 @@
-"""Iterative graph algorithms as joins and aggregates. Every iteration ends in a checkpoint."""
+"""Iterative graph algorithms as joins and aggregates. Every iteration ends in a written table."""
 
 from __future__ import annotations
 
-import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.operators.skew import SALT, HotKeys
-from postflow.workspace import cached, checkpointed
+from postflow.operators.skew import HotKeys
+from postflow.workspace import Stage, cached, staged, temporary_tables
 
 
-def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """``node, score, in_degree`` by weighted PageRank over distinct ``source, target, weight`` links.
+def _even_shares(surviving: list[float]) -> list[float]:
+    """What every node is given at the start and in each iteration, so that scores add up to 1.
+
+    ``surviving[k]`` is what remains of one unit per node after ``k`` steps along the links.
+    """
+    shares = []
+    for _ in surviving:
+        under_way = sum(share * left for share, left in zip(reversed(shares), surviving[1:]))
+        shares.append((1 - under_way) / max(surviving[0], 1))
+    return shares
 
-    A node without outgoing links shares its score with all nodes. The links are partitioned once,
-    with busy sources salted, so an iteration shuffles only the scores and their partial sums.
+
+def _walk(
+    start: DataFrame, routes: DataFrame, hot: HotKeys, n_steps: int, stage: Stage
+) -> DataFrame:
+    """``node, amount, step`` as ``start``'s amounts move along ``source, target, share`` routes.
+
+    The routes are partitioned once, with the ``hot`` sources salted, so a step shuffles only
+    amounts.
     """
-    links = checkpointed(links)
-    ends = links.selectExpr("stack(2, source, weight, 0L, target, 0L, 1L) AS (node, sent, incoming)")
-    nodes = checkpointed(
-        ends.groupBy("node").agg(F.sum("sent").alias("out_weight"), F.sum("incoming").alias("in_degree"))
+    placed = (
+        hot.spread(routes).repartition(*hot.join_columns).sortWithinPartitions(*hot.join_columns)
     )
-    is_dead_end = F.col("out_weight") == 0
-    n_nodes = max(nodes.count(), 1)
-    scores = nodes.withColumn("score", F.lit(1 / n_nodes))
-
-    hot = HotKeys.find(links, "source")
-    with cached(hot.spread(links).repartition("source", SALT)) as outgoing:
-        for _ in range(iterations):
-            stranded = scores.where(is_dead_end).agg(F.sum("score")).first()[0] or 0.0
-            senders = scores.where(~is_dead_end).select(
-                F.col("node").alias("source"), (F.col("score") / F.col("out_weight")).alias("rate")
-            )
-            received = outgoing.join(hot.replicate(senders), ["source", SALT]).select(
-                F.col("target").alias("node"), (F.col("rate") * F.col("weight")).alias("score")
-            )
-            everyone_gets = (1 - damping + damping * stranded) / n_nodes
-            scores = checkpointed(
-                nodes.withColumn("score", F.lit(0.0))
-                .unionByName(received, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(
-                    F.max("out_weight").alias("out_weight"),
-                    F.max("in_degree").alias("in_degree"),
-                    (everyone_gets + damping * F.sum("score")).alias("score"),
-                )
-            )
-    return scores.select("node", "score", "in_degree")
+    steps = [start]
+    with cached(placed):
+        for _ in range(n_steps):
+            senders = hot.replicate(steps[-1].withColumnRenamed("node", "source"))
+            flows = placed.join(senders, hot.join_columns).groupBy(F.col("target").alias("node"))
+            steps.append(stage(flows.agg(F.expr("sum(amount * share) AS amount"))))
+    numbered = (amounts.withColumn("step", F.lit(step)) for step, amounts in enumerate(steps))
+    return reduce(DataFrame.union, numbered)
+
+
+def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """``node, score, in_degree`` by PageRank over distinct ``source, target, weight`` links.
+
+    What damping and dead ends take out of an iteration is shared evenly among all nodes. A score is
+    thus a sum of even shares, each moved along the links for the iterations that remained. So one
+    unit per node is moved step by step, and the steps are weighted at the end. That equals the
+    usual iteration, but a step needs no total over all nodes: it is one join and one aggregate.
+    """
+    with temporary_tables(links.sparkSession) as stage:
+        links = stage(links)
+        ends = links.selectExpr("stack(2, source, weight, 0, target, 0L, 1) AS (node, sent, got)")
+        nodes = stage(
+            ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("got").alias("in_degree"))
+        )
+        hot = HotKeys.find(links, "source")
+        routes = hot.join(links, nodes.selectExpr("node AS source", "sent")).select(
+            "source", "target", (damping * F.expr("weight / sent")).alias("share")
+        )
+        amounts = _walk(nodes.selectExpr("node", "1D AS amount"), routes, hot, iterations, stage)
+
+        totals = dict(amounts.groupBy("step").sum("amount").collect())
+        shares = _even_shares([totals.get(step, 0.0) for step in range(iterations + 1)])
+        score = F.sum(F.lit(shares[::-1])[F.col("step")] * F.col("amount")).alias("score")
+        scores = amounts.groupBy("node").agg(score).join(nodes, "node")
+        return staged(scores.select("node", "score", "in_degree"))
 
 
 def _simple_edges(pairs: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
+    """Each undirected edge once, as ``a, b``, without loops."""
     first, second = pairs.columns
     edges = pairs.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
-    return edges.where(F.col("a") != F.col("b")).distinct()
+    return edges.where("a != b").distinct()
+
+
+def _draw_roots(edges: DataFrame, seed: int) -> DataFrame:
+    """``node, root, degree``; the root is whichever of a node and its neighbours hashes least."""
+    draws = (
+        f"struct(xxhash64({seed}, {end}) AS draw, {end} AS id)" for end in ("node", "neighbour")
+    )
+    return (
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+        .groupBy("node")
+        .agg(F.min(F.least(*map(F.expr, draws)))["id"].alias("root"), F.count("*").alias("degree"))
+    )
 
 
-def _relabel(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by the ones they merge into, if they do."""
-    new_labels = merges.toDF(column, "_merged")
-    joined = HotKeys.find(rows, column).join(rows, new_labels, "left")
-    return joined.withColumn(column, F.coalesce("_merged", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, hot: HotKeys, roots: DataFrame) -> DataFrame:
+    """Replace the nodes in the column of ``hot`` by their roots, where they have one."""
+    labels = roots.selectExpr(f"node AS {hot.column}", "root AS _label")
+    relabelled = (
+        hot.join(rows, labels, "left").withColumn(hot.column, F.coalesce("_label", hot.column))
+    )
+    return relabelled.select(*rows.columns)
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``node, component`` for the nodes that a two-column edge list links to some other node.
 
     A component is named after its least node. This is randomised contraction (Bögeholz, Brand and
-    Todor, 2020): every node merges into the member of its neighbourhood with the least hash. That
-    shrinks any graph, long chains too, by a constant factor, so the number of steps is logarithmic.
+    Todor, 2020): every node merges into a root drawn from its neighbourhood. That shrinks any
+    graph, long chains too, by a constant factor, so the number of steps is logarithmic.
     """
-    steps = []
-    edges = checkpointed(_simple_edges(pairs))
-    for step in itertools.count():
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        own, other = (
-            F.struct(F.xxhash64(F.lit(step), name).alias("draw"), F.col(name).alias("id"))
-            for name in ("node", "neighbour")
-        )
-        merges = checkpointed(ends.groupBy("node").agg(F.min(F.least(own, other))["id"].alias("root")))
-        steps.append(merges)
-        edges = checkpointed(_simple_edges(_relabel(_relabel(edges, "a", merges), "b", merges)))
-        if edges.isEmpty():
-            break
-
-    roots = steps.pop()
-    for merges in reversed(steps):
-        roots = checkpointed(_relabel(merges, "root", roots))
-    names = roots.groupBy("root").agg(F.min("node"))
-    return _relabel(roots, "root", names).toDF("node", "component")
+    with temporary_tables(pairs.sparkSession) as stage:
+        edges, steps = stage(_simple_edges(pairs)), []
+        while not (steps and edges.isEmpty()):
+            drawn = stage(_draw_roots(edges, seed=len(steps)))
+            hubs = HotKeys.from_counts(drawn, "node", "degree")
+            steps.append((drawn, hubs))
+            edges = stage(
+                _simple_edges(_relabel(_relabel(edges, hubs.on("a"), drawn), hubs.on("b"), drawn))
+            )
+
+        roots, _ = steps.pop()
+        for drawn, hubs in reversed(steps):
+            roots = stage(_relabel(drawn, hubs.on("root"), roots))
+        names = roots.groupBy("root").agg(F.min("node").alias("component"))
+        return staged(HotKeys.find(roots, "root").join(roots, names).select("node", "component"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.operators.running import Fold, with_preceding
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 Order = Sequence[Column | str]
 
@@ -48,11 +48,11 @@ def with_position(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     """Number all rows of each group from 1 in ``position``, however large the group is.
 
     Range partitioning cuts the order into even slices. Its bounds come from a sample, so the
-    slices are checkpointed: a recomputed task must not see different ones.
+    slices are written down: a recomputed task must not see different ones.
     """
     sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     counted = with_preceding(
-        checkpointed(sliced), keys, F.col("_slice"), order, position=(F.sum, F.lit(1))
+        staged(sliced), keys, F.col("_slice"), order, position=(F.sum, F.lit(1))
     )
     return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1).drop("_slice")
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from postflow.operators.ranking import Order, top_k, with_position
 from postflow.operators.skew import HotKeys
-from postflow.workspace import checkpointed, staged
+from postflow.workspace import staged
 
 _POSITIONS_PER_BLOCK = 4096
 
 
 def _positions_up_to(viewers: DataFrame, last: str) -> DataFrame:
-    """A row for each ``position`` from 1 to a viewer's ``last``, in blocks that spread over tasks."""
+    """A row for each ``position`` from 1 to a viewer's ``last``, spread over tasks in blocks."""
     block_starts = F.sequence(F.lit(1), last, F.lit(_POSITIONS_PER_BLOCK))
     block_end = F.least(last, F.col("_block") + (_POSITIONS_PER_BLOCK - 1))
     return (
@@ -42,7 +42,7 @@ def first_unmet(
     themselves = viewers.select("viewer_id", F.col("viewer_id").alias("profile_id"))
     known = met.select(*themselves.columns).dropna().union(themselves).distinct()
     known_per_list = HotKeys.find(met, "viewer_id").join(known, viewers)
-    ruled_out = checkpointed(
+    ruled_out = staged(
         HotKeys.find(met, "profile_id")
         .join(known_per_list, ranked, also_on=[list_key])
         .select(*reader, "position")
@@ -56,4 +56,6 @@ def first_unmet(
     )
     free = _positions_up_to(depths, "depth").join(ruled_out, [*reader, "position"], "left_anti")
     picks = top_k(free, reader, ["position"], k)
-    return HotKeys.find(viewers, list_key).join(picks, ranked, also_on=["position"]).drop("position")
+    return (
+        HotKeys.find(viewers, list_key).join(picks, ranked, also_on=["position"]).drop("position")
+    )

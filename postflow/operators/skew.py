@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
+MIN_SALTS = 128
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
@@ -36,8 +37,8 @@ class HotKeys:
         Beyond the ``MAX_HOT_KEYS`` most frequent ones, none can hold a thousandth of all rows.
         """
         frequent = counts.where(F.col(count) >= min_rows).orderBy(F.desc(count)).take(MAX_HOT_KEYS)
-        salts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(column, tuple(row[column] for row in frequent), salts)
+        tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(column, tuple(row[column] for row in frequent), max(tasks, MIN_SALTS))
 
     @classmethod
     def find(cls, df: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
@@ -46,30 +47,36 @@ class HotKeys:
         The estimate only decides how the work is spread; it never changes a result.
         """
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-        counts = df.select(column).dropna().sample(fraction, seed=0).groupBy(column).count()
+        counts = df.select(column).sample(fraction, seed=0).groupBy(column).count()
         return cls.from_counts(counts, column, "count", min_rows * fraction)
 
     def on(self, column: str) -> HotKeys:
         """The same values, as keys in another column."""
         return replace(self, column=column)
 
-    def _is_hot(self) -> Column:
-        return F.col(self.column).isin(*self.values) if self.values else F.lit(False)
+    @property
+    def join_columns(self) -> list[str]:
+        """What to join a spread side and a replicated one on. Without hot keys there is no salt."""
+        return [self.column, SALT] if self.values else [self.column]
 
     def spread(self, many: DataFrame) -> DataFrame:
-        """Salt the large side by a hash of the whole row. Null keys are always spread."""
+        """Salt the large side's rows of hot keys, null included, by a hash of the whole row."""
+        if not self.values:
+            return many
+        is_hot = F.col(self.column).isin(*self.values) | F.isnull(self.column)
         salt = F.pmod(F.hash(*many.columns), F.lit(self.salts))
-        needs_salt = self._is_hot() | F.isnull(self.column)
-        return many.withColumn(SALT, F.when(needs_salt, salt).otherwise(0))
+        return many.withColumn(SALT, F.when(is_hot, salt).otherwise(0))
 
     def replicate(self, few: DataFrame) -> DataFrame:
         """Repeat the other side's rows of hot keys once for every salt."""
-        last_salt = F.when(self._is_hot(), self.salts - 1).otherwise(0)
+        if not self.values:
+            return few
+        last_salt = F.when(F.col(self.column).isin(*self.values), self.salts - 1).otherwise(0)
         return few.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
     def join(
         self, many: DataFrame, few: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
     ) -> DataFrame:
         """An inner, left, semi or anti join of ``many`` with a side that has few rows per key."""
-        on = [self.column, *also_on, SALT]
+        on = [*self.join_columns, *also_on]
         return self.spread(many).join(self.replicate(few), on, how).drop(SALT)

@@ -99,7 +99,14 @@ def write_manifest(small_files: DataFrame, path: str, manifest_folder: str) -> D
 
 
 def _unpacked_files(spark: SparkSession, data_dir: str) -> str:
-    return archive.unpack_files(read_table(spark, data_dir, "pin_files"), new_folder(spark, "files"))
+    return archive.unpack_files(
+        read_table(spark, data_dir, "pin_files"), new_folder(spark, "files")
+    )
+
+
+def scan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pin fields of the old archive files as they were sent, before any cleaning."""
+    return archive.scan_json(spark, _unpacked_files(spark, data_dir))
 
 
 def batch_clean_json_files(spark: SparkSession, data_dir: str) -> DataFrame:

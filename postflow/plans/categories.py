@@ -9,7 +9,7 @@ from postflow.functions.text import pin_id
 from postflow.functions.utc import utc_day
 from postflow.operators import popularity
 from postflow.sources.dataset import read_table
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 REPORTED_PERIODS = ("year", "month", "day")
 
@@ -53,8 +53,8 @@ def top_category_per_year(
 
 
 def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's pins, share, change and running yearly total, for every month without gaps."""
-    counts = checkpointed(
+    """Each category's pins, share, change and running yearly total in every month, without gaps."""
+    counts = staged(
         popularity.category_popularity(categorised_pins(spark, data_dir), "month").toDF(
             "month", "category", "n_pins"
         )
@@ -66,7 +66,9 @@ def category_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("months", all_months.scalar())
         .select(F.explode("months").alias("month"), "category", F.lit(0).alias("n_pins"))
     )
-    filled = counts.unionByName(zeros).groupBy("category", "month").agg(F.sum("n_pins").alias("n_pins"))
+    filled = (
+        counts.unionByName(zeros).groupBy("category", "month").agg(F.sum("n_pins").alias("n_pins"))
+    )
     totals = counts.groupBy("month").agg(F.sum("n_pins").alias("month_total"))
 
     in_time = Window.partitionBy("category").orderBy("month")

@@ -5,17 +5,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.counts import followers, parse_textual_count
+from postflow.functions.counts import (
+    expand_count_suffix,
+    followers,
+    lenient_int,
+    parse_textual_count,
+)
 from postflow.functions.payloads import payload_entries
-from postflow.functions.text import fingerprint, has_pin_id, strip_location_label
+from postflow.functions.text import fingerprint, has_pin_id, split_tags, strip_location_label
 from postflow.functions.utc import utc_month
-from postflow.schema import INTEGER_FIELDS, PIN_FIELDS, PLACEHOLDERS
+from postflow.operators.cleaning import null_sentinels
+from postflow.operators.decoding import decode_messages
+from postflow.schema import INTEGER_FIELDS, MESSAGE_ENVELOPE, PIN_FIELDS, PLACEHOLDERS
 from postflow.sources.dataset import read_table
 
 # The fields that make one version of a pin differ from another.
 CONTENT_FIELDS = ("category", "title", "description", "tag_list", "image_src")
 
 
+def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message of the topic with its pin fields as they were sent, before any cleaning."""
+    messages = read_table(spark, data_dir, "pin_messages")
+    return decode_messages(messages).select(*MESSAGE_ENVELOPE, *PIN_FIELDS)
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key and JSON type seen in the topic, since when, and whether the schema expects it."""
     messages = read_table(spark, data_dir, "pin_messages")
@@ -30,7 +43,9 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     field = F.col("field")
     declared_type = F.when(field.isin(*INTEGER_FIELDS), "integer").otherwise("string")
-    return seen.withColumn("expected", field.isin(*PIN_FIELDS) & (F.col("json_type") == declared_type))
+    return seen.withColumn(
+        "expected", field.isin(*PIN_FIELDS) & (F.col("json_type") == declared_type)
+    )
 
 
 def _missing_counts(field: str) -> Column:
@@ -58,6 +73,34 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaning_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each rule of the batch cleaning, how many values it meets, alters and turns into null.
+
+    A rule that suddenly alters nothing, or nulls much more, shows that producers have changed.
+    """
+    count, tags, location = map(F.col, ("follower_count", "tag_list", "save_location"))
+    spelt_out = expand_count_suffix(count)
+    steps = [
+        *(("null_sentinels", name, F.col(f"raw.{name}"), F.col(name)) for name in PLACEHOLDERS),
+        ("expand_count_suffix", "follower_count", count, spelt_out),
+        ("lenient_int", "follower_count", spelt_out, lenient_int(spelt_out).cast("string")),
+        ("split_tags", "tag_list", F.when(tags.isNotNull(), F.array(tags)), split_tags(tags)),
+        ("strip_location_label", "save_location", location, strip_location_label(location)),
+    ]
+    effects = [
+        F.struct(
+            F.lit(rule).alias("rule"),
+            F.lit(field).alias("field"),
+            F.count(before).alias("n_values"),
+            F.count_if(before != after).alias("n_altered"),
+            (F.count(before) - F.count(after)).alias("n_nulled"),
+        )
+        for rule, field, before, after in steps
+    ]
+    events = read_table(spark, data_dir, "pin_events").withColumn("raw", F.struct(*PLACEHOLDERS))
+    return null_sentinels(events).agg(F.array(*effects).alias("rules")).select(F.inline("rules"))
+
+
 def scale_follower_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archived follower count next to its true number."""
     events = read_table(spark, data_dir, "pin_events")
@@ -72,7 +115,10 @@ def follower_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("follower_count")
         .agg(F.count("*").alias("n_rows"))
         .withColumns(
-            {"shipped_value": parse_textual_count(F.col("follower_count")), "followers": followers()}
+            {
+                "shipped_value": parse_textual_count(F.col("follower_count")),
+                "followers": followers(),
+            }
         )
     )
     textual, true = F.col("shipped_value"), F.col("followers")
@@ -104,7 +150,9 @@ def repeated_pin_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_seen"),
     )
     kind = (
-        F.when(F.col("n_versions") > 1, "edit").when(F.col("n_times") > 1, "repost").otherwise("retry")
+        F.when(F.col("n_versions") > 1, "edit")
+        .when(F.col("n_times") > 1, "repost")
+        .otherwise("retry")
     )
     return pins.where(F.col("n_rows") > 1).withColumn("kind", kind)
 

@@ -1,10 +1,11 @@
-"""Audits of delivery: what the topic has lost, and how long the archive takes."""
+"""Audits of delivery: what the topic holds and has lost, and how long the archive takes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.payloads import is_json_object
 from postflow.functions.utc import HOUR, microseconds, microseconds_between, utc_day
 from postflow.operators.quantiles import exact_percentiles
 from postflow.operators.running import with_preceding_messages
@@ -12,10 +13,29 @@ from postflow.schema import MESSAGE_POSITION
 from postflow.sources.dataset import read_table
 
 
+def topic_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each partition's offsets, load and losses, to spot one that is hot or poisoned."""
+    partitions = (
+        read_table(spark, data_dir, "pin_messages")
+        .groupBy("partition_id")
+        .agg(
+            F.min("msg_offset").alias("first_offset"),
+            F.max("msg_offset").alias("last_offset"),
+            F.max("timestamp").alias("newest_at"),
+            F.count("*").alias("n_messages"),
+            F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("n_bytes"),
+            F.count_if(~is_json_object(F.col("value"))).alias("n_undecodable"),
+        )
+    )
+    return partitions.withColumn("n_missing", F.expr("last_offset - first_offset + 1 - n_messages"))
+
+
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of offsets missing from each partition, and the times of the messages around."""
     messages = read_table(spark, data_dir, "pin_messages").select(*MESSAGE_POSITION, "timestamp")
-    paired = with_preceding_messages(messages, previous=(F.max, F.struct("msg_offset", "timestamp")))
+    paired = with_preceding_messages(
+        messages, previous=(F.max, F.struct("msg_offset", "timestamp"))
+    )
     lower, upper = F.col("previous.msg_offset"), F.col("msg_offset")
     return paired.where(lower + 1 < upper).select(
         "partition_id",

@@ -29,7 +29,9 @@ def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Interactions and viewers per month and current category of the pin; null if it is unknown."""
     interactions = read_table(spark, data_dir, "pin_interactions").where(F.isnotnull("occurred_at"))
     pins = read_table(spark, data_dir, "pin_events").where(has_pin_id())
-    current = latest_events(pins.select("unique_id", "timestamp", "event_id", "category"), "unique_id")
+    current = latest_events(
+        pins.select("unique_id", "timestamp", "event_id", "category"), "unique_id"
+    )
     month = utc_month("occurred_at").alias("month")
     categorised = HotKeys.find(interactions, "unique_id").join(
         each_once(interactions, month, "unique_id", "viewer_id", "kind"), current, "left"
@@ -38,7 +40,10 @@ def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
         categorised.groupBy("month", "category")
         .agg(
             F.count("*").alias("n_interactions"),
-            *(F.count_if(is_kind(kind)).alias(f"n_{kind}s") for kind in ("view", *ENGAGEMENT_KINDS)),
+            *(
+                F.count_if(is_kind(kind)).alias(f"n_{kind}s")
+                for kind in ("view", *ENGAGEMENT_KINDS)
+            ),
             F.count_distinct("viewer_id").alias("n_viewers"),
         )
         .withColumn("clicks_per_view", F.try_divide("n_clicks", "n_views"))
@@ -46,7 +51,7 @@ def category_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def engagement_by_follower_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Engagement by the poster's follower count at the moment of the interaction, in powers of ten."""
+    """Engagement by the poster's follower count at that moment, in bands of powers of ten."""
     probes = (
         each_once(
             read_table(spark, data_dir, "pin_interactions"),
@@ -76,7 +81,9 @@ def profile_influence_rank(spark: SparkSession, data_dir: str, iterations: int =
         is_engagement() & (F.col("viewer_id") != F.col("profile_id"))
     )
     links = (
-        each_once(engagements, F.col("viewer_id").alias("source"), F.col("profile_id").alias("target"))
+        each_once(
+            engagements, F.col("viewer_id").alias("source"), F.col("profile_id").alias("target")
+        )
         .groupBy("source", "target")
         .agg(F.count("*").alias("weight"))
     )

@@ -1,7 +1,7 @@
 """Tables that successive archive loads are merged into.
 
-Loads bring retries, edits and late rows. Each merge stores only what a load really changes, so
-loads can come in any order, and one that stopped midway can simply be run again.
+Loads bring retries, edits and late rows. A merge rewrites only the rows that its load touches.
+Loads can come in any order or twice, and one that stopped midway can simply be run again.
 """
 
 from __future__ import annotations

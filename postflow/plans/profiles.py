@@ -11,7 +11,7 @@ from postflow.operators.popularity import popularity_measures, recommend_profile
 from postflow.operators.quantiles import exact_percentiles
 from postflow.operators.ranking import latest_events, top_k
 from postflow.sources.dataset import read_table
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 
 def _posts(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
@@ -27,13 +27,15 @@ def _posts(spark: SparkSession, data_dir: str, *required: str) -> DataFrame:
 def follower_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, exact percentiles of its posters' latest follower counts."""
     posts = _posts(spark, data_dir, "category", "followers")
-    posters = checkpointed(latest_events(posts, "category", "profile_id").select("category", "followers"))
+    posters = staged(latest_events(posts, "category", "profile_id").select("category", "followers"))
     totals = posters.groupBy("category").agg(
         F.count("*").alias("n_profiles"),
         F.max("followers").alias("max_followers"),
         F.avg("followers").alias("mean_followers"),
     )
-    percentiles = exact_percentiles(posters, "category", "followers", {"p50": 50, "p90": 90, "p99": 99})
+    percentiles = exact_percentiles(
+        posters, "category", "followers", {"p50": 50, "p90": 90, "p99": 99}
+    )
     return totals.join(percentiles, "category").select(
         "category", "n_profiles", "p50", "p90", "p99", "max_followers", "mean_followers"
     )
@@ -55,11 +57,15 @@ def top_profiles_per_category(spark: SparkSession, data_dir: str, k: int = 5) ->
 def rising_profiles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """Each month's ``k`` profiles that gained the most followers on the month before."""
     posts = _posts(spark, data_dir, "timestamp", "followers").drop("category")
-    monthly = latest_events(posts.withColumn("month", utc_month("timestamp")), "profile_id", "month")
+    monthly = latest_events(
+        posts.withColumn("month", utc_month("timestamp")), "profile_id", "month"
+    )
     in_time = Window.partitionBy("profile_id").orderBy("month")
     follows_on = F.lag("month").over(in_time) == F.add_months("month", -1)
     gaining = (
-        monthly.withColumn("previous_followers", F.when(follows_on, F.lag("followers").over(in_time)))
+        monthly.withColumn(
+            "previous_followers", F.when(follows_on, F.lag("followers").over(in_time))
+        )
         .withColumn("gain", F.col("followers") - F.col("previous_followers"))
         .where(F.col("gain") > 0)
     )

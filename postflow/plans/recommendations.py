@@ -9,16 +9,20 @@ from postflow.functions.counts import followers
 from postflow.operators.cooccurrence import JACCARD, Baskets, closest_partners
 from postflow.operators.shortlists import first_unmet
 from postflow.sources.dataset import read_table
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 
-def similar_profiles(spark: SparkSession, data_dir: str, k: int = 5, min_viewers: int = 2) -> DataFrame:
+def similar_profiles(
+    spark: SparkSession, data_dir: str, k: int = 5, min_viewers: int = 2
+) -> DataFrame:
     """For each profile, the ``k`` whose audiences overlap most with its own.
 
-    ``similarity`` is the viewers of both divided by the viewers of either. Profiles that share fewer
-    than ``min_viewers`` are not similar, and viewing one's own pins does not count.
+    ``similarity`` is the viewers of both divided by the viewers of either. Profiles that share
+    fewer than ``min_viewers`` are not similar, and viewing one's own pins does not count.
     """
-    views = read_table(spark, data_dir, "pin_interactions").where(F.col("viewer_id") != F.col("profile_id"))
+    views = read_table(spark, data_dir, "pin_interactions").where(
+        F.col("viewer_id") != F.col("profile_id")
+    )
     seen_together = Baskets.of_rows(views, basket="viewer_id", item="profile_id")
     return closest_partners(seen_together, JACCARD, k, min_viewers).select(
         F.col("item").alias("profile_id"),
@@ -30,14 +34,14 @@ def similar_profiles(spark: SparkSession, data_dir: str, k: int = 5, min_viewers
 
 
 def personal_profile_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """For each poster, the ``k`` best-followed unmet profiles that mainly post in the same category."""
+    """For each poster, the ``k`` best-followed unmet profiles with the same main category."""
     per_category = (
         read_table(spark, data_dir, "pin_events")
         .where(F.isnotnull("profile_id") & F.isnotnull("category"))
         .groupBy("profile_id", "category")
         .agg(F.count("*").alias("n_pins"), F.max(followers()).alias("max_followers"))
     )
-    posters = checkpointed(
+    posters = staged(
         per_category.groupBy("profile_id").agg(
             F.min_by("category", F.struct(-F.col("n_pins"), "category")).alias("category"),
             F.max("max_followers").alias("max_followers"),

@@ -54,7 +54,8 @@ def catch_up(messages: DataFrame, archive_folders: Sequence[str]) -> None:
             "archived_at": F.current_timestamp(),
         }
     )
-    recovered.select(*archived.columns).write.mode("append").parquet(archive_folders[-1])
+    with files.appending(recovered.select(*archived.columns)) as writer:
+        writer.parquet(archive_folders[-1])
 
 
 def archive_catch_up_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,9 @@ def archive_catch_up_from_topic(spark: SparkSession, data_dir: str) -> DataFrame
     The dataset stays as it is: the working copy of the archive shares its files and adds a folder.
     """
     added = new_folder(spark, "recovered")
-    catch_up(read_table(spark, data_dir, "pin_messages"), [table_path(data_dir, "pin_events"), added])
+    catch_up(
+        read_table(spark, data_dir, "pin_messages"), [table_path(data_dir, "pin_events"), added]
+    )
     return read_event_archive(spark, [added]).select(
         *POST, *MESSAGE_POSITION, "profile_id", "category", "title"
     )

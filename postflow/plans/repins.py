@@ -10,16 +10,20 @@ from postflow.operators.graphs import connected_components
 from postflow.operators.ranking import preview
 from postflow.operators.skew import HotKeys
 from postflow.sources.dataset import read_table
-from postflow.workspace import checkpointed
+from postflow.workspace import staged
 
 
 def most_repinned_images(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` images posted by the most profiles, and who posted each first."""
     posts = read_table(spark, data_dir, "pin_events").where(has_image_address())
-    in_time = F.struct(F.isnull("timestamp").alias("undated"), "timestamp", "event_id", "profile_id")
+    in_time = F.struct(
+        F.isnull("timestamp").alias("undated"), "timestamp", "event_id", "profile_id"
+    )
     posters_and_pins = (
         posts.select("image_src", "profile_id", pin_id().alias("pin"), in_time.alias("post"))
-        .groupingSets([["image_src", "profile_id"], ["image_src", "pin"]], "image_src", "profile_id", "pin")
+        .groupingSets(
+            [["image_src", "profile_id"], ["image_src", "pin"]], "image_src", "profile_id", "pin"
+        )
         .agg(F.min("post").alias("post"))
     )
     images = posters_and_pins.groupBy("image_src").agg(
@@ -29,35 +33,45 @@ def most_repinned_images(spark: SparkSession, data_dir: str, k: int = 100) -> Da
         F.min("post")["profile_id"].alias("first_profile_id"),
     )
     order = [F.desc("n_profiles"), F.desc("n_pins"), "image_src"]
-    return preview(images.where(F.col("n_profiles") > 1), k, order).withColumnRenamed("position", "rank")
+    return preview(
+        images.where(F.col("n_profiles") > 1), k, order
+    ).withColumnRenamed("position", "rank")
 
 
 def repin_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pin's family: all pins linked to it by a chain of shared images.
 
-    A family is named after its first archive record. Every record links the first record of its pin
-    to the first record of its image, so an image with a million pins makes a million links, not all
-    their pairs, and a pin that shares nothing makes none.
+    A family is named after its first archive record. Most pins show one image and simply follow it,
+    so the graph to search has only the images, linked by the few pins that show several.
     """
-    records = read_table(spark, data_dir, "pin_events").where(has_pin_id())
-    pins = checkpointed(records.groupBy("unique_id").agg(F.min("event_id").alias("node")))
-    uses = checkpointed(
-        records.where(has_image_address())
-        .groupBy("unique_id", "image_src")
+    uses = staged(
+        read_table(spark, data_dir, "pin_events")
+        .where(has_pin_id())
+        .groupBy("unique_id", F.when(has_image_address(), F.col("image_src")).alias("image_src"))
         .agg(F.min("event_id").alias("event_id"))
     )
-    shared_images = (
-        uses.groupBy("image_src")
-        .agg(F.min("event_id").alias("image_node"), F.count("*").alias("n_pins"))
-        .where(F.col("n_pins") > 1)
+    images = uses.groupBy("image_src").agg(F.min("event_id").alias("first_use"))
+    # An image's node is its first record. A record without an image is a node of its own.
+    nodes = staged(
+        HotKeys.find(uses, "image_src")
+        .join(uses, images, "left")
+        .select("unique_id", F.coalesce("first_use", "event_id").alias("shown"))
+    )
+    pins = staged(
+        nodes.groupBy("unique_id").agg(F.min("shown").alias("node"), F.count("*").alias("n_shown"))
     )
-    shared_uses = HotKeys.find(uses, "image_src").join(uses, shared_images)
-    links = HotKeys.find(uses, "unique_id").join(shared_uses, pins).select("node", "image_node")
+    links = HotKeys.from_counts(pins, "unique_id", "n_shown").join(nodes, pins.where("n_shown > 1"))
+    components = connected_components(links.select("node", "shown"))
 
     family_id = F.coalesce("component", "node").alias("family_id")
-    members = checkpointed(
-        pins.join(connected_components(links), "node", "left").select("unique_id", family_id)
+    families = staged(
+        pins.groupBy("node")
+        .count()
+        .join(components, "node", "left")
+        .select("node", "count", family_id)
+    )
+    sizes = families.groupBy("family_id").agg(F.sum("count").alias("family_size"))
+    sized = HotKeys.find(families, "family_id").join(families, sizes)
+    return (
+        HotKeys.find(pins, "node").join(pins, sized).select("unique_id", "family_id", "family_size")
     )
-    sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
-    sized = HotKeys.find(members, "family_id").join(members, sizes)
-    return sized.select("unique_id", "family_id", "family_size")

@@ -45,7 +45,7 @@ class ReachSummaries:
         self.table.append(summaries, load_id)
 
     def reach(self, period: str) -> DataFrame:
-        """Estimated distinct pins and posters per month, quarter or year, from the sketches alone."""
+        """Estimated pins and posters per month, quarter or year, from the sketches alone."""
         return (
             self.table.read()
             .groupBy(

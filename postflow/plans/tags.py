@@ -21,7 +21,9 @@ def top_tags_per_category(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     """Each category's ``k`` most used tags, and the share of its pins that carry them."""
     pins = read_table(spark, data_dir, "pin_events").where(F.isnotnull("category"))
     counts = (
-        pins.select("category", each_tag()).groupBy("category", "tag").agg(F.count("*").alias("n_pins"))
+        pins.select("category", each_tag())
+        .groupBy("category", "tag")
+        .agg(F.count("*").alias("n_pins"))
     )
     leaders = top_k(counts, ["category"], [F.desc("n_pins"), "tag"], k)
     return leaders.join(pins.groupBy("category").count(), "category").select(

@@ -98,7 +98,10 @@ class _BatchTable:
         return live[::-1]
 
     def _scan(
-        self, folders: Sequence[_Folder], days: Collection[date] | None = None, since: date | None = None
+        self,
+        folders: Sequence[_Folder],
+        days: Collection[date] | None = None,
+        since: date | None = None,
     ) -> DataFrame:
         if not folders:
             return files.no_rows(self.spark, self._stored_schema)
@@ -108,7 +111,9 @@ class _BatchTable:
         if "filed_under" in rows.columns:
             day, month = F.col("day"), F.col("filed_under")
             if days is not None:
-                rows = rows.where(day.isin(set(days)) & month.isin({d.replace(day=1) for d in days}))
+                rows = rows.where(
+                    day.isin(set(days)) & month.isin({d.replace(day=1) for d in days})
+                )
             if since is not None:
                 rows = rows.where((day >= since) & (month >= since.replace(day=1)))
         return rows.select(*self._stored_schema.names)
@@ -119,7 +124,9 @@ class _BatchTable:
         writer = rows.write
         if self._is_dated:
             filed = rows.withColumn("filed_under", F.trunc("day", "month"))
-            writer = filed.sortWithinPartitions("filed_under", "day").write.partitionBy("filed_under")
+            writer = (
+                filed.sortWithinPartitions("filed_under", "day").write.partitionBy("filed_under")
+            )
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder.name}")
         return folder
@@ -129,7 +136,9 @@ class _BatchTable:
         while len(run := folders[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
             if run[0].level != run[-1].level:
                 return
-            rows = self._combine(self._scan(run)).hint("rebalance", *(["day"] if self._is_dated else []))
+            rows = self._combine(self._scan(run)).hint(
+                "rebalance", *(["day"] if self._is_dated else [])
+            )
             merged = self._write(rows, run[0].first, run[-1].last, run[0].level + 1)
             folders = [*folders[:-FOLDERS_PER_MERGE], merged]
 

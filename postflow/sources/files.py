@@ -1,31 +1,39 @@
-"""Read-only questions to whichever file system a path lies on (local, HDFS, S3A, ...)."""
+"""Files on whichever file system a path names: local, HDFS, S3A and so on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+_ATTEMPT_ID = "mapreduce.job.application.attempt.id"
+
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path names a single file."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     return file_system.isFile(hadoop_path)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     if not file_system.exists(hadoop_path):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
@@ -33,11 +41,28 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def local_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for a path, or None if it is on another file system."""
-    file_system, hadoop_path = _resolve(spark, path)
+    file_system, hadoop_path = resolve(spark, path)
     uri = file_system.makeQualified(hadoop_path).toUri()
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """A table without files. The optimizer knows that it is empty, and prunes what depends on it."""
+    """A table that the optimizer knows to be empty, so that it prunes what depends on it."""
     return spark.read.schema(schema).parquet().limit(0)
+
+
+@contextmanager
+def appending(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer that appends ``rows`` to a folder or table, and only those.
+
+    Jobs that append to one folder share a staging folder unless their attempt ids differ, so a job
+    would also publish whatever a killed one had left there. The id is set in the session because
+    inserts into a table ignore the writer's options.
+    """
+    settings = rows.sparkSession.conf
+    usual_id = settings.get(_ATTEMPT_ID, "0")
+    settings.set(_ATTEMPT_ID, str(1 + secrets.randbelow(2**31 - 1)))
+    try:
+        yield rows.write.mode("append")
+    finally:
+        settings.set(_ATTEMPT_ID, usual_id)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import os
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
@@ -22,6 +23,14 @@ DATABASE_URL_SETTING = "spark.postflow.realtime.url"
 ROWS_PER_READ_TASK = 100_000
 WRITE_ATTEMPTS = 3
 
+# Tasks insert side by side, so row locks must not turn into a lock on the whole table.
+_DERBY_SETTINGS = {
+    "locks.escalationThreshold": str(2**31 - 1),
+    "storage.logBufferSize": str(2**20),
+    "storage.logSwitchInterval": str(2**26),
+    "storage.checkpointInterval": str(2**27),
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -31,7 +40,8 @@ def offset_slices(spans: Iterable[Row], rows_per_slice: int = ROWS_PER_READ_TASK
     for partition, first, last, n_rows in spans:
         step = -((first - last - 1) // math.ceil(n_rows / rows_per_slice))
         conditions += [
-            f'"partition_id" = {partition} AND "msg_offset" BETWEEN {low} AND {min(low + step - 1, last)}'
+            f'"partition_id" = {partition}'
+            f' AND "msg_offset" BETWEEN {low} AND {min(low + step - 1, last)}'
             for low in range(first, last + 1, step)
         ]
     return conditions or ["1 = 0"]
@@ -44,7 +54,9 @@ class DatabaseTable:
     replay from a new checkpoint, and it lets many tasks read one topic partition.
     """
 
-    def __init__(self, spark: SparkSession, url: str, name: str, schema: StructType, **options: str):
+    def __init__(
+        self, spark: SparkSession, url: str, name: str, schema: StructType, **options: str
+    ):
         self.spark = spark
         self.url = url
         self.name = name
@@ -76,7 +88,7 @@ class DatabaseTable:
     def read(self) -> DataFrame:
         """The rows stored so far, read in parallel by offset range."""
         spans = f"""(
-            SELECT "partition_id", MIN("msg_offset") AS low, MAX("msg_offset") AS high, COUNT(*) AS n
+            SELECT "partition_id", MIN("msg_offset") AS lo, MAX("msg_offset") AS hi, COUNT(*) AS n
             FROM {self.name} GROUP BY "partition_id") spans"""
         return self._read_spans(read_jdbc(self.spark, self.url, spans, **self._options).collect())
 
@@ -94,10 +106,14 @@ class DatabaseTable:
 RealtimeTable = DatabaseTable | AppendTable
 
 
-def embedded_database(spark: SparkSession, folder: str, name: str, schema: StructType) -> DatabaseTable:
+def embedded_database(
+    spark: SparkSession, folder: str, name: str, schema: StructType
+) -> DatabaseTable:
     """A table in a Derby database inside this process. Only a local session can reach it."""
-    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-    url = f"jdbc:derby:{folder};create=true"
+    os.makedirs(folder, exist_ok=True)
+    for setting, value in {"stream.error.file": f"{folder}/derby.log", **_DERBY_SETTINGS}.items():
+        spark._jvm.System.setProperty(f"derby.{setting}", value)
+    url = f"jdbc:derby:{folder}/tables;create=true"
     # Derby cannot compare the large-object columns that hold text, so Spark does the filtering.
     return DatabaseTable(spark, url, name, schema, pushDownPredicate="false")
 

@@ -31,7 +31,9 @@ def stream_to_table(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch and its id to ``writer``, which must tolerate getting one twice."""
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(writer), checkpoint, trigger)
+    return start(
+        stream.writeStream.outputMode(output_mode).foreachBatch(writer), checkpoint, trigger
+    )
 
 
 def stream_to_files(

@@ -70,7 +70,9 @@ class KafkaTopic:
             "value",
         )
 
-    def subscribe(self, spark: SparkSession, starting: Starting, checkpoint: str | None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, starting: Starting, checkpoint: str | None
+    ) -> DataFrame:
         """See :func:`read_topic`. The connector itself saves the start in the checkpoint."""
         reader = spark.readStream.format("kafka").options(**self.source_options(starting))
         return self.to_messages(reader.load())
@@ -112,7 +114,9 @@ class FolderTopic:
         """All messages that the topic holds now."""
         return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)
 
-    def subscribe(self, spark: SparkSession, starting: Starting, checkpoint: str | None) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, starting: Starting, checkpoint: str | None
+    ) -> DataFrame:
         """See :func:`read_topic`."""
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, **self.options)
         if starting == "earliest":
@@ -134,14 +138,17 @@ class FolderTopic:
             first_due = F.min(F.when(F.col("timestamp") >= starting, F.col("msg_offset")))
             start = F.coalesce(first_due, start)
         path = f"{folder}/attempt_{len(attempts)}"
-        self.read(spark).groupBy("partition_id").agg(start.alias("start_offset")).write.parquet(path)
+        self.read(spark).groupBy("partition_id").agg(
+            start.alias("start_offset")
+        ).write.parquet(path)
         return spark.read.parquet(path)
 
     def publish(self, events: DataFrame) -> None:
         """See :func:`publish_events`."""
         if files.exists(events.sparkSession, f"{self.path}/_spark_metadata"):
             raise ValueError(f"A stream publishes to {self.path}; readers would miss other files.")
-        self.to_records(events).write.mode("append").parquet(self.path)
+        with files.appending(self.to_records(events)) as writer:
+            writer.parquet(self.path)
 
     def publish_stream(
         self, events: DataFrame, checkpoint: str, trigger: str | None = None
@@ -154,7 +161,7 @@ Topic = KafkaTopic | FolderTopic
 
 
 def publish_events(events: DataFrame, topic: Topic) -> None:
-    """Append one JSON message per row of pin fields, ``sequence``, ``timestamp``, ``profile_id``."""
+    """Append a JSON message per row of pin fields with ``sequence, timestamp, profile_id``."""
     topic.publish(events)
 
 

@@ -1,7 +1,7 @@
 """Plain DuckDB SQL that states what the queries return. The tests hold the Spark jobs to it.
 
-A query's statement is ``sql/<its name>.sql`` in its package. In a statement, ``{{name}}`` stands for
-the shared expression or subquery in ``operators/sql/<name>.sql``.
+A query's statement is ``sql/<its name>.sql`` in its package. In a statement, ``{{name}}`` stands
+for the shared expression or subquery in ``operators/sql/<name>.sql``.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflow.sources.batch_tables import AppendTable, KeyedTable
 from postflow.sources.sinks import await_all, stream_to_table
 from postflow.sources.topic import dataset_topic, read_topic
-from postflow.workspace import new_folder
+from postflow.workspace import new_folder, temporary_tables
 
 
 class StreamJob(ABC):
@@ -25,8 +25,6 @@ class StreamJob(ABC):
     the cluster's shared one.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
@@ -46,7 +44,7 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Start or resume the job in the background."""
-        return stream_to_table(self.prepare(stream), self.apply, self.checkpoint, trigger, self.output_mode)
+        return stream_to_table(self.prepare(stream), self.apply, self.checkpoint, trigger)
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the stored result."""
@@ -60,6 +58,22 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
 
 
+class AggregatingJob(StreamJob):
+    """A job whose ``prepare`` is a streaming aggregate, kept in Spark's state store."""
+
+    output_mode: str
+
+    def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
+        def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
+            # Spark commits state by computing the batch, so even a repeated one has to run.
+            with temporary_tables(self.spark) as stage:
+                self.apply(stage(batch), batch_id)
+
+        return stream_to_table(
+            self.prepare(stream), compute_and_apply, self.checkpoint, trigger, self.output_mode
+        )
+
+
 def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A subscription to the dataset's topic from its first message."""
     return read_topic(spark, dataset_topic(data_dir), starting="earliest")

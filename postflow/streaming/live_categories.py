@@ -62,9 +62,9 @@ class YearlyCategoryRanking(StreamJob):
 class CategorySpikes(StreamJob):
     """Alerts for the hours in which a category gets far more posts than over the day before.
 
-    A spike has ``min_pins`` posts or more, and over ``factor`` times the hourly mean of the 24 hours
-    before it. The feed's first 24 hours have nothing to compare with. Late messages can raise an
-    alert or withdraw one.
+    A spike has ``min_pins`` posts or more, and over ``factor`` times the hourly mean of the 24
+    hours before it. The feed's first 24 hours have nothing to compare with. Late messages can raise
+    an alert or withdraw one.
     """
 
     def __init__(
@@ -75,11 +75,15 @@ class CategorySpikes(StreamJob):
         self.factor = factor
         hourly = "hour_start timestamp, category string, n_pins bigint, day date"
         self.hourly = self._keyed_table("hourly", hourly, "hour_start", "category")
-        self.alerts = self._keyed_table("alerts", f"{hourly}, n_previous_24h bigint", "hour_start", "category")
+        self.alerts = self._keyed_table(
+            "alerts", f"{hourly}, n_previous_24h bigint", "hour_start", "category"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_messages(stream, ["category"], keep=["timestamp"]).select(
-            slot_start("timestamp", HOUR).alias("hour_start"), "category", utc_day("timestamp").alias("day")
+            slot_start("timestamp", HOUR).alias("hour_start"),
+            "category",
+            utc_day("timestamp").alias("day"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -92,7 +96,9 @@ class CategorySpikes(StreamJob):
         due = changed | {day + DAY for day in changed}
         spikes = self._spikes(self.hourly.read(due | {day - DAY for day in due}))
         self.alerts.upsert(
-            spikes.where(F.col("day").isin(due)), batch_id, replacing=self.alerts.read(due, before=batch_id)
+            spikes.where(F.col("day").isin(due)),
+            batch_id,
+            replacing=self.alerts.read(due, before=batch_id),
         )
 
     def read(self) -> DataFrame:

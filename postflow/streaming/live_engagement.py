@@ -38,14 +38,19 @@ class SlidingEngagement(StreamJob):
     """Views and engagements per profile, in windows of ``steps`` times ``slide``, one per slide."""
 
     def __init__(
-        self, spark: SparkSession, folder: str | None = None, slide: timedelta = 15 * MINUTE, steps: int = 4
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        slide: timedelta = 15 * MINUTE,
+        steps: int = 4,
     ):
         super().__init__(spark, folder)
         self.slide = slide
         self.steps = steps
         self.seen = self._append_table(
             "seen",
-            "interaction_id bigint, profile_id bigint, slot bigint, viewed boolean, engaged boolean, day date",
+            """interaction_id bigint, profile_id bigint, slot bigint, viewed boolean,
+            engaged boolean, day date""",
         )
         self.windows = self._keyed_table(
             "windows",
@@ -80,7 +85,9 @@ class SlidingEngagement(StreamJob):
         first_slots = F.explode(F.sequence(F.col("slot") - (self.steps - 1), "slot"))
         totals = (
             slots.withColumn("slot", first_slots)
-            .withColumn("window_start", F.timestamp_micros(F.col("slot") * microseconds(self.slide)))
+            .withColumn(
+                "window_start", F.timestamp_micros(F.col("slot") * microseconds(self.slide))
+            )
             .groupBy("window_start", "profile_id", utc_day("window_start").alias("day"))
             .agg(*(F.sum(name).alias(name) for name in counts))
         )
@@ -100,7 +107,9 @@ class MonthlyAudience(StreamJob):
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
         self.audiences = self._keyed_table(
-            "audiences", "day date, profile_id bigint, viewers binary, last_seen timestamp", "profile_id"
+            "audiences",
+            "day date, profile_id bigint, viewers binary, last_seen timestamp",
+            "profile_id",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -145,7 +154,12 @@ def first_hour_counts(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     marks = (
         posts.select("unique_id", "timestamp")
         .distinct()
-        .select("*", F.explode(F.create_map(posted_at, F.lit(1), posted_at + microseconds(HOUR), F.lit(-1))).alias("at", "sign"))
+        .select(
+            "*",
+            F.explode(
+                F.create_map(posted_at, F.lit(1), posted_at + microseconds(HOUR), F.lit(-1))
+            ).alias("at", "sign"),
+        )
     )
     moments = interactions.groupBy("unique_id", F.unix_micros("timestamp").alias("at")).agg(
         F.count("*").alias("n_all"), F.count_if("engaged").alias("n_engaged")
@@ -185,12 +199,14 @@ class FirstHourEngagement(StreamJob):
         super().__init__(spark, folder)
         self.interactions = self._append_table(
             "interactions",
-            "interaction_id bigint, unique_id string, timestamp timestamp, engaged boolean, day date",
+            """interaction_id bigint, unique_id string, timestamp timestamp, engaged boolean,
+            day date""",
         )
         self.posts = self._keyed_table(
             "posts",
             """partition_id bigint, msg_offset bigint, unique_id string, timestamp timestamp,
-            n_interactions bigint, n_engagements bigint, first_interaction_at timestamp, day date""",
+            n_interactions bigint, n_engagements bigint, first_interaction_at timestamp,
+            day date""",
             *MESSAGE_POSITION,
         )
 
@@ -204,7 +220,9 @@ class FirstHourEngagement(StreamJob):
             if self.posts.has_batches(before=batch_id):
                 days = days_of(fresh)
                 stored = self.posts.read(
-                    days | {day - DAY for day in days}, before=batch_id, columns=["unique_id", "timestamp"]
+                    days | {day - DAY for day in days},
+                    before=batch_id,
+                    columns=["unique_id", "timestamp"],
                 )
                 due = due.unionByName(self._of_pins(stored, fresh))
             with cached(due):
@@ -221,7 +239,9 @@ class FirstHourEngagement(StreamJob):
 
     @staticmethod
     def _of_pins(rows: DataFrame, pins: DataFrame) -> DataFrame:
-        return HotKeys.find(rows, "unique_id").join(rows, pins.select("unique_id").distinct(), "left_semi")
+        return HotKeys.find(rows, "unique_id").join(
+            rows, pins.select("unique_id").distinct(), "left_semi"
+        )
 
 
 def stream_sliding_profile_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,4 +257,6 @@ def stream_approx_profile_audience(spark: SparkSession, data_dir: str) -> DataFr
 def stream_first_hour_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hour of every post in the topic once both streams have been consumed."""
     interactions = stream_table(spark, data_dir, "pin_interactions")
-    return FirstHourEngagement(spark).run(posts_and_interactions(all_messages(spark, data_dir), interactions))
+    return FirstHourEngagement(spark).run(
+        posts_and_interactions(all_messages(spark, data_dir), interactions)
+    )

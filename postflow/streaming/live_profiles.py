@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 from postflow.functions.counts import followers
 from postflow.functions.utc import DAY, slot_start, utc_day
 from postflow.operators.decoding import decode_messages
-from postflow.operators.popularity import popularity_measures, profile_popularity, recommend_profiles
+from postflow.operators.popularity import (
+    popularity_measures,
+    profile_popularity,
+    recommend_profiles,
+)
 from postflow.operators.ranking import last_per_key
 from postflow.schema import MESSAGE_ENVELOPE, MESSAGE_POSITION
 from postflow.sources.batch_tables import days_of
 from postflow.sources.dataset import read_table
-from postflow.streaming.job import StreamJob, all_messages
+from postflow.streaming.job import AggregatingJob, StreamJob, all_messages
 
 POPULARITY_SCHEMA = "window_start timestamp, profile_id bigint, n_pins bigint, max_followers bigint"
 
@@ -25,7 +29,7 @@ def posts_with_followers(messages: DataFrame) -> DataFrame:
 
 
 class DailyPopularity(StreamJob):
-    """Each profile's posts and largest follower count per UTC day, corrected by any late message."""
+    """Each profile's posts and largest follower count per UTC day, however late they come."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -73,15 +77,19 @@ class DailyRecommendations(DailyPopularity):
         self.leaders.upsert(recommend_profiles(contenders, self.k), batch_id)
 
     def read(self) -> DataFrame:
-        return self.leaders.read().select("window_start", "rank", "profile_id", "n_pins", "max_followers")
+        return self.leaders.read().select(
+            "window_start", "rank", "profile_id", "n_pins", "max_followers"
+        )
 
 
-class ClosedPopularityWindows(StreamJob):
+class ClosedPopularityWindows(AggregatingJob):
     """Publishes each window's popularity once, when the watermark has passed it.
 
     Later messages are dropped and the window's state is freed, so a published row never changes.
     """
 
+    output_mode = "append"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -95,7 +103,9 @@ class ClosedPopularityWindows(StreamJob):
         self.closed = self._append_table("closed", POPULARITY_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return profile_popularity(posts_with_followers(stream), window=self.window, watermark=self.watermark)
+        return profile_popularity(
+            posts_with_followers(stream), window=self.window, watermark=self.watermark
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.closed.append(batch, batch_id)
@@ -104,7 +114,7 @@ class ClosedPopularityWindows(StreamJob):
         return self.closed.read()
 
 
-class ProfileStates(StreamJob):
+class ProfileStates(AggregatingJob):
     """One current row per profile: its posts so far, latest follower count and account details.
 
     This state grows with the profiles and not with time, so it lives in Spark's state store.
@@ -123,7 +133,9 @@ class ProfileStates(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        reading = F.when(F.isnotnull("followers"), F.struct("timestamp", *MESSAGE_POSITION, "followers"))
+        reading = F.when(
+            F.isnotnull("followers"), F.struct("timestamp", *MESSAGE_POSITION, "followers")
+        )
         return (
             posts_with_followers(stream)
             .groupBy("profile_id")
@@ -136,7 +148,9 @@ class ProfileStates(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.states.upsert(batch.join(self.accounts, "profile_id", "left"), batch_id)
+        # A left join alone could not broadcast a small batch, and would shuffle all accounts.
+        wanted = self.accounts.join(batch, "profile_id", "left_semi")
+        self.states.upsert(wanted.join(batch, "profile_id", "right"), batch_id)
 
     def read(self) -> DataFrame:
         return self.states.read()
@@ -159,4 +173,6 @@ def stream_closed_popularity_windows(spark: SparkSession, data_dir: str) -> Data
 
 def stream_profile_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's row for each profile once the whole topic has been consumed."""
-    return ProfileStates(read_table(spark, data_dir, "user_profiles")).run(all_messages(spark, data_dir))
+    return ProfileStates(
+        read_table(spark, data_dir, "user_profiles")
+    ).run(all_messages(spark, data_dir))

@@ -19,7 +19,7 @@ from postflow.workspace import cached
 
 
 class DeadLetterCleaner(StreamJob):
-    """Cleans messages by the batch rules, with true follower numbers, and diverts the undecodable."""
+    """Cleans by the batch rules, with true follower numbers, and diverts undecodable messages."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -65,7 +65,9 @@ class RetryFilter(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        marked = stream.withColumns({"digest": F.unhex(F.sha2("value", 256)), "day": utc_day("timestamp")})
+        marked = stream.withColumns(
+            {"digest": F.unhex(F.sha2("value", 256)), "day": utc_day("timestamp")}
+        )
         keep = ["timestamp", "profile_id", "digest", "day"]
         return decode_messages(marked, ["unique_id", "category", "title"], keep)
 
@@ -75,7 +77,9 @@ class RetryFilter(StreamJob):
             return
         with cached(batch.distinct()) as posts:
             seen = self.posts.read(days_of(posts), before=batch_id)
-            is_copy = [posts[name].eqNullSafe(seen[name]) for name in ("timestamp", "profile_id", "digest")]
+            is_copy = [
+                posts[name].eqNullSafe(seen[name]) for name in ("timestamp", "profile_id", "digest")
+            ]
             self.posts.append(posts.join(seen, is_copy, "left_anti"), batch_id)
 
     def read(self) -> DataFrame:
@@ -97,12 +101,16 @@ class LateMessageRouter(StreamJob):
             "late", f"{MESSAGE_SCHEMA}, newest_before timestamp, late_by_us bigint"
         )
         self.progress = self._keyed_table(
-            "progress", "partition_id bigint, msg_offset bigint, timestamp timestamp", "partition_id"
+            "progress",
+            "partition_id bigint, msg_offset bigint, timestamp timestamp",
+            "partition_id",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earlier_batches = self.progress.read(before=batch_id).withColumn("is_new", F.lit(False))
-        in_line = batch.withColumn("is_new", F.lit(True)).unionByName(earlier_batches, allowMissingColumns=True)
+        in_line = batch.withColumn("is_new", F.lit(True)).unionByName(
+            earlier_batches, allowMissingColumns=True
+        )
         compared = (
             with_preceding_messages(in_line, newest_before=(F.max, F.col("timestamp")))
             .where("is_new")

@@ -16,19 +16,25 @@ SESSION_SCHEMA = "profile_id bigint, session_start timestamp, last_post_at times
 
 
 class PostingSessions(StreamJob):
-    """Each profile's posts, grouped until a pause longer than ``gap``. Late posts can join sessions.
+    """Each profile's posts, grouped until a pause of over ``gap``. Late posts can join sessions.
 
     Spark's session windows need a watermark and cannot count distinct values, so the state is a
-    table of *parts*: a session's posts in one category. A new post is a part of its own. Both tables
-    are dated by the day of a session's last post.
+    table of *parts*: a session's posts in one category. A new post is a part of its own. Both
+    tables are dated by the day of a session's last post.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, gap: timedelta = 30 * MINUTE):
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, gap: timedelta = 30 * MINUTE
+    ):
         super().__init__(spark, folder)
         self.gap = gap
         key = ("profile_id", "session_start")
-        self.parts = self._keyed_table("parts", f"{SESSION_SCHEMA}, category string, day date", *key, "category")
-        self.sessions = self._keyed_table("sessions", f"{SESSION_SCHEMA}, n_categories bigint, day date", *key)
+        self.parts = self._keyed_table(
+            "parts", f"{SESSION_SCHEMA}, category string, day date", *key, "category"
+        )
+        self.sessions = self._keyed_table(
+            "sessions", f"{SESSION_SCHEMA}, n_categories bigint, day date", *key
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return decode_messages(stream.where(F.isnotnull("profile_id")), ["category"]).select(
@@ -57,7 +63,9 @@ class PostingSessions(StreamJob):
             F.timestamp_micros(F.unix_micros(F.min("session_start")) - gap).alias("reach_from"),
             F.timestamp_micros(F.unix_micros(F.max("session_start")) + gap).alias("reach_to"),
         )
-        stored = self.parts.read(since=reach.agg(F.min(utc_day("reach_from"))).first()[0], before=batch_id)
+        stored = self.parts.read(
+            since=reach.agg(F.min(utc_day("reach_from"))).first()[0], before=batch_id
+        )
         overlaps = [
             stored["profile_id"] == reach["profile_id"],
             F.col("last_post_at") >= F.col("reach_from"),
@@ -68,7 +76,9 @@ class PostingSessions(StreamJob):
     def _store(self, parts: DataFrame, batch_id: int, replacing: DataFrame | None) -> None:
         slot = slot_number("session_start", self.gap).alias("slot")
         slotted = parts.groupBy("profile_id", slot, "category").agg(
-            F.min("session_start").alias("first"), F.max("last_post_at").alias("last"), F.sum("n_pins").alias("n_pins")
+            F.min("session_start").alias("first"),
+            F.max("last_post_at").alias("last"),
+            F.sum("n_pins").alias("n_pins"),
         )
         session = ["profile_id", "session_start", "last_post_at", "day"]
         with cached(slotted):
@@ -91,15 +101,26 @@ class PostingSessions(StreamJob):
         A slot is as long as the gap, so all that starts in it is one session. The window over a
         profile therefore sees a row per slot, however much the profile posts.
         """
-        slots = slotted.groupBy("profile_id", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        slots = slotted.groupBy("profile_id", "slot").agg(
+            F.min("first").alias("first"), F.max("last").alias("last")
+        )
         in_time = Window.partitionBy("profile_id").orderBy("slot")
         last_before = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = microseconds_between(last_before, "first") <= microseconds(self.gap)
         return (
             slots.withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
             .withColumn("session_start", F.max("opens").over(in_time))
-            .withColumn("last_post_at", F.max("last").over(Window.partitionBy("profile_id", "session_start")))
-            .select("profile_id", "slot", "session_start", "last_post_at", utc_day("last_post_at").alias("day"))
+            .withColumn(
+                "last_post_at",
+                F.max("last").over(Window.partitionBy("profile_id", "session_start")),
+            )
+            .select(
+                "profile_id",
+                "slot",
+                "session_start",
+                "last_post_at",
+                utc_day("last_post_at").alias("day"),
+            )
         )
 
 

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postflow.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Stage = Callable[[DataFrame], DataFrame]
+
 
 def unique_name(prefix: str) -> str:
     """A name for a folder, table or view that no other run uses."""
@@ -37,23 +42,29 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/postflow/{unique_name(purpose)}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and cut its lineage with a reliable checkpoint."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return df.checkpoint()
-
-
-def staged(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now into a Parquet table in the shared folder.
+def staged(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` now into a Parquet table in the shared folder, which cuts its lineage.
 
-    Unlike a checkpoint, the table has a measured size, so a later join broadcasts it if it is
-    below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+    The table has a measured size, so a later join broadcasts it if it is below
+    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. ``checkpoint()`` keeps the
+    size *estimate* instead. Joins multiply these, so in a loop the number doubles in length with
+    every iteration, until planning takes longer than the work.
     """
-    path = new_folder(df.sparkSession, "staged")
+    spark = df.sparkSession
+    path = f"{folder}/{unique_name('staged')}" if folder else new_folder(spark, "staged")
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
+    """A :func:`staged` function whose tables go to a new folder that is removed after the block."""
+    folder = new_folder(spark, "temporary")
+    try:
+        yield partial(staged, folder=folder)
+    finally:
+        file_system, path = files.resolve(spark, folder)
+        file_system.delete(path, True)
 
 
 @contextmanager

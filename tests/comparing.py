@@ -15,6 +15,8 @@ from postflow.sql_definitions import query_definitions, standalone
 
 DEFINITIONS = query_definitions()
 
+Result = DataFrame | pa.Table
+
 
 def duckdb_table(data_dir: str, statement: str) -> pa.Table:
     """The result of a statement over a dataset's tables."""
@@ -25,17 +27,16 @@ def duckdb_table(data_dir: str, statement: str) -> pa.Table:
         return connection.sql(standalone(statement)).to_arrow_table()
 
 
-def rows(result: DataFrame | pa.Table) -> list[tuple]:
+def rows(result: Result) -> list[tuple]:
     """A result's rows as tuples, in a fixed order. Timestamps are in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     found = zip(*(column.to_pylist() for column in table.cast(_plain_schema(table)).columns))
     return sorted(found, key=_without_floats)
 
 
-def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same(actual: Result, expected: Result) -> None:
     """Both have the same columns, types and rows. Doubles may differ by rounding."""
-    actual = actual.toArrow()
-    expected = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert _plain_schema(actual) == _plain_schema(expected), f"{actual.schema}\n\n{expected.schema}"
 
     got, wanted = rows(actual), rows(expected)
@@ -47,11 +48,15 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
             assert a == b or math.isclose(a, b, rel_tol=1e-9), f"{got_row} is not {wanted_row}"
 
 
-def assert_as_defined(actual: DataFrame, query: str, data_dir: str) -> None:
+def assert_as_defined(actual: Result, query: str, data_dir: str) -> None:
     """The result is what the SQL definition of ``query`` gives on a dataset."""
     assert_same(actual, duckdb_table(data_dir, DEFINITIONS[query]))
 
 
+def _as_arrow(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _without_floats(row: tuple) -> str:
     return repr([... if isinstance(value, float) else value for value in row])
 
