@@ -53,7 +53,8 @@ def is_single_document(text: Column) -> Column:
     The object ends at the text's final brace if there is no other brace, or else if the text no
     longer parses once that brace is cut off.
     """
-    only_brace_is_last = F.octet_length(F.substring_index(text, "}", 1)) + 1 == F.octet_length(text)
+    but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    only_brace_is_last = text.endswith("}") & ~but_last_byte.contains("}")
     body = F.rtrim(text, F.lit(_WHITE_SPACE))
     cut = F.left(body, F.length(body) - 1)
     needs_last_brace = body.endswith("}") & F.json_object_keys(cut).isNull()
@@ -67,7 +68,8 @@ def json_integer(value: Column, integer: IntegralType | str = "bigint") -> Colum
 
 def json_string(value: Column) -> Column:
     """A variant's value if it was written as a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    # Only a string can be cast to bytes, and trying that is far cheaper than asking for the type.
+    return value.try_cast("binary").cast("string")
 
 
 def parsing_schema(schema: StructType) -> StructType:

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.skew import HotKeys
-from postflow.workspace import Stage, cached, staged, temporary_tables
+from postflow.workspace import cached, staged, temporary_tables
+
+LINKS_PER_TASK = 50_000
 
 
 def _even_shares(surviving: list[float]) -> list[float]:
@@ -19,29 +21,23 @@ def _even_shares(surviving: list[float]) -> list[float]:
     shares = []
     for _ in surviving:
         under_way = sum(share * left for share, left in zip(reversed(shares), surviving[1:]))
-        shares.append((1 - under_way) / max(surviving[0], 1))
+        shares.append((1 - under_way) / surviving[0])
     return shares
 
 
-def _walk(
-    start: DataFrame, routes: DataFrame, hot: HotKeys, n_steps: int, stage: Stage
-) -> DataFrame:
-    """``node, amount, step`` as ``start``'s amounts move along ``source, target, share`` routes.
+def _routes(links: DataFrame, nodes: DataFrame, hot: HotKeys, damping: float) -> DataFrame:
+    """The ``share`` of its source's amount that each link carries.
 
-    The routes are partitioned once, with the ``hot`` sources salted, so a step shuffles only
-    amounts.
+    The routes are partitioned for the join once, with the ``hot`` sources salted, so that a step
+    shuffles only amounts.
     """
-    placed = (
-        hot.spread(routes).repartition(*hot.join_columns).sortWithinPartitions(*hot.join_columns)
+    routes = hot.join(links, nodes.selectExpr("node AS source", "sent")).select(
+        "source", "target", (damping * F.expr("weight / sent")).alias("share")
     )
-    steps = [start]
-    with cached(placed):
-        for _ in range(n_steps):
-            senders = hot.replicate(steps[-1].withColumnRenamed("node", "source"))
-            flows = placed.join(senders, hot.join_columns).groupBy(F.col("target").alias("node"))
-            steps.append(stage(flows.agg(F.expr("sum(amount * share) AS amount"))))
-    numbered = (amounts.withColumn("step", F.lit(step)) for step, amounts in enumerate(steps))
-    return reduce(DataFrame.union, numbered)
+    most_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(most_tasks, 1 + links.count() // LINKS_PER_TASK)
+    keys = hot.join_columns
+    return hot.spread(routes).repartition(n_tasks, *keys).sortWithinPartitions(*keys)
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
@@ -58,12 +54,19 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         nodes = stage(
             ends.groupBy("node").agg(F.sum("sent").alias("sent"), F.sum("got").alias("in_degree"))
         )
-        hot = HotKeys.find(links, "source")
-        routes = hot.join(links, nodes.selectExpr("node AS source", "sent")).select(
-            "source", "target", (damping * F.expr("weight / sent")).alias("share")
-        )
-        amounts = _walk(nodes.selectExpr("node", "1D AS amount"), routes, hot, iterations, stage)
+        if nodes.isEmpty():
+            return staged(nodes.selectExpr("node", "0D AS score", "in_degree"))
 
+        hot = HotKeys.find(links, "source")
+        steps = [nodes.selectExpr("node", "1D AS amount")]
+        with cached(_routes(links, nodes, hot, damping)) as routes:
+            for _ in range(iterations):
+                senders = hot.replicate(steps[-1].withColumnRenamed("node", "source"))
+                flows = routes.join(senders, hot.join_columns).groupBy(F.expr("target AS node"))
+                steps.append(stage(flows.agg(F.expr("sum(amount * share) AS amount"))))
+
+        numbered = (moved.withColumn("step", F.lit(step)) for step, moved in enumerate(steps))
+        amounts = reduce(DataFrame.union, numbered)
         totals = dict(amounts.groupBy("step").sum("amount").collect())
         shares = _even_shares([totals.get(step, 0.0) for step in range(iterations + 1)])
         score = F.sum(F.lit(shares[::-1])[F.col("step")] * F.col("amount")).alias("score")

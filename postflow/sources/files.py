@@ -10,6 +10,8 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from postflow.session import setting
+
 _ATTEMPT_ID = "mapreduce.job.application.attempt.id"
 
 
@@ -59,10 +61,5 @@ def appending(rows: DataFrame) -> Iterator[DataFrameWriter]:
     would also publish whatever a killed one had left there. The id is set in the session because
     inserts into a table ignore the writer's options.
     """
-    settings = rows.sparkSession.conf
-    usual_id = settings.get(_ATTEMPT_ID, "0")
-    settings.set(_ATTEMPT_ID, str(1 + secrets.randbelow(2**31 - 1)))
-    try:
+    with setting(rows.sparkSession, _ATTEMPT_ID, str(1 + secrets.randbelow(2**31 - 1))):
         yield rows.write.mode("append")
-    finally:
-        settings.set(_ATTEMPT_ID, usual_id)

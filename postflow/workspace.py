@@ -10,11 +10,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postflow.session import setting
 from postflow.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-Stage = Callable[[DataFrame], DataFrame]
+_COALESCE_CACHED_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 
 
 def unique_name(prefix: str) -> str:
@@ -57,7 +57,7 @@ def staged(df: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A :func:`staged` function whose tables go to a new folder that is removed after the block."""
     folder = new_folder(spark, "temporary")
     try:
@@ -70,7 +70,9 @@ def temporary_tables(spark: SparkSession) -> Iterator[Stage]:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached within the block. Its lineage stays, so lost blocks are recomputed."""
-    df.persist()
+    # By default a cached shuffle keeps all its partitions, however little they hold.
+    with setting(df.sparkSession, _COALESCE_CACHED_SETTING, "true"):
+        df.persist()
     try:
         yield df
     finally:
