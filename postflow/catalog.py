@@ -31,6 +31,7 @@ from postflow.plans import (
 )
 from postflow.streaming import (
     consumers,
+    first_hour,
     live_categories,
     live_engagement,
     live_profiles,
@@ -110,7 +111,7 @@ _QUERIES = (
     live_categories.stream_category_spikes,
     live_engagement.stream_sliding_profile_engagement,
     live_engagement.stream_approx_profile_audience,
-    live_engagement.stream_first_hour_engagement,
+    first_hour.stream_first_hour_engagement,
     sessions.stream_posting_sessions,
     category_classifier.predict_pin_category,
     taste_recommender.learn_profile_recommendations,

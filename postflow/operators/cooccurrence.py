@@ -12,7 +12,6 @@ Pairing up the items of a basket costs the square of its size, so baskets are tr
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
@@ -30,19 +29,17 @@ MASK_BITS = 12
 
 @dataclass(frozen=True)
 class Closeness:
-    """How partners rank: by ``score``, which must rise with ``shared``, and then by name.
+    """How partners rank: by ``score``, SQL that must rise with ``shared``, and then by name.
 
     ``among_equals`` orders items as they would rank if they shared the same with some item.
     """
 
-    score: Callable[[], Column]
+    score: str
     among_equals: tuple[str, ...]
 
 
-SHARED_WEIGHT = Closeness(lambda: F.col("shared"), ("partner",))
-JACCARD = Closeness(
-    lambda: F.expr("shared / (size + partner_size - shared)"), ("partner_size", "partner")
-)
+SHARED_WEIGHT = Closeness("shared", ("partner",))
+JACCARD = Closeness("shared / (size + partner_size - shared)", ("partner_size", "partner"))
 
 
 @dataclass(frozen=True)
@@ -62,11 +59,8 @@ class Baskets:
     ) -> Baskets:
         """From an array of distinct items per row. Equal sets become one basket of more weight."""
         sets = df.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
-        baskets = staged(
-            sets.withColumns(
-                {"basket": F.monotonically_increasing_id(), "n_items": F.size("items")}
-            )
-        )
+        numbered = sets.withColumn("basket", F.monotonically_increasing_id())
+        baskets = staged(numbered.withColumn("n_items", F.size("items")))
         large = baskets.where(F.col("n_items") > small_items)
         return cls(
             baskets.where(F.col("n_items").between(1, small_items)).select("weight", "items"),
@@ -98,6 +92,8 @@ class _Masks:
     def __init__(self, large: DataFrame, n_bits: int):
         baskets = large.select("basket", "weight", "n_items").distinct()
         self.baskets: list[Row] = baskets.orderBy(F.desc("n_items"), "basket").take(n_bits)
+        self.cover_all = len(self.baskets) < n_bits
+        self.total_weight = sum(row["weight"] for row in self.baskets)
 
     def bit(self) -> Column:
         """The bit of a row's ``basket``, or 0 if it has none."""
@@ -167,6 +163,28 @@ def _partners_by_mask(
     return masked.join(shortlists, "mask").select("item", F.explode("partners").alias("partner"))
 
 
+def _frequent_items(baskets: Baskets, masks: _Masks, min_size: int) -> DataFrame:
+    """``item, size, mask`` for the items whose baskets weigh ``min_size`` or more."""
+    in_small = baskets.small.select("weight", F.explode("items").alias("item"), F.lit(0))
+    in_large = baskets.large.select("weight", "item", masks.bit().alias("bit"))
+    return (
+        in_large.union(in_small)
+        .groupBy("item")
+        .agg(F.sum("weight").alias("size"), F.bit_or("bit").alias("mask"))
+        .where(F.col("size") >= min_size)
+    )
+
+
+def _unmasked_pairs(baskets: Baskets, masks: _Masks, items: DataFrame) -> DataFrame:
+    """``weight, item, partner`` for the pairs in baskets without a bit, lesser item first."""
+    pairs = _pairs_within(baskets.small, "items", "items")
+    if not masks.cover_all:
+        members = baskets.large.where(masks.bit() == 0).join(items, "item", "left_semi")
+        tiles = _tiles(members, baskets.small_items)
+        pairs = pairs.union(_pairs_within(tiles, "items", "partners"))
+    return pairs.where(F.col("item") < F.col("partner"))
+
+
 def closest_partners(
     baskets: Baskets, closeness: Closeness, k: int, min_shared: int, mask_bits: int = MASK_BITS
 ) -> DataFrame:
@@ -176,38 +194,19 @@ def closest_partners(
     weight of the baskets that hold both and a size that of the baskets that hold one.
     """
     masks = _Masks(baskets.large, mask_bits)
-    large = baskets.large.withColumn("bit", masks.bit())
-    members = baskets.small.select(
-        "weight", F.explode("items").alias("item"), F.lit(0).alias("bit")
-    )
-    items = staged(
-        members.unionByName(large.select(*members.columns))
-        .groupBy("item")
-        .agg(F.sum("weight").alias("size"), F.bit_or("bit").alias("mask"))
-        .where(F.col("size") >= min_shared)
-    )
-
-    pairs = _pairs_within(baskets.small, "items", "items")
-    if len(masks.baskets) == mask_bits:
-        unmasked = large.where(F.col("bit") == 0).join(items, "item", "left_semi")
-        pairs = pairs.union(
-            _pairs_within(_tiles(unmasked, baskets.small_items), "items", "partners")
-        )
-    pairs = pairs.where(F.col("item") < F.col("partner"))
-    if sum(row["weight"] for row in masks.baskets) >= min_shared:
-        shortlisted = _partners_by_mask(items, masks, closeness, k, min_shared)
+    items = staged(_frequent_items(baskets, masks, min_shared))
+    pairs = _unmasked_pairs(baskets, masks, items)
+    if masks.total_weight >= min_shared:
+        listed = _partners_by_mask(items, masks, closeness, k, min_shared).where("item != partner")
         pairs = pairs.union(
-            shortlisted.where(F.col("item") != F.col("partner")).select(
-                F.lit(0), F.least("item", "partner"), F.greatest("item", "partner")
-            )
+            listed.selectExpr("0", "least(item, partner)", "greatest(item, partner)")
         )
-
-    most_from_masks = sum(row["weight"] for row in masks.baskets)
     counted = (
         pairs.groupBy("item", "partner")
         .agg(F.sum("weight").alias("shared"))
-        .where(F.col("shared") + most_from_masks >= min_shared)
+        .where(F.col("shared") + masks.total_weight >= min_shared)
     )
+
     hot = HotKeys.from_counts(items, "item", "size")
     partners = items.toDF("partner", "partner_size", "partner_mask")
     complete = (
@@ -220,8 +219,6 @@ def closest_partners(
         """stack(2, item, size, partner, partner_size, partner, partner_size, item, size)
         AS (item, size, partner, partner_size)""",
         "shared",
-    )
-    ranked = top_k(
-        both_ways.withColumn("score", closeness.score()), ["item"], [F.desc("score"), "partner"], k
-    )
+    ).withColumn("score", F.expr(closeness.score))
+    ranked = top_k(both_ways, ["item"], [F.desc("score"), "partner"], k)
     return ranked.select("item", "rank", "partner", "shared", "size", "partner_size", "score")

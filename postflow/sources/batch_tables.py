@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postflow.operators.matching import not_yet_in, touched_by
 from postflow.operators.ranking import last_per_key
 from postflow.operators.running import Fold
 from postflow.sources import files
@@ -83,6 +84,9 @@ class _BatchTable:
             self._merge_small_folders(folders)
             self._write(rows, batch_id, batch_id, level=0)
 
+    def _days_touched(self, rows: DataFrame) -> set[date] | None:
+        return days_of(rows) if self._is_dated else None
+
     def _folders(self) -> list[_Folder]:
         matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
         return [_Folder(match[0], *map(int, match.groups())) for match in matches if match]
@@ -111,9 +115,8 @@ class _BatchTable:
         if "filed_under" in rows.columns:
             day, month = F.col("day"), F.col("filed_under")
             if days is not None:
-                rows = rows.where(
-                    day.isin(set(days)) & month.isin({d.replace(day=1) for d in days})
-                )
+                months = {wanted.replace(day=1) for wanted in days}
+                rows = rows.where(day.isin(set(days)) & month.isin(months))
             if since is not None:
                 rows = rows.where((day >= since) & (month >= since.replace(day=1)))
         return rows.select(*self._stored_schema.names)
@@ -124,9 +127,8 @@ class _BatchTable:
         writer = rows.write
         if self._is_dated:
             filed = rows.withColumn("filed_under", F.trunc("day", "month"))
-            writer = (
-                filed.sortWithinPartitions("filed_under", "day").write.partitionBy("filed_under")
-            )
+            in_order = filed.sortWithinPartitions("filed_under", "day")
+            writer = in_order.write.partitionBy("filed_under")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{folder.name}")
         return folder
@@ -136,9 +138,8 @@ class _BatchTable:
         while len(run := folders[-FOLDERS_PER_MERGE:]) == FOLDERS_PER_MERGE:
             if run[0].level != run[-1].level:
                 return
-            rows = self._combine(self._scan(run)).hint(
-                "rebalance", *(["day"] if self._is_dated else [])
-            )
+            kept_together = ["day"] if self._is_dated else []
+            rows = self._combine(self._scan(run)).hint("rebalance", *kept_together)
             merged = self._write(rows, run[0].first, run[-1].last, run[0].level + 1)
             folders = [*folders[:-FOLDERS_PER_MERGE], merged]
 
@@ -154,6 +155,19 @@ class AppendTable(_BatchTable):
         """Store a batch, unless it is stored already."""
         self._commit(rows, batch_id)
 
+    def append_unseen(self, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
+        """Store one copy of each row that the table lacks. Rows with equal keys must be copies.
+
+        A copy lies on the same day as its original, so only the batch's days are searched.
+        """
+        distinct = rows.select(*self._stored_schema.names).distinct()
+        if not self.has_batches(before=batch_id):
+            self.append(distinct, batch_id)
+            return
+        with cached(distinct):
+            seen = self.read(self._days_touched(distinct), before=batch_id)
+            self.append(not_yet_in(distinct, seen, key), batch_id)
+
     def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
         """The rows, optionally only those of some ``days`` or as they stood ``before`` a batch."""
         return self._scan(self._live_folders(before), days)
@@ -209,9 +223,8 @@ class KeyedTable(_BatchTable):
             self.upsert(totals, batch_id)
             return
         with cached(totals):
-            stored = self.read(days_of(totals) if self._is_dated else None, before=batch_id)
-            same_key = [stored[name].eqNullSafe(totals[name]) for name in self.key]
-            both = stored.join(totals, same_key, "left_semi").unionByName(totals)
+            stored = self.read(self._days_touched(totals), before=batch_id)
+            both = touched_by(stored, totals, self.key).unionByName(totals)
             folded = [fold(name).alias(name) for name, fold in folds.items()]
             self.upsert(both.groupBy(*self.key).agg(*folded), batch_id)
 

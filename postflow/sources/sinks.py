@@ -12,8 +12,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from postflow.sources import files
+
 BatchWriter = Callable[[DataFrame, int], None]
 
+# The file sink's list of committed files. Where it exists, readers see no other files.
+FILE_SINK_LOG = "_spark_metadata"
+
 _POLL_SECONDS = 1
 
 
@@ -45,6 +50,9 @@ def stream_to_files(
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a stream to a folder. Spark's file sink shows readers each row exactly once."""
+    present = files.child_names(stream.sparkSession, path)
+    if present and FILE_SINK_LOG not in present:
+        raise ValueError(f"{path} holds files of a batch job, which a file sink would hide.")
     writer = stream.writeStream.format(format).option("path", path).partitionBy(*partition_by)
     return start(writer, checkpoint, trigger)
 

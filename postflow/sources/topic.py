@@ -145,7 +145,7 @@ class FolderTopic:
 
     def publish(self, events: DataFrame) -> None:
         """See :func:`publish_events`."""
-        if files.exists(events.sparkSession, f"{self.path}/_spark_metadata"):
+        if files.exists(events.sparkSession, f"{self.path}/{sinks.FILE_SINK_LOG}"):
             raise ValueError(f"A stream publishes to {self.path}; readers would miss other files.")
         with files.appending(self.to_records(events)) as writer:
             writer.parquet(self.path)

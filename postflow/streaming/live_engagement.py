@@ -7,31 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.text import has_pin_id, is_engagement, is_kind
-from postflow.functions.utc import DAY, HOUR, MINUTE, microseconds, slot_number, utc_day, utc_month
-from postflow.operators.decoding import decode_messages
-from postflow.operators.running import with_preceding
-from postflow.operators.skew import HotKeys
+from postflow.functions.text import is_engagement, is_kind
+from postflow.functions.utc import MINUTE, microseconds, slot_number, utc_day, utc_month
 from postflow.plans.sketches import HLL_PRECISION
-from postflow.schema import MESSAGE_POSITION
-from postflow.sources.batch_tables import AppendTable, days_of
 from postflow.sources.dataset import stream_table
-from postflow.streaming.job import StreamJob, all_messages
-from postflow.workspace import cached
-
-
-def record_new(log: AppendTable, interactions: DataFrame, batch_id: int) -> DataFrame:
-    """Add the interactions that ``log`` has not seen to it, and return them.
-
-    A redelivery is an exact copy, so it is looked for only on its own ``day``.
-    """
-    if log.has_batches(before=batch_id):
-        with cached(interactions.distinct()) as distinct:
-            seen = log.read(days_of(distinct), before=batch_id)
-            log.append(distinct.join(seen, "interaction_id", "left_anti"), batch_id)
-    else:
-        log.append(interactions.distinct(), batch_id)
-    return log.read_batch(batch_id)
+from postflow.streaming.job import StreamJob
 
 
 class SlidingEngagement(StreamJob):
@@ -71,6 +51,7 @@ class SlidingEngagement(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.seen.append_unseen(batch, batch_id, key=["interaction_id"])
         counts = {
             "n_interactions": F.count("*"),
             "n_views": F.count_if("viewed"),
@@ -78,16 +59,15 @@ class SlidingEngagement(StreamJob):
         }
         # Slots are counted first, so that totals and not interactions are copied into windows.
         slots = (
-            record_new(self.seen, batch, batch_id)
+            self.seen.read_batch(batch_id)
             .groupBy("profile_id", "slot")
             .agg(*(count.alias(name) for name, count in counts.items()))
         )
-        first_slots = F.explode(F.sequence(F.col("slot") - (self.steps - 1), "slot"))
+        first_slots = F.sequence(F.col("slot") - (self.steps - 1), "slot")
+        window_start = F.timestamp_micros(F.col("first_slot") * microseconds(self.slide))
         totals = (
-            slots.withColumn("slot", first_slots)
-            .withColumn(
-                "window_start", F.timestamp_micros(F.col("slot") * microseconds(self.slide))
-            )
+            slots.withColumn("first_slot", F.explode(first_slots))
+            .withColumn("window_start", window_start)
             .groupBy("window_start", "profile_id", utc_day("window_start").alias("day"))
             .agg(*(F.sum(name).alias(name) for name in counts))
         )
@@ -131,119 +111,6 @@ class MonthlyAudience(StreamJob):
         )
 
 
-def posts_and_interactions(messages: DataFrame, interactions: DataFrame) -> DataFrame:
-    """Both streams as one, told apart by ``is_post``, so that one checkpoint covers the two."""
-    posts = decode_messages(messages, ["unique_id"], keep=[*MESSAGE_POSITION, "timestamp"])
-    reactions = interactions.where(F.isnotnull("occurred_at")).select(
-        "unique_id",
-        "interaction_id",
-        F.col("occurred_at").alias("timestamp"),
-        is_engagement().alias("engaged"),
-        F.lit(False).alias("is_post"),
-    )
-    return posts.withColumn("is_post", F.lit(True)).unionByName(reactions, allowMissingColumns=True)
-
-
-def first_hour_counts(posts: DataFrame, interactions: DataFrame) -> DataFrame:
-    """For each distinct ``unique_id, timestamp`` of ``posts``, its interactions in the next hour.
-
-    A range join would pair every repost of a viral pin with every interaction. Instead each pin's
-    timeline is summed backwards, and an hour is the sum from its start less the sum from its end.
-    """
-    posted_at = F.unix_micros("timestamp")
-    marks = (
-        posts.select("unique_id", "timestamp")
-        .distinct()
-        .select(
-            "*",
-            F.explode(
-                F.create_map(posted_at, F.lit(1), posted_at + microseconds(HOUR), F.lit(-1))
-            ).alias("at", "sign"),
-        )
-    )
-    moments = interactions.groupBy("unique_id", F.unix_micros("timestamp").alias("at")).agg(
-        F.count("*").alias("n_all"), F.count_if("engaged").alias("n_engaged")
-    )
-    timeline = with_preceding(
-        marks.unionByName(moments, allowMissingColumns=True),
-        ["unique_id"],
-        -F.expr(f"at div {microseconds(MINUTE)}"),
-        [F.desc("at"), F.asc_nulls_first("sign")],
-        later=(F.sum, F.col("n_all")),
-        later_engaged=(F.sum, F.col("n_engaged")),
-        next_at=(F.min, F.when(F.isnull("sign"), F.col("at"))),
-    )
-    sign = F.col("sign")
-    hours = (
-        timeline.where(sign.isNotNull())
-        .fillna(0, ["later", "later_engaged"])
-        .groupBy("unique_id", "timestamp")
-        .agg(
-            F.sum(sign * F.col("later")).alias("n_interactions"),
-            F.sum(sign * F.col("later_engaged")).alias("n_engagements"),
-            F.timestamp_micros(F.min("next_at")).alias("next_at"),
-        )
-    )
-    first = F.when(F.col("n_interactions") > 0, F.col("next_at"))
-    return hours.withColumn("first_interaction_at", first).drop("next_at")
-
-
-class FirstHourEngagement(StreamJob):
-    """How each post does in its first hour. Consumes :func:`posts_and_interactions`.
-
-    Either side may come first, however late. A batch counts its new posts, and counts again the
-    stored posts that its new interactions could belong to.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        super().__init__(spark, folder)
-        self.interactions = self._append_table(
-            "interactions",
-            """interaction_id bigint, unique_id string, timestamp timestamp, engaged boolean,
-            day date""",
-        )
-        self.posts = self._keyed_table(
-            "posts",
-            """partition_id bigint, msg_offset bigint, unique_id string, timestamp timestamp,
-            n_interactions bigint, n_engagements bigint, first_interaction_at timestamp,
-            day date""",
-            *MESSAGE_POSITION,
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(has_pin_id()).withColumn("day", utc_day("timestamp"))
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            fresh = record_new(self.interactions, batch.where(~F.col("is_post")), batch_id)
-            due = batch.where("is_post").select(*self.posts.key, "unique_id", "timestamp")
-            if self.posts.has_batches(before=batch_id):
-                days = days_of(fresh)
-                stored = self.posts.read(
-                    days | {day - DAY for day in days},
-                    before=batch_id,
-                    columns=["unique_id", "timestamp"],
-                )
-                due = due.unionByName(self._of_pins(stored, fresh))
-            with cached(due):
-                self.posts.upsert(self._counted(due), batch_id)
-
-    def read(self) -> DataFrame:
-        return self.posts.read().drop("day")
-
-    def _counted(self, posts: DataFrame) -> DataFrame:
-        days = days_of(posts)
-        nearby = self.interactions.read(days | {day + DAY for day in days})
-        counts = first_hour_counts(posts, self._of_pins(nearby, posts))
-        return HotKeys.find(posts, "unique_id").join(posts, counts, also_on=["timestamp"])
-
-    @staticmethod
-    def _of_pins(rows: DataFrame, pins: DataFrame) -> DataFrame:
-        return HotKeys.find(rows, "unique_id").join(
-            rows, pins.select("unique_id").distinct(), "left_semi"
-        )
-
-
 def stream_sliding_profile_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's views and engagements in every hour that starts on a quarter of an hour."""
     return SlidingEngagement(spark).run(stream_table(spark, data_dir, "pin_interactions"))
@@ -252,11 +119,3 @@ def stream_sliding_profile_engagement(spark: SparkSession, data_dir: str) -> Dat
 def stream_approx_profile_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's estimated viewers per month once all interactions have been consumed."""
     return MonthlyAudience(spark).run(stream_table(spark, data_dir, "pin_interactions"))
-
-
-def stream_first_hour_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first hour of every post in the topic once both streams have been consumed."""
-    interactions = stream_table(spark, data_dir, "pin_interactions")
-    return FirstHourEngagement(spark).run(
-        posts_and_interactions(all_messages(spark, data_dir), interactions)
-    )

@@ -13,7 +13,6 @@ from postflow.operators.cleaning import clean_batch
 from postflow.operators.decoding import decode_messages, with_costly_column
 from postflow.operators.running import with_preceding_messages
 from postflow.schema import ENVELOPE_SCHEMA, MESSAGE_ENVELOPE, MESSAGE_SCHEMA
-from postflow.sources.batch_tables import days_of
 from postflow.streaming.job import StreamJob, all_messages
 from postflow.workspace import cached
 
@@ -50,11 +49,7 @@ class DeadLetterCleaner(StreamJob):
 
 
 class RetryFilter(StreamJob):
-    """Passes each post on once. Copies are equal in time, poster and the bytes of the payload.
-
-    A copy lies on the same day as its original, so only those days are searched for it, however
-    late it comes.
-    """
+    """Passes each post on once. Copies are equal in time, poster and the bytes of the payload."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         super().__init__(spark, folder)
@@ -72,15 +67,7 @@ class RetryFilter(StreamJob):
         return decode_messages(marked, ["unique_id", "category", "title"], keep)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.posts.has_batches(before=batch_id):
-            self.posts.append(batch.distinct(), batch_id)
-            return
-        with cached(batch.distinct()) as posts:
-            seen = self.posts.read(days_of(posts), before=batch_id)
-            is_copy = [
-                posts[name].eqNullSafe(seen[name]) for name in ("timestamp", "profile_id", "digest")
-            ]
-            self.posts.append(posts.join(seen, is_copy, "left_anti"), batch_id)
+        self.posts.append_unseen(batch, batch_id, key=["timestamp", "profile_id", "digest"])
 
     def read(self) -> DataFrame:
         return self.posts.read().drop("digest", "day")
@@ -90,7 +77,7 @@ class LateMessageRouter(StreamJob):
     """Diverts messages that are more than ``grace`` older than an earlier one of their partition.
 
     Lateness follows from the offsets, not from a watermark, so batch boundaries cannot change it.
-    Batches must bring each partition in offset order, as a topic does.
+    Batches must bring each partition in offset order, as a topic does; the job fails if not.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, grace: timedelta = HOUR):
@@ -107,9 +94,10 @@ class LateMessageRouter(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        earlier_batches = self.progress.read(before=batch_id).withColumn("is_new", F.lit(False))
-        in_line = batch.withColumn("is_new", F.lit(True)).unionByName(
-            earlier_batches, allowMissingColumns=True
+        progress = self.progress.read(before=batch_id)
+        # Each partition's progress stands in line for all the messages of earlier batches.
+        in_line = progress.unionByName(
+            batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True
         )
         compared = (
             with_preceding_messages(in_line, newest_before=(F.max, F.col("timestamp")))
@@ -118,11 +106,17 @@ class LateMessageRouter(StreamJob):
         )
         is_late = F.coalesce(F.col("late_by_us") > microseconds(self.grace), F.lit(False))
         with cached(compared):
+            spans = compared.groupBy("partition_id").agg(
+                F.min("msg_offset").alias("first_offset"),
+                F.max("msg_offset").alias("msg_offset"),
+                F.max("timestamp").alias("timestamp"),
+            )
+            starts = spans.select("partition_id", "first_offset").join(progress, "partition_id")
+            if not starts.where("first_offset <= msg_offset").isEmpty():
+                raise ValueError(f"Batch {batch_id} goes back to offsets that were routed already.")
             self.on_time.append(compared.where(~is_late), batch_id)
             self.late.append(compared.where(is_late), batch_id)
-            reached = compared.groupBy("partition_id").agg(
-                F.max("msg_offset").alias("msg_offset"), F.max("timestamp").alias("timestamp")
-            )
+            reached = spans.drop("first_offset")
             self.progress.accumulate(reached, batch_id, msg_offset=F.max, timestamp=F.max)
 
     def read(self) -> DataFrame:

@@ -107,20 +107,13 @@ class PostingSessions(StreamJob):
         in_time = Window.partitionBy("profile_id").orderBy("slot")
         last_before = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         continues = microseconds_between(last_before, "first") <= microseconds(self.gap)
+        session = Window.partitionBy("profile_id", "session_start")
         return (
             slots.withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
             .withColumn("session_start", F.max("opens").over(in_time))
-            .withColumn(
-                "last_post_at",
-                F.max("last").over(Window.partitionBy("profile_id", "session_start")),
-            )
-            .select(
-                "profile_id",
-                "slot",
-                "session_start",
-                "last_post_at",
-                utc_day("last_post_at").alias("day"),
-            )
+            .withColumn("last_post_at", F.max("last").over(session))
+            .withColumn("day", utc_day("last_post_at"))
+            .drop("first", "last", "opens")
         )
 
 

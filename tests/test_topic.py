@@ -7,6 +7,7 @@ import pytest
 
 from postflow.plans.ingest import accepted_pins, publish_requests
 from postflow.schema import MESSAGE_ENVELOPE
+from postflow.sources.dataset import stream_table
 from postflow.sources.sinks import await_all, stream_to_table
 from postflow.sources.topic import FolderTopic, KafkaTopic, dataset_topic, read_topic
 from postflow.streaming.consumers import list_messages
@@ -50,6 +51,17 @@ def test_a_start_that_cannot_be_honoured_is_refused(spark, awkward_dir, starting
         read_topic(spark, dataset_topic(awkward_dir), starting, checkpoint=None)
 
 
+def test_batches_and_streams_cannot_publish_to_the_same_folder(spark, tmp_path, awkward_dir):
+    by_batch, by_stream = (FolderTopic(str(tmp_path / name)) for name in ("batch", "stream"))
+    pins = accepted_pins(stream_table(spark, awkward_dir, "pin_requests"))
+    publish_requests(requests(spark, 1), by_batch)
+    await_all(by_stream.publish_stream(pins, str(tmp_path / "first")))
+    with pytest.raises(ValueError, match="would miss"):
+        publish_requests(requests(spark, 1), by_stream)
+    with pytest.raises(ValueError, match="would hide"):
+        by_batch.publish_stream(pins, str(tmp_path / "second"))
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker:9092", "pins", {"maxOffsetsPerTrigger": "5"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "5"}
