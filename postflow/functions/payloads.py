@@ -55,7 +55,7 @@ def is_single_document(text: Column) -> Column:
     """
     but_last_byte = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
     only_brace_is_last = text.endswith("}") & ~but_last_byte.contains("}")
-    body = F.rtrim(text, F.lit(_WHITE_SPACE))
+    body = F.btrim(text, F.lit(_WHITE_SPACE))
     cut = F.left(body, F.length(body) - 1)
     needs_last_brace = body.endswith("}") & F.json_object_keys(cut).isNull()
     return F.is_valid_utf8(text) & (only_brace_is_last | needs_last_brace)

@@ -21,7 +21,7 @@ from postflow.sources.dataset import read_table
 from postflow.workspace import staged
 
 MAX_TASTES = 128
-REFINEMENTS = 2
+REFINEMENTS = 3
 
 # The list of all profiles by audience, which fills up what a taste's own list leaves open.
 _EVERYONE = 0

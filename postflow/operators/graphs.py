@@ -121,6 +121,7 @@ def connected_components(pairs: DataFrame) -> DataFrame:
 
         roots, _ = steps.pop()
         for drawn, hubs in reversed(steps):
-            roots = stage(_relabel(drawn, hubs.on("root"), roots))
+            roots = _relabel(drawn, hubs.on("root"), roots)
+        roots = stage(roots)
         names = roots.groupBy("root").agg(F.min("node").alias("component"))
         return staged(HotKeys.find(roots, "root").join(roots, names).select("node", "component"))

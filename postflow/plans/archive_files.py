@@ -99,9 +99,9 @@ def write_manifest(small_files: DataFrame, path: str, manifest_folder: str) -> D
 
 
 def _unpacked_files(spark: SparkSession, data_dir: str) -> str:
-    return archive.unpack_files(
-        read_table(spark, data_dir, "pin_files"), new_folder(spark, "files")
-    )
+    folder = new_folder(spark, "files")
+    archive.unpack_files(read_table(spark, data_dir, "pin_files"), folder)
+    return folder
 
 
 def scan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, hadoop_path = resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme. The catalog would look for a relative one elsewhere."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def local_path(spark: SparkSession, path: str) -> str | None:
     """The operating system's name for a path, or None if it is on another file system."""
     file_system, hadoop_path = resolve(spark, path)
@@ -50,7 +62,7 @@ def local_path(spark: SparkSession, path: str) -> str | None:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it prunes what depends on it."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.createDataFrame([], schema).limit(0)
 
 
 @contextmanager

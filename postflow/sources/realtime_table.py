@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import math
-import os
 from collections.abc import Iterable
 
 from py4j.protocol import Py4JJavaError
@@ -110,7 +109,7 @@ def embedded_database(
     spark: SparkSession, folder: str, name: str, schema: StructType
 ) -> DatabaseTable:
     """A table in a Derby database inside this process. Only a local session can reach it."""
-    os.makedirs(folder, exist_ok=True)
+    files.make_folder(spark, folder)
     for setting, value in {"stream.error.file": f"{folder}/derby.log", **_DERBY_SETTINGS}.items():
         spark._jvm.System.setProperty(f"derby.{setting}", value)
     url = f"jdbc:derby:{folder}/tables;create=true"
