@@ -71,7 +71,8 @@ class CategoryModel:
     def predict(self, pins: DataFrame, *keep: str) -> DataFrame:
         """Each pin's ``predicted_category``, beside the columns to ``keep``, which identify it."""
         terms = pins.select(*keep, F.posexplode_outer(_terms()).alias("place", "term"))
-        common_terms = HotKeys.from_counts(self.weights, "term", "term_total")
+        common_terms = HotKeys.find(pins, "term", value=F.explode_outer(_terms()))
+        # A pin's first term stays even without a weight, so that every pin gets a prediction.
         stands_for_pin = F.coalesce("place", F.lit(0)) == 0
         scores = (
             common_terms.join(terms, self.weights, "left")

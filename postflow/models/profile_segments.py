@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.ranking import top_k
@@ -43,11 +43,11 @@ def category_mixes(pins: DataFrame) -> DataFrame:
         F.min("top")["category"].alias("top_category"),
         F.map_from_entries(F.collect_list(F.struct("dimension", "n_pins"))).alias("cells"),
     )
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda dimension: F.coalesce(F.try_element_at("cells", dimension), F.lit(0))
-        / F.col("n_pins"),
-    )
+
+    def share(dimension: Column) -> Column:
+        return F.coalesce(F.try_element_at("cells", dimension), F.lit(0)) / F.col("n_pins")
+
+    shares = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), share)
     return profiles.withColumn("mix", array_to_vector(shares)).drop("cells")
 
 

@@ -64,12 +64,12 @@ class _Links:
             .agg(F.sum("weight").alias("weight"))
         )
         total = weights.agg(F.sum("weight")).scalar()
+        # No step adds a taste, so there are never more than MAX_TASTES totals to broadcast.
         taste_totals = weights.groupBy("taste").agg(F.sum("weight").alias("taste_total"))
-        fair = (
-            F.sum("weight").over(Window.partitionBy("profile_id")) * (F.col("taste_total") / total)
-        )
+        profile_total = F.sum("weight").over(Window.partitionBy("profile_id"))
+        fair = profile_total * (F.col("taste_total") / total)
         return (
-            weights.join(F.broadcast(taste_totals.limit(MAX_TASTES)), "taste")
+            weights.join(F.broadcast(taste_totals), "taste")
             .withColumn("excess", F.col("weight") - fair)
             .groupBy("profile_id")
             .agg(_strongest("excess"))

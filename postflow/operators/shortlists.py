@@ -56,6 +56,5 @@ def first_unmet(
     )
     free = _positions_up_to(depths, "depth").join(ruled_out, [*reader, "position"], "left_anti")
     picks = top_k(free, reader, ["position"], k)
-    return (
-        HotKeys.find(viewers, list_key).join(picks, ranked, also_on=["position"]).drop("position")
-    )
+    much_read = HotKeys.find(viewers, list_key)
+    return much_read.join(picks, ranked, also_on=["position"]).drop("position")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
@@ -41,13 +41,22 @@ class HotKeys:
         return cls(column, tuple(row[column] for row in frequent), max(tasks, MIN_SALTS))
 
     @classmethod
-    def find(cls, df: DataFrame, column: str, min_rows: int = HOT_KEY_ROWS) -> HotKeys:
+    def find(
+        cls,
+        df: DataFrame,
+        column: str,
+        min_rows: int = HOT_KEY_ROWS,
+        *,
+        value: Column | None = None,
+    ) -> HotKeys:
         """Estimate which values have ``min_rows`` rows or more.
 
-        The estimate only decides how the work is spread; it never changes a result.
+        The estimate only decides how the work is spread; it never changes a result. A costly column
+        can be given as an expression, its ``value``, which is then computed for few rows only.
         """
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
-        counts = df.select(column).sample(fraction, seed=0).groupBy(column).count()
+        key = column if value is None else value.alias(column)
+        counts = df.sample(fraction, seed=0).select(key).groupBy(column).count()
         return cls.from_counts(counts, column, "count", min_rows * fraction)
 
     def on(self, column: str) -> HotKeys:

@@ -33,9 +33,8 @@ def most_repinned_images(spark: SparkSession, data_dir: str, k: int = 100) -> Da
         F.min("post")["profile_id"].alias("first_profile_id"),
     )
     order = [F.desc("n_profiles"), F.desc("n_pins"), "image_src"]
-    return preview(
-        images.where(F.col("n_profiles") > 1), k, order
-    ).withColumnRenamed("position", "rank")
+    repinned = images.where(F.col("n_profiles") > 1)
+    return preview(repinned, k, order).withColumnRenamed("position", "rank")
 
 
 def repin_families(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,5 @@ def repin_families(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sizes = families.groupBy("family_id").agg(F.sum("count").alias("family_size"))
     sized = HotKeys.find(families, "family_id").join(families, sizes)
-    return (
-        HotKeys.find(pins, "node").join(pins, sized).select("unique_id", "family_id", "family_size")
-    )
+    members = HotKeys.find(pins, "node").join(pins, sized)
+    return members.select("unique_id", "family_id", "family_size")

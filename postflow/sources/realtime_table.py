@@ -22,7 +22,8 @@ DATABASE_URL_SETTING = "spark.postflow.realtime.url"
 ROWS_PER_READ_TASK = 100_000
 WRITE_ATTEMPTS = 3
 
-# Tasks insert side by side, so row locks must not turn into a lock on the whole table.
+# Tasks insert side by side, so row locks must not turn into a lock on the whole table. A larger
+# log saves flushes.
 _DERBY_SETTINGS = {
     "locks.escalationThreshold": str(2**31 - 1),
     "storage.logBufferSize": str(2**20),
@@ -37,7 +38,7 @@ def offset_slices(spans: Iterable[Row], rows_per_slice: int = ROWS_PER_READ_TASK
     """SQL conditions that cut ``(partition, first offset, last offset, rows)`` spans evenly."""
     conditions = []
     for partition, first, last, n_rows in spans:
-        step = -((first - last - 1) // math.ceil(n_rows / rows_per_slice))
+        step = (last - first) // math.ceil(n_rows / rows_per_slice) + 1
         conditions += [
             f'"partition_id" = {partition}'
             f' AND "msg_offset" BETWEEN {low} AND {min(low + step - 1, last)}'
@@ -112,9 +113,7 @@ def embedded_database(
     files.make_folder(spark, folder)
     for setting, value in {"stream.error.file": f"{folder}/derby.log", **_DERBY_SETTINGS}.items():
         spark._jvm.System.setProperty(f"derby.{setting}", value)
-    url = f"jdbc:derby:{folder}/tables;create=true"
-    # Derby cannot compare the large-object columns that hold text, so Spark does the filtering.
-    return DatabaseTable(spark, url, name, schema, pushDownPredicate="false")
+    return DatabaseTable(spark, f"jdbc:derby:{folder}/tables;create=true", name, schema)
 
 
 def new_realtime_table(spark: SparkSession, schema: StructType) -> RealtimeTable:
