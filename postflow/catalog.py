@@ -53,6 +53,7 @@ _QUERIES = (
     archive_files.infer_archive_schema,
     archive_files.archive_compact_files,
     reconciliation.archive_catch_up_from_topic,
+    reconciliation.archiver_lag_by_partition,
     reconciliation.history_plus_realtime_counts,
     serving_loads.batch_load_serving_table,
     serving_loads.serving_incremental_load,

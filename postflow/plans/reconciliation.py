@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import has_pin_id
@@ -31,20 +31,24 @@ def read_event_archive(spark: SparkSession, folders: Sequence[str]) -> DataFrame
     return spark.read.schema(RECOVERED_SCHEMA).parquet(*present)
 
 
-def catch_up(messages: DataFrame, archive_folders: Sequence[str]) -> None:
-    """Append the posts that the archive lacks to the last of its folders, each from one message.
-
-    The earlier folders are only read, and only for the span of time that the topic retains. A rerun
-    finds nothing missing.
-    """
-    archived = read_event_archive(messages.sparkSession, archive_folders)
+def _archived_posts(archived: DataFrame, messages: DataFrame) -> DataFrame:
+    """The archive's posts in the span of time that the topic retains; the rest is not read."""
     oldest, newest = messages.agg(
         F.unix_micros(F.min("timestamp")), F.unix_micros(F.max("timestamp"))
     ).first()
     retained = F.col("timestamp").between(
         F.timestamp_micros(F.lit(oldest)), F.timestamp_micros(F.lit(newest))
     )
-    known = archived.where(retained & has_pin_id()).select(*POST).distinct()
+    return archived.where(retained & has_pin_id()).select(*POST).distinct()
+
+
+def catch_up(messages: DataFrame, archive_folders: Sequence[str]) -> None:
+    """Append the posts that the archive lacks to the last of its folders, each from one message.
+
+    The earlier folders are only read. A rerun finds nothing missing.
+    """
+    archived = read_event_archive(messages.sparkSession, archive_folders)
+    known = _archived_posts(archived, messages)
     posts = first_per_key(decode_messages(messages).where(has_pin_id()), POST, MESSAGE_POSITION)
 
     last_event_id = archived.agg(F.max("event_id")).first()[0] or 0
@@ -72,6 +76,35 @@ def archive_catch_up_from_topic(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def archiver_lag_by_partition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition, how many messages with a pin id still lack their post in the archive.
+
+    ``replay_from`` is the offset at which a consumer would have to start to get all of them.
+    """
+    messages = read_table(spark, data_dir, "pin_messages")
+    known = _archived_posts(read_table(spark, data_dir, "pin_events"), messages)
+    sent = (
+        decode_messages(messages, ["unique_id"])
+        .where(has_pin_id())
+        .groupBy(*POST, "partition_id")
+        .agg(F.count("*").alias("n_copies"), F.min("msg_offset").alias("msg_offset"))
+    )
+
+    def if_waiting(name: str) -> Column:
+        return F.when(F.isnull("is_archived"), F.col(name))
+
+    return (
+        sent.join(known.withColumn("is_archived", F.lit(True)), POST, "left")
+        .groupBy("partition_id")
+        .agg(
+            F.sum("n_copies").alias("n_messages"),
+            F.sum(if_waiting("n_copies").otherwise(0)).alias("n_waiting"),
+            F.min(if_waiting("msg_offset")).alias("replay_from"),
+            F.min(if_waiting("timestamp")).alias("waiting_since"),
+        )
+    )
+
+
 def history_plus_realtime_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per year and category over the archive and the topic, each counted once.
 
