@@ -29,35 +29,28 @@ class HotKeys:
     salts: int
 
     @classmethod
-    def from_counts(
-        cls, counts: DataFrame, column: str, count: str, min_rows: float = HOT_KEY_ROWS
-    ) -> HotKeys:
-        """The values that a table of counts gives ``min_rows`` rows or more.
+    def from_counts(cls, counts: DataFrame, column: str, count: str) -> HotKeys:
+        """The values that a table of counts gives ``HOT_KEY_ROWS`` rows or more.
 
         Beyond the ``MAX_HOT_KEYS`` most frequent ones, none can hold a thousandth of all rows.
         """
-        frequent = counts.where(F.col(count) >= min_rows).orderBy(F.desc(count)).take(MAX_HOT_KEYS)
+        frequent = counts.where(F.col(count) >= HOT_KEY_ROWS).orderBy(F.desc(count))
+        values = tuple(row[column] for row in frequent.take(MAX_HOT_KEYS))
         tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(column, tuple(row[column] for row in frequent), max(tasks, MIN_SALTS))
+        return cls(column, values, max(tasks, MIN_SALTS))
 
     @classmethod
-    def find(
-        cls,
-        df: DataFrame,
-        column: str,
-        min_rows: int = HOT_KEY_ROWS,
-        *,
-        value: Column | None = None,
-    ) -> HotKeys:
-        """Estimate which values have ``min_rows`` rows or more.
+    def find(cls, df: DataFrame, column: str, value: Column | None = None) -> HotKeys:
+        """Estimate which values of a column are hot.
 
         The estimate only decides how the work is spread; it never changes a result. A costly column
         can be given as an expression, its ``value``, which is then computed for few rows only.
         """
-        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS)
         key = column if value is None else value.alias(column)
-        counts = df.sample(fraction, seed=0).select(key).groupBy(column).count()
-        return cls.from_counts(counts, column, "count", min_rows * fraction)
+        sampled = df.sample(fraction, seed=0).select(key)
+        counts = sampled.groupBy(column).agg((F.count("*") / fraction).alias("_estimate"))
+        return cls.from_counts(counts, column, "_estimate")
 
     def on(self, column: str) -> HotKeys:
         """The same values, as keys in another column."""

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from postflow.operators import skew
 from postflow.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_dataset
@@ -29,6 +30,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def small_keys_are_hot(monkeypatch):
+    """Makes joins salt their keys even on a few rows."""
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample dataset of a few thousand rows per table."""

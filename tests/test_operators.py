@@ -29,12 +29,6 @@ def rng():
     return random.Random(3)
 
 
-@pytest.fixture
-def small_keys_are_hot(monkeypatch):
-    for finder in ("find", "from_counts"):
-        monkeypatch.setattr(getattr(HotKeys, finder).__func__, "__defaults__", (5,))
-
-
 def test_chunked_scan_equals_a_plain_window(spark, rng):
     made = [(rng.choice([1, 1, 2, None]), i, rng.choice([None, *range(9)])) for i in range(200)]
     table = frame(spark, made, "key bigint, place bigint, value bigint")
@@ -61,14 +55,14 @@ def test_positions_run_on_across_slices(spark, rng):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_one(spark, rng, how):
+def test_salted_join_equals_a_plain_one(spark, rng, small_keys_are_hot, how):
     made = [(rng.choice([0, None, rng.randint(1, 99)]), i) for i in range(300)]
     many = frame(spark, made, "key bigint, id bigint")
     few = frame(
         spark, [(key, i) for key in [None, *range(50)] for i in (1, 2)], "key bigint, n bigint"
     )
-    hot = HotKeys.find(many, "key", min_rows=50)
-    assert set(hot.values) == {0, None}
+    hot = HotKeys.find(many, "key")
+    assert set(hot.values) >= {0, None}
     assert_same(hot.join(many, few, how), many.join(few, "key", how))
 
 

@@ -7,7 +7,7 @@ from tests.comparing import DEFINITIONS, assert_as_defined
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, awkward_dir, name):
+def test_on_awkward_rows(spark, awkward_dir, small_keys_are_hot, name):
     result = QUERIES[name](spark, awkward_dir).toArrow()
     assert result.num_rows > 0
     assert_as_defined(result, name, awkward_dir)
