@@ -10,9 +10,9 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postflow.catalog import QUERIES
 from postflow.plans.adhoc import serving_views
 from postflow.plans.archive_files import clean_json_files
+from postflow.queries import QUERIES
 from postflow.session import build_session
 from postflow.sources.dataset import stream_table
 from postflow.sources.realtime_table import DatabaseTable

@@ -19,6 +19,13 @@ MAX_HOT_KEYS = 1000
 MIN_SALTS = 128
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(narrow: DataFrame) -> DataFrame:
+    """Mark a stored table of a few numeric columns for broadcast, if it has few enough rows."""
+    return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
+
 
 @dataclass(frozen=True)
 class HotKeys:

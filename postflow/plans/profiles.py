@@ -46,7 +46,7 @@ def top_profiles_per_category(spark: SparkSession, data_dir: str, k: int = 5) ->
     popularity = (
         _posts(spark, data_dir, "timestamp", "category")
         .groupBy(utc_year("timestamp").alias("year"), "category", "profile_id")
-        .agg(*popularity_measures())
+        .agg(*popularity_measures("followers"))
     )
     leaders = recommend_profiles(popularity, k, within=("year", "category"))
     return leaders.join(read_table(spark, data_dir, "user_profiles"), "profile_id", "left").select(

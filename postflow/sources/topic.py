@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.functions.payloads import encode_payload
+from postflow.operators.skew import broadcast_if_small
 from postflow.schema import MESSAGE_SCHEMA
 from postflow.sources import files, sinks
 from postflow.sources.dataset import stream_parquet, table_path
 
 Starting = str | datetime
 
+_START_SCHEMA = "partition_id bigint, start_offset bigint"
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -123,16 +126,17 @@ class FolderTopic:
             return messages
         if checkpoint is None:
             raise ValueError("A folder topic needs the checkpoint folder to save where it started.")
-        starts = self._saved_starts(spark, starting, f"{checkpoint}/start_offsets")
+        saved = self._save_starts(spark, starting, f"{checkpoint}/start_offsets")
+        starts = broadcast_if_small(spark.read.schema(_START_SCHEMA).parquet(saved))
         is_due = F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
         return messages.join(starts, "partition_id", "left").where(is_due).drop("start_offset")
 
-    def _saved_starts(self, spark: SparkSession, starting: Starting, folder: str) -> DataFrame:
-        """One ``start_offset`` per partition, worked out on the first start and kept for later."""
+    def _save_starts(self, spark: SparkSession, starting: Starting, folder: str) -> str:
+        """The path of each partition's ``start_offset``, which only the first start works out."""
         attempts = files.child_names(spark, folder)
         for name in attempts:
             if files.exists(spark, f"{folder}/{name}/_SUCCESS"):
-                return spark.read.parquet(f"{folder}/{name}")
+                return f"{folder}/{name}"
         start = F.max("msg_offset") + 1
         if isinstance(starting, datetime):
             first_due = F.min(F.when(F.col("timestamp") >= starting, F.col("msg_offset")))
@@ -141,7 +145,7 @@ class FolderTopic:
         self.read(spark).groupBy("partition_id").agg(
             start.alias("start_offset")
         ).write.parquet(path)
-        return spark.read.parquet(path)
+        return path
 
     def publish(self, events: DataFrame) -> None:
         """See :func:`publish_events`."""

@@ -46,7 +46,7 @@ class DailyPopularity(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(*self.popularity.key).agg(*popularity_measures())
+        totals = batch.groupBy(*self.popularity.key).agg(*popularity_measures("followers"))
         self.popularity.accumulate(totals, batch_id, n_pins=F.sum, max_followers=F.max)
 
     def read(self) -> DataFrame:
@@ -103,8 +103,9 @@ class ClosedPopularityWindows(AggregatingJob):
         self.closed = self._append_table("closed", POPULARITY_SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        posts = posts_with_followers(stream)
         return profile_popularity(
-            posts_with_followers(stream), window=self.window, watermark=self.watermark
+            posts, window=self.window, watermark=self.watermark, followers="followers"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

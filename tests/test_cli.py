@@ -1,7 +1,7 @@
 """The command line."""
 
-from postflow.catalog import QUERIES
 from postflow.cli import build_parser, main, topic_from
+from postflow.queries import QUERIES
 from postflow.sources.topic import KafkaTopic
 from postflow.workspace import unique_name
 from tests.building import at, payload, write_dataset

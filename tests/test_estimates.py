@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from postflow.catalog import QUERIES
 from postflow.models import profile_segments
 from postflow.models.category_classifier import CategoryModel, predict_pin_category
 from postflow.models.taste_recommender import learn_profile_recommendations
 from postflow.models.volume_forecast import forecast_category_volume, forecast_daily_pins
 from postflow.plans import sketches
+from postflow.queries import QUERIES
 from tests.building import event, frame, write_dataset
 from tests.comparing import DEFINITIONS, duckdb_table, rows
 

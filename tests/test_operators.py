@@ -217,7 +217,7 @@ def test_sliding_popularity_counts_a_pin_in_each_of_its_windows(spark):
     pins = frame(
         spark,
         [(at("2025-01-01 10:40"), 1, 7)],
-        "timestamp timestamp, user bigint, followers bigint",
+        "timestamp timestamp, user bigint, follower_count bigint",
     )
     found = profile_popularity(pins, key="user", window="1 hour", slide="30 minutes")
     assert rows(found) == [(at("2025-01-01 10:00"), 1, 1, 7), (at("2025-01-01 10:30"), 1, 1, 7)]

@@ -6,10 +6,10 @@ import re
 import pytest
 
 from postflow import workspace
-from postflow.catalog import QUERIES
 from postflow.operators.cleaning import clean_batch, clean_stream
 from postflow.operators.decoding import decode_messages
 from postflow.plans.ingest import accepted_pins
+from postflow.queries import QUERIES
 from postflow.sources.dataset import read_table
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from postflow.catalog import QUERIES
+from postflow.queries import QUERIES
 from tests.comparing import DEFINITIONS, assert_as_defined
 
 
