@@ -85,6 +85,13 @@ class Baskets:
             small_items,
         )
 
+    def total_weight(self) -> Column:
+        """The weight of all baskets that hold anything, as a scalar subquery."""
+        large = self.large.select("basket", "weight").distinct()
+        return (
+            self.small.select("weight").union(large.select("weight")).agg(F.sum("weight")).scalar()
+        )
+
 
 class _Masks:
     """The largest baskets, each standing for one bit."""

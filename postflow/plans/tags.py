@@ -59,7 +59,6 @@ def related_tags(spark: SparkSession, data_dir: str, k: int = 5, min_pins: int =
     """
     pins = read_table(spark, data_dir, "pin_events")
     tag_sets = Baskets.of_arrays(pins, distinct_tags(F.col("tag_list")))
-    n_tagged = pins.where(F.col("tag_list").rlike("[^ ,]")).agg(F.count("*")).scalar()
     confidence = F.col("shared") / F.col("size")
     return closest_partners(tag_sets, SHARED_WEIGHT, k, min_pins).select(
         F.col("item").alias("tag"),
@@ -67,5 +66,5 @@ def related_tags(spark: SparkSession, data_dir: str, k: int = 5, min_pins: int =
         F.col("partner").alias("related_tag"),
         F.col("shared").alias("n_both"),
         confidence.alias("confidence"),
-        (confidence / (F.col("partner_size") / n_tagged)).alias("lift"),
+        (confidence / (F.col("partner_size") / tag_sets.total_weight())).alias("lift"),
     )

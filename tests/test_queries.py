@@ -1,18 +1,35 @@
 """Every query with an exact result, against its SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+from unittest import mock
+
 import pytest
 
+from postflow.operators import skew
 from postflow.queries import QUERIES
 from tests.comparing import DEFINITIONS, assert_as_defined
 
+# On the awkward rows even small keys count as hot, so that both forms of each join are covered.
+HOT_KEY_ROWS = {"awkward_dir": 5, "sample_dir": skew.HOT_KEY_ROWS}
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_awkward_rows(spark, awkward_dir, small_keys_are_hot, name):
-    result = QUERIES[name](spark, awkward_dir).toArrow()
-    assert result.num_rows > 0
-    assert_as_defined(result, name, awkward_dir)
+
+@pytest.fixture(scope="module", params=HOT_KEY_ROWS)
+def checks(request, spark):
+    """The check of each selected query on one dataset. They run side by side in one session."""
+    data_dir = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if "checks" in test.fixturenames)
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+
+    def check(name):
+        result = QUERIES[name](spark, data_dir).toArrow()
+        assert result.num_rows > 0
+        assert_as_defined(result, name, data_dir)
+
+    threshold = mock.patch.object(skew, "HOT_KEY_ROWS", HOT_KEY_ROWS[request.param])
+    with threshold, ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(check, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_as_defined(QUERIES[name](spark, sample_dir), name, sample_dir)
+def test_query_matches_its_definition(checks, name):
+    checks[name].result()
