@@ -46,6 +46,8 @@ class ReachSummaries:
 
     def reach(self, period: str) -> DataFrame:
         """Estimated pins and posters per month, quarter or year, from the sketches alone."""
+        if period not in ("month", "quarter", "year"):
+            raise ValueError(f"Monthly summaries cannot answer for a {period!r}.")
         return (
             self.table.read()
             .groupBy(

@@ -96,7 +96,7 @@ class _BatchTable:
         live = []
         for folder in sorted(self._folders(), key=lambda f: (-f.last, f.first, f.name)):
             is_needed = before is None or folder.last < before
-            if is_needed and files.exists(self.spark, f"{self.path}/{folder.name}/_SUCCESS"):
+            if is_needed and files.is_complete(self.spark, f"{self.path}/{folder.name}"):
                 live.append(folder)
                 before = folder.first
         return live[::-1]
@@ -129,8 +129,7 @@ class _BatchTable:
             filed = rows.withColumn("filed_under", F.trunc("day", "month"))
             in_order = filed.sortWithinPartitions("filed_under", "day")
             writer = in_order.write.partitionBy("filed_under")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{folder.name}")
+        files.marking_completion(writer).parquet(f"{self.path}/{folder.name}")
         return folder
 
     def _merge_small_folders(self, folders: list[_Folder]) -> None:

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from postflow.schema import TABLE_SCHEMAS
 from postflow.sources import files
 
+BATCH_BYTES_PER_CORE = 2**30
+
+# Stream options for a job that depends on the order of rows, which a table's files need not follow.
+IN_ONE_BATCH = {"maxFilesPerTrigger": str(2**31 - 1)}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the dataset lies."""
@@ -18,13 +24,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_stream_reader(spark: SparkSession, **options: object) -> DataStreamReader:
+    """A reader whose micro-batches are sized to the cluster, unless ``options`` limit them.
+
+    A long backlog is then cached and committed piece by piece.
+    """
+    if not options.keys() & {"maxBytesPerTrigger", "maxFilesPerTrigger"}:
+        options["maxBytesPerTrigger"] = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    return spark.readStream.options(**options)
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
     """A stream of the rows in a Parquet file, or in the files that appear in a folder."""
     if files.is_file(spark, path):
         # The file source accepts only folders and patterns, so name the file by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return file_stream_reader(spark, **options).schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: object) -> DataFrame:

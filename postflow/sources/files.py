@@ -60,6 +60,16 @@ def local_path(spark: SparkSession, path: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
+def marking_completion(writer: DataFrameWriter) -> DataFrameWriter:
+    """Make a write leave the marker for :func:`is_complete`, even on a cluster that omits it."""
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of a folder has finished."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it prunes what depends on it."""
     return spark.createDataFrame([], schema).limit(0)

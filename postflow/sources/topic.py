@@ -104,7 +104,7 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def to_records(self, events: DataFrame) -> DataFrame:
-        """Pins as messages. With no broker to number them, their unique ``sequence`` does."""
+        """Pins as messages. With no broker to number them, their rising ``sequence`` does."""
         return events.select(
             F.pmod("sequence", F.lit(self.partitions)).alias("partition_id"),
             F.col("sequence").alias("msg_offset"),
@@ -122,29 +122,33 @@ class FolderTopic:
     ) -> DataFrame:
         """See :func:`read_topic`."""
         messages = stream_parquet(spark, self.path, MESSAGE_SCHEMA, **self.options)
-        if starting == "earliest":
-            return messages
-        if checkpoint is None:
+        if checkpoint is None and starting != "earliest":
             raise ValueError("A folder topic needs the checkpoint folder to save where it started.")
-        saved = self._save_starts(spark, starting, f"{checkpoint}/start_offsets")
+        saved = self._saved_starts(spark, starting, checkpoint) if checkpoint else None
+        if saved is None:
+            return messages
         starts = broadcast_if_small(spark.read.schema(_START_SCHEMA).parquet(saved))
         is_due = F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
         return messages.join(starts, "partition_id", "left").where(is_due).drop("start_offset")
 
-    def _save_starts(self, spark: SparkSession, starting: Starting, folder: str) -> str:
-        """The path of each partition's ``start_offset``, which only the first start works out."""
+    def _saved_starts(self, spark: SparkSession, starting: Starting, checkpoint: str) -> str | None:
+        """The path of each partition's ``start_offset``; None after a start at the earliest."""
+        folder = f"{checkpoint}/start_offsets"
         attempts = files.child_names(spark, folder)
         for name in attempts:
-            if files.exists(spark, f"{folder}/{name}/_SUCCESS"):
+            if files.is_complete(spark, f"{folder}/{name}"):
                 return f"{folder}/{name}"
+        has_run_before = files.exists(spark, f"{checkpoint}/metadata")
+        if has_run_before or starting == "earliest":
+            return None
+
         start = F.max("msg_offset") + 1
         if isinstance(starting, datetime):
             first_due = F.min(F.when(F.col("timestamp") >= starting, F.col("msg_offset")))
             start = F.coalesce(first_due, start)
+        starts = self.read(spark).groupBy("partition_id").agg(start.alias("start_offset"))
         path = f"{folder}/attempt_{len(attempts)}"
-        self.read(spark).groupBy("partition_id").agg(
-            start.alias("start_offset")
-        ).write.parquet(path)
+        files.marking_completion(starts.write).parquet(path)
         return path
 
     def publish(self, events: DataFrame) -> None:
@@ -183,6 +187,6 @@ def read_topic(
     return topic.subscribe(spark, starting, checkpoint)
 
 
-def dataset_topic(data_dir: str) -> FolderTopic:
+def dataset_topic(data_dir: str, **options: str) -> FolderTopic:
     """The dataset's ``pin_messages`` table as a topic."""
-    return FolderTopic(table_path(data_dir, "pin_messages"))
+    return FolderTopic(table_path(data_dir, "pin_messages"), options=options)

@@ -74,6 +74,6 @@ class AggregatingJob(StreamJob):
         )
 
 
-def all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_messages(spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
     """A subscription to the dataset's topic from its first message."""
-    return read_topic(spark, dataset_topic(data_dir), starting="earliest")
+    return read_topic(spark, dataset_topic(data_dir, **options), starting="earliest")

@@ -16,7 +16,7 @@ from postflow.operators.popularity import (
 from postflow.operators.ranking import last_per_key
 from postflow.schema import MESSAGE_ENVELOPE, MESSAGE_POSITION
 from postflow.sources.batch_tables import days_of
-from postflow.sources.dataset import read_table
+from postflow.sources.dataset import IN_ONE_BATCH, read_table
 from postflow.streaming.job import AggregatingJob, StreamJob, all_messages
 
 POPULARITY_SCHEMA = "window_start timestamp, profile_id bigint, n_pins bigint, max_followers bigint"
@@ -169,11 +169,10 @@ def stream_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 
 def stream_closed_popularity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily popularity for the days that ended an hour or more before the topic's newest post."""
-    return ClosedPopularityWindows(spark).run(all_messages(spark, data_dir))
+    return ClosedPopularityWindows(spark).run(all_messages(spark, data_dir, **IN_ONE_BATCH))
 
 
 def stream_profile_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommender's row for each profile once the whole topic has been consumed."""
-    return ProfileStates(
-        read_table(spark, data_dir, "user_profiles")
-    ).run(all_messages(spark, data_dir))
+    accounts = read_table(spark, data_dir, "user_profiles")
+    return ProfileStates(accounts).run(all_messages(spark, data_dir))

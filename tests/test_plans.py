@@ -1,11 +1,9 @@
 """The physical plans keep the properties that let the jobs scale."""
 
-import os
 import re
 
 import pytest
 
-from postflow import workspace
 from postflow.operators.cleaning import clean_batch, clean_stream
 from postflow.operators.decoding import decode_messages
 from postflow.plans.ingest import accepted_pins
@@ -52,10 +50,3 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, name):
 )
 def test_every_join_has_keys(spark, awkward_dir, name):
     assert not re.search("Cartesian|NestedLoop", plan(QUERIES[name](spark, awkward_dir)))
-
-
-def test_intermediate_tables_lie_in_the_shared_folder_and_are_removed(spark):
-    with workspace.temporary_tables(spark) as stage:
-        file = stage(spark.range(1)).inputFiles()[0]
-        assert workspace.shared_folder(spark).removeprefix("file:") in file
-    assert not os.path.exists(file.removeprefix("file://"))

@@ -7,7 +7,7 @@ import pytest
 
 from postflow.plans.ingest import accepted_pins, publish_requests
 from postflow.schema import MESSAGE_ENVELOPE
-from postflow.sources.dataset import stream_table
+from postflow.sources import dataset
 from postflow.sources.sinks import await_all, stream_to_table
 from postflow.sources.topic import FolderTopic, KafkaTopic, dataset_topic, read_topic
 from postflow.streaming.consumers import list_messages
@@ -35,6 +35,17 @@ def test_latest_skips_the_backlog_but_not_what_arrives_during_a_stop(spark, tmp_
     assert received(spark, topic, "latest", tmp_path) == [2, 3]
 
 
+@pytest.mark.parametrize(
+    ("first", "then", "expected"), [("earliest", "latest", [0, 1]), ("latest", "earliest", [1])]
+)
+def test_only_the_first_start_chooses_the_position(spark, tmp_path, first, then, expected):
+    topic = FolderTopic(str(tmp_path / "topic"), partitions=1)
+    publish_requests(requests(spark, 0), topic)
+    received(spark, topic, first, tmp_path)
+    publish_requests(requests(spark, 1), topic)
+    assert received(spark, topic, then, tmp_path) == expected
+
+
 def test_a_replay_starts_by_offset_and_then_resumes(spark, tmp_path):
     def replayed(*messages):
         topic = dataset_topic(deliver(tmp_path, "pin_messages", list(messages)))
@@ -53,7 +64,7 @@ def test_a_start_that_cannot_be_honoured_is_refused(spark, awkward_dir, starting
 
 def test_batches_and_streams_cannot_publish_to_the_same_folder(spark, tmp_path, awkward_dir):
     by_batch, by_stream = (FolderTopic(str(tmp_path / name)) for name in ("batch", "stream"))
-    pins = accepted_pins(stream_table(spark, awkward_dir, "pin_requests"))
+    pins = accepted_pins(dataset.stream_table(spark, awkward_dir, "pin_requests"))
     publish_requests(requests(spark, 1), by_batch)
     await_all(by_stream.publish_stream(pins, str(tmp_path / "first")))
     with pytest.raises(ValueError, match="would miss"):
@@ -62,6 +73,20 @@ def test_batches_and_streams_cannot_publish_to_the_same_folder(spark, tmp_path,
         by_batch.publish_stream(pins, str(tmp_path / "second"))
 
 
+def test_a_long_backlog_comes_in_several_batches_unless_order_matters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", 1)
+    for offset in range(3):
+        data_dir = deliver(tmp_path, "pin_messages", [message(offset)])
+
+    def batch_sizes(checkpoint, **options):
+        sizes, messages = [], all_messages(spark, data_dir, **options)
+        await_all(stream_to_table(messages, lambda rows, _: sizes.append(rows.count()), checkpoint))
+        return sizes
+
+    assert batch_sizes(str(tmp_path / "bounded")) == [1, 1, 1]
+    assert batch_sizes(str(tmp_path / "whole"), **dataset.IN_ONE_BATCH) == [3]
+
+
 def test_kafka_options():
     topic = KafkaTopic("broker:9092", "pins", {"maxOffsetsPerTrigger": "5"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "5"}
