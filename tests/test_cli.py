@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 from postflow.cli import build_parser, main, topic_from
 from postflow.queries import QUERIES
 from postflow.sources.topic import KafkaTopic
@@ -17,6 +19,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in QUERIES.items():
+        assert f"**`{name}`** in `{query.__module__}`" in documentation
+
+
 def test_a_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     run("query", "top_category_per_year", data=awkward_dir, output=output)
