@@ -1,4 +1,4 @@
-"""Matching a batch against a stored table that may be far larger. Null keys match each other."""
+"""Matching a batch against a stored table that may be far larger."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ def _filter_by(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str)
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch.
+    """The stored rows whose key occurs in the batch; null matches null.
 
     If Spark has measured the batch to be small, it broadcasts it and only scans the stored rows.
     """
@@ -22,8 +22,16 @@ def touched_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataF
 
 
 def not_yet_in(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The batch's rows whose key is not stored.
+    """The batch's rows whose key is not stored; null matches null.
 
     An anti join cannot broadcast its left side, so the stored keys are narrowed down first.
     """
     return _filter_by(batch, touched_by(stored, batch, key), key, "left_anti")
+
+
+def look_up(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The batch's rows with the columns of their stored row, which are null where there is none.
+
+    A plain left join could not broadcast a small batch, and would shuffle all stored rows.
+    """
+    return batch.join(touched_by(stored, batch, [key]), key, "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.counts import followers
 from postflow.functions.utc import utc_month, utc_year
+from postflow.operators.matching import look_up
 from postflow.operators.popularity import popularity_measures, recommend_profiles
 from postflow.operators.quantiles import exact_percentiles
 from postflow.operators.ranking import latest_events, top_k
@@ -48,8 +49,8 @@ def top_profiles_per_category(spark: SparkSession, data_dir: str, k: int = 5) ->
         .groupBy(utc_year("timestamp").alias("year"), "category", "profile_id")
         .agg(*popularity_measures("followers"))
     )
-    leaders = recommend_profiles(popularity, k, within=("year", "category"))
-    return leaders.join(read_table(spark, data_dir, "user_profiles"), "profile_id", "left").select(
+    leaders = staged(recommend_profiles(popularity, k, within=("year", "category")))
+    return look_up(leaders, read_table(spark, data_dir, "user_profiles"), "profile_id").select(
         "year", "category", "rank", "profile_id", "handle", "n_pins", "max_followers"
     )
 

@@ -11,7 +11,7 @@ the days that its batch touches.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -188,15 +188,19 @@ class KeyedTable(_BatchTable):
         since: date | None = None,
         before: int | None = None,
         columns: Sequence[str] | None = None,
+        choose_keys: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The current rows: all, of some ``days`` or ``since`` one; now or ``before`` a batch.
 
-        Naming the ``columns`` wanted besides the key keeps the others out of the scan and shuffle.
+        Finding each key's last change takes a shuffle. To keep it small, name the ``columns``
+        wanted besides the key, and pass ``choose_keys`` to filter by key columns ahead of it.
         """
         folders = self._live_folders(before)
         changes = self._scan(folders, days, since)
         if columns is not None:
             changes = changes.select(*self.key, *columns, "_batch_id", "_present")
+        if choose_keys is not None:
+            changes = choose_keys(changes)
         return self._present(self._combine(changes) if len(folders) > 1 else changes)
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -222,10 +226,13 @@ class KeyedTable(_BatchTable):
             self.upsert(totals, batch_id)
             return
         with cached(totals):
-            stored = self.read(self._days_touched(totals), before=batch_id)
-            both = touched_by(stored, totals, self.key).unionByName(totals)
+            stored = self.read(
+                self._days_touched(totals),
+                before=batch_id,
+                choose_keys=lambda changes: touched_by(changes, totals, self.key),
+            )
             folded = [fold(name).alias(name) for name, fold in folds.items()]
-            self.upsert(both.groupBy(*self.key).agg(*folded), batch_id)
+            self.upsert(stored.unionByName(totals).groupBy(*self.key).agg(*folded), batch_id)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.key, ["_batch_id"])

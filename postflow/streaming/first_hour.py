@@ -87,6 +87,7 @@ class FirstHourEngagement(StreamJob):
             n_interactions bigint, n_engagements bigint, first_interaction_at timestamp,
             day date""",
             *MESSAGE_POSITION,
+            "unique_id",
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -95,14 +96,18 @@ class FirstHourEngagement(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.arrivals.append_unseen(batch, batch_id, key=[*MESSAGE_POSITION, "interaction_id"])
         arrived = self.arrivals.read_batch(batch_id)
-        about_post = ["unique_id", "timestamp"]
-        due = arrived.where("is_post").select(*self.posts.key, *about_post)
+        due = arrived.where("is_post").select(*self.posts.key, "timestamp")
         if self.posts.has_batches(before=batch_id):
             reactions = arrived.where(~F.col("is_post"))
             days = days_of(reactions)
             days |= {day - DAY for day in days}
-            stored = self.posts.read(days, before=batch_id, columns=about_post)
-            due = due.unionByName(self._of_pins(stored, reactions))
+            stored = self.posts.read(
+                days,
+                before=batch_id,
+                columns=["timestamp"],
+                choose_keys=lambda posts: self._of_pins(posts, reactions),
+            )
+            due = due.unionByName(stored)
         with cached(due):
             self.posts.upsert(self._counted(due), batch_id)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.counts import followers
 from postflow.functions.utc import DAY, slot_start, utc_day
 from postflow.operators.decoding import decode_messages
+from postflow.operators.matching import look_up
 from postflow.operators.popularity import (
     popularity_measures,
     profile_popularity,
@@ -149,9 +150,7 @@ class ProfileStates(AggregatingJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # A left join alone could not broadcast a small batch, and would shuffle all accounts.
-        wanted = self.accounts.join(batch, "profile_id", "left_semi")
-        self.states.upsert(wanted.join(batch, "profile_id", "right"), batch_id)
+        self.states.upsert(look_up(batch, self.accounts, "profile_id"), batch_id)
 
     def read(self) -> DataFrame:
         return self.states.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.utc import MINUTE, microseconds, microseconds_between, slot_number, utc_day
 from postflow.operators.decoding import decode_messages
+from postflow.operators.matching import touched_by
 from postflow.streaming.job import StreamJob, all_messages
 from postflow.workspace import cached
 
@@ -64,14 +65,14 @@ class PostingSessions(StreamJob):
             F.timestamp_micros(F.unix_micros(F.max("session_start")) + gap).alias("reach_to"),
         )
         stored = self.parts.read(
-            since=reach.agg(F.min(utc_day("reach_from"))).first()[0], before=batch_id
+            since=reach.agg(F.min(utc_day("reach_from"))).first()[0],
+            before=batch_id,
+            choose_keys=lambda parts: touched_by(parts, reach, ["profile_id"]),
         )
-        overlaps = [
-            stored["profile_id"] == reach["profile_id"],
-            F.col("last_post_at") >= F.col("reach_from"),
-            F.col("session_start") <= F.col("reach_to"),
-        ]
-        return stored.join(reach, overlaps, "left_semi")
+        near = stored.join(reach, "profile_id").where(
+            "last_post_at >= reach_from AND session_start <= reach_to"
+        )
+        return near.select(*stored.columns)
 
     def _store(self, parts: DataFrame, batch_id: int, replacing: DataFrame | None) -> None:
         slot = slot_number("session_start", self.gap).alias("slot")

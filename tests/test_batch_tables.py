@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -15,6 +16,10 @@ from tests.comparing import rows
 COUNTS = "key string, n bigint"
 
 
+def plan_tree(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_batch_delivered_twice_is_stored_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     assert (table.last_batch(), rows(table.read())) == (-1, [])
@@ -51,7 +56,7 @@ def test_reading_some_days_skips_other_months(spark, tmp_path):
     table.append(frame(spark, [(day,) for day in days], "day date"), 0)
     chosen = table.read([days[1]])
     assert rows(chosen) == [(days[1],)]
-    assert "PartitionFilters: [isnotnull(filed_under" in chosen._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(filed_under" in plan_tree(chosen)
 
 
 def test_upserts_replace_and_delete(spark, tmp_path):
@@ -63,6 +68,17 @@ def test_upserts_replace_and_delete(spark, tmp_path):
     assert rows(table.read(before=1, columns=[])) == [("a",), ("b",), ("c",)]
 
 
+def test_a_small_batch_shuffles_only_the_stored_rows_of_its_own_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])
+    for batch_id in (0, 1):
+        table.upsert(frame(spark, [("a", 1), ("b", 1)], COUNTS), batch_id)
+    plans = []
+    with mock.patch.object(table, "upsert", lambda merged, _: plans.append(plan_tree(merged))):
+        table.accumulate(frame(spark, [("a", 1)], COUNTS), 2, n=F.sum)
+    beneath_join = plans[0].partition("BroadcastHashJoin")[2].partition("FileScan")[0]
+    assert "LeftSemi" in beneath_join and "Exchange" not in beneath_join
+
+
 def test_small_folders_are_merged_without_changing_the_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(batch_tables, "FOLDERS_PER_MERGE", 2)
     table = KeyedTable(spark, str(tmp_path), COUNTS, ["key"])

@@ -60,6 +60,7 @@ def test_files_are_cleaned_into_a_table(spark, tmp_path):
 
 
 def test_a_kafka_address_gives_a_kafka_topic():
+    # The addresses are made up for the test.
     arguments = "live sessions --folder f --topic kafka://a:1,b:2/pins --topic-option x=y=z"
     topic = topic_from(build_parser().parse_args(arguments.split()))
     assert topic == KafkaTopic("a:1,b:2", "pins", {"x": "y=z"})

@@ -88,6 +88,7 @@ def test_a_long_backlog_comes_in_several_batches_unless_order_matters(spark, tmp
 
 
 def test_kafka_options():
+    # The address is made up for the test.
     topic = KafkaTopic("broker:9092", "pins", {"maxOffsetsPerTrigger": "5"})
     shared = {"kafka.bootstrap.servers": "broker:9092", "maxOffsetsPerTrigger": "5"}
     assert topic.sink_options() == shared | {"topic": "pins"}
