@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import struct
+import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from postflow.llm.batches import annotate
 from postflow.llm.columns import text_or_empty
@@ -125,6 +127,17 @@ class Encoder(dict):
             self[piece] = packed
         return packed
 
+    def split(self, text: str) -> list[str]:
+        """The pieces of a text.
+
+        Regex engines disagree on whether the newest characters of Unicode are letters, so the rare
+        text with one is split by the library that defines the tokenizer.
+        """
+        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+            return self.pieces.findall(text, concurrent=False)
+        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+        return [text[start:stop] for _, (start, stop) in spans]
+
     def encode(self, text: str) -> bytes:
         """The packed ids of a text. An added token that is spelled out in it gets its own id."""
         packed = []
@@ -132,7 +145,7 @@ class Encoder(dict):
             if part in self.vocabulary.added_ids:
                 packed.append(struct.pack("<I", self.vocabulary.added_ids[part]))
             else:
-                packed.extend(map(self.__getitem__, self.pieces.findall(part, concurrent=False)))
+                packed.extend(map(self.__getitem__, self.split(part)))
         return b"".join(packed)
 
 
