@@ -63,7 +63,7 @@ _STEM_LENGTHS = range(4, 10)
 _MIN_PRECISION = 0.6
 _MIN_LOG_LIKELIHOOD_RATIO = 6.0
 _WEIGHT_PENALTY = 0.5
-_FITTING_STEPS = 200
+_FITTING_STEPS = 1000
 
 
 def _length_units(words: list[str]) -> float:
