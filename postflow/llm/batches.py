@@ -18,10 +18,10 @@ from postflow.llm.columns import with_fields
 SLICE_BYTES = 2**19
 
 
-def slices(values: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive parts of a text or binary array, of about ``SLICE_BYTES`` or one long value."""
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of a text or binary array, of about ``slice_bytes`` or one long value."""
     ends = np.cumsum(pc.binary_length(values).fill_null(0).to_numpy())
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
     for start, stop in pairwise([0, *cuts, len(values)]):
         yield values[start:stop]
 
@@ -31,8 +31,19 @@ def utf8(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
 
 
+def packed(items: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary values that hold the bytes of so many consecutive items each."""
+    offsets = (np.append(0, np.cumsum(counts)) * items.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(counts), buffers)
+
+
 def annotate(
-    rows: DataFrame, value: Column, describe: Callable[[pa.Array], dict], schema: str
+    rows: DataFrame,
+    value: Column,
+    describe: Callable[[pa.Array], dict],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``describe`` computes from slices of ``value``.
 
@@ -43,7 +54,8 @@ def annotate(
 
     @F.arrow_udf(fields)
     def described(values: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(describe(part), schema=arrow_schema) for part in slices(values))
+        answers = map(describe, slices(values, slice_bytes))
+        parts = (pa.record_batch(columns, schema=arrow_schema) for columns in answers)
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     # The mark keeps the optimizer from copying the call into a later filter.

@@ -7,27 +7,31 @@ training jobs map into memory.
 from __future__ import annotations
 
 import json
-import struct
 import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from postflow.llm.batches import annotate
+from postflow.llm.batches import annotate, packed, utf8
 from postflow.llm.columns import text_or_empty
 
 # How byte-level tokenizers split a text into the pieces within which they merge.
-PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-CACHED_PIECES = 500_000
-_LONGEST_CACHED_PIECE = 32
-_ID_BYTES = 4
+# Equal pieces within this much text are merged only once.
+ENCODING_SLICE_BYTES = 2**22
+
+_ID = np.dtype("<u4")
+_NO_TOKEN = -1
+_LEAVES_AT_ONCE = 2**16
 
 
 def _bytes_by_symbol() -> dict[str, int]:
@@ -39,14 +43,55 @@ def _bytes_by_symbol() -> dict[str, int]:
     }
 
 
+def _ordinary_pieces(text: str) -> list[str]:
+    """Split a text that holds no added token.
+
+    Regex engines disagree on whether the newest characters of Unicode are letters, so the rare text
+    with one is split by the library that defines the tokenizer.
+    """
+    if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
+        return PIECE.findall(text, concurrent=False)
+    spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
+    return [text[start:stop] for _, (start, stop) in spans]
+
+
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One number for each pair of ids. It is negative if either is no token."""
+    return (left << 32) | right
+
+
+class SegmentTrees:
+    """Minimum trees with the same number of leaves, a power of two, stored one after the other."""
+
+    def __init__(self, leaves: np.ndarray):
+        self.width = leaves.shape[1]
+        levels = [leaves]
+        while levels[-1].shape[1] > 1:
+            levels.append(np.minimum(levels[-1][:, ::2], levels[-1][:, 1::2]))
+        # Node 0 is unused, node 1 is the root, and node i has the children 2i and 2i + 1.
+        self.nodes = np.hstack([levels[-1], *reversed(levels)]).ravel()
+
+    def least(self, trees: np.ndarray) -> np.ndarray:
+        """The least leaf of each of the given trees."""
+        return self.nodes[2 * self.width * trees + 1]
+
+    def update(self, trees: np.ndarray, leaves: np.ndarray, values: np.ndarray) -> None:
+        """Set leaves, and mend the paths from them to their roots."""
+        first, node = 2 * self.width * trees, self.width + leaves
+        self.nodes[first + node] = values
+        for _ in range(self.width.bit_length() - 1):
+            child, node = first + node, node >> 1
+            self.nodes[first + node] = np.minimum(self.nodes[child], self.nodes[child ^ 1])
+
+
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens of a byte-level BPE tokenizer, and the rank and result of each merge."""
+    """The tokens of a byte-level BPE tokenizer, and by rank the ``pairs`` that it merges."""
 
     token_bytes: Sequence[bytes]
-    byte_ids: Sequence[int]
-    ranks: Mapping[tuple[int, int], int]
-    merged_ids: Sequence[int]
+    byte_ids: np.ndarray
+    pairs: pd.Index
+    merged_ids: np.ndarray
     added_ids: Mapping[str, int]
 
     @classmethod
@@ -67,86 +112,77 @@ class Vocabulary:
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         return cls(
             token_bytes=[spelled.get(number, b"") for number in range(max(spelled) + 1)],
-            byte_ids=[ids[symbol] for symbol in sorted(byte_of, key=byte_of.get)],
-            ranks={(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)},
-            merged_ids=[ids[left + right] for left, right in merges],
+            byte_ids=np.array([ids[symbol] for symbol in sorted(byte_of, key=byte_of.get)]),
+            pairs=pd.Index([_pair_keys(ids[left], ids[right]) for left, right in merges]),
+            merged_ids=np.array([ids[left + right] for left, right in merges]),
             added_ids=added,
         )
 
-    def merge(self, piece: bytes) -> list[int]:
-        """The token ids of one piece, in O(n log n) for n bytes.
-
-        Leaf ``i`` of a segment tree holds ``rank * n + i`` for the pair that begins at byte ``i``,
-        and every other node the lesser of its children. The root thus names the leftmost pair of
-        the lowest rank. A merge changes three leaves, and each update climbs while it matters.
-        """
-        n, rank_of, no_merge = len(piece), self.ranks.get, len(self.merged_ids)
-        ids: list[int | None] = [self.byte_ids[byte] for byte in piece] + [None]
-        following, preceding = list(range(1, n + 1)), list(range(-1, n))
-        tree = [0] * n + [rank_of((ids[at], ids[at + 1]), no_merge) * n + at for at in range(n)]
-        for node in range(n - 1, 0, -1):
-            left, right = tree[2 * node], tree[2 * node + 1]
-            tree[node] = left if left < right else right
-
-        def update(at: int, rank: int) -> None:
-            node, least = n + at, rank * n + at
-            while node and tree[node] != least:
-                tree[node] = least
-                if tree[node ^ 1] < least:
-                    least = tree[node ^ 1]
-                node >>= 1
-
-        while n and tree[1] < no_merge * n:
-            rank, at = divmod(tree[1], n)
-            before, absorbed = preceding[at], following[at]
-            after = following[at] = following[absorbed]
-            preceding[after] = at
-            ids[at], ids[absorbed] = self.merged_ids[rank], None
-            update(absorbed, no_merge)
-            if before >= 0:
-                update(before, rank_of((ids[before], ids[at]), no_merge))
-            update(at, rank_of((ids[at], ids[after]), no_merge))
-        return [token for token in ids if token is not None]
-
-
-class Encoder(dict):
-    """Encodes texts, and remembers the packed ids of up to ``CACHED_PIECES`` short pieces."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
-        self.pieces = regex.compile(PIECE)
-        added = sorted(vocabulary.added_ids, key=len, reverse=True)
-        self.added = regex.compile(f"({'|'.join(map(regex.escape, added)) or '(?!)'})")
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.vocabulary.merge(piece.encode())
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = packed
-        return packed
-
     def split(self, text: str) -> list[str]:
-        """The pieces of a text.
-
-        Regex engines disagree on whether the newest characters of Unicode are letters, so the rare
-        text with one is split by the library that defines the tokenizer.
+        """The pieces of a text. An added token that is spelt out in it is a piece of its own."""
+        added = "|".join(map(regex.escape, sorted(self.added_ids, key=len, reverse=True)))
+        has_added = any(token in text for token in self.added_ids)
+        pieces = []
+        for part in regex.split(f"({added})", text) if has_added else [text]:
+            pieces += [part] if part in self.added_ids else _ordinary_pieces(part)
+        return pieces
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair's merge, or the number of merges if it has none."""
+        ranks = self.pairs.get_indexer(_pair_keys(left, right).ravel()).reshape(left.shape)
+        return np.where(ranks < 0, len(self.pairs), ranks)
+
+    def _merge(self, ids: np.ndarray) -> np.ndarray:
+        """Apply all merges to rows of ids that end in ``_NO_TOKEN``, which also fills the gaps.
+
+        Leaf ``i`` of a row's segment tree holds ``rank * width + i`` for the pair that begins
+        there, so the root names the leftmost pair of the lowest rank. A merge changes three leaves
+        and so costs O(log width). Every row that still has a merge makes one in each step.
         """
-        if text.isascii() or "Cn" not in map(unicodedata.category, set(text)):
-            return self.pieces.findall(text, concurrent=False)
-        spans = ByteLevel(add_prefix_space=False).pre_tokenize_str(text)
-        return [text[start:stop] for _, (start, stop) in spans]
-
-    def encode(self, text: str) -> bytes:
-        """The packed ids of a text. An added token that is spelled out in it gets its own id."""
-        packed = []
-        for part in self.added.split(text):
-            if part in self.vocabulary.added_ids:
-                packed.append(struct.pack("<I", self.vocabulary.added_ids[part]))
-            else:
-                packed.extend(map(self.__getitem__, self.split(part)))
-        return b"".join(packed)
+        n_rows, width = ids.shape
+        trees = SegmentTrees(self._ranks(ids, np.roll(ids, -1, axis=1)) * width + np.arange(width))
+        cells, flat = np.arange(ids.size).reshape(ids.shape), ids.ravel()
+        following, preceding = (np.roll(cells, shift, axis=1).ravel() for shift in (-1, 1))
+
+        rows = np.arange(n_rows)
+        while len(rows := rows[trees.least(rows) < len(self.pairs) * width]):
+            rank, leaf = np.divmod(trees.least(rows), width)
+            at = rows * width + leaf
+            absorbed = following[at]
+            following[at] = following[absorbed]
+            preceding[following[at]] = at
+            flat[at], flat[absorbed] = self.merged_ids[rank], _NO_TOKEN
+            changed = np.stack([preceding[at], at, absorbed])
+            ranks, leaves = self._ranks(flat[changed], flat[following[changed]]), changed - at + leaf
+            trees.update(rows, leaves, ranks * width + leaves)
+        return flat.reshape(ids.shape)
+
+    def _encode_alike(self, pieces: pa.Array, width: int) -> pa.Array:
+        """The ids of pieces that are all shorter than ``width`` bytes."""
+        data = np.frombuffer(b"".join(utf8(pieces)), np.uint8)
+        ids = np.full((len(pieces), width), _NO_TOKEN)
+        ids[np.arange(width) < pc.binary_length(pieces).to_numpy()[:, None]] = self.byte_ids[data]
+        ids = self._merge(ids)
+        for token, number in self.added_ids.items():
+            if (row := pc.index(pieces, token).as_py()) >= 0:
+                ids[row, 0], ids[row, 1:] = number, _NO_TOKEN
+        is_token = ids != _NO_TOKEN
+        return packed(ids[is_token].astype(_ID), is_token.sum(axis=1))
+
+    def encode(self, texts: Sequence[str]) -> pa.Array:
+        """The packed ids of each text. Distinct pieces of similar length are merged together."""
+        split = pa.array(map(self.split, texts), pa.list_(pa.string()))
+        pieces = split.flatten().dictionary_encode()
+        widths = 2 ** np.frexp(pc.binary_length(pieces.dictionary).to_numpy())[1]
+        encoded = [pa.array([], pa.binary())]
+        for width in np.unique(widths).tolist():
+            alike = pieces.dictionary.filter(widths == width)
+            n_rows = max(1, _LEAVES_AT_ONCE // width)
+            for first in range(0, len(alike), n_rows):
+                encoded.append(self._encode_alike(alike[first : first + n_rows], width))
+        by_piece = pa.concat_arrays(encoded).take(np.argsort(np.argsort(widths, kind="stable")))
+        by_text = pa.ListArray.from_arrays(split.offsets, by_piece.take(pieces.indices))
+        return pc.binary_join(by_text, b"")
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -154,15 +190,13 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Nothing is added, padded or cut off. A null or empty text has no tokens.
     """
-    # A worker keeps its copy of a broadcast value between tasks, and with it the encoder's cache.
-    worker_state = docs.sparkSession.sparkContext.broadcast({})
 
     def describe(texts: pa.Array) -> dict:
-        encoder = worker_state.value.setdefault("encoder", Encoder(vocabulary))
-        packed = [encoder.encode(text) for text in texts.to_pylist()]
-        return {"token_ids": packed, "n_tokens": [len(ids) // _ID_BYTES for ids in packed]}
+        ids = vocabulary.encode(texts.to_pylist())
+        return {"token_ids": ids, "n_tokens": pc.binary_length(ids).to_numpy() // _ID.itemsize}
 
-    return annotate(docs, text_or_empty(), describe, "token_ids binary, n_tokens long")
+    schema = "token_ids binary, n_tokens long"
+    return annotate(docs, text_or_empty(), describe, schema, ENCODING_SLICE_BYTES)
 
 
 def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -172,11 +206,11 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     spellings = np.array([*vocabulary.token_bytes, b""], object)
 
-    def decode(packed: bytes) -> str:
-        tokens = spellings.take(np.frombuffer(packed, "<u4"), mode="clip")
+    def decode(ids: bytes) -> str:
+        tokens = spellings.take(np.frombuffer(ids, _ID), mode="clip")
         return b"".join(tokens.tolist()).decode(errors="replace")
 
     def describe(values: pa.Array) -> dict:
-        return {"decoded": [decode(packed or b"") for packed in values.to_pylist()]}
+        return {"decoded": [decode(ids or b"") for ids in values.to_pylist()]}
 
     return annotate(docs, F.col("token_ids"), describe, "decoded string")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postflow.llm.batches import utf8
+from postflow.llm.batches import packed, utf8
 from postflow.llm.words import Words, equals_previous, has_equal, window_hashes
 
 WINDOW_WORDS = 35
@@ -64,9 +64,7 @@ def _pack(block: np.ndarray | int, shard: np.ndarray | int, items: np.ndarray) -
     """One message for each run of items with the same block and shard."""
     block, shard = (np.broadcast_to(end, len(items)).astype(np.int64) for end in (block, shard))
     firsts = np.flatnonzero(~equals_previous(block, shard))
-    offsets = (np.append(firsts, len(items)) * items.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(items.tobytes())]
-    payload = pa.Array.from_buffers(pa.binary(), len(firsts), buffers)
+    payload = packed(items, np.diff(firsts, append=len(items)))
     return pa.table({"block": block[firsts], "shard": shard[firsts], "payload": payload})
 
 

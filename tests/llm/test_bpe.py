@@ -43,7 +43,7 @@ pieces = st.sampled_from(["<|endoftext|>", " ", "\n", "'s", "'LL", "aaaaa", "\x1
 @given(parts=st.lists(pieces | st.text(max_size=8), max_size=8))
 def test_any_text_is_encoded_as_the_library_encodes_it(vocabulary, library, parts):
     text = "".join(parts)
-    assert bpe.Encoder(vocabulary).encode(text) == packed_by(library, text)
+    assert vocabulary.encode([text])[0].as_py() == packed_by(library, text)
 
 
 def test_every_character_splits_pieces_as_in_the_library(vocabulary, library):
@@ -52,14 +52,14 @@ def test_every_character_splits_pieces_as_in_the_library(vocabulary, library):
         chosen = (c for c in map(chr, codes) if (unicodedata.category(c) == "Cn") == is_new)
         text = "".join(f"a{character}1" for character in chosen)
         spans = library.pre_tokenizer.pre_tokenize_str(text)
-        assert bpe.Encoder(vocabulary).split(text) == [text[start:stop] for _, (start, stop) in spans]
+        assert vocabulary.split(text) == [text[start:stop] for _, (start, stop) in spans]
 
 
-def test_long_pieces_and_a_full_cache(vocabulary, library, monkeypatch):
-    monkeypatch.setattr(bpe, "CACHED_PIECES", 3)
-    encoder = bpe.Encoder(vocabulary)
-    text = "".join(random.Random(0).choices("abcé", k=30_000)) + " one two three four five one"
-    assert encoder.encode(text) == packed_by(library, text) and len(encoder) <= 3
+def test_pieces_of_every_length_are_merged_side_by_side(vocabulary, library):
+    draw = random.Random(0)
+    lengths = [*range(70)] * 150 + [255, 256, 30_000]
+    texts = ["".join(draw.choices("aaabcé", k=length)) for length in lengths]
+    assert vocabulary.encode(texts).to_pylist() == [packed_by(library, text) for text in texts]
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, library):

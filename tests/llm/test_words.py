@@ -27,8 +27,7 @@ def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
     assert len({*Words(variants).hashes(0), *Words(variants).hashes(1)}) == 2 * len(variants)
 
 
-def test_slices_keep_every_value_in_order(monkeypatch):
-    monkeypatch.setattr(batches, "SLICE_BYTES", 4)
+def test_slices_keep_every_value_in_order():
     values = ["abc", None, "", "a" * 20, "b", "cd", "efg"]
-    parts = [part.to_pylist() for part in batches.slices(pa.array(values))]
+    parts = [part.to_pylist() for part in batches.slices(pa.array(values), slice_bytes=4)]
     assert len(parts) > 2 and sum(parts, []) == values
