@@ -19,6 +19,13 @@ _WHITE_SPACE = " \t\r\n"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SYNTAX_ERROR = "_syntax_error"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_VALUE_END = r"(?=\s*[,}\]])"
+_NUMBER = rf"(?<=[:,\[\s])-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?{_VALUE_END}"
+_UP_TO_NUMBER = rf'\G((?:{_JSON_STRING}|(?!{_NUMBER})[^"])*+)({_NUMBER})'
+_MARKED_VALUE = r'(")s((?:[^"\\]++|\\.)*+")|"n([^"]*+)"'
+
+# The parser spells a number with a fraction or an exponent, and minus zero, in its own way.
+_RESPELT_NUMBER = rf"[:,\[]\s*+(?:-?[0-9]++[.eE][-+0-9eE]++|-0){_VALUE_END}"
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -72,45 +79,75 @@ def json_string(value: Column) -> Column:
     return value.try_cast("binary").cast("string")
 
 
-def parsing_schema(schema: StructType) -> StructType:
-    """``schema`` with variants for integers, so that a mistyped value is no parse error."""
-    return StructType(
-        [
-            StructField(f.name, VariantType()) if isinstance(f.dataType, IntegralType) else f
-            for f in schema
-        ]
-    )
-
-
-def typed_fields(parsed: Column, schema: StructType) -> list[Column]:
-    """The fields of ``schema``, from a struct that was parsed with its ``parsing_schema``."""
-    return [
-        json_integer(parsed[f.name], f.dataType).alias(f.name)
-        if isinstance(f.dataType, IntegralType)
-        else parsed[f.name].alias(f.name)
-        for f in schema
-    ]
+def _marked(text: Column) -> Column:
+    """The JSON text with ``s`` put into each string, and each number as a string after ``n``.
 
+    Read as text, the string "5" and the number 5 then differ, and numbers keep their spelling.
+    """
+    with_strings = F.regexp_replace(text, _JSON_STRING, '"s$1"')
+    return F.regexp_replace(with_strings, _UP_TO_NUMBER, '$1"n$3"')
 
-def decode_payload(payload: Column, schema: StructType = pin_schema()) -> Column:
-    """A struct of the payload's fields, or null unless the payload is one JSON object.
 
-    Keys match exactly, and a repeated key stands for its last value. A missing field is null, as is
-    an integer field that holds anything but a fitting integer. A text field that holds no string
-    gives that value's JSON text.
-    """
-    text = payload.cast("string")
+def _parse(text: Column, fields: list[StructField], convert: Callable[[Column], list]) -> Column:
+    """A struct of what ``convert`` makes of the parsed ``fields``; null if the parse fails."""
     parsed = F.from_json(
         text,
-        parsing_schema(schema).add(_SYNTAX_ERROR, StringType()),
+        StructType([*fields, StructField(_SYNTAX_ERROR, StringType())]),
         {**_STRICT, "columnNameOfCorruptRecord": _SYNTAX_ERROR},
     )
 
     def checked(record: Column) -> Column:
         well_formed = record.isNotNull() & record[_SYNTAX_ERROR].isNull()
-        return F.when(well_formed, F.struct(*typed_fields(record, schema)))
+        return F.when(well_formed, F.struct(*convert(record)))
+
+    return _once(parsed, checked)
+
+
+def _is_integer(field: StructField) -> bool:
+    return isinstance(field.dataType, IntegralType)
+
+
+def _decode_ordinary(text: Column, schema: StructType) -> Column:
+    """Decode in one parse. Integers are read as variants, which fails on keys repeated in them."""
 
-    return F.when(is_single_document(text), _once(parsed, checked))
+    def typed(value: Column, field: StructField) -> Column:
+        return json_integer(value, field.dataType) if _is_integer(field) else value
+
+    fields = [StructField(f.name, VariantType()) if _is_integer(f) else f for f in schema]
+    return _parse(text, fields, lambda row: [typed(row[f.name], f).alias(f.name) for f in schema])
+
+
+def _decode_marked(text: Column, schema: StructType) -> Column:
+    """Decode any payload, at the price of rewriting its text first."""
+
+    def typed(value: Column, field: StructField) -> Column:
+        scalar = F.substr(value, F.lit(2))
+        if _is_integer(field):
+            return F.when(value.rlike(r"^n-?[0-9]+\z"), scalar.try_cast(field.dataType))
+        nested = F.regexp_replace(value, _MARKED_VALUE, "$1$2$3")
+        return F.when(value.rlike("^[sn]"), scalar).otherwise(nested)
+
+    fields = [StructField(f"s{f.name}", StringType()) for f in schema]
+    return _parse(
+        _marked(text),
+        fields,
+        lambda row: [typed(row[f"s{f.name}"], f).alias(f.name) for f in schema],
+    )
+
+
+def decode_payload(payload: Column, schema: StructType = pin_schema()) -> Column:
+    """A struct of the payload's text and integer fields, or null unless it is one JSON object.
+
+    Keys match exactly, and a repeated key stands for its last value. A missing field is null, as is
+    an integer field that holds anything but a fitting integer. A text field that holds no string
+    gives that value's JSON text, with numbers spelt as they were sent.
+    """
+    text = payload.cast("string")
+    decoded = _decode_ordinary(text, schema)
+    if schema.fields:
+        ordinary = F.when(~text.rlike(_RESPELT_NUMBER), decoded)
+        decoded = F.coalesce(ordinary, _decode_marked(text, schema))
+    return F.when(is_single_document(text), decoded)
 
 
 def is_json_object(payload: Column) -> Column:
@@ -126,29 +163,28 @@ def encode_payload(columns: Sequence[Column | str] = PIN_FIELDS) -> Column:
 def payload_entries(payload: Column) -> Column:
     """The top-level keys of a payload of unknown shape; null unless it is one JSON object.
 
-    Each entry has ``field``, ``json_type`` and, for integers, their ``digits``. A repeated key
-    gives one entry, for its last value.
+    Each entry has ``field``, ``json_type``, the ``text`` of a string or number and, for integers,
+    their ``digits``. A repeated key gives one entry, for its last value.
     """
     text = payload.cast("string")
-    # Read as text, the string "5" and the number 5 look alike, so strings get a marker first.
-    marked = F.regexp_replace(text, _JSON_STRING, '"s$1"')
 
     def describe(entry: Column) -> Column:
-        value = entry["value"]
-        is_integer = value.rlike(r"^-?[0-9]+\z")
+        value, scalar = entry["value"], F.substr(entry["value"], F.lit(2))
+        is_integer = value.rlike(r"^n-?[0-9]+\z")
         json_type = (
             F.when(value.isNull(), "null")
             .when(value.startswith("s"), "string")
             .when(is_integer, "integer")
+            .when(value.startswith("n"), "number")
             .when(value.startswith("{"), "object")
             .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
+            .otherwise("boolean")
         )
         return F.struct(
             F.substr(entry["key"], F.lit(2)).alias("field"),
             json_type.alias("json_type"),
-            F.when(is_integer, value).alias("digits"),
+            F.when(value.startswith("s") | value.startswith("n"), scalar).alias("text"),
+            F.when(is_integer, scalar).alias("digits"),
         )
 
     def last_values(parsed: Column) -> Column:
@@ -159,5 +195,5 @@ def payload_entries(payload: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(final)
 
-    entries = _once(F.from_json(marked, "map<string,string>", _STRICT), last_values)
+    entries = _once(F.from_json(_marked(text), "map<string,string>", _STRICT), last_values)
     return F.when(is_single_document(text), F.transform(entries, describe))

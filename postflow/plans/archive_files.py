@@ -17,20 +17,23 @@ FILE_ENVELOPE = ("file_name", "uploaded_at")
 
 
 def clean_json_files(
-    spark: SparkSession, pattern: str, counts: str = "textual", multi_line: bool = False
+    spark: SparkSession, pattern: str, counts: str = "textual", lines: bool = False
 ) -> DataFrame:
-    """Scan the JSON files that match a path pattern and clean them into nine columns."""
-    cleaned = clean_batch(archive.scan_json(spark, pattern, multi_line=multi_line), counts)
+    """Scan the JSON files that match a path pattern and clean them into nine columns.
+
+    Each file is one pin, however it is laid out. Give ``lines`` for files with a pin on each line.
+    """
+    cleaned = clean_batch(archive.scan_json(spark, pattern, lines=lines), counts)
     return cleaned.select(*sorted(cleaned.columns))
 
 
-def infer_schema(spark: SparkSession, pattern: str, multi_line: bool = False) -> DataFrame:
+def infer_schema(spark: SparkSession, pattern: str, lines: bool = False) -> DataFrame:
     """Each top-level key in the matching files, a type that fits all its values, and their number.
 
     This takes one pass, where Spark's own inference followed by a count would take two, and it
     keeps apart keys that differ only in case.
     """
-    documents = archive.scan_documents(spark, pattern, multi_line)
+    documents = archive.scan_documents(spark, pattern, lines)
     entries = documents.select(F.inline(payloads.payload_entries(F.col("value"))))
     kind = F.nullif(F.col("json_type"), F.lit("null"))
     overflows = F.isnotnull("digits") & F.col("digits").try_cast("bigint").isNull()
@@ -106,17 +109,17 @@ def _unpacked_files(spark: SparkSession, data_dir: str) -> str:
 
 def scan_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pin fields of the old archive files as they were sent, before any cleaning."""
-    return archive.scan_json(spark, _unpacked_files(spark, data_dir))
+    return archive.scan_json(spark, _unpacked_files(spark, data_dir), lines=True)
 
 
 def batch_clean_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The old archive files, cleaned. A blank file gives no row and a broken one a row of nulls."""
-    return clean_json_files(spark, _unpacked_files(spark, data_dir))
+    return clean_json_files(spark, _unpacked_files(spark, data_dir), lines=True)
 
 
 def infer_archive_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that follows from all the old archive files."""
-    return infer_schema(spark, _unpacked_files(spark, data_dir))
+    return infer_schema(spark, _unpacked_files(spark, data_dir), lines=True)
 
 
 def archive_compact_files(spark: SparkSession, data_dir: str) -> DataFrame:

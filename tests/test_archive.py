@@ -6,6 +6,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from postflow.operators.decoding import decode_messages
 from postflow.plans.archive_files import clean_json_files, compact_files, write_manifest
 from postflow.plans.reconciliation import catch_up, read_event_archive
 from postflow.sources.archive import archive_events, read_archive, read_quarantine, scan_json
@@ -53,24 +54,49 @@ def test_an_archive_line_is_json_with_the_whole_payload(spark, tmp_path):
     }
 
 
-@pytest.mark.parametrize("multi_line", [False, True])
-def test_files_are_read_with_or_without_byte_order_mark(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("lines", [False, True])
+def test_files_are_read_with_or_without_byte_order_mark(spark, tmp_path, lines):
     marked = codecs.BOM_UTF8 + payload(title="Ölmür")
     for number, content in enumerate([marked, payload(), marked[:-5], codecs.BOM_UTF8, b""]):
         (tmp_path / f"data_{number}.json").write_bytes(content)
     (tmp_path / "notes.txt").write_bytes(payload())
-    cleaned = clean_json_files(spark, str(tmp_path / "*.json"), multi_line=multi_line)
+    cleaned = clean_json_files(spark, str(tmp_path / "*.json"), lines=lines)
     found = rows(cleaned.select("title", "follower_count"))
     assert found == [("Rye bread", 10_000), ("Ölmür", 10_000), (None, None)]
 
 
 def test_a_file_of_several_lines_is_one_row(spark, tmp_path):
     (tmp_path / "data.json").write_text(json.dumps(pin(extra=0.5), indent=2))
-    assert scan_json(spark, str(tmp_path), multi_line=True).first().asDict() == pin()
-    inferred = scan_json(spark, str(tmp_path), schema=None, multi_line=True)
+    assert scan_json(spark, str(tmp_path)).first().asDict() == pin()
+    inferred = scan_json(spark, str(tmp_path), schema=None)
     assert inferred.first().asDict() == pin(extra=0.5)
 
 
+def test_odd_values_decode_alike_from_topic_archive_and_files(spark, tmp_path):
+    cases = {
+        b'{"category":"art","index":{"a":1,"a":2},"downloaded":1}': ("art", None, None, 1),
+        b'{"category":1.50,"title":12345678.5,"index":-0}': ("1.50", "12345678.5", 0, None),
+        b'{"category": 1e3 ,"title":"x:1.50,","downloaded":2.0}': ("1e3", "x:1.50,", None, None),
+        b'{"title":{"n":[1.50, "s\\"n", null]},"index":"3"}': (
+            None,
+            '{"n":[1.50,"s\\"n",null]}',
+            None,
+            None,
+        ),
+    }
+    messages = [message(offset, value=value) for offset, value in enumerate(cases)]
+    archive(spark, tmp_path, messages)
+    for number, value in enumerate(cases):
+        (tmp_path / f"data_{number}.json").write_bytes(value)
+    for decoded in (
+        decode_messages(frame(spark, messages, "pin_messages")),
+        read_archive(spark, str(tmp_path / "archive")),
+        scan_json(spark, str(tmp_path / "*.json")),
+    ):
+        found = rows(decoded.select("category", "title", "index", "downloaded"))
+        assert set(found) == set(cases.values())
+
+
 def test_compaction_is_repeatable_and_accounts_for_every_file(spark, tmp_path, awkward_dir):
     path, small_files = str(tmp_path / "archive"), read_table(spark, awkward_dir, "pin_files")
     for _ in range(2):

@@ -26,7 +26,9 @@ def test_row_level_steps_need_no_shuffle_and_no_python(spark, awkward_dir, step,
 
 def test_a_filter_does_not_repeat_the_parse(spark, awkward_dir):
     decoded = decode_messages(read_table(spark, awkward_dir, "pin_messages"))
-    assert plan(decoded.where("category = 'art' AND index > 0")).count("from_json(") == 1
+    filtered = plan(decoded.where("category = 'art' AND index > 0"))
+    # One parse for ordinary payloads, and one that only the others reach.
+    assert re.findall(r"from_json\(StructField\((\w+)", filtered) == ["category", "scategory"]
     assert (
         plan(accepted_pins(read_table(spark, awkward_dir, "pin_requests"))).count("parseJson(") == 1
     )
