@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -47,6 +47,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    file_system, hadoop_path = resolve(spark, path)
+    if not file_system.rename(hadoop_path, resolve(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+def remove(spark: SparkSession, own_folder: str) -> None:
+    """Remove a folder that this run has made, with all that is in it."""
+    file_system, hadoop_path = resolve(spark, own_folder)
+    file_system.delete(hadoop_path, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, with its scheme. The catalog would look for a relative one elsewhere."""
     file_system, hadoop_path = resolve(spark, path)
@@ -70,6 +83,21 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def completed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The path of the table that :func:`written_once` has finished in a folder, if any."""
+    attempts = (f"{folder}/{name}" for name in child_names(spark, folder))
+    return next((path for path in attempts if is_complete(spark, path)), None)
+
+
+def written_once(spark: SparkSession, folder: str, writer: Callable[[], DataFrameWriter]) -> str:
+    """The path of a Parquet table inside ``folder``, which is written unless an earlier run has."""
+    path = completed_attempt(spark, folder)
+    if path is None:
+        path = f"{folder}/attempt_{len(child_names(spark, folder))}"
+        marking_completion(writer()).parquet(path)
+    return path
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that it prunes what depends on it."""
     return spark.createDataFrame([], schema).limit(0)

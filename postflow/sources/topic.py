@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,10 @@ from postflow.sources.dataset import stream_parquet, table_path
 
 Starting = str | datetime
 
-_START_SCHEMA = "partition_id bigint, start_offset bigint"
+# The Kafka header that says when a pin was posted, in microseconds since 1970.
+POSTED_AT_HEADER = "posted_at_us"
+
+_START_SCHEMA = "file_name string, partition_id bigint, start_offset bigint"
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class KafkaTopic:
             }
         else:
             position = {"startingOffsets": starting}
-        return {**self._connection(), "subscribe": self.name, **position}
+        return {**self._connection(), "subscribe": self.name, "includeHeaders": "true", **position}
 
     def sink_options(self) -> dict[str, str]:
         """The connector options of a publisher."""
@@ -58,17 +61,25 @@ class KafkaTopic:
 
     @staticmethod
     def to_records(events: DataFrame) -> DataFrame:
-        """Pins as Kafka records. The producer and the broker add the time and the position."""
-        key = F.col("profile_id").cast("string").cast("binary")
-        return events.select(key.alias("key"), encode_payload().alias("value"))
+        """Pins as Kafka records. A record's own time is that of sending, so a header has theirs."""
+        key, posted_at = (
+            number.cast("string").cast("binary")
+            for number in (F.col("profile_id"), F.unix_micros("timestamp"))
+        )
+        header = F.struct(F.lit(POSTED_AT_HEADER).alias("key"), posted_at.alias("value"))
+        return events.select(
+            key.alias("key"), encode_payload().alias("value"), F.array(header).alias("headers")
+        )
 
     @staticmethod
     def to_messages(records: DataFrame) -> DataFrame:
-        """The connector's rows in this library's message schema."""
+        """The connector's rows as messages. Without a usable header, the record's time counts."""
+        header = F.get(F.filter("headers", lambda header: header["key"] == POSTED_AT_HEADER), 0)
+        posted_at = F.timestamp_micros(header["value"].cast("string").try_cast("bigint"))
         return records.select(
             F.col("partition").cast("bigint").alias("partition_id"),
             F.col("offset").alias("msg_offset"),
-            "timestamp",
+            F.coalesce(posted_at, "timestamp").alias("timestamp"),
             F.col("key").cast("string").try_cast("bigint").alias("profile_id"),
             "value",
         )
@@ -96,7 +107,9 @@ class KafkaTopic:
 class FolderTopic:
     """A topic kept as Parquet files: a dump of a real one, or a stand-in where there is no broker.
 
-    ``options``, such as ``maxFilesPerTrigger``, go to Spark's file source.
+    A start position skips messages only in the files that were there at the time. Every later file
+    is delivered whole, whatever its offsets. ``options``, such as ``maxFilesPerTrigger``, go to
+    Spark's file source.
     """
 
     path: str
@@ -104,7 +117,7 @@ class FolderTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def to_records(self, events: DataFrame) -> DataFrame:
-        """Pins as messages. With no broker to number them, their rising ``sequence`` does."""
+        """Pins as messages. With no broker to number them, their unique ``sequence`` does."""
         return events.select(
             F.pmod("sequence", F.lit(self.partitions)).alias("partition_id"),
             F.col("sequence").alias("msg_offset"),
@@ -129,27 +142,33 @@ class FolderTopic:
             return messages
         starts = broadcast_if_small(spark.read.schema(_START_SCHEMA).parquet(saved))
         is_due = F.isnull("start_offset") | (F.col("msg_offset") >= F.col("start_offset"))
-        return messages.join(starts, "partition_id", "left").where(is_due).drop("start_offset")
+        filed = messages.select("*", "_metadata.file_name")
+        due = filed.join(starts, ["file_name", "partition_id"], "left").where(is_due)
+        return due.select(messages.columns)
 
     def _saved_starts(self, spark: SparkSession, starting: Starting, checkpoint: str) -> str | None:
-        """The path of each partition's ``start_offset``; None after a start at the earliest."""
+        """The path of the first start's offsets; None after a start at the earliest."""
         folder = f"{checkpoint}/start_offsets"
-        attempts = files.child_names(spark, folder)
-        for name in attempts:
-            if files.is_complete(spark, f"{folder}/{name}"):
-                return f"{folder}/{name}"
         has_run_before = files.exists(spark, f"{checkpoint}/metadata")
         if has_run_before or starting == "earliest":
-            return None
-
-        start = F.max("msg_offset") + 1
-        if isinstance(starting, datetime):
-            first_due = F.min(F.when(F.col("timestamp") >= starting, F.col("msg_offset")))
-            start = F.coalesce(first_due, start)
-        starts = self.read(spark).groupBy("partition_id").agg(start.alias("start_offset"))
-        path = f"{folder}/attempt_{len(attempts)}"
-        files.marking_completion(starts.write).parquet(path)
-        return path
+            return files.completed_attempt(spark, folder)
+        return files.written_once(spark, folder, lambda: self._starts(spark, starting).write)
+
+    def _starts(self, spark: SparkSession, starting: Starting) -> DataFrame:
+        """The ``start_offset`` of each partition, for each of its files that exist now."""
+        partition = Window.partitionBy("partition_id")
+        is_due = F.col("timestamp") >= starting if isinstance(starting, datetime) else F.lit(False)
+        start = F.coalesce(F.min("first_due").over(partition), F.max("last").over(partition) + 1)
+        return (
+            self.read(spark)
+            .select("*", "_metadata.file_name")
+            .groupBy("file_name", "partition_id")
+            .agg(
+                F.min(F.when(is_due, F.col("msg_offset"))).alias("first_due"),
+                F.max("msg_offset").alias("last"),
+            )
+            .select("file_name", "partition_id", start.alias("start_offset"))
+        )
 
     def publish(self, events: DataFrame) -> None:
         """See :func:`publish_events`."""

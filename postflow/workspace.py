@@ -49,10 +49,15 @@ def staged(df: DataFrame, folder: str | None = None) -> DataFrame:
     ``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise. ``checkpoint()`` keeps the
     size *estimate* instead. Joins multiply these, so in a loop the number doubles in length with
     every iteration, until planning takes longer than the work.
+
+    Unless it is given a ``folder``, the table is removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{folder}/{unique_name('staged')}" if folder else new_folder(spark, "staged")
     df.write.parquet(path)
+    if not folder:
+        file_system, own_path = files.resolve(spark, path)
+        file_system.deleteOnExit(own_path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -63,8 +68,7 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], Data
     try:
         yield partial(staged, folder=folder)
     finally:
-        file_system, path = files.resolve(spark, folder)
-        file_system.delete(path, True)
+        files.remove(spark, folder)
 
 
 @contextmanager

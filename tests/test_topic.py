@@ -4,6 +4,7 @@ import json
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from postflow.plans.ingest import accepted_pins, publish_requests
 from postflow.schema import MESSAGE_ENVELOPE
@@ -35,6 +36,14 @@ def test_latest_skips_the_backlog_but_not_what_arrives_during_a_stop(spark, tmp_
     assert received(spark, topic, "latest", tmp_path) == [2, 3]
 
 
+def test_latest_gets_later_messages_whose_ids_are_lower(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path / "topic"), partitions=1)
+    publish_requests(requests(spark, 5, 9), topic)
+    assert received(spark, topic, "latest", tmp_path) == []
+    publish_requests(requests(spark, 2, 7, 10), topic)
+    assert received(spark, topic, "latest", tmp_path) == [2, 7, 10]
+
+
 @pytest.mark.parametrize(
     ("first", "then", "expected"), [("earliest", "latest", [0, 1]), ("latest", "earliest", [1])]
 )
@@ -73,18 +82,15 @@ def test_batches_and_streams_cannot_publish_to_the_same_folder(spark, tmp_path,
         by_batch.publish_stream(pins, str(tmp_path / "second"))
 
 
-def test_a_long_backlog_comes_in_several_batches_unless_order_matters(spark, tmp_path, monkeypatch):
+def test_a_long_backlog_comes_in_several_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dataset, "BATCH_BYTES_PER_CORE", 1)
     for offset in range(3):
         data_dir = deliver(tmp_path, "pin_messages", [message(offset)])
 
-    def batch_sizes(checkpoint, **options):
-        sizes, messages = [], all_messages(spark, data_dir, **options)
-        await_all(stream_to_table(messages, lambda rows, _: sizes.append(rows.count()), checkpoint))
-        return sizes
-
-    assert batch_sizes(str(tmp_path / "bounded")) == [1, 1, 1]
-    assert batch_sizes(str(tmp_path / "whole"), **dataset.IN_ONE_BATCH) == [3]
+    sizes, messages = [], all_messages(spark, data_dir)
+    checkpoint = str(tmp_path / "checkpoint")
+    await_all(stream_to_table(messages, lambda rows, _: sizes.append(rows.count()), checkpoint))
+    assert sizes == [1, 1, 1]
 
 
 def test_kafka_options():
@@ -94,19 +100,23 @@ def test_kafka_options():
     assert topic.sink_options() == shared | {"topic": "pins"}
     assert (
         topic.source_options("latest") == shared
-        | {"subscribe": "pins", "startingOffsets": "latest"}
+        | {"subscribe": "pins", "includeHeaders": "true", "startingOffsets": "latest"}
     )
     assert topic.source_options(at("1970-01-01 00:00:02"))["startingTimestamp"] == "2000"
 
 
-def test_kafka_records_carry_the_pin_and_its_poster(spark):
+def test_kafka_records_carry_the_pin_its_poster_and_its_time(spark):
     records = KafkaTopic.to_records(accepted_pins(requests(spark, 1)))
-    delivered = records.selectExpr("*", "3 AS partition", "9L AS offset", "now() AS timestamp")
+    delivered = records.selectExpr("*", "3 AS partition", "9L AS offset", "timestamp(0) timestamp")
     (found,) = KafkaTopic.to_messages(delivered).collect()
     assert list(found.asDict()) == [*MESSAGE_ENVELOPE, "value"]
     assert (found["partition_id"], found["msg_offset"], found["profile_id"]) == (3, 9, 42)
     assert json.loads(found["value"]) == pin()
 
+    foreign = delivered.withColumn("headers", F.expr("slice(headers, 1, 0)"))
+    times = KafkaTopic.to_messages(delivered.union(foreign)).select("timestamp")
+    assert rows(times) == [(at("1970-01-01"),), (at("2025-01-01"),)]
+
 
 def test_one_failing_stream_stops_the_others(spark, tmp_path, awkward_dir):
     def fail(batch, batch_id):
