@@ -1,12 +1,12 @@
 """Tables that successive archive loads are merged into.
 
-Loads bring retries, edits and late rows. A merge rewrites only the rows that its load touches.
+Loads bring retries, edits and late rows. A merge shuffles and rewrites only the rows that it touches.
 Loads can come in any order or twice, and one that stopped midway can simply be run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from postflow.functions.counts import followers
 from postflow.functions.text import has_pin_id, pin_id
-from postflow.functions.utc import utc_month, utc_year, within_days
+from postflow.functions.utc import utc_day, utc_month, utc_year, within_days
+from postflow.operators.matching import touched_by
 from postflow.operators.periods import value_periods
 from postflow.operators.ranking import last_per_key, latest_events
 from postflow.operators.skew import HotKeys
@@ -22,7 +23,7 @@ from postflow.plans.serving_loads import serving_rows
 from postflow.schema import TABLE_SCHEMAS
 from postflow.sources.batch_tables import AppendTable, KeyedTable
 from postflow.sources.dataset import read_table
-from postflow.workspace import cached, new_folder
+from postflow.workspace import new_folder, temporary_tables
 
 CURRENT_PIN_SCHEMA = """
     unique_id string, event_id bigint, timestamp timestamp, profile_id bigint, category string,
@@ -43,6 +44,11 @@ def follower_readings(events: DataFrame) -> DataFrame:
     return last_per_key(reported.dropna(), ["profile_id", "timestamp"], ["event_id"])
 
 
+def _with_keys_of(loaded: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows stored rows to a load's keys. Spark broadcasts a staged load that it finds small."""
+    return lambda stored: touched_by(stored, loaded, [key])
+
+
 class CurrentPins:
     """A serving table with the latest cleaned row of each pin. Rows without an id are set aside."""
 
@@ -58,13 +64,17 @@ class CurrentPins:
 
         cleaned = serving_rows(latest_events(load.where(has_pin_id()), "unique_id"), "scaled")
         version = F.struct("timestamp", "event_id")
-        stored = self.pins.read(columns=["timestamp", "event_id"])
-        newer = (
-            cleaned.withColumnRenamed("follower_count", "followers")
-            .join(stored.select("unique_id", version.alias("stored_version")), "unique_id", "left")
-            .where(F.isnull("stored_version") | (version > F.col("stored_version")))
-        )
-        self.pins.upsert(newer, self.pins.last_batch() + 1)
+        with temporary_tables(load.sparkSession) as stage:
+            ids = stage(load.select("unique_id").distinct())
+            stored = self.pins.read(
+                columns=["timestamp", "event_id"], choose_keys=_with_keys_of(ids, "unique_id")
+            ).select("unique_id", version.alias("stored_version"))
+            newer = (
+                cleaned.withColumnRenamed("follower_count", "followers")
+                .join(stored, "unique_id", "left")
+                .where(F.isnull("stored_version") | (version > F.col("stored_version")))
+            )
+            self.pins.upsert(newer, self.pins.last_batch() + 1)
 
 
 class MonthlyCategoryCounts:
@@ -103,17 +113,21 @@ class MonthlyCategoryCounts:
             .groupBy("unique_id")
             .agg(placement.alias("loaded"))
         )
-        stored = self.placements.read(columns=["now"]).withColumnRenamed("now", "before")
         now = F.struct(
             F.least("loaded.month", "before.month").alias("month"),
             F.greatest("loaded.latest", "before.latest").alias("latest"),
         )
-        changed = (
-            loaded.join(stored, "unique_id", "left")
-            .withColumn("now", now)
-            .where(~F.col("now").eqNullSafe(F.col("before")))
-        )
-        self.placements.upsert(changed, self.placements.last_batch() + 1)
+        with temporary_tables(load.sparkSession) as stage:
+            loaded = stage(loaded)
+            stored = self.placements.read(
+                columns=["now"], choose_keys=_with_keys_of(loaded, "unique_id")
+            )
+            changed = (
+                loaded.join(stored.withColumnRenamed("now", "before"), "unique_id", "left")
+                .withColumn("now", now)
+                .where(~F.col("now").eqNullSafe(F.col("before")))
+            )
+            self.placements.upsert(changed, self.placements.last_batch() + 1)
         self._update_counts()
 
     def _update_counts(self) -> None:
@@ -139,14 +153,15 @@ class FollowerHistory:
     """Each profile's follower count, with the period for which each value held.
 
     The readings are kept too, since a late one can split a period. A merge redoes a profile's
-    history from the last period that began before its earliest new reading.
+    history from the last period that began before its earliest new reading, and reads no month
+    of readings before the first such period.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.readings = AppendTable(
             spark,
             f"{folder}/readings",
-            "profile_id bigint, timestamp timestamp, event_id bigint, followers bigint",
+            "profile_id bigint, timestamp timestamp, event_id bigint, followers bigint, day date",
         )
         self.history = KeyedTable(
             spark,
@@ -159,7 +174,8 @@ class FollowerHistory:
     def merge(self, load: DataFrame) -> None:
         """Add the load's readings and bring the periods that they touch up to date."""
         self._update_history()
-        self.readings.append(follower_readings(load), self.readings.last_batch() + 1)
+        dated = follower_readings(load).withColumn("day", utc_day("timestamp"))
+        self.readings.append(dated, self.readings.last_batch() + 1)
         self._update_history()
 
     def _update_history(self) -> None:
@@ -171,16 +187,20 @@ class FollowerHistory:
             self.history.upsert(self._periods(new), batch_id)
             return
 
-        readings = self.readings.read()
-        hot = HotKeys.find(readings, "profile_id")
-        touched = new.groupBy("profile_id").agg(F.min("timestamp").alias("redo_from"))
-        reaches_new = F.isnull("valid_to") | (F.col("valid_to") >= F.col("redo_from"))
-        with cached(hot.join(self.history.read(), touched).where(reaches_new)) as outdated:
-            starts = (
+        with temporary_tables(new.sparkSession) as stage:
+            touched = stage(new.groupBy("profile_id").agg(F.min("timestamp").alias("redo_from")))
+            periods = self.history.read(choose_keys=_with_keys_of(touched, "profile_id"))
+            hot = HotKeys.find(self.history.keys_ever_stored(), "profile_id")
+            reaches_new = F.isnull("valid_to") | (F.col("valid_to") >= F.col("redo_from"))
+            outdated = stage(hot.join(periods, touched).where(reaches_new))
+            starts = stage(
                 touched.union(outdated.select("profile_id", "valid_from"))
                 .groupBy("profile_id")
                 .agg(F.min("redo_from").alias("redo_from"))
             )
+            first_day = starts.agg(utc_day(F.min("redo_from"))).first()[0]
+            readings = self.readings.read(since=first_day or date.max)
+            hot = HotKeys.find(readings, "profile_id")
             due = hot.join(readings, starts).where(F.col("timestamp") >= F.col("redo_from"))
             latest = last_per_key(due.drop("redo_from"), ["profile_id", "timestamp"], ["event_id"])
             self.history.upsert(self._periods(latest), batch_id, replacing=outdated)

@@ -6,14 +6,19 @@ overwritten under a reader. A table has one writer at a time.
 
 Rows with a ``day`` column are filed by month and sorted by day, so that a job can read back just
 the days that its batch touches.
+
+Small folders are merged as batches pile up. A running job removes those that it wrote itself, once
+readers have had ``READER_GRACE`` to finish.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Collection, Sequence
+import time
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +31,7 @@ from postflow.sources import files
 from postflow.workspace import cached, unique_name
 
 FOLDERS_PER_MERGE = 16
+READER_GRACE = timedelta(minutes=30)
 
 _FOLDER_NAME = re.compile(r"batches=(\d+)_(\d+)_level(\d+)_\w+")
 
@@ -53,6 +59,19 @@ class _BatchTable:
         self.path = path
         self._stored_schema = StructType.fromDDL(schema)
         self._is_dated = "day" in self._stored_schema.names
+        self._listing: list[_Folder] | None = None
+        self._written: set[_Folder] = set()
+        self._removable_from: dict[_Folder, float] = {}
+
+    @contextmanager
+    def updating(self) -> Iterator[None]:
+        """The writer's work on one batch. Nobody else writes, so one listing serves all of it."""
+        self._remove_merged_folders()
+        self._listing = self._folders()
+        try:
+            yield
+        finally:
+            self._listing = None
 
     def last_batch(self) -> int:
         """The id of the newest complete batch, or -1."""
@@ -68,7 +87,7 @@ class _BatchTable:
         return self._scan([f for f in self._live_folders() if f.first == f.last == batch_id])
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that were merged away or never completed, for a retention job to remove."""
+        """The merged or unfinished folders, such as stopped runs leave, for their owner to remove."""
         live, last = self._live_folders(), self.last_batch()
         return [f"{self.path}/{f.name}" for f in self._folders() if f not in live and f.last < last]
 
@@ -88,6 +107,8 @@ class _BatchTable:
         return days_of(rows) if self._is_dated else None
 
     def _folders(self) -> list[_Folder]:
+        if self._listing is not None:
+            return self._listing
         matches = map(_FOLDER_NAME.fullmatch, files.child_names(self.spark, self.path))
         return [_Folder(match[0], *map(int, match.groups())) for match in matches if match]
 
@@ -96,11 +117,15 @@ class _BatchTable:
         live = []
         for folder in sorted(self._folders(), key=lambda f: (-f.last, f.first, f.name)):
             is_needed = before is None or folder.last < before
-            if is_needed and files.is_complete(self.spark, f"{self.path}/{folder.name}"):
+            if is_needed and self._is_complete(folder):
                 live.append(folder)
                 before = folder.first
         return live[::-1]
 
+    def _is_complete(self, folder: _Folder) -> bool:
+        path = f"{self.path}/{folder.name}"
+        return folder in self._written or files.is_complete(self.spark, path)
+
     def _scan(
         self,
         folders: Sequence[_Folder],
@@ -130,6 +155,9 @@ class _BatchTable:
             in_order = filed.sortWithinPartitions("filed_under", "day")
             writer = in_order.write.partitionBy("filed_under")
         files.marking_completion(writer).parquet(f"{self.path}/{folder.name}")
+        self._written.add(folder)
+        if self._listing is not None:
+            self._listing.append(folder)
         return folder
 
     def _merge_small_folders(self, folders: list[_Folder]) -> None:
@@ -141,6 +169,15 @@ class _BatchTable:
             rows = self._combine(self._scan(run)).hint("rebalance", *kept_together)
             merged = self._write(rows, run[0].first, run[-1].last, run[0].level + 1)
             folders = [*folders[:-FOLDERS_PER_MERGE], merged]
+            deadline = time.monotonic() + READER_GRACE.total_seconds()
+            self._removable_from |= dict.fromkeys(self._written.intersection(run), deadline)
+
+    def _remove_merged_folders(self) -> None:
+        for folder, deadline in list(self._removable_from.items()):
+            if deadline <= time.monotonic():
+                files.remove(self.spark, f"{self.path}/{folder.name}")
+                self._written.remove(folder)
+                del self._removable_from[folder]
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         """The rows of several batches as those of one."""
@@ -167,9 +204,14 @@ class AppendTable(_BatchTable):
             seen = self.read(self._days_touched(distinct), before=batch_id)
             self.append(not_yet_in(distinct, seen, key), batch_id)
 
-    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
-        """The rows, optionally only those of some ``days`` or as they stood ``before`` a batch."""
-        return self._scan(self._live_folders(before), days)
+    def read(
+        self,
+        days: Collection[date] | None = None,
+        before: int | None = None,
+        since: date | None = None,
+    ) -> DataFrame:
+        """The rows: all, of some ``days`` or ``since`` one; now or ``before`` a batch."""
+        return self._scan(self._live_folders(before), days, since)
 
 
 class KeyedTable(_BatchTable):

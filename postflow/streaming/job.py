@@ -8,6 +8,7 @@ micro-batch reads back only the days that it touches.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,6 +30,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder or new_folder(spark, type(self).__name__)
         self.checkpoint = f"{self.folder}/checkpoint"
+        self._tables: list[AppendTable | KeyedTable] = []
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which also narrows the rows to what it needs."""
@@ -42,9 +44,16 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as it is stored now."""
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a micro-batch, listing each table once and clearing away its merged folders."""
+        with ExitStack() as updates:
+            for table in self._tables:
+                updates.enter_context(table.updating())
+            self.apply(batch, batch_id)
+
     def start(self, stream: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Start or resume the job in the background."""
-        return stream_to_table(self.prepare(stream), self.apply, self.checkpoint, trigger)
+        return stream_to_table(self.prepare(stream), self.process, self.checkpoint, trigger)
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the stored result."""
@@ -52,10 +61,12 @@ class StreamJob(ABC):
         return self.read()
 
     def _append_table(self, name: str, schema: str) -> AppendTable:
-        return AppendTable(self.spark, f"{self.folder}/{name}", schema)
+        self._tables.append(AppendTable(self.spark, f"{self.folder}/{name}", schema))
+        return self._tables[-1]
 
     def _keyed_table(self, name: str, schema: str, *key: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        self._tables.append(KeyedTable(self.spark, f"{self.folder}/{name}", schema, key))
+        return self._tables[-1]
 
 
 class AggregatingJob(StreamJob):
@@ -67,7 +78,7 @@ class AggregatingJob(StreamJob):
         def compute_and_apply(batch: DataFrame, batch_id: int) -> None:
             # Spark commits state by computing the batch, so even a repeated one has to run.
             with temporary_tables(self.spark) as stage:
-                self.apply(stage(batch), batch_id)
+                self.process(stage(batch), batch_id)
 
         return stream_to_table(
             self.prepare(stream), compute_and_apply, self.checkpoint, trigger, self.output_mode

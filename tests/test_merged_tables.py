@@ -59,3 +59,25 @@ def test_a_late_reading_splits_a_period_and_its_correction_mends_it(spark, tmp_p
     assert len(merged(event(1, "2024-01-01"), event(2, "2024-03-01"))) == 1
     assert len(merged(event(3, "2024-02-01", follower_count="5"))) == 3
     assert merged(event(4, "2024-02-01")) == [(1, at("2024-01-01"), None, 10_000, 3)]
+
+
+@pytest.mark.parametrize(
+    ("create", "table"),
+    [(CurrentPins, "pins"), (MonthlyCategoryCounts, "placements"), (FollowerHistory, "history")],
+)
+def test_a_small_load_shuffles_only_the_stored_rows_of_its_own_keys(spark, tmp_path, create, table):
+    job, plans = create(spark, str(tmp_path)), []
+    for number in (1, 2):
+        job.merge(frame(spark, [event(number, profile_id=number)], "pin_events"))
+    read = getattr(job, table).read
+
+    def read_and_inspect(**options):
+        stored = read(**options)
+        plans.append(stored._jdf.queryExecution().executedPlan().toString())
+        assert stored.count() == 1
+        return stored
+
+    with mock.patch.object(getattr(job, table), "read", read_and_inspect):
+        job.merge(frame(spark, [event(3, unique_id="pin-1")], "pin_events"))
+    beneath_join = plans[0].partition("BroadcastHashJoin")[2].partition("FileScan")[0]
+    assert "LeftSemi" in beneath_join and "Exchange" not in beneath_join
