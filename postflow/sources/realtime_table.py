@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -18,8 +18,10 @@ from postflow.sources.jdbc import create_unique_index, read_jdbc, write_jdbc
 from postflow.workspace import cached, new_folder, shared_folder, unique_name
 
 DATABASE_URL_SETTING = "spark.postflow.realtime.url"
+FORMAT_SETTING = "spark.postflow.realtime.format"
 
 ROWS_PER_READ_TASK = 100_000
+MAX_READ_TASKS = 10_000
 WRITE_ATTEMPTS = 3
 
 # Tasks insert side by side, so row locks must not turn into a lock on the whole table. A larger
@@ -34,8 +36,12 @@ _DERBY_SETTINGS = {
 _log = logging.getLogger(__name__)
 
 
-def offset_slices(spans: Iterable[Row], rows_per_slice: int = ROWS_PER_READ_TASK) -> list[str]:
-    """SQL conditions that cut ``(partition, first offset, last offset, rows)`` spans evenly."""
+def offset_slices(spans: Sequence[Row], rows_per_slice: int = ROWS_PER_READ_TASK) -> list[str]:
+    """SQL conditions that cut ``(partition, first offset, last offset, rows)`` spans evenly.
+
+    A large table gets larger slices, so that there are no more than ``MAX_READ_TASKS`` extra ones.
+    """
+    rows_per_slice = max(rows_per_slice, math.ceil(sum(span[3] for span in spans) / MAX_READ_TASKS))
     conditions = []
     for partition, first, last, n_rows in spans:
         step = (last - first) // math.ceil(n_rows / rows_per_slice) + 1
@@ -47,6 +53,16 @@ def offset_slices(spans: Iterable[Row], rows_per_slice: int = ROWS_PER_READ_TASK
     return conditions or ["1 = 0"]
 
 
+def read_realtime_table(spark: SparkSession, url: str, name: str, **options: str) -> DataFrame:
+    """The rows stored so far, read in parallel by offset range. This needs read rights only."""
+    spans = f"""(
+        SELECT "partition_id", MIN("msg_offset") AS lo, MAX("msg_offset") AS hi, COUNT(*) AS n
+        FROM {name} GROUP BY "partition_id") spans"""
+    slices = offset_slices(read_jdbc(spark, url, spans, **options).collect())
+    arrays = StructType.fromDDL("tag_list array<string>")
+    return read_jdbc(spark, url, name, arrays, slices, **options)
+
+
 class DatabaseTable:
     """A JDBC table with a unique index on the message position.
 
@@ -86,18 +102,13 @@ class DatabaseTable:
                     _log.warning("Batch %d of %s failed; trying again.", batch_id, self.name)
 
     def read(self) -> DataFrame:
-        """The rows stored so far, read in parallel by offset range."""
-        spans = f"""(
-            SELECT "partition_id", MIN("msg_offset") AS lo, MAX("msg_offset") AS hi, COUNT(*) AS n
-            FROM {self.name} GROUP BY "partition_id") spans"""
-        return self._read_spans(read_jdbc(self.spark, self.url, spans, **self._options).collect())
-
-    def _read_spans(self, spans: list[Row]) -> DataFrame:
-        slices = offset_slices(spans)
-        return read_jdbc(self.spark, self.url, self.name, self.schema, slices, **self._options)
+        """See :func:`read_realtime_table`."""
+        return read_realtime_table(self.spark, self.url, self.name, **self._options)
 
     def _insert_missing(self, rows: DataFrame, spans: list[Row]) -> None:
-        with cached(self._read_spans(spans).select(*MESSAGE_POSITION)) as present:
+        slices = offset_slices(spans)
+        nearby = read_jdbc(self.spark, self.url, self.name, predicates=slices, **self._options)
+        with cached(nearby.select(*MESSAGE_POSITION)) as present:
             if present.count():
                 rows = rows.join(present, list(MESSAGE_POSITION), "left_anti")
             write_jdbc(rows, self.url, self.name, **self._options)
@@ -119,9 +130,11 @@ def embedded_database(
 def new_realtime_table(spark: SparkSession, schema: StructType) -> RealtimeTable:
     """An empty real-time table in the database that ``spark.postflow.realtime.url`` names.
 
-    Without that setting a local session uses an embedded database. Executors of a cluster could not
-    reach one, so there the rows go to a Parquet table in the shared folder.
+    Without that setting a local session uses an embedded database, which the executors of a cluster
+    could not reach. To do without a database, set ``spark.postflow.realtime.format`` to ``parquet``.
     """
+    if spark.conf.get(FORMAT_SETTING, "jdbc") == "parquet":
+        return AppendTable(spark, new_folder(spark, "realtime_table"), schema.toNullable().toDDL())
     name = unique_name("pins")
     if url := spark.conf.get(DATABASE_URL_SETTING, None):
         return DatabaseTable(spark, url, name, schema)
@@ -130,5 +143,7 @@ def new_realtime_table(spark: SparkSession, schema: StructType) -> RealtimeTable
     if local_folder and context.master.partition("[")[0] == "local":
         folder = f"{local_folder}/postflow/database_{context.applicationId}"
         return embedded_database(spark, folder, name, schema)
-    _log.warning("%s is not set; keeping the real-time table as Parquet.", DATABASE_URL_SETTING)
-    return AppendTable(spark, new_folder(spark, "realtime_table"), schema.toNullable().toDDL())
+    raise RuntimeError(
+        f"Set {DATABASE_URL_SETTING} to a database that all executors reach, "
+        f"or {FORMAT_SETTING} to parquet."
+    )
