@@ -3,52 +3,56 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from postflow.operators.ranking import top_k
+from postflow.operators.ranking import with_position
+from postflow.operators.skew import HotKeys
 from postflow.sources.dataset import read_table
 from postflow.workspace import staged
 
-# The most used categories get a dimension each. Any others share a few more by hash, which keeps
-# the vectors bounded whatever producers send as a category.
-OWN_DIMENSIONS = 240
-SHARED_DIMENSIONS = 16
+# MLlib broadcasts its centres with 8 bytes per category. Beyond this the job fails; it never merges
+# categories to fit.
+MAX_CATEGORIES = 2_000_000
 
 MAX_ITERATIONS = 50
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """MLlib has no expression for a sparse vector, but Spark can parse one from its fields."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        indices.alias("indices"),
+        values.alias("values"),
+    )
+    written = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(written, StructType().add("vector", VectorUDT()))["vector"]
+
+
 def category_mixes(pins: DataFrame) -> DataFrame:
-    """``profile_id, n_pins, top_category, mix``; the mix is a vector of shares per category."""
+    """``profile_id, n_pins, top_category, mix``; the mix has a share for each of all categories."""
     counts = staged(pins.groupBy("profile_id", "category").agg(F.count("*").alias("n_pins")))
-    commonest = top_k(
-        counts.groupBy("category").count(), [], [F.desc("count"), "category"], OWN_DIMENSIONS
-    )
-    own = staged(commonest.select("category", (F.col("rank") - 1).alias("dimension")))
-    n_own = own.count()
-    size = n_own if n_own < OWN_DIMENSIONS else OWN_DIMENSIONS + SHARED_DIMENSIONS
-    shared = OWN_DIMENSIONS + F.pmod(F.hash("category"), F.lit(SHARED_DIMENSIONS))
+    categories = staged(with_position(counts.groupBy("category").count(), [], ["category"]))
+    if (size := categories.count()) > MAX_CATEGORIES:
+        raise ValueError(f"Centres over {size} categories would be too large to broadcast.")
 
-    cells = (
-        counts.join(F.broadcast(own), "category", "left")
-        .groupBy("profile_id", F.coalesce("dimension", shared).alias("dimension"))
+    dimensions = categories.selectExpr("category", "int(position - 1) AS dimension")
+    profiles = (
+        HotKeys.from_counts(categories, "category", "count")
+        .join(counts, dimensions)
+        .groupBy("profile_id")
         .agg(
             F.sum("n_pins").alias("n_pins"),
-            F.min(F.struct(-F.col("n_pins"), "category")).alias("top"),
+            F.min(F.struct(-F.col("n_pins"), "category"))["category"].alias("top_category"),
+            F.sort_array(F.collect_list(F.struct("dimension", "n_pins"))).alias("cells"),
         )
     )
-    profiles = cells.groupBy("profile_id").agg(
-        F.sum("n_pins").alias("n_pins"),
-        F.min("top")["category"].alias("top_category"),
-        F.map_from_entries(F.collect_list(F.struct("dimension", "n_pins"))).alias("cells"),
-    )
-
-    def share(dimension: Column) -> Column:
-        return F.coalesce(F.try_element_at("cells", dimension), F.lit(0)) / F.col("n_pins")
-
-    shares = F.transform(F.sequence(F.lit(0), F.lit(size - 1)), share)
-    return profiles.withColumn("mix", array_to_vector(shares)).drop("cells")
+    shares = F.transform("cells", lambda cell: cell["n_pins"] / F.col("n_pins"))
+    mix = _sparse_vector(size, F.col("cells.dimension"), shares)
+    return profiles.withColumn("mix", mix).drop("cells")
 
 
 def segment_profiles(spark: SparkSession, data_dir: str, segments: int = 8) -> DataFrame:

@@ -1,12 +1,14 @@
 """Recommending profiles from what viewers of the same taste look at.
 
-Tastes are found by label propagation between viewers and profiles (Barber and Clark, 2009). Each
-step is a join and a count over the viewer-profile links, so the cost is linear in the interactions;
-scoring every profile for every viewer, as matrix factorisation would, is not.
+Tastes are found by label propagation between viewers and profiles (Barber and Clark, 2009). Every
+profile starts as a taste of its own, so there are as many as the data has communities. Each step is
+a join and a count over the viewer-profile links, so the cost is linear in the interactions; scoring
+every profile for every viewer, as matrix factorisation would, is not.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,13 +20,15 @@ from postflow.operators.shortlists import first_unmet
 from postflow.operators.skew import HotKeys
 from postflow.plans.engagement import each_once
 from postflow.sources.dataset import read_table
-from postflow.workspace import staged
+from postflow.workspace import staged, temporary_tables
 
-MAX_TASTES = 128
-REFINEMENTS = 3
+# Labels spread until no more than this share of the viewers changes taste in a step. The limit on
+# the steps only ends an oscillation; every viewer has a taste from the first step on.
+SETTLED_SHARE = 0.01
+MAX_REFINEMENTS = 20
 
 # The list of all profiles by audience, which fills up what a taste's own list leaves open.
-_EVERYONE = 0
+_EVERYONE = "everyone"
 
 
 def _strongest(weight: Column | str) -> Column:
@@ -41,6 +45,11 @@ class _Links:
             .agg(F.ceil(100 * F.log1p(F.count("*"))).alias("weight"))
         )
         self._hot = {end: HotKeys.find(self.rows, end) for end in ("viewer_id", "profile_id")}
+        self.audiences = staged(
+            self.rows.groupBy("profile_id").agg(
+                F.count("*").alias("audience"), F.sum("weight").alias("received")
+            )
+        )
 
     def labelled(self, end: str, tastes: DataFrame) -> DataFrame:
         """The links with the ``taste`` of one of their ends, where it has one."""
@@ -51,30 +60,44 @@ class _Links:
         weights = (
             self.labelled("profile_id", profile_tastes).groupBy("viewer_id", "taste").sum("weight")
         )
-        return staged(weights.groupBy("viewer_id").agg(_strongest("sum(weight)")))
+        return weights.groupBy("viewer_id").agg(_strongest("sum(weight)"))
 
-    def profile_tastes(self, viewer_tastes: DataFrame) -> DataFrame:
+    def profile_tastes(self, viewer_tastes: DataFrame, stage: Callable) -> DataFrame:
         """Each profile takes the taste that gives it the most weight beyond its fair share.
 
         Without that correction the largest taste would swallow the others.
         """
-        weights = staged(
+        weights = stage(
             self.labelled("viewer_id", viewer_tastes)
             .groupBy("profile_id", "taste")
             .agg(F.sum("weight").alias("weight"))
         )
-        total = weights.agg(F.sum("weight")).scalar()
-        # No step adds a taste, so there are never more than MAX_TASTES totals to broadcast.
-        taste_totals = weights.groupBy("taste").agg(F.sum("weight").alias("taste_total"))
-        profile_total = F.sum("weight").over(Window.partitionBy("profile_id"))
-        fair = profile_total * (F.col("taste_total") / total)
+        totals = stage(
+            weights.groupBy("taste").agg(F.sum("weight").alias("given"), F.count("*").alias("n"))
+        )
+        fair = F.col("received") * (F.col("given") / totals.agg(F.sum("given")).scalar())
+        with_totals = HotKeys.from_counts(totals, "taste", "n").join(weights, totals)
         return (
-            weights.join(F.broadcast(taste_totals), "taste")
+            self._hot["profile_id"]
+            .join(with_totals, self.audiences)
             .withColumn("excess", F.col("weight") - fair)
             .groupBy("profile_id")
             .agg(_strongest("excess"))
         )
 
+    def settled_tastes(self) -> DataFrame:
+        """``viewer_id, taste``. A viewer starts with that of the best known profile they met."""
+        own = self.audiences.withColumn("taste", F.col("profile_id").cast("string"))
+        first = self.labelled("profile_id", own).groupBy("viewer_id").agg(_strongest("audience"))
+        with temporary_tables(self.rows.sparkSession) as stage:
+            tastes = stage(first)
+            tolerated = SETTLED_SHARE * tastes.count()
+            for _ in range(MAX_REFINEMENTS):
+                before, tastes = tastes, stage(self.viewer_tastes(self.profile_tastes(tastes, stage)))
+                if tastes.join(before, tastes.columns, "anti").count() <= tolerated:
+                    break
+            return staged(tastes)
+
 
 def recommend_by_taste(interactions: DataFrame, k: int = 10) -> DataFrame:
     """``viewer_id, rank, profile_id, score`` for the best ``k`` profiles new to each viewer.
@@ -83,11 +106,7 @@ def recommend_by_taste(interactions: DataFrame, k: int = 10) -> DataFrame:
     its whole audience.
     """
     links = _Links(interactions)
-    audiences = staged(links.rows.groupBy("profile_id").agg(F.count("*").alias("audience")))
-    seeds = top_k(audiences, [], [F.desc("audience"), "profile_id"], MAX_TASTES)
-    tastes = links.viewer_tastes(seeds.select("profile_id", F.col("rank").alias("taste")))
-    for _ in range(REFINEMENTS):
-        tastes = links.viewer_tastes(links.profile_tastes(tastes))
+    audiences, tastes = links.audiences, links.settled_tastes()
 
     everyone = F.lit(_EVERYONE).alias("taste")
     fans = links.labelled("viewer_id", tastes).groupBy("profile_id", "taste").count()
