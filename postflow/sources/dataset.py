@@ -10,9 +10,6 @@ from postflow.sources import files
 
 BATCH_BYTES_PER_CORE = 2**30
 
-# Stream options for a job that depends on the order of rows, which a table's files need not follow.
-IN_ONE_BATCH = {"maxFilesPerTrigger": str(2**31 - 1)}
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table of the dataset lies."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.counts import followers
-from postflow.functions.utc import DAY, slot_start, utc_day
+from postflow.functions.utc import DAY, HOUR, slot_start, utc_day
 from postflow.operators.decoding import decode_messages
 from postflow.operators.matching import look_up
 from postflow.operators.popularity import (
@@ -17,8 +17,9 @@ from postflow.operators.popularity import (
 from postflow.operators.ranking import last_per_key
 from postflow.schema import MESSAGE_ENVELOPE, MESSAGE_POSITION
 from postflow.sources.batch_tables import days_of
-from postflow.sources.dataset import IN_ONE_BATCH, read_table
+from postflow.sources.dataset import read_table
 from postflow.streaming.job import AggregatingJob, StreamJob, all_messages
+from postflow.streaming.replay import replay_in_order
 
 POPULARITY_SCHEMA = "window_start timestamp, profile_id bigint, n_pins bigint, max_followers bigint"
 
@@ -167,8 +168,12 @@ def stream_profile_recommendations(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_closed_popularity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily popularity for the days that ended an hour or more before the topic's newest post."""
-    return ClosedPopularityWindows(spark).run(all_messages(spark, data_dir, **IN_ONE_BATCH))
+    """Daily popularity for the days that ended an hour or more before the topic's newest post.
+
+    A post is dropped if its partition has already delivered one from an hour after the post's day.
+    """
+    posts = read_table(spark, data_dir, "pin_messages").where(F.isnotnull("profile_id"))
+    return replay_in_order(ClosedPopularityWindows(spark), posts, period=DAY, delay=HOUR)
 
 
 def stream_profile_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:

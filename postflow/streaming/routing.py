@@ -13,8 +13,9 @@ from postflow.operators.cleaning import clean_batch
 from postflow.operators.decoding import decode_messages, with_costly_column
 from postflow.operators.running import with_preceding_messages
 from postflow.schema import ENVELOPE_SCHEMA, MESSAGE_ENVELOPE, MESSAGE_SCHEMA
-from postflow.sources.dataset import IN_ONE_BATCH
+from postflow.sources.dataset import read_table
 from postflow.streaming.job import StreamJob, all_messages
+from postflow.streaming.replay import replay_in_order
 from postflow.workspace import cached
 
 
@@ -136,4 +137,5 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's messages that arrived more than an hour late, and by how much."""
-    return LateMessageRouter(spark).run(all_messages(spark, data_dir, **IN_ONE_BATCH))
+    messages = read_table(spark, data_dir, "pin_messages")
+    return replay_in_order(LateMessageRouter(spark), messages, period=timedelta(weeks=1))
