@@ -3,18 +3,17 @@
 Pairing up the items of a basket costs the square of its size, so baskets are treated by size:
 
 * A small basket is paired where it lies, at a bounded cost.
-* The very largest, such as a crawler's, are never paired. Each becomes one bit in a mask on its
-  items. The masks complete the count of any pair, and they single out the few partners that could
-  make a top list on these baskets alone.
-* Those in between lose their items that are too rare to matter, and are cut into tiles of bounded
-  size that spread over the cluster.
+* Items that lie in exactly the same large baskets are of one *kind*, and large baskets pair kinds,
+  not items, in tiles of bounded size. A few crawlers, or many that see the same, make few kinds
+  however many items there are. What two kinds share completes the count of any pair of their
+  items, and singles out the few partners that could make a top list on large baskets alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.ranking import top_k
@@ -23,9 +22,6 @@ from postflow.workspace import staged
 
 SMALL_BASKET_ITEMS = 64
 
-# There are at most 3^12, about half a million, combinations of a mask and a part of it.
-MASK_BITS = 12
-
 
 @dataclass(frozen=True)
 class Closeness:
@@ -93,28 +89,6 @@ class Baskets:
         )
 
 
-class _Masks:
-    """The largest baskets, each standing for one bit."""
-
-    def __init__(self, large: DataFrame, n_bits: int):
-        baskets = large.select("basket", "weight", "n_items").distinct()
-        self.baskets: list[Row] = baskets.orderBy(F.desc("n_items"), "basket").take(n_bits)
-        self.cover_all = len(self.baskets) < n_bits
-        self.total_weight = sum(row["weight"] for row in self.baskets)
-
-    def bit(self) -> Column:
-        """The bit of a row's ``basket``, or 0 if it has none."""
-        bits = (
-            F.when(F.col("basket") == row["basket"], 1 << i) for i, row in enumerate(self.baskets)
-        )
-        return F.coalesce(*bits, F.lit(0))
-
-    def weight(self, mask: str) -> Column:
-        """The total weight of the baskets in a mask, given as a SQL expression."""
-        terms = (f"getbit({mask}, {i}) * {row['weight']}L" for i, row in enumerate(self.baskets))
-        return F.expr(" + ".join(["0L", *terms]))
-
-
 def _pairs_within(baskets: DataFrame, left: str, right: str) -> DataFrame:
     return baskets.select("weight", right, F.explode(left).alias("item")).select(
         "weight", "item", F.explode(right).alias("partner")
@@ -139,87 +113,78 @@ def _tiles(members: DataFrame, tile_items: int) -> DataFrame:
     return placed.join(mirrored, ["basket", "block", "other_block"])
 
 
-def _partners_by_mask(
-    items: DataFrame, masks: _Masks, closeness: Closeness, k: int, min_shared: int
-) -> DataFrame:
-    """``item, partner`` for the partners that could rank on the masked baskets alone.
+def _frequent_items(baskets: Baskets, min_size: int) -> DataFrame:
+    """``item, size, kind`` for the items whose baskets weigh ``min_size`` or more.
 
-    Of all the items that share at least a given weight with an item, only the first ``k`` others
-    can: any further one is beaten by these, unless it shares more in some other basket.
+    The kind is a 128-bit hash of the set of the item's large baskets, and empty if it has none.
     """
-    parts = F.filter(
-        F.sequence(F.lit(1), F.col("mask")), lambda part: part.bitwiseAND(F.col("mask")) == part
-    )
-    masked = items.where(masks.weight("mask") >= min_shared)
-    mask_parts = (
-        masked.select("mask")
-        .distinct()
-        .withColumn("part", F.explode(parts))
-        .withColumn("at_least", masks.weight("part"))
-        .where(F.col("at_least") >= min_shared)
+    in_small = baskets.small.select("weight", F.explode("items").alias("item"), F.lit(None))
+    hashes = (F.when(F.isnotnull("basket"), F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1))
+    kind = F.concat_ws("-", *(F.hex(F.bit_xor(value)) for value in hashes))
+    return (
+        baskets.large.select("weight", "item", "basket")
+        .union(in_small)
+        .groupBy("item")
+        .agg(F.sum("weight").alias("size"), kind.alias("kind"))
+        .where(F.col("size") >= min_size)
     )
 
-    def best(candidates: DataFrame, *groups: str) -> DataFrame:
-        distinct = candidates.select(*groups, "partner", "partner_size").distinct()
-        return top_k(distinct, groups, closeness.among_equals, k + 1).drop("rank")
-
-    with_mask = best(masked.selectExpr("mask", "item AS partner", "size AS partner_size"), "mask")
-    with_part = best(with_mask.join(mask_parts, "mask"), "part")
-    for_mask = best(mask_parts.join(with_part, "part"), "mask", "at_least")
-    shortlists = staged(for_mask.groupBy("mask").agg(F.collect_set("partner").alias("partners")))
-    return masked.join(shortlists, "mask").select("item", F.explode("partners").alias("partner"))
-
 
-def _frequent_items(baskets: Baskets, masks: _Masks, min_size: int) -> DataFrame:
-    """``item, size, mask`` for the items whose baskets weigh ``min_size`` or more."""
-    in_small = baskets.small.select("weight", F.explode("items").alias("item"), F.lit(0))
-    in_large = baskets.large.select("weight", "item", masks.bit().alias("bit"))
+def _kind_overlaps(baskets: Baskets, items: DataFrame, hot: HotKeys) -> DataFrame:
+    """``kind, partner_kind`` and the weight ``in_large`` of the large baskets that hold both."""
+    kinds = hot.join(baskets.large, items).selectExpr("basket", "weight", "kind AS item")
+    members = staged(kinds.distinct())
+    sizes = members.groupBy("basket").agg(F.count("*").alias("n_items"))
+    tiles = _tiles(HotKeys.find(members, "basket").join(members, sizes), baskets.small_items)
     return (
-        in_large.union(in_small)
-        .groupBy("item")
-        .agg(F.sum("weight").alias("size"), F.bit_or("bit").alias("mask"))
-        .where(F.col("size") >= min_size)
+        _pairs_within(tiles, "items", "partners")
+        .groupBy("item", "partner")
+        .sum("weight")
+        .toDF("kind", "partner_kind", "in_large")
     )
 
 
-def _unmasked_pairs(baskets: Baskets, masks: _Masks, items: DataFrame) -> DataFrame:
-    """``weight, item, partner`` for the pairs in baskets without a bit, lesser item first."""
-    pairs = _pairs_within(baskets.small, "items", "items")
-    if not masks.cover_all:
-        members = baskets.large.where(masks.bit() == 0).join(items, "item", "left_semi")
-        tiles = _tiles(members, baskets.small_items)
-        pairs = pairs.union(_pairs_within(tiles, "items", "partners"))
-    return pairs.where(F.col("item") < F.col("partner"))
+def _shortlists(items: DataFrame, overlaps: DataFrame, closeness: Closeness, k: int) -> DataFrame:
+    """For each ``kind``, the ``partners`` that could rank on the large baskets alone.
 
+    Of all the items that share a given weight with an item there, only the first ``k`` others can:
+    any further one is beaten by these, unless it shares more in some small basket.
+    """
 
-def closest_partners(
-    baskets: Baskets, closeness: Closeness, k: int, min_shared: int, mask_bits: int = MASK_BITS
-) -> DataFrame:
+    def best(candidates: DataFrame, *groups: str) -> DataFrame:
+        return top_k(candidates, groups, closeness.among_equals, k + 1).drop("rank")
+
+    leaders = best(items.toDF("partner", "partner_size", "partner_kind"), "partner_kind")
+    contenders = best(overlaps.join(leaders, "partner_kind"), "kind", "in_large")
+    return contenders.groupBy("kind").agg(F.collect_list("partner").alias("partners"))
+
+
+def closest_partners(baskets: Baskets, closeness: Closeness, k: int, min_shared: int) -> DataFrame:
     """Each item's ``k`` closest partners among those that share ``min_shared`` or more with it.
 
     Returns ``item, rank, partner, shared, size, partner_size, score``, where ``shared`` is the
     weight of the baskets that hold both and a size that of the baskets that hold one.
     """
-    masks = _Masks(baskets.large, mask_bits)
-    items = staged(_frequent_items(baskets, masks, min_shared))
-    pairs = _unmasked_pairs(baskets, masks, items)
-    if masks.total_weight >= min_shared:
-        listed = _partners_by_mask(items, masks, closeness, k, min_shared).where("item != partner")
-        pairs = pairs.union(
-            listed.selectExpr("0", "least(item, partner)", "greatest(item, partner)")
-        )
+    items = staged(_frequent_items(baskets, min_shared))
+    hot, common_kinds = HotKeys.from_counts(items, "item", "size"), HotKeys.find(items, "kind")
+    overlaps = staged(_kind_overlaps(baskets, items, hot))
+    shortlists = _shortlists(items, overlaps.where(F.col("in_large") >= min_shared), closeness, k)
+    listed = common_kinds.join(items, shortlists).withColumn("partner", F.explode("partners"))
+    most_in_large = overlaps.agg(F.max("in_large")).first()[0] or 0
     counted = (
-        pairs.groupBy("item", "partner")
+        _pairs_within(baskets.small, "items", "items")
+        .union(listed.selectExpr("0", "least(item, partner)", "greatest(item, partner)"))
+        .where(F.col("item") < F.col("partner"))
+        .groupBy("item", "partner")
         .agg(F.sum("weight").alias("shared"))
-        .where(F.col("shared") + masks.total_weight >= min_shared)
+        .where(F.col("shared") + most_in_large >= min_shared)
     )
 
-    hot = HotKeys.from_counts(items, "item", "size")
-    partners = items.toDF("partner", "partner_size", "partner_mask")
+    partners = items.toDF("partner", "partner_size", "partner_kind")
+    described = hot.on("partner").join(hot.join(counted, items), partners)
     complete = (
-        hot.on("partner")
-        .join(hot.join(counted, items), partners)
-        .withColumn("shared", F.col("shared") + masks.weight("mask & partner_mask"))
+        common_kinds.join(described, overlaps, "left", also_on=["partner_kind"])
+        .withColumn("shared", F.expr("shared + coalesce(in_large, 0)"))
         .where(F.col("shared") >= min_shared)
     )
     both_ways = complete.selectExpr(

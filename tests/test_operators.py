@@ -132,13 +132,15 @@ def test_partners_are_exact_whatever_the_basket_sizes(
         table = frame(spark, members, "viewer bigint, profile bigint")
         baskets, closeness = Baskets.of_rows(table, "viewer", "profile", 4), JACCARD
         expected = brute_force_partners(made, lambda both, a, b: both / (a + b - both), 3, 2)
-    found = closest_partners(baskets, closeness, k=3, min_shared=2, mask_bits=5)
+    found = closest_partners(baskets, closeness, k=3, min_shared=2)
     assert Counter(rows(found.select("item", "rank", "partner", "shared"))) == expected
 
 
-def test_crawlers_that_see_everything_are_not_paired_up(spark):
-    n_profiles = 50_000
-    views = spark.range(3 * n_profiles).selectExpr("id % 3 AS viewer", "id div 3 AS profile")
+@pytest.mark.parametrize(("n_viewers", "n_profiles"), [(3, 50_000), (50, 10_000)])
+def test_crawlers_that_see_everything_are_not_paired_up(spark, n_viewers, n_profiles):
+    views = spark.range(n_viewers * n_profiles).selectExpr(
+        f"id % {n_viewers} AS viewer", f"id div {n_viewers} AS profile"
+    )
     found = closest_partners(Baskets.of_rows(views, "viewer", "profile"), JACCARD, 2, 2)
     assert (
         dict(rows(found.groupBy("partner").count())) == {0: n_profiles - 1, 1: n_profiles - 1, 2: 2}
