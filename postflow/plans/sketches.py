@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postflow.functions.counts import followers
 from postflow.functions.text import pin_id
 from postflow.functions.utc import utc_month, utc_year
+from postflow.operators.decoding import with_costly_column
 from postflow.operators.popularity import period_start
 from postflow.plans.categories import categorised_pins
 from postflow.plans.tags import each_tag
@@ -20,8 +21,8 @@ from postflow.workspace import new_folder
 # 2^14 registers: at most 16 KB a sketch, with a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# An estimated quantile is off by at most one position in this many.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 4000
 
 # A frequent-items sketch miscounts by less than this many times the total over the items it tracks.
 FREQUENT_ITEMS_ERROR = 3.5
@@ -72,18 +73,20 @@ def approx_distinct_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_follower_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the posters' follower counts, per month and media kind."""
-    percents = (50, 90, 99)
-    quantiles = F.percentile_approx("followers", [p / 100 for p in percents], QUANTILE_ACCURACY)
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (50, 90, 99)
+    )
+    pins = read_table(spark, data_dir, "pin_events").where(F.isnotnull("timestamp"))
     return (
-        read_table(spark, data_dir, "pin_events")
-        .where(F.isnotnull("timestamp"))
-        .withColumn("followers", followers())
+        with_costly_column(pins, "followers", followers())
+        .where(F.isnotnull("followers"))
         .groupBy(utc_month("timestamp").alias("month"), "is_image_or_video")
         .agg(
-            F.count("followers").alias("n_rows"),
-            *(quantiles[i].alias(f"p{percent}") for i, percent in enumerate(percents)),
+            F.count("*").alias("n_rows"),
+            F.kll_sketch_agg_bigint("followers", QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .where(F.col("n_rows") > 0)
+        .select("month", "is_image_or_video", "n_rows", *quantiles)
     )
 
 
