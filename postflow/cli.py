@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postflow.plans.adhoc import serving_views
 from postflow.plans.archive_files import clean_json_files
+from postflow.plans.ingest import republish_repaired
 from postflow.queries import QUERIES
 from postflow.session import build_session
 from postflow.sources.dataset import stream_table
-from postflow.sources.realtime_table import DatabaseTable
-from postflow.sources.serving import adhoc_sql, write_serving_table
+from postflow.sources.realtime_table import DatabaseTable, read_realtime_table
+from postflow.sources.serving import adhoc_sql, attach_serving_table, write_serving_table
 from postflow.sources.sinks import await_all
 from postflow.sources.topic import FolderTopic, KafkaTopic, Starting, Topic, read_topic
 from postflow.streaming import consumers, live_categories, live_profiles, paths, routing, sessions
@@ -81,6 +82,11 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     await_all(*paths.start_ingest(requests, topic_from(args), args.folder, args.every))
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the quarantined requests whose fault is mechanical."""
+    republish_repaired(spark, args.quarantine, topic_from(args))
+
+
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy the topic into the JSON archive."""
     topic = topic_from(args)
@@ -98,7 +104,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean JSON files of bare pins, and show them or append them to a table."""
-    cleaned = clean_json_files(spark, args.pattern, args.counts, args.multi_line)
+    cleaned = clean_json_files(spark, args.pattern, args.counts, args.lines)
     if args.table:
         write_serving_table(cleaned, args.table, args.format, **dict(args.option))
     else:
@@ -124,8 +130,13 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run SQL on the catalog's tables."""
-    views = serving_views(spark, args.data) if args.data else None
+    """Run SQL on the catalog's tables, the real-time table and a table that a connector keeps."""
+    views = serving_views(spark, args.data) if args.data else {}
+    if args.realtime:
+        name, url = args.realtime
+        views[name] = read_realtime_table(spark, url, name, **dict(args.realtime_option))
+    if args.serving:
+        attach_serving_table(spark, *args.serving, **dict(args.serving_option))
     _deliver(adhoc_sql(spark, args.statement, dict(args.parameter), views), args)
 
 
@@ -162,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add("ingest", _ingest, topic, streams).add_argument("--data", required=True)
+    add("repair", _repair, topic).add_argument("--quarantine", required=True)
     add("archive", _archive, topic, starts, streams).add_argument("--archive", required=True)
     add("live", _live, topic, starts, streams, shows).add_argument("job", choices=LIVE_JOBS)
 
@@ -172,7 +184,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     clean = add("clean-files", _clean_files, cleans, shows)
     clean.add_argument("pattern", help="such as s3a://bucket/data/*.json")
-    clean.add_argument("--multi-line", action="store_true", help="each whole file is one pin")
+    clean.add_argument("--lines", action="store_true", help="each line is a pin, not each file")
     clean.add_argument("--table")
     clean.add_argument("--format", default="parquet", help="a file format or a connector")
 
@@ -184,6 +196,10 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--parameter", type=_parameter, help="the value of a :NAME marker", **settings)
     sql.add_argument("--data", help="a dataset to offer as serving_pins and serving_profiles")
+    sql.add_argument("--realtime", type=_setting, metavar="TABLE=URL", help="a real-time table")
+    sql.add_argument("--realtime-option", type=_setting, help="for its database", **settings)
+    sql.add_argument("--serving", type=_setting, metavar="TABLE=CONNECTOR", help="a serving table")
+    sql.add_argument("--serving-option", type=_setting, help="for its connector", **settings)
 
     query = add("query", _query, shows)
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.counts import followers
+from postflow.functions.text import is_engagement
+from postflow.functions.utc import utc_day
 from postflow.operators.cooccurrence import JACCARD, Baskets, closest_partners
+from postflow.operators.popularity import popularity_measures, recommend_profiles
+from postflow.operators.ranking import top_k
 from postflow.operators.shortlists import first_unmet
+from postflow.plans.engagement import each_once
 from postflow.sources.dataset import read_table
 from postflow.workspace import staged
 
@@ -56,3 +61,45 @@ def personal_profile_recommendations(spark: SparkSession, data_dir: str, k: int
         k=k,
     )
     return picks.select("viewer_id", "rank", "profile_id", "category", "max_followers")
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every past day, how much of the next day's engagement its ``k`` recommendations caught.
+
+    ``capture_rate`` compares that with ``n_best``, which as many profiles chosen in hindsight got.
+    """
+    popularity = (
+        read_table(spark, data_dir, "pin_events")
+        .dropna(subset=["timestamp", "profile_id"])
+        .withColumn("followers", followers())
+        .groupBy(utc_day("timestamp").alias("day"), "profile_id")
+        .agg(*popularity_measures("followers"))
+    )
+    picks = staged(recommend_profiles(popularity, k, ("day",)).select("day", "rank", "profile_id"))
+
+    engagements = read_table(spark, data_dir, "pin_interactions").where(
+        is_engagement() & F.isnotnull("profile_id") & F.isnotnull("occurred_at")
+    )
+    received = staged(
+        each_once(engagements, F.date_sub(utc_day("occurred_at"), 1).alias("day"), "profile_id")
+        .groupBy("day", "profile_id")
+        .agg(F.count("*").alias("n"))
+    )
+    caught = received.join(picks, ["day", "profile_id"]).selectExpr("day", "rank", "n AS caught")
+    best = top_k(received, ["day"], [F.desc("n")], k).selectExpr("day", "rank", "n AS best")
+    totals = received.groupBy("day").agg(F.sum("n").alias("total"))
+    return (
+        picks.join(caught, ["day", "rank"], "left")
+        .join(best, ["day", "rank"], "left")
+        .join(totals, "day", "left")
+        .groupBy("day")
+        .agg(
+            F.count("*").alias("n_recommended"),
+            F.count("caught").alias("n_hits"),
+            F.max("total").alias("n_engagements"),
+            F.sum("caught").alias("n_captured"),
+            F.sum("best").alias("n_best"),
+        )
+        .fillna(0)
+        .withColumn("capture_rate", F.try_divide("n_captured", "n_best"))
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from postflow.models import (
     category_classifier,
+    engagement_predictor,
     profile_segments,
     taste_recommender,
     volume_forecast,
@@ -19,6 +20,7 @@ from postflow.plans import (
     data_quality,
     delivery,
     engagement,
+    erasure,
     ingest,
     merged_tables,
     profiles,
@@ -43,6 +45,7 @@ from postflow.streaming import (
 _QUERIES = (
     ingest.ingest_validate_publish,
     ingest.ingest_quarantine_rejects,
+    ingest.repair_quarantined_requests,
     ingest.ingest_error_rates,
     consumers.archive_topic_to_json,
     consumers.stream_clean_to_table,
@@ -62,11 +65,14 @@ _QUERIES = (
     merged_tables.serving_upsert_latest_pin,
     merged_tables.category_counts_incremental_merge,
     merged_tables.profile_follower_history,
+    erasure.erase_closed_accounts,
     paths.batch_path_end_to_end,
     paths.stream_path_end_to_end,
     paths.both_paths_from_one_topic,
     adhoc.adhoc_sql_serving_table,
     adhoc.adhoc_sql_country_categories,
+    adhoc.adhoc_sql_realtime_table,
+    adhoc.adhoc_sql_across_stores,
     adhoc.adhoc_search_pins,
     data_quality.decode_topic_messages,
     data_quality.payload_schema_drift,
@@ -98,6 +104,7 @@ _QUERIES = (
     repins.repin_families,
     recommendations.similar_profiles,
     recommendations.personal_profile_recommendations,
+    recommendations.recommendation_backtest,
     sketches.approx_distinct_reach,
     sketches.approx_follower_quantiles,
     sketches.approx_frequent_tags,
@@ -115,6 +122,7 @@ _QUERIES = (
     first_hour.stream_first_hour_engagement,
     sessions.stream_posting_sessions,
     category_classifier.predict_pin_category,
+    engagement_predictor.predict_engagement,
     taste_recommender.learn_profile_recommendations,
     volume_forecast.forecast_category_volume,
     profile_segments.segment_profiles,

@@ -46,6 +46,8 @@ def test_requests_travel_down_both_paths(spark, tmp_path, capsys):
 
     run("realtime", url=url, table="pins", folder=tmp_path / "cleaner", **consumer)
     assert rows(spark.read.jdbc(url, "pins").select("profile_id")) == [(42,)]
+    run("sql", "SELECT tag_list[1] FROM pins", realtime=f"pins={url}")
+    assert " rye|" in capsys.readouterr().out
     run("live", "recommendations", folder=tmp_path / "live", **consumer)
     assert " 42|" in capsys.readouterr().out
 

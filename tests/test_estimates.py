@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from postflow.models import profile_segments
 from postflow.models.category_classifier import CategoryModel, predict_pin_category
-from postflow.models.taste_recommender import learn_profile_recommendations
+from postflow.models.engagement_predictor import predict_engagement
+from postflow.models.taste_recommender import learn_profile_recommendations, recommend_by_taste
 from postflow.models.volume_forecast import forecast_category_volume, forecast_daily_pins
 from postflow.plans import sketches
 from postflow.queries import QUERIES
@@ -196,10 +197,49 @@ def test_segments_are_compact_and_settled(spark, sample_dir):
     )
 
 
-def test_mixes_stay_bounded_with_countless_categories(spark):
-    pins = spark.range(1000).select(
-        (F.col("id") % 2).alias("profile_id"), F.hex("id").alias("category")
-    )
-    for profile in profile_segments.category_mixes(pins).collect():
-        assert len(profile["mix"]) == 256
-        assert sum(profile["mix"]) == pytest.approx(1)
+def test_groups_in_rare_categories_stay_apart_among_a_thousand_others(spark, tmp_path):
+    posts = [(profile, f"rare{profile % 8}") for profile in range(16) for _ in range(200)]
+    posts += [(profile, f"common{number}") for profile in range(3) for number in range(1000)]
+    posts += [(profile, f"rare{profile}") for profile in range(3) for _ in range(4000)]
+    events = [{"profile_id": profile, "category": category} for profile, category in posts]
+    found = profile_segments.segment_profiles(spark, write_dataset(tmp_path, pin_events=events))
+    groups = found.groupBy("segment").agg(F.sort_array(F.collect_list("profile_id")))
+    assert sorted(members for _, members in rows(groups)) == [[n, n + 8] for n in range(8)]
+
+
+def test_viewers_of_separate_communities_are_offered_their_own_profiles(spark):
+    views = [
+        (-(10 * community + viewer) - 1, 10 * community + profile)
+        for community in range(400)
+        for viewer in range(5)
+        for profile in range(5)
+        if profile != viewer
+    ]
+    numbered = [(number, *view) for number, view in enumerate(views)]
+    schema = "interaction_id bigint, viewer_id bigint, profile_id bigint"
+    first = recommend_by_taste(frame(spark, numbered, schema), k=2).where("rank = 1")
+    assert dict(rows(first.select("viewer_id", "profile_id"))) == {v: -v - 1 for v, _ in views}
+
+
+def test_a_quantile_is_exact_beyond_the_precision_of_doubles(spark, tmp_path):
+    data_dir = write_dataset(tmp_path, pin_events=[event(1, follower_count=str(2**53 + 1))])
+    assert sketches.approx_follower_quantiles(spark, data_dir).first()["p50"] == 2**53 + 1
+
+
+def test_engagement_is_predicted_better_than_by_its_overall_rate(spark, data_dir):
+    statement = """
+        SELECT * EXCLUDE (engaged), engaged AS truth, occurred_at < '2024-10-01' AS trains
+        FROM {{distinct_interactions}}
+        WHERE occurred_at IS NOT NULL AND (engaged OR lower(kind) = 'view')"""
+    known = duckdb_table(data_dir, statement).to_pandas()
+    training, later = known[known["trains"]], known[~known["trains"]]
+    found = predict_engagement(spark, data_dir).toPandas().merge(later, "outer", "interaction_id")
+    assert len(found) == len(later) and (found["engaged"] == found["truth"]).all()
+    assert found["probability"].between(0, 1).all()
+    alike = found.groupby(["viewer_id", "unique_id", "profile_id", "occurred_at"], dropna=False)
+    assert alike["probability"].nunique().max() == 1
+    if len(training) >= 20_000:
+        truth, estimate = found["truth"].astype(bool), found["probability"]
+        area = (estimate.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
+        assert area > 0.56
+        assert ((truth - estimate) ** 2).mean() < ((truth - training["truth"].mean()) ** 2).mean()
