@@ -17,21 +17,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from postflow.llm.columns import indexes
+from postflow.llm.components import link_components
 from postflow.llm.rtree import Boxes, RTree
 from postflow.llm.shingles import N_GROUPS, are_similar, profile_sets
-from postflow.operators.graphs import connected_components
+from postflow.operators import skew
 from postflow.operators.skew import HotKeys, broadcast_if_small
 from postflow.session import setting
-from postflow.sources.files import no_rows
 from postflow.workspace import staged, temporary_tables
 
 SHINGLE_WORDS = 5
@@ -58,7 +58,7 @@ def _unsettled_cells(points: DataFrame, allowance: float) -> DataFrame:
         F.count("*").alias("n"), F.max(promise).alias("best")
     )
     cells = parts.groupBy("cell").agg(
-        F.sum("n").alias("n_points"),
+        F.sum("n").alias("n"),
         (F.sum("n") - F.max("n")).alias("n_outside"),
         F.max(F.struct("n", "component"))["component"].alias("largest"),
         F.max("best")["doc_id"].alias("pivot"),
@@ -67,7 +67,7 @@ def _unsettled_cells(points: DataFrame, allowance: float) -> DataFrame:
     return cells.where("n_outside > 0").withColumns(
         {
             "finishes": finishes,
-            "n_rows": F.ceil(F.col("n_points") / TILE_POINTS),
+            "n_rows": F.ceil(F.col("n") / TILE_POINTS),
             "n_columns": F.when(finishes, F.ceil(F.col("n_outside") / TILE_POINTS)).otherwise(1),
         }
     )
@@ -87,6 +87,29 @@ def _placements() -> Column:
     )
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A written table of narrow rows, their number, and the ``total`` and ``most`` of their ``n``."""
+
+    rows: DataFrame
+    n_rows: int
+    total: int
+    most: int
+
+    def hot_keys(self, column: str) -> HotKeys:
+        """The values of a column whose ``n`` is so large that a join must salt them."""
+        if self.most < skew.HOT_KEY_ROWS:
+            return HotKeys(column, values=(), salts=1)
+        return HotKeys.from_counts(self.rows, column, "n")
+
+    def broadcast_if_small(self) -> DataFrame:
+        return F.broadcast(self.rows) if self.n_rows <= skew.MAX_BROADCAST_ROWS else self.rows
+
+    def joined_to(self, many: DataFrame, key: str) -> DataFrame:
+        """The rows of ``many`` whose key is here, where ``n`` counts them, with its other columns."""
+        return self.hot_keys(key).join(many, self.broadcast_if_small().drop("n"))
+
+
 @dataclass(frozen=True)
 class _Join:
     """The steps of one join. ``stage`` writes their intermediate tables."""
@@ -96,15 +119,21 @@ class _Join:
     threshold: Fraction
     stage: Callable[[DataFrame], DataFrame]
 
-    def copies(self, sets: DataFrame) -> DataFrame:
+    def write(self, rows: DataFrame) -> _Table:
+        """Stage a table. Its sizes only choose between plans, so they need no job of their own."""
+        n, sizes = F.col("n") if "n" in rows.columns else F.lit(1), Observation()
+        measures = F.count("*").alias("n_rows"), F.sum(n).alias("total"), F.max(n).alias("most")
+        stored = self.stage(rows.observe(sizes, *measures))
+        return _Table(stored, **{name: size or 0 for name, size in sizes.get.items()})
+
+    def copies(self, sets: DataFrame) -> _Table:
         """``doc_id, digest, original`` of the sets that a document with a lesser id has too."""
         groups = sets.groupBy("digest").agg(
             F.min("doc_id").alias("original"), F.count("*").alias("n")
         )
-        groups = self.stage(groups.where("n > 1"))
-        hot = HotKeys.from_counts(groups, "digest", "n")
-        members = hot.join(sets.select("doc_id", "digest"), groups.drop("n"))
-        return self.stage(members.where("doc_id != original"))
+        repeated = self.write(groups.where("n > 1"))
+        members = repeated.joined_to(sets.select("doc_id", "digest"), "digest")
+        return self.write(members.where("doc_id != original"))
 
     def cell_members(self, sets: DataFrame) -> DataFrame:
         """``cell, doc_id, size, reach`` for the prefix shingles that several sets have.
@@ -117,7 +146,7 @@ class _Join:
         over, under = self.threshold.as_integer_ratio()
         entries = sets.select("doc_id", "size", F.posexplode("prefix").alias("rank", "shingle"))
         reach = F.expr(f"(size - rank) * {over + under} div {over} - size")
-        shared = self.stage(
+        shared = self.write(
             entries.groupBy("shingle")
             .agg(
                 F.count("*").alias("n"),
@@ -126,11 +155,10 @@ class _Join:
             )
             .where("n > 1 AND has_lesser_set")
         )
-        hot = HotKeys.from_counts(shared, "shingle", "n")
-        members = hot.join(entries, shared.select("shingle", "cell"))
-        return self.stage(members.groupBy("cell", "doc_id", "size").agg(F.max(reach).alias("reach")))
+        members = shared.joined_to(entries, "shingle").groupBy("cell", "doc_id", "size")
+        return self.stage(members.agg(F.max(reach).alias("reach")))
 
-    def candidates(self, points: DataFrame, sets: DataFrame, n_placed: int) -> DataFrame:
+    def candidates(self, points: DataFrame, sets: DataFrame, n_points: int) -> _Table:
         """The distinct pairs ``a < b`` that the searches of the trees leave."""
         threshold = self.threshold
 
@@ -147,54 +175,54 @@ class _Join:
                 yield pa.record_batch({"a": np.minimum(*ends), "b": np.maximum(*ends)})
 
         parallelism = points.sparkSession.sparkContext.defaultParallelism
-        n_trees = max(parallelism, n_placed // POINTS_PER_TREE)
+        n_trees = max(parallelism, n_points // POINTS_PER_TREE)
         located = points.join(sets.select("doc_id", "size", "counts"), ["doc_id", "size"])
-        placed = located.select(
-            "doc_id", "size", "reach", "component", "counts", F.inline(_placements())
+        # Small cells share trees, and each tile of a large one has its own.
+        tree = F.expr(f"if(n_rows > 1, tile, pmod(tile, {n_trees})) AS tree")
+        placed = located.select("*", F.inline(_placements())).select(
+            tree, "tile", "probes", "doc_id", "size", "reach", "component", "counts"
         )
-        trees = placed.withColumn("tree", F.pmod("tile", F.lit(n_trees))).groupBy("tree")
-        return self.stage(trees.applyInArrow(search, "a long, b long").distinct())
+        return self.write(placed.groupBy("tree").applyInArrow(search, "a long, b long").distinct())
 
-    def verified(self, pairs: DataFrame) -> DataFrame:
+    def verified(self, candidates: _Table) -> _Table:
         """The pairs that are links. Only the texts of their documents are moved."""
-        if pairs.isEmpty():
-            return pairs
-        ends = self.stage(pairs.selectExpr("stack(2, a, b) AS doc_id").groupBy("doc_id").count())
-        texts = self.stage(self.texts.join(broadcast_if_small(ends), "doc_id", "semi"))
-        hot = HotKeys.from_counts(ends, "doc_id", "count")
+        if not candidates.n_rows:
+            return candidates
+        pairs = candidates.rows
+        ids = pairs.selectExpr("stack(2, a, b) AS doc_id")
+        ends = self.write(ids.groupBy("doc_id").agg(F.count("*").alias("n")))
+        texts = self.stage(self.texts.join(ends.broadcast_if_small(), "doc_id", "semi"))
+        hot = ends.hot_keys("doc_id")
         for end in ("a", "b"):
             pairs = hot.on(end).join(pairs, texts.toDF(end, f"text_{end}"))
         similar = are_similar(F.col("text_a"), F.col("text_b"), self.n, self.threshold)
-        return self.stage(pairs.where(similar).select("a", "b"))
+        return self.write(pairs.where(similar).select("a", "b"))
 
     def components(self, profiles: DataFrame) -> DataFrame:
         """``doc_id, component`` for the documents that have a link."""
         sets = profiles.where("size > 0 AND doc_id IS NOT NULL")
         copies = self.copies(sets)
-        sets = sets.join(broadcast_if_small(copies), ["doc_id", "digest"], "anti")
-        members = self.cell_members(sets)
-        components = no_rows(profiles.sparkSession, "doc_id long, component long")
-        links = copies.select("doc_id", "original")
-
-        for allowance in _SWEEP_ALLOWANCES:
-            points = members.join(components, "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id")
-            )
-            cells = self.stage(_unsettled_cells(points, allowance))
-            n_placed, is_last = cells.selectExpr(
-                "sum(n_points * n_columns)", "count_if(NOT finishes) = 0"
-            ).first()
-            if n_placed:
-                hot = HotKeys.from_counts(cells, "cell", "n_points")
-                points = self.stage(hot.join(points, cells))
-                links = links.union(self.verified(self.candidates(points, profiles, n_placed)))
-                members = points.where("NOT finishes AND doc_id != pivot").select(members.columns)
-            if not links.isEmpty():
-                components = connected_components(links.union(components)).toDF(*components.columns)
-                links = links.limit(0)
-            if is_last:
+        sets = sets.join(copies.broadcast_if_small(), ["doc_id", "digest"], "anti")
+        points = self.cell_members(sets).withColumn("component", F.col("doc_id"))
+        known = replace(copies, rows=copies.rows.select("doc_id", "original"))
+
+        for sweep, allowance in enumerate(_SWEEP_ALLOWANCES):
+            cells = self.write(_unsettled_cells(points, allowance))
+            placed = cells.joined_to(points, "cell")
+            links = self.verified(self.candidates(placed, profiles, cells.total))
+            if links.n_rows or sweep == 0:
+                all_links = links.rows.union(known.rows)
+                known = self.write(link_components(all_links, links.n_rows + known.n_rows))
+            if cells.rows.where("NOT finishes").isEmpty():
                 break
-        return components
+            left = placed.where("NOT finishes AND doc_id != pivot").drop("component")
+            points = self.stage(_with_component(left, known.rows).select(points.columns))
+        return known.rows
+
+
+def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = rows.join(components, "doc_id", "left")
+    return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
 def similarity_components(
@@ -218,8 +246,8 @@ def similarity_components(
         profiles = stage(profile_sets(texts, n, ratio))
         components = _Join(texts, n, ratio, stage).components(profiles)
         return staged(
-            profiles.join(components, "doc_id", "left").selectExpr(
-                "doc_id", "size AS n_shingles", "coalesce(component, doc_id) AS component_id"
+            _with_component(profiles, components).selectExpr(
+                "doc_id", "size AS n_shingles", "component AS component_id"
             )
         )
 
