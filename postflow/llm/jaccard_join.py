@@ -22,7 +22,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.columns import indexes
@@ -78,7 +78,8 @@ def _placements() -> Column:
     row, column = (F.pmod(F.xxhash64("doc_id"), n).cast("int") for n in ("n_rows", "n_columns"))
 
     def place(row: Column, column: Column, probes: bool) -> Column:
-        return F.struct(F.xxhash64("cell", row, column).alias("tile"), F.lit(probes).alias("probes"))
+        tile = F.xxhash64("cell", row, column)
+        return F.struct(tile.alias("tile"), F.lit(probes).alias("probes"))
 
     n_searched = F.expr("if(if(finishes, component != largest, doc_id = pivot), n_rows, 0)")
     return F.concat(
@@ -89,7 +90,7 @@ def _placements() -> Column:
 
 @dataclass(frozen=True)
 class _Table:
-    """A written table of narrow rows, their number, and the ``total`` and ``most`` of their ``n``."""
+    """A written table, the number of its rows, and the ``total`` and ``most`` of their ``n``."""
 
     rows: DataFrame
     n_rows: int
@@ -106,7 +107,7 @@ class _Table:
         return F.broadcast(self.rows) if self.n_rows <= skew.MAX_BROADCAST_ROWS else self.rows
 
     def joined_to(self, many: DataFrame, key: str) -> DataFrame:
-        """The rows of ``many`` whose key is here, where ``n`` counts them, with its other columns."""
+        """The inner join with ``many``, whose rows of each key ``n`` counts."""
         return self.hot_keys(key).join(many, self.broadcast_if_small().drop("n"))
 
 
@@ -120,11 +121,10 @@ class _Join:
     stage: Callable[[DataFrame], DataFrame]
 
     def write(self, rows: DataFrame) -> _Table:
-        """Stage a table. Its sizes only choose between plans, so they need no job of their own."""
-        n, sizes = F.col("n") if "n" in rows.columns else F.lit(1), Observation()
-        measures = F.count("*").alias("n_rows"), F.sum(n).alias("total"), F.max(n).alias("most")
-        stored = self.stage(rows.observe(sizes, *measures))
-        return _Table(stored, **{name: size or 0 for name, size in sizes.get.items()})
+        """Stage a table and measure it. Rows without an ``n`` count as one each."""
+        stored, n = self.stage(rows), F.col("n") if "n" in rows.columns else F.lit(1)
+        sizes = stored.agg(F.count("*"), F.sum(n), F.max(n)).first()
+        return _Table(stored, *(size or 0 for size in sizes))
 
     def copies(self, sets: DataFrame) -> _Table:
         """``doc_id, digest, original`` of the sets that a document with a lesser id has too."""
@@ -191,7 +191,7 @@ class _Join:
         pairs = candidates.rows
         ids = pairs.selectExpr("stack(2, a, b) AS doc_id")
         ends = self.write(ids.groupBy("doc_id").agg(F.count("*").alias("n")))
-        texts = self.stage(self.texts.join(ends.broadcast_if_small(), "doc_id", "semi"))
+        texts = self.stage(self.texts.join(ends.broadcast_if_small(), "doc_id", "semi").distinct())
         hot = ends.hot_keys("doc_id")
         for end in ("a", "b"):
             pairs = hot.on(end).join(pairs, texts.toDF(end, f"text_{end}"))
@@ -256,7 +256,14 @@ def drop_near_duplicates(
     docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
     """Keep the document with the least id of each component, and of repeated rows only one."""
-    components = similarity_components(docs, n, threshold)
-    surplus = components.where("doc_id != component_id").select("doc_id")
-    kept = docs.join(broadcast_if_small(surplus), docs["doc_id"] == surplus["doc_id"], "anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    components = similarity_components(docs, n, threshold).groupBy("doc_id", "component_id").count()
+    surplus = staged(components.where("doc_id != component_id OR count > 1"))
+
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], how)
+
+    # Only the texts of repeated rows are grouped.
+    kept, repeated = matching(surplus, "anti"), surplus.where("doc_id = component_id")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(matching(repeated, "semi").dropDuplicates(["doc_id", "text"]))

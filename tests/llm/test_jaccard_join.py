@@ -11,7 +11,14 @@ from postflow.llm import jaccard_join
 from postflow.llm.components import LINKS_PER_TASK, link_components
 from postflow.llm.jaccard_join import drop_near_duplicates, similarity_components
 from postflow.llm.rtree import Boxes, RTree
-from tests.llm.texts import ODD_TEXTS, components_of_all_pairs, documents, edited, in_id_order, prose
+from tests.llm.texts import (
+    ODD_TEXTS,
+    components_of_all_pairs,
+    documents,
+    edited,
+    in_id_order,
+    prose,
+)
 
 
 def components(spark, texts, n, threshold):
@@ -43,8 +50,9 @@ def test_the_tree_returns_exactly_the_pairs_within_the_bound():
 def test_links_give_the_same_components_in_any_number_of_shares(spark, n_shares):
     ids = random.Random(0).sample(range(-100, 100), 60)
     chains = [ids[:2], ids[2:25], ids[25:]]
-    links = [pair for chain in chains for pair in zip(chain, chain[1:])]
-    found = link_components(spark.createDataFrame(links, "a long, b long"), n_shares * LINKS_PER_TASK)
+    pairs = [pair for chain in chains for pair in zip(chain, chain[1:])]
+    links = spark.createDataFrame(pairs, "a long, b long")
+    found = link_components(links, n_shares * LINKS_PER_TASK)
     assert dict(found.collect()) == {doc_id: min(chain) for chain in chains for doc_id in chain}
 
 
