@@ -76,7 +76,8 @@ class _TreeGrower:
         values = np.take_along_axis(self.columns, order, axis=1)
         gradient, hessian = self.gradient[order].cumsum(axis=1), self.hessian[order].cumsum(axis=1)
         left, left_gain = self._step(gradient, hessian, bounds)
-        right, right_gain = self._step(gradient[:, -1:] - gradient, hessian[:, -1:] - hessian, bounds)
+        remaining = gradient[:, -1:] - gradient, hessian[:, -1:] - hessian
+        right, right_gain = self._step(*remaining, bounds)
         allowed = (values < np.roll(values, -1, axis=1)) & (
             self.directions[:, None] * (right - left) >= 0
         )

@@ -100,7 +100,8 @@ class Vocabulary:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, splitter = spec["model"], spec["pre_tokenizer"] or {}
-        if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or spec["normalizer"]:
+        is_byte_level = splitter.get("type") == "ByteLevel"
+        if not is_byte_level or splitter["add_prefix_space"] or spec["normalizer"]:
             raise ValueError(f"{path} is not a byte-level tokenizer that keeps texts unchanged.")
 
         ids, byte_of = model["vocab"], _bytes_by_symbol()
@@ -153,7 +154,8 @@ class Vocabulary:
             preceding[following[at]] = at
             flat[at], flat[absorbed] = self.merged_ids[rank], _NO_TOKEN
             changed = np.stack([preceding[at], at, absorbed])
-            ranks, leaves = self._ranks(flat[changed], flat[following[changed]]), changed - at + leaf
+            ranks = self._ranks(flat[changed], flat[following[changed]])
+            leaves = changed - rows * width
             trees.update(rows, leaves, ranks * width + leaves)
         return flat.reshape(ids.shape)
 

@@ -32,7 +32,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     """The distinct ``text, label`` of at most ``max_examples`` rows of ``doc_id, label``.
 
     Rows are drawn by a hash of the id, so the draw does not depend on the partitioning. It happens
-    before the join, so that only the drawn texts move. Rows with a null id or label are no examples.
+    before the join, so that only the drawn texts move. Rows with a null are no examples.
     """
     known = labels.select("doc_id", "label").dropna()
     drawn = known.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)

@@ -109,7 +109,8 @@ class Matcher:
                 excused_until.update(dict.fromkeys(range(first, last), last))
             elif not is_stem or text[last + 1] != " ":
                 hits.append((first, self.weights[term], last, term))
-        heaviest = {
-            first: term for first, _, last, term in sorted(hits) if last > excused_until.get(first, 0)
-        }
+        heaviest = {}
+        for first, _, last, term in sorted(hits):
+            if last > excused_until.get(first, 0):
+                heaviest[first] = term
         return list(heaviest.values())

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording, the ``label`` that it stands for, and the least score of a span that matches it."""
+    """A wording, its license's ``label``, and the least score of a span that matches it."""
 
     label: str
     text: str

@@ -93,7 +93,7 @@ def pack_batches(
     the order of a hash, the same in every run, and no bucket passes through one task.
 
     A document whose length is null or not positive has one row of no tokens, with a null bucket and
-    batch. Repeated rows and rows without an id are packed like any other. Other columns are ignored.
+    batch. Repeated rows and rows without an id are packed too. Other columns are ignored.
     """
     if not 0 < max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("There must be a bucket, and a batch must hold the longest sequence.")

@@ -1,4 +1,4 @@
-"""Ready-made reports that apply an operator to a whole corpus. Each takes a session and a folder."""
+"""Reports that apply an operator to a whole corpus. Each takes a session and a folder."""
 
 from __future__ import annotations
 

@@ -134,7 +134,7 @@ class _Steps:
         high, low = (window_hashes(words.hashes(seed), self.window)[starts] for seed in (0, 1))
         repeating = pa.array((shards.astype(np.uint64) << 32) | addresses)
         chosen = np.flatnonzero(pc.is_in(pa.array(self._place(high)), repeating))
-        suspects = _by_hash(np.rec.fromarrays([high[chosen], low[chosen], starts[chosen]], _SUSPECT))
+        suspects = _by_hash(np.rec.fromarrays([high, low, starts], _SUSPECT)[chosen])
 
         distinct = suspects[~equals_previous(suspects["high"], suspects["low"])]
         copies = suspects[has_equal(suspects["high"], suspects["low"])]

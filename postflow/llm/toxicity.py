@@ -74,14 +74,14 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many examples, and in how many toxic ones, each word and stem occurs."""
     for batch in batches:
         anywhere, in_toxic = Counter(), Counter()
-        for text, toxic in zip(batch["text"], batch["label"].to_pylist()):
+        for text, is_toxic in zip(batch["text"], batch["label"].to_pylist()):
             words = set(folded_words(text.as_py()))
             terms = words | {w[:n] + STEM for n in _STEM_LENGTHS for w in words if len(w) > n}
             anywhere.update(terms)
-            in_toxic.update(terms if toxic else ())
+            in_toxic.update(terms if is_toxic else ())
         if anywhere:
-            n_toxic = [in_toxic.get(term, 0) for term in anywhere]
-            yield pa.record_batch({"term": [*anywhere], "n": [*anywhere.values()], "toxic": n_toxic})
+            toxic = [in_toxic.get(term, 0) for term in anywhere]
+            yield pa.record_batch({"term": [*anywhere], "n": [*anywhere.values()], "toxic": toxic})
 
 
 def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:

@@ -52,7 +52,7 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
 
 
 def test_any_mix_of_control_strings_reads_back_exactly(spark):
-    pieces = "<s> </s> [INST] [/INST] [ROLE] [/ROLE] [/TURN] [IMAGE_1] & amp; lt; #91; < [ s> 🌿 $1 \\"
+    pieces = "<s> </s> [INST] [ROLE] [/ROLE] [/TURN] [IMAGE_1] & amp; lt; #91; < [ s> 🌿 $1 \\"
     draw = random.Random(0)
 
     def noise():

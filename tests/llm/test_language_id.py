@@ -24,7 +24,7 @@ def spoken(language, seed, n_words=40):
 
 def labelled(spark, languages):
     docs = documents(spark, [spoken(language, seed) for seed, language in enumerate(languages)])
-    return docs.withColumn("lang", F.lit(languages)[F.col("doc_id")])
+    return docs.withColumn("lang", F.lit(languages)[F.col("doc_id")].cast("string"))
 
 
 @pytest.mark.parametrize("n_languages", [2, 3, 4, 5, 6, 17, 100])
@@ -70,5 +70,5 @@ def test_whole_texts_decide_and_even_mixtures_are_ambiguous(spark):
 
 @pytest.mark.parametrize(("languages", "expected"), [(["only"], "only"), ([None], "und")])
 def test_one_language_or_none(spark, languages, expected):
-    model = train_language_model(labelled(spark, languages).withColumn("lang", F.expr("string(lang)")))
+    model = train_language_model(labelled(spark, languages))
     assert identify_languages(documents(spark, ["word"]), model).first().lang_pred == expected

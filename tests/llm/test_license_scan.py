@@ -29,7 +29,8 @@ def test_base_phrases_are_found_wherever_a_plain_search_finds_them(spark, tmp_pa
     pieces = ["CC BY-NC", "cc by", "nc", "Under the", "MIT_License", "apache license", "version 2"]
     texts = [" ".join(draw.choices([*pieces, "2é", "MİT"], k=12)) for _ in range(150)]
     texts += [*ODD_TEXTS, "cc by nc " * 2000, *(row["text"] for row in read_rows(sample_dir))]
-    corpus = write_corpus(tmp_path, documents=[{"doc_id": i, "text": t} for i, t in enumerate(texts)])
+    docs = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    corpus = write_corpus(tmp_path, documents=docs)
 
     phrases = [(phrase.label, license_words(phrase.text)) for phrase in BASE_PHRASES]
     for text, row in zip(texts, in_id_order(document_licenses(spark, corpus)), strict=True):

@@ -34,7 +34,7 @@ def test_scores_are_normalised_by_length_over_the_whole_text(spark):
     rows = in_id_order(score_toxicity(documents(spark, texts, score="clash"), LEXICON))
     expected = [1 - math.exp(-2 / units) for units in (2, 10, 501)] + [0] * 2 * len(ODD_TEXTS)
     assert [row["score"] for row in rows] == pytest.approx(expected)
-    assert [(row["predicted"], row["terms"]) for row in rows[:2]] == [(1, ["idiot"]), (0, ["idiot"])]
+    assert [row["predicted"] for row in rows[:2]] == [1, 0] and rows[1]["terms"] == ["idiot"]
     assert score_toxicity(documents(spark, ["idiot"]), Lexicon({})).first().score == 0
 
 

@@ -1,4 +1,4 @@
-"""Small corpora, and plain answers to hold the operators to. All texts are made up for the tests."""
+"""Small corpora, and plain answers to compare with. All texts are made up for the tests."""
 
 from __future__ import annotations
 
