@@ -6,18 +6,19 @@ import argparse
 import inspect
 import json
 from collections.abc import Sequence
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from postflow.plans.adhoc import serving_views
 from postflow.plans.archive_files import clean_json_files
+from postflow.plans.erasure import erase_accounts
 from postflow.plans.ingest import republish_repaired
 from postflow.queries import QUERIES
 from postflow.session import build_session
-from postflow.sources.dataset import stream_table
+from postflow.sources import serving
+from postflow.sources.dataset import read_table, stream_table
 from postflow.sources.realtime_table import DatabaseTable, read_realtime_table
-from postflow.sources.serving import adhoc_sql, attach_serving_table, write_serving_table
 from postflow.sources.sinks import await_all
 from postflow.sources.topic import FolderTopic, KafkaTopic, Starting, Topic, read_topic
 from postflow.streaming import consumers, live_categories, live_profiles, paths, routing, sessions
@@ -106,11 +107,23 @@ def _clean_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean JSON files of bare pins, and show them or append them to a table."""
     cleaned = clean_json_files(spark, args.pattern, args.counts, args.lines)
     if args.table:
-        write_serving_table(cleaned, args.table, args.format, **dict(args.option))
+        serving.write_serving_table(cleaned, args.table, args.format, **dict(args.option))
     else:
         _deliver(cleaned, args)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite months of the serving table into few files of even size."""
+    serving.compact_months(spark, args.table, [day.replace(day=1) for day in args.month])
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase from a table the accounts that a dataset's profiles lack."""
+    _deliver(erase_accounts(args.table, read_table(spark, args.data, "user_profiles")), args)
+    for folder in serving.superseded_folders(spark, args.table):
+        print(f"Remove from the table's location: {folder}")
+
+
 def _realtime(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean the topic into a table of a relational database."""
     schema = consumers.realtime_schema(spark, args.counts)
@@ -136,8 +149,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
         name, url = args.realtime
         views[name] = read_realtime_table(spark, url, name, **dict(args.realtime_option))
     if args.serving:
-        attach_serving_table(spark, *args.serving, **dict(args.serving_option))
-    _deliver(adhoc_sql(spark, args.statement, dict(args.parameter), views), args)
+        serving.attach_serving_table(spark, *args.serving, **dict(args.serving_option))
+    _deliver(serving.adhoc_sql(spark, args.statement, dict(args.parameter), views), args)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -188,6 +201,14 @@ def build_parser() -> argparse.ArgumentParser:
     clean.add_argument("--table")
     clean.add_argument("--format", default="parquet", help="a file format or a connector")
 
+    compact = add("compact", _compact)
+    compact.add_argument("--table", required=True)
+    compact.add_argument("month", nargs="+", type=date.fromisoformat, help="a date in the month")
+
+    erase = add("erase", _erase, shows)
+    erase.add_argument("--table", required=True)
+    erase.add_argument("--data", required=True, help="the dataset with the open accounts")
+
     realtime = add("realtime", _realtime, topic, starts, streams, cleans)
     realtime.add_argument("--url", required=True, help="such as jdbc:postgresql://host/database")
     realtime.add_argument("--table", required=True)

@@ -32,18 +32,18 @@ PRIOR_ROWS = 150
 
 def _main_categories(pins: DataFrame) -> DataFrame:
     """``profile_id`` and the ``category`` that it posts most in."""
-    counts = pins.select("profile_id", "category").dropna().groupBy("profile_id", "category").count()
+    counts = pins.groupBy("profile_id", "category").count().dropna()
     return last_per_key(counts, ["profile_id"], ["count", "category"]).drop("count")
 
 
 def with_traits(encounters: DataFrame, pins: DataFrame, interests: DataFrame) -> DataFrame:
-    """Add the ``TRAITS`` to encounters, knowing of a pin and its poster only what was known then."""
+    """Add the ``TRAITS`` to encounters, using only what was known of a pin and its poster then."""
     versions = pins.where(has_pin_id() & F.isnotnull("timestamp")).select(
         "unique_id", "timestamp", "event_id", F.lower("is_image_or_video").alias("media")
     )
     media = last_per_key(versions, ["unique_id", "timestamp"], ["event_id"])
-    known = as_of_join(encounters, media, "unique_id", "timestamp", "media")
-    known = as_of_join(staged(known), follower_readings(pins), "profile_id", "timestamp", "followers")
+    known = staged(as_of_join(encounters, media, "unique_id", "timestamp", "media"))
+    known = as_of_join(known, follower_readings(pins), "profile_id", "timestamp", "followers")
     for end in ("viewer_id", "profile_id"):
         own = interests.toDF(end, f"{end}_interest")
         known = HotKeys.find(encounters, end).join(known, own, "left")
@@ -82,7 +82,7 @@ def estimate_engagement(training: DataFrame, encounters: DataFrame) -> DataFrame
 def predict_engagement(
     spark: SparkSession, data_dir: str, train_before: date = date(2024, 10, 1)
 ) -> DataFrame:
-    """Learn from the interactions before a date how likely each later one is to be an engagement."""
+    """Learn from the interactions before a date how likely each later one is an engagement."""
     interactions = read_table(spark, data_dir, "pin_interactions").where(
         F.isnotnull("occurred_at") & (is_kind("view") | is_engagement())
     )

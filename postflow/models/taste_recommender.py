@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.utc import midnight
@@ -93,7 +93,8 @@ class _Links:
             tastes = stage(first)
             tolerated = SETTLED_SHARE * tastes.count()
             for _ in range(MAX_REFINEMENTS):
-                before, tastes = tastes, stage(self.viewer_tastes(self.profile_tastes(tastes, stage)))
+                before = tastes
+                tastes = stage(self.viewer_tastes(self.profile_tastes(before, stage)))
                 if tastes.join(before, tastes.columns, "anti").count() <= tolerated:
                     break
             return staged(tastes)

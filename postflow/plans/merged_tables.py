@@ -1,6 +1,6 @@
 """Tables that successive archive loads are merged into.
 
-Loads bring retries, edits and late rows. A merge shuffles and rewrites only the rows that it touches.
+Loads bring retries, edits and late rows. A merge shuffles and rewrites only what it touches.
 Loads can come in any order or twice, and one that stopped midway can simply be run again.
 """
 

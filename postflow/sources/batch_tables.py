@@ -87,7 +87,7 @@ class _BatchTable:
         return self._scan([f for f in self._live_folders() if f.first == f.last == batch_id])
 
     def obsolete_folders(self) -> list[str]:
-        """The merged or unfinished folders, such as stopped runs leave, for their owner to remove."""
+        """The merged or unfinished folders, as stopped runs leave, for their owner to remove."""
         live, last = self._live_folders(), self.last_batch()
         return [f"{self.path}/{f.name}" for f in self._folders() if f not in live and f.last < last]
 

@@ -131,7 +131,7 @@ def new_realtime_table(spark: SparkSession, schema: StructType) -> RealtimeTable
     """An empty real-time table in the database that ``spark.postflow.realtime.url`` names.
 
     Without that setting a local session uses an embedded database, which the executors of a cluster
-    could not reach. To do without a database, set ``spark.postflow.realtime.format`` to ``parquet``.
+    could not reach. To do without one, set ``spark.postflow.realtime.format`` to ``parquet``.
     """
     if spark.conf.get(FORMAT_SETTING, "jdbc") == "parquet":
         return AppendTable(spark, new_folder(spark, "realtime_table"), schema.toNullable().toDDL())

@@ -3,10 +3,11 @@
 from pathlib import Path
 
 from postflow.cli import build_parser, main, topic_from
+from postflow.plans.serving_loads import load_serving_table
 from postflow.queries import QUERIES
 from postflow.sources.topic import KafkaTopic
 from postflow.workspace import unique_name
-from tests.building import at, payload, write_dataset
+from tests.building import at, event, frame, payload, write_dataset
 from tests.comparing import assert_as_defined, rows
 
 
@@ -61,6 +62,16 @@ def test_files_are_cleaned_into_a_table(spark, tmp_path):
     )
 
 
+def test_a_table_is_compacted_and_erased_from(spark, tmp_path, capsys):
+    table, stored = unique_name("serving"), [event(1), event(2, profile_id=9)]
+    load_serving_table(frame(spark, stored, "pin_events"), table)
+    run("compact", "2024-03-15", table=table)
+    assert len(spark.table(table).inputFiles()) == 1
+    run("erase", table=table, data=write_dataset(tmp_path, user_profiles=[{"profile_id": 1}]))
+    assert rows(spark.table(table).select("event_id")) == [(1,)]
+    assert capsys.readouterr().out.count("Remove from") == 2
+
+
 def test_a_kafka_address_gives_a_kafka_topic():
     # The addresses are made up for the test.
     arguments = "live sessions --folder f --topic kafka://a:1,b:2/pins --topic-option x=y=z"

@@ -21,10 +21,12 @@ def test_no_file_keeps_a_closed_account(spark, tmp_path):
     def interaction(viewer, poster):
         return {"occurred_at": at("2024-03-31 23:59"), "viewer_id": viewer, "profile_id": poster}
 
+    undated = event(3, timestamp=None, profile_id=CLOSED)
+    encounters = [(CLOSED, 1), (CLOSED, 1), (CLOSED, CLOSED), (2, 1)]
     data_dir = write_dataset(
         tmp_path / "data",
-        pin_events=[event(1), event(2, profile_id=None), event(3, timestamp=None, profile_id=CLOSED)],
-        pin_interactions=[*[interaction(CLOSED, 1)] * 2, interaction(CLOSED, CLOSED), interaction(2, 1)],
+        pin_events=[event(1), event(2, profile_id=None), undated],
+        pin_interactions=[interaction(*encounter) for encounter in encounters],
         user_profiles=[{"profile_id": 1}, {"profile_id": 2}],
     )
     with mock.patch.object(erasure, "new_folder", lambda _, name: str(tmp_path / "stores" / name)):

@@ -171,7 +171,7 @@ def test_the_archiver_lags_by_the_messages_whose_exact_post_it_lacks(report):
 
 def test_the_backtest_counts_the_next_day_only(report):
     def interaction(number, time, poster, kind="SAVE"):
-        return {"interaction_id": number, "occurred_at": at(time), "profile_id": poster, "kind": kind}
+        return dict(interaction_id=number, occurred_at=at(time), profile_id=poster, kind=kind)
 
     events = [event(1, JUST_BEFORE), event(2, NEW_YEAR), event(3, NEW_YEAR, profile_id=None)]
     interactions = [
