@@ -60,7 +60,7 @@ SEED_LEXICON = Lexicon(
 )
 
 _STEM_LENGTHS = range(4, 10)
-_MIN_PRECISION = 0.6
+_MIN_PRECISION = 0.5
 _MIN_LOG_LIKELIHOOD_RATIO = 6.0
 _WEIGHT_PENALTY = 0.5
 _FITTING_STEPS = 1000
@@ -104,6 +104,17 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     return [row.term for row in counts.where(telling).orderBy(-evidence, "term").take(max_terms)]
 
 
+def _best_scale(rates: np.ndarray, toxic: np.ndarray) -> float:
+    """The largest factor up to 1 with which the rates put the fewest examples on the wrong side.
+
+    The likeliest weights make much of a single hit, which clean texts have where a term is also an
+    ordinary word.
+    """
+    factors = 0.9 ** np.arange(20)
+    flagged = -np.expm1(-np.outer(factors, rates)) >= THRESHOLD
+    return factors[(flagged != toxic).sum(axis=1).argmin()]
+
+
 def _fit_weights(examples: DataFrame, candidates: Lexicon) -> dict[str, float]:
     """The weights under which the labels are likeliest, by expectation-maximisation.
 
@@ -126,13 +137,15 @@ def _fit_weights(examples: DataFrame, candidates: Lexicon) -> dict[str, float]:
     terms, rates = (table[name].combine_chunks() for name in ("terms", "rates"))
     example = terms.value_parent_indices().to_numpy()
     term, rate = terms.flatten().to_numpy(), rates.flatten().to_numpy()
-    toxic_rate = rate * table["label"].to_numpy()[example]
+    toxic = table["label"].to_numpy()
+    toxic_rate = rate * toxic[example]
 
     exposure = np.bincount(term, rate, len(numbers)) + _WEIGHT_PENALTY
     weights = np.ones(len(numbers))
     for _ in range(_FITTING_STEPS):
         score = -np.expm1(-np.bincount(example, rate * weights[term]) - 1e-9)
         weights *= np.bincount(term, toxic_rate / score[example], len(numbers)) / exposure
+    weights *= _best_scale(np.bincount(example, rate * weights[term], len(toxic)), toxic)
     return dict(zip(numbers, weights.round(3).tolist()))
 
 
