@@ -60,6 +60,7 @@ SEED_LEXICON = Lexicon(
 )
 
 _STEM_LENGTHS = range(4, 10)
+_EXAMPLES_AT_ONCE = 2000
 _MIN_PRECISION = 0.5
 _MIN_LOG_LIKELIHOOD_RATIO = 6.0
 _WEIGHT_PENALTY = 0.5
@@ -72,7 +73,11 @@ def _length_units(words: list[str]) -> float:
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many examples, and in how many toxic ones, each word and stem occurs."""
-    for batch in batches:
+    for batch in (
+        whole[first : first + _EXAMPLES_AT_ONCE]
+        for whole in batches
+        for first in range(0, len(whole), _EXAMPLES_AT_ONCE)
+    ):
         anywhere, in_toxic = Counter(), Counter()
         for text, is_toxic in zip(batch["text"], batch["label"].to_pylist()):
             words = set(folded_words(text.as_py()))
