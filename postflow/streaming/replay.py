@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from postflow.functions.utc import microseconds
 from postflow.operators.running import with_preceding_messages
+from postflow.session import setting
 from postflow.sources import files
 from postflow.sources.sinks import await_all
 from postflow.streaming.job import StreamJob
 
 BATCH_MESSAGES_PER_CORE = 1_000_000
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def with_batch_numbers(messages: DataFrame, period: timedelta, delay: timedelta) -> DataFrame:
     """Add a ``batch`` that never decreases along a partition's offsets.
@@ -60,12 +63,19 @@ def replay_in_order(
         lambda: with_batch_numbers(messages, period, delay).write.partitionBy("batch"),
     )
     stream = spark.readStream.schema(messages.schema).parquet(f"{arrived}/*")
-    if files.child_names(spark, arrived):
-        await_all(job.start(stream))
+    # Batches are sized to the cores, and each further state partition would only add a commit.
+    n_partitions = min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
+    def catch_up() -> None:
+        with setting(spark, _PARTITIONS, str(n_partitions)):
+            query = job.start(stream)
+        await_all(query)
+
+    if files.child_names(spark, arrived):
+        catch_up()
     files.make_folder(spark, arrived)
     names = (name.partition("batch=")[2] for name in files.child_names(spark, batches))
     for number in sorted(map(int, filter(None, names))):
         files.move(spark, f"{batches}/batch={number}", f"{arrived}/{number}")
-        await_all(job.start(stream))
+        catch_up()
     return job.read()
