@@ -16,6 +16,7 @@ from postflow.models import (
 from postflow.plans import (
     adhoc,
     archive_files,
+    arrivals,
     categories,
     data_quality,
     delivery,
@@ -85,6 +86,8 @@ _QUERIES = (
     delivery.topic_partition_health,
     delivery.topic_offset_gaps,
     delivery.archive_lag_by_day,
+    arrivals.delivery_stalls,
+    arrivals.missed_messages_by_wait,
     categories.category_popularity,
     categories.top_category_per_year,
     categories.category_monthly_trend,

@@ -53,6 +53,7 @@ MESSAGE_SCHEMA = f"{ENVELOPE_SCHEMA}, value binary"
 TABLE_SCHEMAS = {
     "pin_requests": "request_id bigint, received_at timestamp, profile_id bigint, body string",
     "pin_messages": MESSAGE_SCHEMA,
+    "pin_deliveries": f"{MESSAGE_SCHEMA}, arrived_at timestamp",
     "pin_files": "file_name string, uploaded_at timestamp, content binary",
     "pin_events": """
         event_id bigint, category string, index bigint, unique_id string, title string,

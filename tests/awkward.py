@@ -128,7 +128,7 @@ class _Maker(random.Random):
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all six tables. Messages are in offset order, but their times are not."""
+    """The rows of all tables. Messages are in offset order, but their times are not."""
     make = _Maker(seed)
     requests = make.with_copies(
         [
@@ -165,7 +165,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         make.choice([codecs.BOM_UTF8, b""]) + raw.removeprefix(codecs.BOM_UTF8)
         for raw in make.payloads(40)
     ]
-    return {
+    tables = {
         "pin_requests": [{"request_id": i, **row} for i, row in enumerate(requests)],
         "pin_messages": [
             {"partition_id": make.choice([0, 0, 0, 1, 5]), "msg_offset": 8000 + i, **row}
@@ -184,3 +184,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for i in range(2, 40)
         ],
     }
+    delays = [timedelta(minutes=minutes) for minutes in (0, 0, 15, 60, 90, 600)]
+    tables["pin_deliveries"] = [
+        {**row, "arrived_at": row["timestamp"] + make.choice(delays)}
+        for row in tables["pin_messages"]
+    ]
+    return tables

@@ -169,6 +169,26 @@ def test_the_archiver_lags_by_the_messages_whose_exact_post_it_lacks(report):
     }
 
 
+def test_a_silence_is_a_stall_only_if_it_held_messages_up(report):
+    times = [("00:00", "00:00"), ("03:00", "03:00"), ("03:10", "06:00"), ("05:00", "06:00")]
+    deliveries = [
+        message(offset, f"{NEW_YEAR} {posted}", arrived_at=at(f"{NEW_YEAR} {arrived}"))
+        for offset, (posted, arrived) in enumerate(times)
+    ]
+    assert report("delivery_stalls", pin_deliveries=deliveries) == {
+        (at(f"{NEW_YEAR} 03:00"), at(f"{NEW_YEAR} 06:00"), 1, at(f"{NEW_YEAR} 03:10"))
+    }
+
+
+def test_a_message_that_arrives_as_the_wait_ends_is_missed(report):
+    arrivals = (JUST_BEFORE, f"{NEW_YEAR} 01:00")
+    deliveries = [message(0, JUST_BEFORE, arrived_at=at(time)) for time in arrivals]
+    assert report("missed_messages_by_wait", pin_deliveries=deliveries) == {
+        (date(2024, 12, 31), wait, 2, n_missed, n_missed / 2)
+        for wait, n_missed in {0: 1, 15: 1, 60: 1, 360: 0, 1440: 0}.items()
+    }
+
+
 def test_the_backtest_counts_the_next_day_only(report):
     def interaction(number, time, poster, kind="SAVE"):
         return dict(interaction_id=number, occurred_at=at(time), profile_id=poster, kind=kind)
