@@ -1,4 +1,4 @@
-"""An exact n-gram Jaccard self-join through count-vector R-trees, reduced to its components.
+"""An exact n-gram Jaccard self-join through count-vector R-trees.
 
 1. Each document becomes a point: the counts of its shingles in hashed groups. Equal sets are linked
    at once and go on as one point.
@@ -8,15 +8,16 @@
    Large cells are cut into tiles.
 4. The surviving pairs are verified on their texts.
 
-A family of near copies has quadratically many links, of which a few decide the components. So at
-first only one pivot per cell searches the trees. Later sweeps skip what is connected by then, and
-the last one leaves no pair of different components untried.
+A family of near copies has quadratically many links, of which a few decide the components. To find
+these, at first only one pivot per cell searches the trees. Later sweeps skip whatever is
+connected by then, and the last one leaves no pair of different components untried.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from postflow.llm.columns import indexes
 from postflow.llm.components import link_components
 from postflow.llm.rtree import Boxes, RTree
-from postflow.llm.shingles import N_GROUPS, are_similar, profile_sets
+from postflow.llm.shingles import N_GROUPS, profile_sets, similarity_from
 from postflow.operators import skew
 from postflow.operators.skew import HotKeys, broadcast_if_small
 from postflow.session import setting
@@ -185,9 +186,9 @@ class _Join:
         return self.write(placed.groupBy("tree").applyInArrow(search, "a long, b long").distinct())
 
     def verified(self, candidates: _Table) -> _Table:
-        """The pairs that are links. Only the texts of their documents are moved."""
+        """The pairs that are links, with their ``similarity``. Only candidates' texts are moved."""
         if not candidates.n_rows:
-            return candidates
+            return replace(candidates, rows=candidates.rows.withColumn("similarity", F.lit(0.0)))
         pairs = candidates.rows
         ids = pairs.selectExpr("stack(2, a, b) AS doc_id")
         ends = self.write(ids.groupBy("doc_id").agg(F.count("*").alias("n")))
@@ -195,15 +196,19 @@ class _Join:
         hot = ends.hot_keys("doc_id")
         for end in ("a", "b"):
             pairs = hot.on(end).join(pairs, texts.toDF(end, f"text_{end}"))
-        similar = are_similar(F.col("text_a"), F.col("text_b"), self.n, self.threshold)
-        return self.write(pairs.where(similar).select("a", "b"))
+        similarity = similarity_from(self.threshold, F.col("text_a"), F.col("text_b"), self.n)
+        return self.write(pairs.select("a", "b", similarity.alias("similarity")).dropna())
 
-    def components(self, profiles: DataFrame) -> DataFrame:
-        """``doc_id, component`` for the documents that have a link."""
+    def copies_and_points(self, profiles: DataFrame) -> tuple[_Table, DataFrame]:
+        """The copies, and all other sets in their cells, each as a component of its own."""
         sets = profiles.where("size > 0 AND doc_id IS NOT NULL")
         copies = self.copies(sets)
         sets = sets.join(copies.broadcast_if_small(), ["doc_id", "digest"], "anti")
-        points = self.cell_members(sets).withColumn("component", F.col("doc_id"))
+        return copies, self.cell_members(sets).withColumn("component", F.col("doc_id"))
+
+    def components(self, profiles: DataFrame) -> DataFrame:
+        """``doc_id, component`` for the documents that have a link."""
+        copies, points = self.copies_and_points(profiles)
         known = replace(copies, rows=copies.rows.select("doc_id", "original"))
 
         for sweep, allowance in enumerate(_SWEEP_ALLOWANCES):
@@ -211,7 +216,7 @@ class _Join:
             placed = cells.joined_to(points, "cell")
             links = self.verified(self.candidates(placed, profiles, cells.total))
             if links.n_rows or sweep == 0:
-                all_links = links.rows.union(known.rows)
+                all_links = links.rows.select("a", "b").union(known.rows)
                 known = self.write(link_components(all_links, links.n_rows + known.n_rows))
             if cells.rows.where("NOT finishes").isEmpty():
                 break
@@ -225,6 +230,34 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component", F.coalesce("component", "doc_id"))
 
 
+@contextmanager
+def _joining(docs: DataFrame, n: int, threshold: float) -> Iterator[tuple[_Join, DataFrame]]:
+    """A join and the profiles of its documents. Its tables are removed after the block."""
+    ratio = Fraction(threshold).limit_denominator(1_000_000)
+    if n < 1 or not 0 < ratio <= 1:
+        raise ValueError("n must be positive, and the threshold above 0 and at most 1.")
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
+    with temporary_tables(spark) as stage, setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        yield _Join(texts, n, ratio, stage), stage(profile_sets(texts, n, ratio))
+
+
+def similar_pairs(
+    docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets as ``a, b, similarity``, and the ``doc_id, original``.
+
+    Documents with equal sets are represented by the least of their ids, the ``original``, and the
+    second table lists the others. Links and odd rows are as in :func:`similarity_components`. A
+    family of near copies has quadratically many links, so prefer that function to deduplicate.
+    """
+    with _joining(docs, n, threshold) as (join, profiles):
+        copies, points = join.copies_and_points(profiles)
+        cells = join.write(_unsettled_cells(points, allowance=math.inf))
+        candidates = join.candidates(cells.joined_to(points, "cell"), profiles, cells.total)
+        links = join.verified(candidates)
+        return staged(links.rows), staged(copies.rows.select("doc_id", "original"))
+
+
 def similarity_components(
     docs: DataFrame, n: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
@@ -237,14 +270,8 @@ def similarity_components(
     component. Rows that share an id are one document with the links of all their texts. Other
     columns are ignored, and no rows give no rows.
     """
-    ratio = Fraction(threshold).limit_denominator(1_000_000)
-    if n < 1 or not 0 < ratio <= 1:
-        raise ValueError("n must be positive, and the threshold above 0 and at most 1.")
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    with temporary_tables(spark) as stage, setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
-        profiles = stage(profile_sets(texts, n, ratio))
-        components = _Join(texts, n, ratio, stage).components(profiles)
+    with _joining(docs, n, threshold) as (join, profiles):
+        components = join.components(profiles)
         return staged(
             _with_component(profiles, components).selectExpr(
                 "doc_id", "size AS n_shingles", "component AS component_id"

@@ -113,16 +113,17 @@ def _exact_set(text: bytes, n: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[offset:] for offset in range(min(n, len(words))))))
 
 
-def are_similar(left: Column, right: Column, n: int, threshold: Fraction) -> Column:
-    """Whether two texts reach the threshold, judged by their shingles themselves, not by hashes."""
+def similarity_from(threshold: Fraction, left: Column, right: Column, n: int) -> Column:
+    """The Jaccard similarity of two texts, or null below the threshold. It uses no hashes."""
 
-    def similar(first: pa.Scalar, second: pa.Scalar) -> bool:
+    def similarity(first: pa.Scalar, second: pa.Scalar) -> float | None:
         one, other = _exact_set(first.as_py() or b"", n), _exact_set(second.as_py() or b"", n)
         shared = len(one & other)
-        return shared > 0 and shared >= threshold * (len(one) + len(other) - shared)
+        either = len(one) + len(other) - shared
+        return shared / either if shared and shared >= threshold * either else None
 
-    @F.arrow_udf("boolean")
+    @F.arrow_udf("double")
     def compared(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-        return pa.array(list(map(similar, firsts, seconds)), pa.bool_())
+        return pa.array(list(map(similarity, firsts, seconds)), pa.float64())
 
-    return compared(left.cast("binary"), right.cast("binary"))
+    return compared.asNondeterministic()(left.cast("binary"), right.cast("binary"))

@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from itertools import combinations
 from unittest import mock
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 
 from postflow.llm import jaccard_join
 from postflow.llm.components import LINKS_PER_TASK, link_components
-from postflow.llm.jaccard_join import drop_near_duplicates, similarity_components
+from postflow.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from postflow.llm.rtree import Boxes, RTree
 from tests.llm.texts import (
     ODD_TEXTS,
@@ -80,6 +81,18 @@ def test_dense_random_sets_in_small_tiles(spark, monkeypatch, small_keys_are_hot
     assert components(spark, texts, 1, "0.7") == expected
 
 
+def test_every_link_between_different_sets_can_be_listed(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_POINTS", 16)
+    draw = random.Random(4)
+    sets = [set(draw.sample("abcdefghij", draw.randint(5, 9))) for _ in range(200)]
+    links, copies = similar_pairs(documents(spark, list(map(" ".join, sets))), n=1, threshold=0.8)
+    originals = {at: sets.index(own) for at, own in enumerate(sets)}
+    pairs = combinations(sorted(set(originals.values())), 2)
+    compared = ((a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in pairs)
+    assert sorted(links.collect()) == [link for link in compared if link[2] >= 0.8]
+    assert dict(copies.collect()) == {at: first for at, first in originals.items() if at != first}
+
+
 def test_a_large_family_is_connected_without_verifying_all_its_pairs(spark):
     texts = [edited(prose(0, 200), copy, 1) for copy in range(600)]
     verified, verify = [], jaccard_join._Join.verified
