@@ -53,10 +53,10 @@ def annotate(
     arrow_schema = to_arrow_schema(fields)
 
     @F.arrow_udf(fields)
-    def described(values: pa.Array) -> pa.Array:
-        answers = map(describe, slices(values, slice_bytes))
-        parts = (pa.record_batch(columns, schema=arrow_schema) for columns in answers)
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in slices(values, slice_bytes):
+                yield pa.record_batch(describe(part), schema=arrow_schema).to_struct_array()
 
     # The mark keeps the optimizer from copying the call into a later filter.
     return with_fields(rows, described.asNondeterministic()(value))

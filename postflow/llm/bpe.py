@@ -86,9 +86,12 @@ class SegmentTrees:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens of a byte-level BPE tokenizer, and by rank the ``pairs`` that it merges."""
+    """The tokens of a byte-level BPE tokenizer, and by rank the ``pairs`` that it merges.
 
-    token_bytes: Sequence[bytes]
+    ``token_bytes`` ends with an empty entry, which stands for all unknown ids.
+    """
+
+    token_bytes: np.ndarray
     byte_ids: np.ndarray
     pairs: pd.Index
     merged_ids: np.ndarray
@@ -112,7 +115,7 @@ class Vocabulary:
         }
         merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         return cls(
-            token_bytes=[spelled.get(number, b"") for number in range(max(spelled) + 1)],
+            token_bytes=np.array([spelled.get(at, b"") for at in range(max(spelled) + 2)], object),
             byte_ids=np.array([ids[symbol] for symbol in sorted(byte_of, key=byte_of.get)]),
             pairs=pd.Index([_pair_keys(ids[left], ids[right]) for left, right in merges]),
             merged_ids=np.array([ids[left + right] for left, right in merges]),
@@ -186,18 +189,26 @@ class Vocabulary:
         by_text = pa.ListArray.from_arrays(split.offsets, by_piece.take(pieces.indices))
         return pc.binary_join(by_text, b"")
 
+    def decode(self, packed_ids: pa.Array) -> list[str]:
+        """The text that each value of packed ids stands for."""
+        ids = (np.frombuffer(value or b"", _ID) for value in packed_ids.to_pylist())
+        tokens = (self.token_bytes.take(own, mode="clip").tolist() for own in ids)
+        return [b"".join(own).decode(errors="replace") for own in tokens]
+
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode_documents(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False) -> DataFrame:
     """Add to every row the ``token_ids`` and ``n_tokens`` of its whole ``text``.
 
-    Nothing is added, padded or cut off. A null or empty text has no tokens.
+    Nothing is added, padded or cut off. A null or empty text has no tokens. With ``decode``, the
+    same pass also does the work of :func:`decode_documents`, to check a tokenizer on a corpus.
     """
 
     def describe(texts: pa.Array) -> dict:
         ids = vocabulary.encode(texts.to_pylist())
-        return {"token_ids": ids, "n_tokens": pc.binary_length(ids).to_numpy() // _ID.itemsize}
+        encoded = {"token_ids": ids, "n_tokens": pc.binary_length(ids).to_numpy() // _ID.itemsize}
+        return encoded | {"decoded": vocabulary.decode(ids)} if decode else encoded
 
-    schema = "token_ids binary, n_tokens long"
+    schema = "token_ids binary, n_tokens long" + (", decoded string" if decode else "")
     return annotate(docs, text_or_empty(), describe, schema, ENCODING_SLICE_BYTES)
 
 
@@ -206,13 +217,6 @@ def decode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null decodes to an empty text, unknown ids to nothing, and broken UTF-8 to U+FFFD.
     """
-    spellings = np.array([*vocabulary.token_bytes, b""], object)
-
-    def decode(ids: bytes) -> str:
-        tokens = spellings.take(np.frombuffer(ids, _ID), mode="clip")
-        return b"".join(tokens.tolist()).decode(errors="replace")
-
-    def describe(values: pa.Array) -> dict:
-        return {"decoded": [decode(ids or b"") for ids in values.to_pylist()]}
-
-    return annotate(docs, F.col("token_ids"), describe, "decoded string")
+    return annotate(
+        docs, F.col("token_ids"), lambda ids: {"decoded": vocabulary.decode(ids)}, "decoded string"
+    )

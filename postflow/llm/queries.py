@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.bpe import Vocabulary, decode_documents, encode_documents
+from postflow.llm.bpe import Vocabulary, encode_documents
 from postflow.llm.columns import text_or_empty, words_of
 from postflow.llm.corpus import in_fold, read_corpus
 from postflow.llm.jaccard_join import similarity_components
@@ -84,9 +84,8 @@ def tokenizer_round_trip(
     The tokenizer defaults to ``TOKENIZER_FILE`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    vocabulary = Vocabulary.load(path)
-    encoded = encode_documents(read_corpus(spark, data_dir), vocabulary)
-    return decode_documents(encoded, vocabulary).select(
+    coded = encode_documents(read_corpus(spark, data_dir), Vocabulary.load(path), decode=True)
+    return coded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
