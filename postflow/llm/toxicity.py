@@ -71,22 +71,24 @@ def _length_units(words: list[str]) -> float:
     return 1 + len(words) / LENGTH_UNIT_WORDS
 
 
+def _term_counts(examples: pa.RecordBatch) -> dict[str, list]:
+    """In how many of the examples, and in how many toxic ones, each word and stem occurs."""
+    anywhere, in_toxic = Counter(), Counter()
+    for text, is_toxic in zip(examples["text"], examples["label"].to_pylist()):
+        words = set(folded_words(text.as_py()))
+        terms = words | {word[:n] + STEM for n in _STEM_LENGTHS for word in words if len(word) > n}
+        anywhere.update(terms)
+        in_toxic.update(terms if is_toxic else ())
+    toxic = [in_toxic.get(term, 0) for term in anywhere]
+    return {"term": list(anywhere), "n": list(anywhere.values()), "toxic": toxic}
+
+
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many examples, and in how many toxic ones, each word and stem occurs."""
-    for batch in (
-        whole[first : first + _EXAMPLES_AT_ONCE]
-        for whole in batches
-        for first in range(0, len(whole), _EXAMPLES_AT_ONCE)
-    ):
-        anywhere, in_toxic = Counter(), Counter()
-        for text, is_toxic in zip(batch["text"], batch["label"].to_pylist()):
-            words = set(folded_words(text.as_py()))
-            terms = words | {w[:n] + STEM for n in _STEM_LENGTHS for w in words if len(w) > n}
-            anywhere.update(terms)
-            in_toxic.update(terms if is_toxic else ())
-        if anywhere:
-            toxic = [in_toxic.get(term, 0) for term in anywhere]
-            yield pa.record_batch({"term": [*anywhere], "n": [*anywhere.values()], "toxic": toxic})
+    for batch in batches:
+        for first in range(0, len(batch), _EXAMPLES_AT_ONCE):
+            counts = _term_counts(batch.slice(first, _EXAMPLES_AT_ONCE))
+            if counts["term"]:
+                yield pa.record_batch(counts)
 
 
 def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
