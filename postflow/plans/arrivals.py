@@ -25,7 +25,8 @@ def delivery_stalls(spark: SparkSession, data_dir: str, longer_than: timedelta =
     """The long silences of the consumer that held messages up, unlike those of a quiet feed.
 
     ``n_held_up`` counts the messages of the first clock minute after a silence that had waited as
-    long. Only one row per minute goes through the ordered scan, so the calendar bounds it.
+    long. One of them must have been posted during the silence, so a straggler makes no stall. Only
+    one row per minute goes through the ordered scan, so the calendar bounds it.
     """
     limit = microseconds(max(longer_than, MINUTE))
     held_up = F.when(microseconds_between("timestamp", "arrived_at") > limit, F.col("timestamp"))
@@ -37,10 +38,11 @@ def delivery_stalls(spark: SparkSession, data_dir: str, longer_than: timedelta =
             F.max("arrived_at").alias("last_at"),
             F.count(held_up).alias("n_held_up"),
             F.min(held_up).alias("oldest_posted_at"),
+            F.max(held_up).alias("newest_posted_at"),
         )
         .withColumn("stalled_from", F.lag("last_at").over(Window.orderBy("resumed_at")))
         .where(microseconds_between("stalled_from", "resumed_at") > limit)
-        .where(F.col("n_held_up") > 0)
+        .where("newest_posted_at > stalled_from")
         .select("stalled_from", "resumed_at", "n_held_up", "oldest_posted_at")
     )
 

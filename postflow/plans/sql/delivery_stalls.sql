@@ -7,3 +7,4 @@ FROM arrivals
 JOIN pin_deliveries ON date_trunc('minute', arrived_at) = date_trunc('minute', resumed_at)
 WHERE resumed_at > stalled_from + INTERVAL 1 HOUR AND arrived_at > timestamp + INTERVAL 1 HOUR
 GROUP BY stalled_from, resumed_at
+HAVING max(timestamp) > stalled_from

@@ -100,6 +100,12 @@ class _Maker(random.Random):
     def lately(self) -> datetime:
         return self.near("2024-12-31", "2025-01-01", "2025-01-02", "2025-01-04")
 
+    def arrival(self, posted: datetime) -> datetime:
+        """A time after some delay. Delivery stalls once, for three hours."""
+        due = posted + timedelta(minutes=self.choice([0, 0, 15, 60, 90, 600]))
+        resumed = at("2025-01-02 02:00")
+        return resumed if at("2025-01-01 23:00") < due < resumed else due
+
     def pin(self) -> dict:
         images = [f"https://images.example/{self.randint(1, 400)}" for _ in range(12)]
         return pin(
@@ -184,9 +190,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for i in range(2, 40)
         ],
     }
-    delays = [timedelta(minutes=minutes) for minutes in (0, 0, 15, 60, 90, 600)]
     tables["pin_deliveries"] = [
-        {**row, "arrived_at": row["timestamp"] + make.choice(delays)}
-        for row in tables["pin_messages"]
+        {**row, "arrived_at": make.arrival(row["timestamp"])} for row in tables["pin_messages"]
     ]
     return tables
