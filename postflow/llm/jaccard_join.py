@@ -41,6 +41,9 @@ THRESHOLD = 0.8
 TILE_POINTS = 2048
 POINTS_PER_TREE = 20_000
 
+# The join has several broadcasts alive at a time, so each is kept to a few megabytes.
+MAX_BROADCAST_ROWS = 100_000
+
 # A sweep finishes the cells with at most so many points outside their largest component.
 _SWEEP_ALLOWANCES = (1, 64, math.inf)
 
@@ -105,7 +108,7 @@ class _Table:
         return HotKeys.from_counts(self.rows, column, "n")
 
     def broadcast_if_small(self) -> DataFrame:
-        return F.broadcast(self.rows) if self.n_rows <= skew.MAX_BROADCAST_ROWS else self.rows
+        return F.broadcast(self.rows) if self.n_rows <= MAX_BROADCAST_ROWS else self.rows
 
     def joined_to(self, many: DataFrame, key: str) -> DataFrame:
         """The inner join with ``many``, whose rows of each key ``n`` counts."""
@@ -156,7 +159,9 @@ class _Join:
             )
             .where("n > 1 AND has_lesser_set")
         )
-        members = shared.joined_to(entries, "shingle").groupBy("cell", "doc_id", "size")
+        # Even a small corpus has too many shared shingles to be worth broadcasting.
+        joined = shared.hot_keys("shingle").join(entries, shared.rows.select("shingle", "cell"))
+        members = joined.groupBy("cell", "doc_id", "size")
         return self.stage(members.agg(F.max(reach).alias("reach")))
 
     def candidates(self, points: DataFrame, sets: DataFrame, n_points: int) -> _Table:
