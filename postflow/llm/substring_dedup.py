@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflow.llm.batches import packed, utf8
+from postflow.llm.draws import with_draws
 from postflow.llm.words import Words, equals_previous, has_equal, window_hashes
 
 WINDOW_WORDS = 35
@@ -198,26 +199,26 @@ def remove_repeated_passages(
     about ``block_bytes`` of text at a time, or one text that is longer.
 
     Every row is returned. Null, empty and short texts, and all that lose nothing, stay as they are;
-    a text that loses everything becomes empty. A repeated row is a repeated text. ``doc_id`` only
-    spreads the rows and may be null.
+    a text that loses everything becomes empty. A repeated row is a repeated text, and however often
+    it is repeated, it overfills no block. ``doc_id`` only spreads the rows and may be null.
     """
     if window < 1:
         raise ValueError("window must be positive.")
-    n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    n_bytes = (n_bytes or 0) + _BYTES_PER_ROW * n_rows
+    report = StructType.fromDDL(_REPORT)
+    docs = docs.drop(*report.names)
+    dealt, n_bytes = with_draws(
+        docs.select(F.struct("*").dropFields("text").alias("others"), F.col("text").cast("binary")),
+        key=["others.doc_id", "text"],
+        weight=F.zeroifnull(F.octet_length("text")) + _BYTES_PER_ROW,
+        max_weight=block_bytes,
+    )
     n_blocks = max(
         docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes)
     )
     n_lines = min(_MAX_LINES, 1 + n_bytes // n_blocks // _TEXT_BYTES_PER_LINE)
     steps = _Steps(window, n_blocks, n_lines)
 
-    report = StructType.fromDDL(_REPORT)
-    docs = docs.drop(*report.names)
-    blocks = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block"),
-        F.struct("*").dropFields("text").alias("others"),
-        F.col("text").cast("binary"),
-    )
+    blocks = dealt.select(F.pmod("draw", F.lit(n_blocks)).alias("block"), "others", "text")
     cut_schema = StructType([*blocks.drop("block").schema, *report])
 
     sketches = _each_group(blocks, "block", steps.sketch_block)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -47,3 +48,16 @@ def test_layout_and_other_columns_survive_whatever_the_ids(spark):
     assert [row["text"] for row in rows] == ["Title\n\nrest  of it\n", "other", "", "", None]
     assert [rows[0][name] for name in ("block", "others", "n_removed")] == ["b", 7, 3]
     assert plan(cut).count("ReusedExchange") == 2
+
+
+@pytest.mark.parametrize("crowd_id", [None, 1000])
+def test_a_row_repeated_very_often_overfills_no_block(spark, crowd_id):
+    texts = [prose(seed, 20) for seed in range(200)] + [prose(0, 10)] * 600
+    docs = documents(spark, texts, [*range(200), *[crowd_id] * 600], draw="mine")
+    each_group = substring_dedup._each_group
+    with mock.patch.object(substring_dedup, "_each_group", wraps=each_group) as grouped:
+        rows = in_id_order(remove_repeated_passages(docs, window=5, block_bytes=8000))
+    blocks = grouped.call_args_list[0].args[0]
+    assert max(row["count"] for row in blocks.groupBy("block").count().collect()) < 100
+    assert [words(row["text"]) for row in rows] == without_repeats(texts, 5)
+    assert {row["draw"] for row in rows} == {"mine"}
