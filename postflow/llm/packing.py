@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm.columns import WORD, text_or_empty
+from postflow.llm.draws import with_draws
 from postflow.operators.running import with_preceding
 from postflow.workspace import staged
 
@@ -93,7 +94,8 @@ def pack_batches(
     the order of a hash, the same in every run, and no bucket passes through one task.
 
     A document whose length is null or not positive has one row of no tokens, with a null bucket and
-    batch. Repeated rows and rows without an id are packed too. Other columns are ignored.
+    batch. Repeated rows and rows without an id are packed too; if over ``SEQUENCES_PER_CHUNK`` of
+    their sequences are alike, the order also depends on the input's. Other columns are ignored.
     """
     if not 0 < max_length <= batch_tokens or n_buckets < 1:
         raise ValueError("There must be a bucket, and a batch must hold the longest sequence.")
@@ -107,14 +109,14 @@ def pack_batches(
     )
 
     n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_chunks = max(n_tasks, sum(histogram.values()) // SEQUENCES_PER_CHUNK)
-    draw = F.xxhash64(*sequences.columns)
+    dealt, n_sequences = with_draws(filled, sequences.columns, F.lit(1), SEQUENCES_PER_CHUNK)
+    n_chunks = max(n_tasks, n_sequences // SEQUENCES_PER_CHUNK)
     too_short = F.filter(boundaries, lambda boundary: boundary < F.col("n_tokens"))
     ranked = with_preceding(
-        filled.withColumn("bucket", F.size(too_short)),
+        dealt.withColumn("bucket", F.size(too_short)),
         keys=["bucket"],
-        chunk=F.pmod(draw, F.lit(n_chunks)),
-        order=[draw, *sequences.columns],
+        chunk=F.pmod("draw", F.lit(n_chunks)),
+        order=["draw", *sequences.columns],
         rank=(F.sum, F.lit(1)),
     )
     bucket, rank = F.col("bucket"), F.coalesce("rank", F.lit(0))

@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from postflow.llm import packing
 from postflow.llm.packing import optimal_boundaries, pack_batches, word_count
 from tests.llm.texts import documents, in_id_order
 
@@ -61,6 +63,16 @@ def test_odd_lengths_and_ids(spark):
     assert {row["slot"] for row in rows} == {None, 0, 1, 2}
 
 
+def test_equal_sequences_without_ids_are_numbered_in_many_chunks(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SEQUENCES_PER_CHUNK", 50)
+    docs = documents(spark, ["a b c d"] * 1000, [None] * 1000)
+    with mock.patch.object(packing, "with_preceding", wraps=packing.with_preceding) as numbered:
+        rows = pack_batches(docs, word_count(), 4, 1, 40).collect()
+    chunks = numbered.call_args.args[0].groupBy(numbered.call_args.kwargs["chunk"]).count()
+    assert max(row["count"] for row in chunks.collect()) < 100
+    assert sorted(10 * row.batch_id + row.slot for row in rows) == list(range(1000))
+
+
 def test_a_budget_below_the_longest_sequence_is_refused(spark):
     with pytest.raises(ValueError):
         pack_batches(documents(spark, []), word_count(), max_length=64, batch_tokens=32)
