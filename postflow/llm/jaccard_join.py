@@ -130,24 +130,33 @@ class _Join:
         sizes = stored.agg(F.count("*"), F.sum(n), F.max(n)).first()
         return _Table(stored, *(size or 0 for size in sizes))
 
-    def copies(self, sets: DataFrame) -> _Table:
-        """``doc_id, digest, original`` of the sets that a document with a lesser id has too."""
+    def copies_and_sets(self, profiles: DataFrame) -> tuple[_Table, DataFrame]:
+        """``doc_id, digest, original`` of the sets that a lesser id has too, and all the sets.
+
+        Both list a repeated row once, as its repeats would otherwise meet in one task.
+        """
+        sets = profiles.where("size > 0 AND doc_id IS NOT NULL")
         groups = sets.groupBy("digest").agg(
             F.min("doc_id").alias("original"), F.count("*").alias("n")
         )
         repeated = self.write(groups.where("n > 1"))
         members = repeated.joined_to(sets.select("doc_id", "digest"), "digest")
-        return self.write(members.where("doc_id != original"))
+        copies = self.write(members.where("doc_id != original").distinct())
+        # The wide profiles are grouped only if the counts show that some row is repeated.
+        if repeated.total > repeated.n_rows + copies.n_rows:
+            sets = self.stage(sets.dropDuplicates(["doc_id", "digest"]))
+        return copies, sets
 
-    def cell_members(self, sets: DataFrame) -> DataFrame:
-        """``cell, doc_id, size, reach`` for the prefix shingles that several sets have.
+    def cell_members(self, sets: DataFrame, copies: _Table) -> DataFrame:
+        """``cell, doc_id, size, reach, component`` for the prefix shingles of several originals.
 
         If a shingle is the first that two sets share, they share no more than what follows it in
         either. That limits the size of a partner to ``reach``. The lesser set of a pair must reach
         its own size. Near copies meet at many shingles, so cells with the same least and greatest
-        member are merged, which can only add candidates.
+        member are merged, which can only add candidates. Each set begins as its own component.
         """
         over, under = self.threshold.as_integer_ratio()
+        sets = sets.join(copies.broadcast_if_small(), ["doc_id", "digest"], "anti")
         entries = sets.select("doc_id", "size", F.posexplode("prefix").alias("rank", "shingle"))
         reach = F.expr(f"(size - rank) * {over + under} div {over} - size")
         shared = self.write(
@@ -161,8 +170,8 @@ class _Join:
         )
         # Even a small corpus has too many shared shingles to be worth broadcasting.
         joined = shared.hot_keys("shingle").join(entries, shared.rows.select("shingle", "cell"))
-        members = joined.groupBy("cell", "doc_id", "size")
-        return self.stage(members.agg(F.max(reach).alias("reach")))
+        members = joined.groupBy("cell", "doc_id", "size").agg(F.max(reach).alias("reach"))
+        return self.stage(members).withColumn("component", F.col("doc_id"))
 
     def candidates(self, points: DataFrame, sets: DataFrame, n_points: int) -> _Table:
         """The distinct pairs ``a < b`` that the searches of the trees leave."""
@@ -204,22 +213,16 @@ class _Join:
         similarity = similarity_from(self.threshold, F.col("text_a"), F.col("text_b"), self.n)
         return self.write(pairs.select("a", "b", similarity.alias("similarity")).dropna())
 
-    def copies_and_points(self, profiles: DataFrame) -> tuple[_Table, DataFrame]:
-        """The copies, and all other sets in their cells, each as a component of its own."""
-        sets = profiles.where("size > 0 AND doc_id IS NOT NULL")
-        copies = self.copies(sets)
-        sets = sets.join(copies.broadcast_if_small(), ["doc_id", "digest"], "anti")
-        return copies, self.cell_members(sets).withColumn("component", F.col("doc_id"))
-
     def components(self, profiles: DataFrame) -> DataFrame:
         """``doc_id, component`` for the documents that have a link."""
-        copies, points = self.copies_and_points(profiles)
+        copies, sets = self.copies_and_sets(profiles)
+        points = self.cell_members(sets, copies)
         known = replace(copies, rows=copies.rows.select("doc_id", "original"))
 
         for sweep, allowance in enumerate(_SWEEP_ALLOWANCES):
             cells = self.write(_unsettled_cells(points, allowance))
             placed = cells.joined_to(points, "cell")
-            links = self.verified(self.candidates(placed, profiles, cells.total))
+            links = self.verified(self.candidates(placed, sets, cells.total))
             if links.n_rows or sweep == 0:
                 all_links = links.rows.select("a", "b").union(known.rows)
                 known = self.write(link_components(all_links, links.n_rows + known.n_rows))
@@ -256,9 +259,10 @@ def similar_pairs(
     family of near copies has quadratically many links, so prefer that function to deduplicate.
     """
     with _joining(docs, n, threshold) as (join, profiles):
-        copies, points = join.copies_and_points(profiles)
+        copies, sets = join.copies_and_sets(profiles)
+        points = join.cell_members(sets, copies)
         cells = join.write(_unsettled_cells(points, allowance=math.inf))
-        candidates = join.candidates(cells.joined_to(points, "cell"), profiles, cells.total)
+        candidates = join.candidates(cells.joined_to(points, "cell"), sets, cells.total)
         links = join.verified(candidates)
         return staged(links.rows), staged(copies.rows.select("doc_id", "original"))
 

@@ -106,6 +106,24 @@ def test_a_large_family_is_connected_without_verifying_all_its_pairs(spark):
     assert sum(verified) < 10 * len(texts)
 
 
+def test_a_row_repeated_very_often_is_one_point_and_one_link(spark):
+    text = prose(0, 200)
+    docs = documents(spark, [text] * 600 + [edited(text, 1, 1)], [1] * 300 + [2] * 300 + [3])
+    n_sets, search = [], jaccard_join._Join.candidates
+
+    def counting(join, points, sets, n_points):
+        n_sets.append(sets.count())
+        return search(join, points, sets, n_points)
+
+    with (
+        mock.patch.object(jaccard_join._Join, "candidates", counting),
+        mock.patch.object(jaccard_join, "link_components", wraps=link_components) as linked,
+    ):
+        found = similarity_components(docs).collect()
+    assert [row.component_id for row in found] == [1] * 601
+    assert (n_sets, linked.call_args.args[1]) == ([3], 2)
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(1, 100), prose(2, 100)
     texts = [text, text, edited(text, 0, 1), other, None, "", text]
