@@ -41,7 +41,14 @@ def test_sql_on_the_serving_view_prunes_columns_and_pushes_the_year_down(spark,
 
 
 @pytest.mark.parametrize(
-    "name", ["top_category_per_year", "top_tags_per_category", "trending_tags", "rising_profiles"]
+    "name",
+    [
+        "top_category_per_year",
+        "top_tags_per_category",
+        "trending_tags",
+        "rising_profiles",
+        "adhoc_sql_country_categories",
+    ],
 )
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan(QUERIES[name](spark, awkward_dir)))
