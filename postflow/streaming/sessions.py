@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postflow.functions.utc import MINUTE, microseconds, microseconds_between, slot_number, utc_day
 from postflow.operators.decoding import decode_messages
 from postflow.operators.matching import touched_by
+from postflow.operators.skew import MAX_BROADCAST_ROWS, HotKeys
 from postflow.streaming.job import StreamJob, all_messages
 from postflow.workspace import cached
 
@@ -64,14 +65,17 @@ class PostingSessions(StreamJob):
             F.timestamp_micros(F.unix_micros(F.min("session_start")) - gap).alias("reach_from"),
             F.timestamp_micros(F.unix_micros(F.max("session_start")) + gap).alias("reach_to"),
         )
+        first_day, n_profiles = reach.agg(F.min(utc_day("reach_from")), F.count("*")).first()
         stored = self.parts.read(
-            since=reach.agg(F.min(utc_day("reach_from"))).first()[0],
+            since=first_day,
             before=batch_id,
             choose_keys=lambda parts: touched_by(parts, reach, ["profile_id"]),
         )
-        near = stored.join(reach, "profile_id").where(
-            "last_post_at >= reach_from AND session_start <= reach_to"
-        )
+        if n_profiles <= MAX_BROADCAST_ROWS:
+            joined = stored.join(F.broadcast(reach), "profile_id")
+        else:
+            joined = HotKeys.find(stored, "profile_id").join(stored, reach)
+        near = joined.where("last_post_at >= reach_from AND session_start <= reach_to")
         return near.select(*stored.columns)
 
     def _store(self, parts: DataFrame, batch_id: int, replacing: DataFrame | None) -> None:
