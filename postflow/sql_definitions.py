@@ -13,14 +13,15 @@ _QUERY_PACKAGES = ("postflow.plans", "postflow.streaming")
 _FRAGMENT_PACKAGE = "postflow.operators"
 
 
-def _statements(package: str) -> dict[str, str]:
+def statements_of(package: str) -> dict[str, str]:
+    """The text of each file in a package's ``sql`` folder, by its name."""
     files = (resources.files(package) / "sql").iterdir()
     return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
 
 
 def standalone(statement: str) -> str:
     """The statement with its shared fragments filled in, so that it needs only the input tables."""
-    fragments = _statements(_FRAGMENT_PACKAGE)
+    fragments = statements_of(_FRAGMENT_PACKAGE)
     return re.sub(r"\{\{(\w+)\}\}", lambda use: f"(\n{standalone(fragments[use[1]])})", statement)
 
 
@@ -29,5 +30,5 @@ def query_definitions() -> dict[str, str]:
     return {
         name: standalone(statement)
         for package in _QUERY_PACKAGES
-        for name, statement in sorted(_statements(package).items())
+        for name, statement in sorted(statements_of(package).items())
     }
