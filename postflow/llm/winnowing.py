@@ -17,6 +17,8 @@ from postflow.llm.columns import bind, gram_hashes, indexes, text_or_empty, word
 GRAM_WORDS = 4
 WINDOW_GRAMS = 8
 
+_BISECTION_STEPS = [2**power for power in reversed(range(31))]
+
 
 def _least_positions(hashes: Column, window: int) -> Column:
     """Where each window has its least hash, rightmost on ties. Windows double in each pass."""
@@ -78,16 +80,28 @@ def likeness(marks: Column, others: Column) -> Column:
     return F.coalesce(F.try_divide(shared, either), F.lit(1.0))
 
 
+def _first_position(by_hash: Column, wanted: Column) -> Column:
+    """The least position of a hash among sorted marks, found by bisection; null if it is absent."""
+
+    def advance(n_less: Column, step: Column) -> Column:
+        is_less = F.get(by_hash, n_less + step - 1)["hash"] < wanted
+        return F.when(is_less, n_less + step).otherwise(n_less)
+
+    def position(n_less: Column) -> Column:
+        found = F.get(by_hash, n_less)
+        return F.when(found["hash"] == wanted, found["position"])
+
+    return F.aggregate(F.lit(_BISECTION_STEPS), F.lit(0), advance, position)
+
+
 def matches(marks: Column, others: Column) -> Column:
     """The ``position`` of each mark that another text has too, and its first ``other_position``."""
 
-    def locate(other_hashes: Column) -> Column:
+    def locate(by_hash: Column) -> Column:
         def match(mark: Column) -> Column:
-            found = F.get(others, (F.array_position(other_hashes, mark["hash"]) - 1).cast("int"))
-            return F.struct(
-                mark["position"].alias("position"), found["position"].alias("other_position")
-            )
+            found = _first_position(by_hash, mark["hash"])
+            return F.struct(mark["position"].alias("position"), found.alias("other_position"))
 
         return F.filter(F.transform(marks, match), lambda pair: pair["other_position"].isNotNull())
 
-    return bind(others["hash"], locate)
+    return bind(F.sort_array(others), locate)

@@ -64,3 +64,15 @@ def test_odd_rows_need_no_shuffle_and_no_python(spark):
     rows = in_id_order(marked)
     assert [len(row["marks"]) for row in rows] == [0, 0, 0, 1, 1, 1, 8990] * 2
     assert not re.search("Exchange|Python", plan(marked))
+
+
+def test_each_shared_mark_is_matched_with_its_first_occurrence(spark):
+    draw = random.Random(5)
+    texts = [None, "", *(" ".join(draw.choices("abc", k=n)) for n in (1, 12, 13, 40, 300, 5000))]
+    pairs = spark.createDataFrame([(a, b) for a in texts for b in texts], "a string, b string")
+    marked = pairs.select(*(winnowing.winnow(F.col(side)).alias(side) for side in "ab"))
+    found = marked.withColumn("matches", winnowing.matches(F.col("a"), F.col("b")))
+    for marks, others, located in found.collect():
+        first = {mark.hash: mark.position for mark in reversed(others)}
+        expected = [(mark.position, first[mark.hash]) for mark in marks if mark.hash in first]
+        assert list(map(tuple, located)) == expected
