@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.llm.columns import text_or_empty, words_of
+from postflow.llm.columns import bind, indexes, text_or_empty, words_of
 
 PART_SCHEMA = (
     "struct<type: string, text: string, uri: string, width: int, height: int, seconds: double,"
@@ -224,8 +224,29 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
-    """The unescaped texts under the loss mask."""
-    return F.transform(
-        loss_spans,
-        lambda span: unescape(formatted.substr((span["start"] + 1).cast("int"), span["length"])),
+    """The unescaped texts under the loss mask, whose spans are in order; none without spans.
+
+    Spark finds a code point by walking from the start of a string. Spans are therefore not cut from
+    the whole text, but from pieces of it that hold about the square root of their number each.
+    """
+
+    def cut(text: Column, start: Column, length: Column) -> Column:
+        return text.substr((start + 1).cast("int"), length.cast("int"))
+
+    def texts_of(spans: Column) -> Column:
+        origin, last = spans[0]["start"], F.element_at(spans, -1)
+
+        def cut_spans(piece: Column) -> Column:
+            return F.transform(
+                spans, lambda span: unescape(cut(piece, span["start"] - origin, span["length"]))
+            )
+
+        return bind(cut(formatted, origin, last["start"] + last["length"] - origin), cut_spans)
+
+    n_spans = F.size(loss_spans)
+    per_piece = F.sqrt(n_spans).cast("int") + 1
+    pieces = F.transform(
+        indexes(F.ceil(n_spans / per_piece).cast("int")),
+        lambda number: F.slice(loss_spans, number * per_piece + 1, per_piece),
     )
+    return F.flatten(F.transform(pieces, texts_of))

@@ -101,3 +101,14 @@ def test_a_long_conversation_can_be_cut_into_sections(spark):
 def test_turns_are_shuffled_once_and_never_reach_python(spark):
     found = re.findall("Exchange|Python", plan(chat.format_conversations(turns(spark))))
     assert found == ["Exchange"]
+
+
+def test_the_loss_mask_is_read_back_whatever_the_number_of_answers(spark):
+    def answer(number):
+        return "" if number % 7 == 3 else f"🌿 é </s> {number}"
+
+    sizes = [*range(18), 3000]
+    asked = [(size, -1, "user", [text("Go on")]) for size in sizes]
+    answered = [(size, n, "assistant", [text(answer(n))]) for size in sizes for n in range(size)]
+    found = read_back(chat.format_conversations(turns(spark, *asked, *answered)))
+    assert [row.masked for row in found] == [[answer(n) for n in range(size)] for size in sizes]
