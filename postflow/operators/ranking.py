@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from postflow.operators.running import Fold, with_preceding
 from postflow.workspace import staged
 
 Order = Sequence[Column | str]
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
@@ -44,19 +45,31 @@ def latest_events(events: DataFrame, *keys: str) -> DataFrame:
     return last_per_key(events, keys, ["timestamp", "event_id"])
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+def with_position(
+    df: DataFrame, keys: Sequence[str], order: Order, stage: Stage = staged
+) -> DataFrame:
     """Number all rows of each group from 1 in ``position``, however large the group is.
 
     Range partitioning cuts the order into even slices. Its bounds come from a sample, so the
-    slices are written down: a recomputed task must not see different ones.
+    slices are written down by ``stage``: a recomputed task must not see different ones.
     """
     sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     counted = with_preceding(
-        staged(sliced), keys, F.col("_slice"), order, position=(F.sum, F.lit(1))
+        stage(sliced), keys, F.col("_slice"), order, position=(F.sum, F.lit(1))
     )
     return counted.withColumn("position", F.coalesce("position", F.lit(0)) + 1).drop("_slice")
 
 
+def rank_categories(totals: DataFrame, stage: Stage = staged) -> DataFrame:
+    """Put a ``rank`` after ``year, category``: from 1 in each year, by ``n_pins`` and then by name.
+
+    Categories are free text, so a year may have more of them than one task should sort.
+    """
+    numbered = with_position(totals, ["year"], [F.desc("n_pins"), "category"], stage)
+    rank = F.col("position").cast("int").alias("rank")
+    return numbered.select("year", "category", rank, *totals.drop("year", "category").columns)
+
+
 def preview(df: DataFrame, n: int = 20, order_by: Order | None = None) -> DataFrame:
     """The first ``n`` rows. Given an order, they are numbered from 1 in ``position``."""
     if not order_by:

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from postflow.functions.utc import DAY, HOUR, slot_number, slot_start, utc_day, utc_year
 from postflow.operators.decoding import decode_messages
+from postflow.operators.ranking import rank_categories
 from postflow.sources.batch_tables import days_of
 from postflow.streaming.job import StreamJob, all_messages
+from postflow.workspace import temporary_tables
 
 HOURS_PER_DAY = DAY // HOUR
 
@@ -46,14 +48,15 @@ class YearlyCategoryRanking(StreamJob):
             .groupBy("year", "category")
             .agg(F.sum("n_pins").alias("n_pins"), F.max("last_seen").alias("last_seen"))
         )
-        year = Window.partitionBy("year")
-        ranked = totals.withColumns(
-            {
-                "rank": F.row_number().over(year.orderBy(F.desc("n_pins"), "category")),
-                "share": F.col("n_pins") / F.sum("n_pins").over(year),
-            }
-        )
-        self.ranking.upsert(ranked, batch_id)
+        with temporary_tables(self.spark) as stage:
+            totals = stage(totals)
+            # The calendar bounds the number of years.
+            years = F.broadcast(totals.groupBy("year").agg(F.sum("n_pins").alias("n_of_year")))
+            ranked = rank_categories(totals, stage).join(years, "year")
+            share = (F.col("n_pins") / F.col("n_of_year")).alias("share")
+            self.ranking.upsert(
+                ranked.select("year", "category", "rank", "n_pins", share, "last_seen"), batch_id
+            )
 
     def read(self) -> DataFrame:
         return self.ranking.read()

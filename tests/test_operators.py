@@ -16,10 +16,11 @@ from postflow.operators.graphs import connected_components, page_rank
 from postflow.operators.periods import value_periods
 from postflow.operators.popularity import profile_popularity, top_categories
 from postflow.operators.quantiles import exact_percentiles
-from postflow.operators.ranking import preview, with_position
+from postflow.operators.ranking import preview, rank_categories, with_position
 from postflow.operators.running import with_preceding
 from postflow.operators.shortlists import first_unmet
 from postflow.operators.skew import SALT, HotKeys
+from postflow.workspace import staged
 from tests.building import at, event, frame
 from tests.comparing import assert_same, rows
 
@@ -54,6 +55,24 @@ def test_positions_run_on_across_slices(spark, rng):
     assert_same(with_position(table, ["key"], order), table.withColumn("position", position))
 
 
+def test_a_year_of_many_categories_is_ranked_in_even_slices(spark):
+    def measure(sliced):
+        written = staged(sliced)
+        sizes.extend(row["count"] for row in written.groupBy("_slice").count().collect())
+        return written
+
+    session, sizes = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    crowded = [(2024, f"c{i}", i % 5) for i in range(4000)]
+    quiet = [(2025, "b", 2), (2025, "", 2), (2025, "z", 3), (None, "a", 1)]
+    totals = frame(session, crowded + quiet, "year bigint, category string, n_pins bigint")
+    ranks = {row[:2]: row.rank for row in rank_categories(totals, measure).collect()}
+    in_order = sorted(crowded, key=lambda row: (-row[2], row[1]))
+    assert [ranks[row[:2]] for row in in_order] == list(range(1, 4001))
+    assert [ranks[row[:2]] for row in quiet] == [3, 2, 1, 1]
+    assert max(sizes) < 1000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, rng, small_keys_are_hot, how):
     made = [(rng.choice([0, None, rng.randint(1, 99)]), i) for i in range(300)]
