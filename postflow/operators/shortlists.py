@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.ranking import Order, top_k, with_position
-from postflow.operators.skew import HotKeys
+from postflow.operators.skew import HotKeys, join_on_compound_key
 from postflow.workspace import staged
 
 _POSITIONS_PER_BLOCK = 4096
@@ -41,12 +41,9 @@ def first_unmet(
 
     themselves = viewers.select("viewer_id", F.col("viewer_id").alias("profile_id"))
     known = met.select(*themselves.columns).dropna().union(themselves).distinct()
-    known_per_list = HotKeys.find(met, "viewer_id").join(known, viewers)
-    ruled_out = staged(
-        HotKeys.find(met, "profile_id")
-        .join(known_per_list, ranked, also_on=[list_key])
-        .select(*reader, "position")
-    )
+    known_per_list = staged(HotKeys.find(met, "viewer_id").join(known, viewers))
+    known_entries = join_on_compound_key(known_per_list, ranked, [list_key, "profile_id"])
+    ruled_out = staged(known_entries.select(*reader, "position"))
 
     depths = (
         viewers.select(*reader, F.lit(k).alias("depth"))
@@ -55,6 +52,5 @@ def first_unmet(
         .agg(F.sum("depth").alias("depth"))
     )
     free = _positions_up_to(depths, "depth").join(ruled_out, [*reader, "position"], "left_anti")
-    picks = top_k(free, reader, ["position"], k)
-    much_read = HotKeys.find(viewers, list_key)
-    return much_read.join(picks, ranked, also_on=["position"]).drop("position")
+    picks = staged(top_k(free, reader, ["position"], k))
+    return join_on_compound_key(picks, ranked, [list_key, "position"]).drop("position")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+_COMPOUND_KEY = "_compound_key"
 
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 1000
@@ -89,3 +90,21 @@ class HotKeys:
         """An inner, left, semi or anti join of ``many`` with a side that has few rows per key."""
         on = [*self.join_columns, *also_on]
         return self.spread(many).join(self.replicate(few), on, how).drop(SALT)
+
+
+def join_on_compound_key(
+    many: DataFrame, few: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join a stored table with a side that has few rows per combination of the columns ``on``.
+
+    Only hot combinations are salted. Salting by one column would repeat every row of ``few`` that
+    has its value, such as a whole list where only the first entries are in demand.
+
+    The join always shuffles: Spark would judge a broadcast by the size of compressed files, before
+    any row is repeated.
+    """
+    # Equal numbers of different widths have different hashes.
+    key = F.xxhash64(*(F.col(name).try_cast(few.schema[name].dataType) for name in on))
+    hot = HotKeys.find(many, _COMPOUND_KEY, key)
+    many, few = (side.withColumn(_COMPOUND_KEY, key) for side in (many, few))
+    return hot.join(many, few.hint("merge"), how, also_on=on).drop(_COMPOUND_KEY)

@@ -19,7 +19,7 @@ from postflow.operators.quantiles import exact_percentiles
 from postflow.operators.ranking import preview, rank_categories, with_position
 from postflow.operators.running import with_preceding
 from postflow.operators.shortlists import first_unmet
-from postflow.operators.skew import SALT, HotKeys
+from postflow.operators.skew import MIN_SALTS, SALT, HotKeys, join_on_compound_key
 from postflow.workspace import staged
 from tests.building import at, event, frame
 from tests.comparing import assert_same, rows
@@ -85,6 +85,17 @@ def test_salted_join_equals_a_plain_one(spark, rng, small_keys_are_hot, how):
     assert_same(hot.join(many, few, how), many.join(few, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_on_a_compound_key_equals_a_plain_one(spark, rng, small_keys_are_hot, how):
+    made = [(rng.choice("ab"), rng.choice([0, None, rng.randint(1, 99)]), i) for i in range(300)]
+    many = frame(spark, made, "list string, place bigint, id bigint")
+    many = many.withColumn("place", F.col("place").cast("int"))
+    entries = [(name, place, 1) for name in ("a", None) for place in [None, *range(50)]]
+    few = frame(spark, entries, "list string, place bigint, n bigint")
+    on = ["list", "place"]
+    assert_same(join_on_compound_key(many, few, on, how), many.join(few, on, how))
+
+
 def test_a_hot_key_is_found_and_spread_evenly(spark):
     many = spark.range(90_000).withColumn("key", F.expr("if(id % 3 = 0, -1, id)"))
     hot = HotKeys.find(many, "key")
@@ -195,6 +206,33 @@ def test_shortlists_skip_the_met_however_many(spark, small_keys_are_hot):
     ]
 
 
+def test_shortlists_repeat_only_the_entries_in_demand(spark, small_keys_are_hot, monkeypatch):
+    replicate, added = HotKeys.replicate, []
+
+    def counting(hot, few):
+        repeated = replicate(hot, few)
+        added.append(repeated.count() - few.count())
+        return repeated
+
+    monkeypatch.setattr(HotKeys, "replicate", counting)
+    # Ten viewers read the long list 0. Profile 0, which everyone has met, is on every list.
+    entries = [(0, profile) for profile in range(500)] + [(n, 0) for n in range(1, 101)]
+    readers = [(-viewer, max(viewer - 10, 0)) for viewer in range(1, 111)]
+    picks = first_unmet(
+        frame(spark, entries, "list bigint, profile_id bigint"),
+        "list",
+        ["profile_id"],
+        frame(spark, readers, "viewer_id bigint, list bigint"),
+        frame(spark, [(viewer, 0) for viewer, _ in readers], "viewer_id bigint, profile_id bigint"),
+        k=2,
+    )
+    assert Counter(rows(picks.select("viewer_id", "rank", "profile_id"))) == Counter(
+        (-viewer, rank, rank) for viewer in range(1, 11) for rank in (1, 2)
+    )
+    # In demand are three entries of the long list: the one met and the two picked.
+    assert sum(added) == 3 * (MIN_SALTS - 1)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, rng, small_keys_are_hot):
     chain = rng.sample(range(1500), 1500)
     star = [(5000, leaf) for leaf in range(2000, 2100)]
