@@ -41,7 +41,8 @@ def first_unmet(
 
     themselves = viewers.select("viewer_id", F.col("viewer_id").alias("profile_id"))
     known = met.select(*themselves.columns).dropna().union(themselves).distinct()
-    known_per_list = staged(HotKeys.find(met, "viewer_id").join(known, viewers))
+    # Viewers and positions compress so well that Spark would broadcast millions of them.
+    known_per_list = staged(HotKeys.find(met, "viewer_id").join(known, viewers.hint("merge")))
     known_entries = join_on_compound_key(known_per_list, ranked, [list_key, "profile_id"])
     ruled_out = staged(known_entries.select(*reader, "position"))
 
@@ -51,6 +52,7 @@ def first_unmet(
         .groupBy(*reader)
         .agg(F.sum("depth").alias("depth"))
     )
-    free = _positions_up_to(depths, "depth").join(ruled_out, [*reader, "position"], "left_anti")
+    considered = _positions_up_to(depths, "depth")
+    free = considered.join(ruled_out.hint("merge"), [*reader, "position"], "left_anti")
     picks = staged(top_k(free, reader, ["position"], k))
     return join_on_compound_key(picks, ranked, [list_key, "position"]).drop("position")
