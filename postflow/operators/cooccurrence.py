@@ -7,20 +7,28 @@ Pairing up the items of a basket costs the square of its size, so baskets are tr
   not items, in tiles of bounded size. A few crawlers, or many that see the same, make few kinds
   however many items there are. What two kinds share completes the count of any pair of their
   items, and singles out the few partners that could make a top list on large baskets alone.
+* Each basket that pairs kinds also splits the kinds of the others. Many of middling size would
+  leave a crawler with nearly as many kinds as items, so large baskets below a *cut* take no part
+  in kinds and pair their items in tiles. The cut is put where it makes the fewest pairs.
+
+The number of tasks follows the number of pairs, so a task's share does not grow with the data.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.operators.ranking import top_k
-from postflow.operators.skew import HotKeys
+from postflow.operators.skew import HotKeys, join_on_compound_key
+from postflow.session import shuffle_tasks
 from postflow.workspace import staged
 
 SMALL_BASKET_ITEMS = 64
+PAIRS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -42,7 +50,7 @@ JACCARD = Closeness("shared / (size + partner_size - shared)", ("partner_size",
 class Baskets:
     """Weighted baskets: the ``small`` ones as arrays, the ``large`` ones as a row per item.
 
-    ``small`` has ``weight, items`` and ``large`` has ``basket, weight, n_items, item``.
+    ``small`` has ``basket, weight, items`` and ``large`` has ``basket, weight, n_items, item``.
     """
 
     small: DataFrame
@@ -59,7 +67,7 @@ class Baskets:
         baskets = staged(numbered.withColumn("n_items", F.size("items")))
         large = baskets.where(F.col("n_items") > small_items)
         return cls(
-            baskets.where(F.col("n_items").between(1, small_items)).select("weight", "items"),
+            baskets.where(F.col("n_items").between(1, small_items)).drop("n_items"),
             large.select("basket", "weight", "n_items", F.explode("items").alias("item")),
             small_items,
         )
@@ -76,7 +84,7 @@ class Baskets:
         sized = staged(HotKeys.find(members, "basket").join(members, sizes))
         small = sized.where(F.col("n_items") <= small_items).groupBy("basket", "weight")
         return cls(
-            small.agg(F.collect_list("item").alias("items")).drop("basket"),
+            small.agg(F.collect_list("item").alias("items")),
             sized.where(F.col("n_items") > small_items),
             small_items,
         )
@@ -110,19 +118,54 @@ def _tiles(members: DataFrame, tile_items: int) -> DataFrame:
     mirrored = placed.selectExpr(
         "basket", "other_block AS block", "block AS other_block", "items AS partners"
     )
-    return placed.join(mirrored, ["basket", "block", "other_block"])
+    return placed.join(mirrored.hint("merge"), ["basket", "block", "other_block"])
+
+
+def _cheapest_cut(large: DataFrame) -> tuple[int, int]:
+    """The size from which baskets best pair kinds, and the pairs that all large ones then make.
 
+    One size is tried between every two powers of two, by counting kinds without pairing them.
+    """
+    size = F.col("n_items")
+    tiers = large.groupBy(F.floor(F.log2(size))).agg(F.min(size), F.sum(size)).collect()
+    item_pairs = {least: pairs for _, least, pairs in tiers}
+    if not item_pairs:
+        return 0, 0
+    tried = large.withColumn("cut", F.explode(F.lit(list(item_pairs)))).where(size >= F.col("cut"))
+    kinds = tried.groupBy("cut", "item").agg(F.bit_xor(F.xxhash64("basket")).alias("kind"))
+    kind_pairs = (
+        HotKeys.find(large, "item")
+        .join(tried, kinds.hint("merge"), also_on=["cut"])
+        .groupBy("cut", "basket")
+        .agg(F.count_distinct("kind").alias("n_kinds"))
+        .groupBy("cut")
+        .agg(F.sum(F.col("n_kinds") * F.col("n_kinds")))
+    )
+    totals = {
+        cut: pairs + sum(n for least, n in item_pairs.items() if least < cut)
+        for cut, pairs in sorted(kind_pairs.collect())
+    }
+    return min(totals.items(), key=lambda total: total[1])
 
-def _frequent_items(baskets: Baskets, min_size: int) -> DataFrame:
+
+def _item_pairs(baskets: Baskets, cut: int, n_tasks: int) -> DataFrame:
+    """``weight, item, partner`` for every two items of each basket below the ``cut``."""
+    small = baskets.small.repartition(n_tasks, "basket")
+    tiles = _tiles(baskets.large.where(F.col("n_items") < cut), baskets.small_items)
+    return _pairs_within(small, "items", "items").union(_pairs_within(tiles, "items", "partners"))
+
+
+def _frequent_items(baskets: Baskets, cut: int, min_size: int) -> DataFrame:
     """``item, size, kind`` for the items whose baskets weigh ``min_size`` or more.
 
-    The kind is a 128-bit hash of the set of the item's large baskets, and empty if it has none.
+    The kind is a 128-bit hash of the item's baskets from the ``cut`` up, and empty if it has none.
     """
     in_small = baskets.small.select("weight", F.explode("items").alias("item"), F.lit(None))
     hashes = (F.when(F.isnotnull("basket"), F.xxhash64(F.lit(seed), "basket")) for seed in (0, 1))
     kind = F.concat_ws("-", *(F.hex(F.bit_xor(value)) for value in hashes))
     return (
-        baskets.large.select("weight", "item", "basket")
+        baskets.large.withColumn("basket", F.when(F.col("n_items") >= cut, F.col("basket")))
+        .select("weight", "item", "basket")
         .union(in_small)
         .groupBy("item")
         .agg(F.sum("weight").alias("size"), kind.alias("kind"))
@@ -130,12 +173,16 @@ def _frequent_items(baskets: Baskets, min_size: int) -> DataFrame:
     )
 
 
-def _kind_overlaps(baskets: Baskets, items: DataFrame, hot: HotKeys) -> DataFrame:
-    """``kind, partner_kind`` and the weight ``in_large`` of the large baskets that hold both."""
-    kinds = hot.join(baskets.large, items).selectExpr("basket", "weight", "kind AS item")
-    members = staged(kinds.distinct())
+def _kinds_in_baskets(baskets: Baskets, cut: int, items: DataFrame, hot: HotKeys) -> DataFrame:
+    """The baskets from the ``cut`` up as ``basket, weight, item``, with kinds for their items."""
+    largest = baskets.large.where(F.col("n_items") >= cut)
+    return hot.join(largest, items).selectExpr("basket", "weight", "kind AS item").distinct()
+
+
+def _kind_overlaps(members: DataFrame, tile_items: int) -> DataFrame:
+    """``kind, partner_kind`` and the weight ``in_large`` of the baskets of kinds that hold both."""
     sizes = members.groupBy("basket").agg(F.count("*").alias("n_items"))
-    tiles = _tiles(HotKeys.find(members, "basket").join(members, sizes), baskets.small_items)
+    tiles = _tiles(HotKeys.find(members, "basket").join(members, sizes), tile_items)
     return (
         _pairs_within(tiles, "items", "partners")
         .groupBy("item", "partner")
@@ -155,7 +202,7 @@ def _shortlists(items: DataFrame, overlaps: DataFrame, closeness: Closeness, k:
         return top_k(candidates, groups, closeness.among_equals, k + 1).drop("rank")
 
     leaders = best(items.toDF("partner", "partner_size", "partner_kind"), "partner_kind")
-    contenders = best(overlaps.join(leaders, "partner_kind"), "kind", "in_large")
+    contenders = best(overlaps.join(leaders.hint("merge"), "partner_kind"), "kind", "in_large")
     return contenders.groupBy("kind").agg(F.collect_list("partner").alias("partners"))
 
 
@@ -165,32 +212,47 @@ def closest_partners(baskets: Baskets, closeness: Closeness, k: int, min_shared:
     Returns ``item, rank, partner, shared, size, partner_size, score``, where ``shared`` is the
     weight of the baskets that hold both and a size that of the baskets that hold one.
     """
-    items = staged(_frequent_items(baskets, min_shared))
+    cut, large_pairs = _cheapest_cut(baskets.large)
+    small_pairs = baskets.small.agg(F.sum(F.size("items") ** 2)).first()[0] or 0
+    n_pairs = small_pairs + large_pairs + (k + 1) * baskets.large.count()
+    spark = baskets.small.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_pairs / PAIRS_PER_TASK))
+
+    items = staged(_frequent_items(baskets, cut, min_shared))
     hot, common_kinds = HotKeys.from_counts(items, "item", "size"), HotKeys.find(items, "kind")
-    overlaps = staged(_kind_overlaps(baskets, items, hot))
-    shortlists = _shortlists(items, overlaps.where(F.col("in_large") >= min_shared), closeness, k)
-    listed = common_kinds.join(items, shortlists).withColumn("partner", F.explode("partners"))
-    most_in_large = overlaps.agg(F.max("in_large")).first()[0] or 0
-    counted = (
-        _pairs_within(baskets.small, "items", "items")
-        .union(listed.selectExpr("0", "least(item, partner)", "greatest(item, partner)"))
-        .where(F.col("item") < F.col("partner"))
-        .groupBy("item", "partner")
-        .agg(F.sum("weight").alias("shared"))
-        .where(F.col("shared") + most_in_large >= min_shared)
-    )
+    kinds = staged(_kinds_in_baskets(baskets, cut, items, hot))
+    with shuffle_tasks(spark, n_tasks):
+        overlaps = staged(_kind_overlaps(kinds, baskets.small_items))
+        enough = overlaps.where(F.col("in_large") >= min_shared)
+        shortlists = _shortlists(items, enough, closeness, k)
+        listed = common_kinds.join(items, shortlists).withColumn("partner", F.explode("partners"))
+        most_in_large = overlaps.agg(F.max("in_large")).first()[0] or 0
+        counted = (
+            _item_pairs(baskets, cut, n_tasks)
+            .union(listed.selectExpr("0", "least(item, partner)", "greatest(item, partner)"))
+            .where(F.col("item") < F.col("partner"))
+            .groupBy("item", "partner")
+            .agg(F.sum("weight").alias("shared"))
+            .where(F.col("shared") + most_in_large >= min_shared)
+        )
 
-    partners = items.toDF("partner", "partner_size", "partner_kind")
-    described = hot.on("partner").join(hot.join(counted, items), partners)
-    complete = (
-        common_kinds.join(described, overlaps, "left", also_on=["partner_kind"])
-        .withColumn("shared", F.expr("shared + coalesce(in_large, 0)"))
-        .where(F.col("shared") >= min_shared)
-    )
-    both_ways = complete.selectExpr(
-        """stack(2, item, size, partner, partner_size, partner, partner_size, item, size)
-        AS (item, size, partner, partner_size)""",
-        "shared",
-    ).withColumn("score", F.expr(closeness.score))
-    ranked = top_k(both_ways, ["item"], [F.desc("score"), "partner"], k)
-    return ranked.select("item", "rank", "partner", "shared", "size", "partner_size", "score")
+        # A pair that falls short can catch up only if both its items are of some kind.
+        suffices = F.col("shared") >= min_shared
+        partners = items.toDF("partner", "partner_size", "partner_kind")
+        hopeful = hot.join(counted, items).where(suffices | (F.col("kind") != ""))
+        described = hot.on("partner").join(hopeful, partners)
+        candidates = staged(described.where(suffices | (F.col("partner_kind") != "")))
+        complete = (
+            join_on_compound_key(candidates, overlaps, ["kind", "partner_kind"], "left")
+            .withColumn("shared", F.expr("shared + coalesce(in_large, 0)"))
+            .where(suffices)
+        )
+        both_ways = complete.selectExpr(
+            """stack(2, item, size, partner, partner_size, partner, partner_size, item, size)
+            AS (item, size, partner, partner_size)""",
+            "shared",
+        ).withColumn("score", F.expr(closeness.score))
+        ranked = top_k(both_ways, ["item"], [F.desc("score"), "partner"], k)
+        return staged(
+            ranked.select("item", "rank", "partner", "shared", "size", "partner_size", "score")
+        )

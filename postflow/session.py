@@ -50,3 +50,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.unset(name)
         else:
             spark.conf.set(name, previous)
+
+
+@contextmanager
+def shuffle_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
+    """Give each shuffle that runs within the block exactly ``n_tasks`` partitions.
+
+    Spark otherwise merges partitions by their bytes, however many rows a task makes out of them.
+    """
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", str(n_tasks)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        yield

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from postflow.operators import cooccurrence
 from postflow.operators.cooccurrence import JACCARD, SHARED_WEIGHT, Baskets, closest_partners
 from postflow.operators.graphs import connected_components, page_rank
 from postflow.operators.periods import value_periods
@@ -177,6 +178,35 @@ def test_crawlers_that_see_everything_are_not_paired_up(spark, n_viewers, n_prof
     )
 
 
+def test_busy_viewers_do_not_make_a_crawler_pair_its_profiles(spark, rng, monkeypatch):
+    stored_rows = []
+
+    def counting(table):
+        stored = staged(table)
+        stored_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(cooccurrence, "staged", counting)
+    made = [range(400), *(rng.sample(range(400), 8) for _ in range(100))]
+    members = [(viewer, profile) for viewer, seen in enumerate(made) for profile in seen]
+    views = frame(spark, members, "viewer bigint, profile bigint")
+    found = closest_partners(Baskets.of_rows(views, "viewer", "profile", 4), JACCARD, 3, 2)
+    expected = brute_force_partners(made, lambda both, a, b: both / (a + b - both), 3, 2)
+    assert Counter(rows(found.select("item", "rank", "partner", "shared"))) == expected
+    assert max(stored_rows) < 100 * 8**2
+
+
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 1000)
+    settings = spark.conf.getAll
+    # Each two viewers see the same ten profiles, which makes 20,000 ordered pairs.
+    views = spark.range(2000).selectExpr("id div 10 AS viewer", "id % 1000 AS profile")
+    found = closest_partners(Baskets.of_rows(views, "viewer", "profile"), JACCARD, 9, 2)
+    assert rows(found.groupBy("shared", "score").count()) == [(2, 1.0, 9000)]
+    assert len(found.inputFiles()) >= 20
+    assert spark.conf.getAll == settings
+
+
 def test_shortlists_skip_the_met_however_many(spark, small_keys_are_hot):
     lists = spark.range(5000).selectExpr("'long' AS list", "id AS profile_id")
     lists = lists.union(
