Halve the CPU cost of splitting words in license scans

Symptom: document_licenses took 497 CPU seconds per input GB, nearly all in the two stages that split texts into words.
Evidence: on 0.51 GB those stages took 143 and 106 s of JVM CPU. The word pattern was a negated class of four ranges, which Java tests one after another for every character.
Fix: list the same separators one by one, so that Java looks them up in a table. Words, votes and spans stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 644 -> 302 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 4911 -> 1596 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 66 -> 30 s, peak JVM execution memory of a task 104 -> 104 MB; with hot keys, at 0.6 GB of input CPU 286 -> 200 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -23,8 +23,10 @@ from postflow.llm.license_templates import TEMPLATES, Template
 from postflow.operators.skew import MAX_BROADCAST_ROWS
 from postflow.workspace import staged, unique_name
 
-# A word is a run of ASCII letters, digits and characters outside ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters, digits and characters outside ASCII. The separators are listed
+# one by one: Java looks such a list up in a table, but tests every character against each range.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+LICENSE_WORD = f"[^{_SEPARATORS}]+"
 
 GRAM_WORDS = 3
 MAX_DRIFT = 4

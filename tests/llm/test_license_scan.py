@@ -71,6 +71,24 @@ def test_each_row_is_scanned_on_its_own_whatever_its_id(spark):
     assert rows[0]["span"] == 2 and "Python" not in plan(scanned)
 
 
+def test_only_ascii_characters_other_than_letters_and_digits_part_words(spark, tmp_path):
+    texts = [f"CC{chr(code)}BY{chr(code)}NC" for code in (*range(300), 0x2014, 0x3000, 0x1F33F)]
+    texts += ODD_TEXTS
+    docs = [{"doc_id": number, "text": text} for number, text in enumerate(texts)]
+    docs += [docs[-1], {"doc_id": None, "text": "CC BY-NC"}]
+    found = in_id_order(document_licenses(spark, write_corpus(tmp_path, documents=docs)))
+    expected = [license_words(doc["text"]) for doc in docs]
+    assert [(row["n_words"], row["n_base"]) for row in found] == [
+        (len(words), int(words == ["cc", "by", "nc"])) for words in expected
+    ]
+
+
+def test_words_are_matched_without_character_ranges(spark, tmp_path):
+    corpus = write_corpus(tmp_path, documents=[{"doc_id": 1, "text": "CC BY-NC"}])
+    classes = re.findall(r"\[\^([^]]+)]\+", plan(document_licenses(spark, corpus)))
+    assert classes and not any("-" in listed for listed in classes)
+
+
 def test_a_template_shorter_than_a_gram_is_refused(spark):
     with pytest.raises(ValueError, match="Templates need"):
         scan_licenses(documents(spark, []), [Template("short", "two words")])
