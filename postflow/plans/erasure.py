@@ -22,6 +22,16 @@ def _ids_by_month(rows: DataFrame) -> DataFrame:
     return rows.select(MONTH, F.posexplode(ids).alias("place", "id"))
 
 
+def _closed_uses(rows: DataFrame, open_accounts: DataFrame) -> DataFrame:
+    """The ``count`` of each closed ``id`` and, with a null id, of all closed ones in each month."""
+    used = _ids_by_month(rows).where("id IS NOT NULL").groupBy("id", MONTH).count()
+    return (
+        used.join(open_accounts.selectExpr("profile_id AS id"), "id", "anti")
+        .groupingSets([["id"], [MONTH]], "id", MONTH)
+        .agg(F.sum("count").alias("count"))
+    )
+
+
 def erase_accounts(table: str, open_accounts: DataFrame) -> DataFrame:
     """Delete the rows of posters that are not in ``open_accounts``, and null such viewers.
 
@@ -32,34 +42,33 @@ def erase_accounts(table: str, open_accounts: DataFrame) -> DataFrame:
     spark = open_accounts.sparkSession
     rows = spark.table(table)
     with temporary_tables(spark) as stage:
-        used = _ids_by_month(rows).where("id IS NOT NULL").groupBy("id").count()
-        closed = stage(used.join(open_accounts.selectExpr("profile_id AS id"), "id", "anti"))
+        uses = stage(_closed_uses(rows, open_accounts))
+        closed, monthly = uses.where("id IS NOT NULL"), uses.where("id IS NULL")
+        months = [row[MONTH] for row in monthly.collect()]
         hot = HotKeys.from_counts(closed, "id", "count")
 
         def flagged(marked: DataFrame, column: str, flag: str) -> DataFrame:
             flags = closed.selectExpr(f"id AS {column}", f"true AS {flag}")
             return hot.on(column).join(marked, flags, "left").fillna(False, flag)
 
-        marked = flagged(rows, "profile_id", "deleted")
+        changed = F.col(MONTH).isin(months) | (F.isnull(MONTH) & F.lit(None in months))
+        marked = flagged(rows.where(changed), "profile_id", "deleted")
         if "viewer_id" in rows.columns:
             marked = flagged(marked, "viewer_id", "anonymised").withColumn(
                 "viewer_id", F.expr("if(anonymised, NULL, viewer_id)")
             )
-        else:
-            marked = marked.withColumn("anonymised", F.lit(False))
-
-        changes = staged(
-            marked.where("deleted OR anonymised")
-            .groupBy(MONTH)
-            .agg(
-                F.count_if("deleted").alias("n_deleted"),
-                F.count_if(~F.col("deleted")).alias("n_anonymised"),
+            # Counts of ids do not tell whether a closed viewer's row is deleted anyway.
+            counts = (
+                marked.where("deleted OR anonymised")
+                .groupBy(MONTH)
+                .agg(F.count_if("deleted"), F.count_if(~F.col("deleted")))
             )
-        )
-        if months := [row[MONTH] for row in changes.collect()]:
-            changed = F.col(MONTH).isin(months) | (F.isnull(MONTH) & F.lit(None in months))
-            kept = marked.where(changed & ~F.col("deleted")).select(rows.columns)
-            replace_months(kept, table, emptied=months)
+        else:
+            counts = monthly.select(MONTH, "count", F.lit(0).cast("long"))
+
+        changes = staged(counts.toDF(MONTH, "n_deleted", "n_anonymised"))
+        if months:
+            replace_months(marked.where("NOT deleted").select(rows.columns), table, emptied=months)
     return changes
 
 

@@ -1,5 +1,7 @@
 """Erasing closed accounts from stored tables."""
 
+from collections import Counter
+from contextlib import contextmanager
 from datetime import date
 from unittest import mock
 
@@ -8,7 +10,7 @@ import pytest
 
 from postflow.plans import erasure
 from postflow.sources import serving
-from postflow.workspace import unique_name
+from postflow.workspace import staged, unique_name
 from tests.building import at, event, frame, write_dataset
 from tests.comparing import rows
 from tests.crashing import Stopped
@@ -17,6 +19,25 @@ MARCH, APRIL = date(2024, 3, 1), date(2024, 4, 1)
 CLOSED = 9
 
 
+def new_store(spark, folder, stored, schema="profile_id bigint, month date"):
+    table = unique_name("store")
+    serving.write_serving_table(frame(spark, stored, schema), table, path=str(folder))
+    return table
+
+
+@contextmanager
+def started_jobs(spark):
+    """A list that holds, after the block, the ids of the jobs that ran within it."""
+    context, group, jobs = spark.sparkContext, unique_name("jobs"), []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def test_no_file_keeps_a_closed_account(spark, tmp_path):
     def interaction(viewer, poster):
         return {"occurred_at": at("2024-03-31 23:59"), "viewer_id": viewer, "profile_id": poster}
@@ -63,3 +84,48 @@ def test_a_stopped_erasure_is_completed_and_a_further_one_changes_nothing(spark,
     assert spark.table(table).inputFiles() == files
     assert rows(spark.table(table)) == [(1, MARCH), (1, APRIL)]
     assert serving.superseded_folders(spark, table) == [f"month={MARCH}", f"month={APRIL}"]
+
+
+def test_deleted_pins_are_counted_without_another_scan_of_the_store(spark, tmp_path):
+    table = new_store(spark, tmp_path, [(1, MARCH), (CLOSED, APRIL)])
+    with mock.patch.object(erasure, "staged", wraps=staged) as staging:
+        changes = erasure.erase_accounts(table, frame(spark, [(1,)], "profile_id bigint"))
+    assert rows(changes) == [(APRIL, 1, 0)]
+    (counts,) = staging.call_args.args
+    assert not any(str(tmp_path) in file for file in counts.inputFiles())
+
+
+def test_superseded_folders_are_listed_without_reading_rows(spark, tmp_path):
+    table = new_store(spark, tmp_path, [(1, MARCH), (1, APRIL), (1, None)])
+    serving.replace_months(spark.table(table).where(f"month = '{MARCH}'"), table, emptied=[None])
+    with started_jobs(spark) as jobs:
+        folders = serving.superseded_folders(spark, table)
+    assert folders == [f"month={MARCH}", "month=__HIVE_DEFAULT_PARTITION__"]
+    assert jobs == []
+
+
+@pytest.mark.parametrize("with_viewers", [False, True])
+def test_repeated_and_null_ids_are_counted_in_every_month(
+    spark, tmp_path, small_keys_are_hot, with_viewers
+):
+    may = date(2024, 5, 1)
+    stored = [(CLOSED, CLOSED, MARCH)] * 6 + [(8, 1, MARCH), (CLOSED, None, None)]
+    stored += [(None, 8, None), (1, CLOSED, APRIL), (1, CLOSED, APRIL), (None, None, may)]
+    other = "viewer_id" if with_viewers else "index"
+    table = new_store(spark, tmp_path, stored, f"profile_id bigint, {other} bigint, month date")
+    accounts = frame(spark, [(1,), (1,), (None,)], "profile_id bigint")
+    changes = Counter(rows(erasure.erase_accounts(table, accounts)))
+    if with_viewers:
+        assert changes == Counter([(MARCH, 7, 0), (None, 1, 1), (APRIL, 0, 2)])
+        left = [(poster, None, month) for poster, _, month in stored[8:]]
+    else:
+        assert changes == Counter([(MARCH, 7, 0), (None, 1, 0)])
+        left = stored[8:]
+    assert Counter(rows(spark.table(table))) == Counter(left)
+    assert rows(erasure.erase_accounts(table, accounts)) == []
+
+
+def test_an_empty_store_has_nothing_to_erase(spark, tmp_path):
+    table = new_store(spark, tmp_path, [])
+    assert rows(erasure.erase_accounts(table, frame(spark, [], "profile_id bigint"))) == []
+    assert serving.superseded_folders(spark, table) == []
