Shuffle tag lists and their pairs only once

Symptom: related_tags wrote 184 MB and read 185 MB of shuffle for 0.06 GB of input.
Evidence: data moved twice. Grouped tag lists were dealt out again before pairing (25 MB), and a few dozen long lists, paired by kinds, sent all candidate pairs through another join (56 MB).
Fix: store the lists in one file per pairing task straight from their grouping. Use kinds only where they halve the pairs, join only pairs that have kinds, and count tasks for short and long lists separately. similar_profiles shares this code.
Effect: at 1 GB of input CPU 487 -> 367 s, shuffle 2.19 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.51 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 136 -> 117 MB; at 6 GB of input CPU 1212 -> 1058 s, shuffle 12.26 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.88 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 235 -> 226 MB; with hot keys, at 1 GB of input CPU 442 -> 366 s, shuffle 2.19 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.51 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 136 -> 117 MB.

@@ -10,6 +10,8 @@ Pairing up the items of a basket costs the square of its size, so baskets are tr
 * Each basket that pairs kinds also splits the kinds of the others. Many of middling size would
   leave a crawler with nearly as many kinds as items, so large baskets below a *cut* take no part
   in kinds and pair their items in tiles. The cut is put where it makes the fewest pairs.
+* Completing the counts shuffles the pairs a second time, so kinds are used only if they at least
+  halve the number of pairs. Otherwise all large baskets lie below the cut.
 
 The number of tasks follows the number of pairs, so a task's share does not grow with the data.
 """
@@ -19,17 +21,19 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.operators.ranking import top_k
 from postflow.operators.skew import HotKeys, join_on_compound_key
-from postflow.session import shuffle_tasks
+from postflow.session import shuffle_tasks, task_per_file
 from postflow.workspace import staged
 
 SMALL_BASKET_ITEMS = 64
 PAIRS_PER_TASK = 2_000_000
 
+_ABOVE_ALL_BASKETS = 2**63 - 1
+
 
 @dataclass(frozen=True)
 class Closeness:
@@ -46,11 +50,27 @@ SHARED_WEIGHT = Closeness("shared", ("partner",))
 JACCARD = Closeness("shared / (size + partner_size - shared)", ("partner_size", "partner"))
 
 
+def _total(df: DataFrame, value: Column) -> int:
+    return int(df.agg(F.sum(value)).first()[0] or 0)
+
+
+def _tasks_for(spark: SparkSession, n_pairs: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_pairs / PAIRS_PER_TASK))
+
+
+def _staged_for_pairing(grouped: DataFrame, n_pairs: int) -> DataFrame:
+    """Store baskets from the shuffle that groups them, in a file for each task that pairs them."""
+    spark = grouped.sparkSession
+    with shuffle_tasks(spark, _tasks_for(spark, n_pairs)):
+        return staged(grouped)
+
+
 @dataclass(frozen=True)
 class Baskets:
     """Weighted baskets: the ``small`` ones as arrays, the ``large`` ones as a row per item.
 
     ``small`` has ``basket, weight, items`` and ``large`` has ``basket, weight, n_items, item``.
+    Each file of ``small`` holds one task's share of the pairs, so it is paired without a shuffle.
     """
 
     small: DataFrame
@@ -64,7 +84,9 @@ class Baskets:
         """From an array of distinct items per row. Equal sets become one basket of more weight."""
         sets = df.groupBy(F.sort_array(items).alias("items")).agg(F.count("*").alias("weight"))
         numbered = sets.withColumn("basket", F.monotonically_increasing_id())
-        baskets = staged(numbered.withColumn("n_items", F.size("items")))
+        sizes = df.select(F.size(items).cast("long").alias("n_items"))
+        n_pairs = _total(sizes, F.col("n_items") * F.least("n_items", F.lit(small_items)))
+        baskets = _staged_for_pairing(numbered.withColumn("n_items", F.size("items")), n_pairs)
         large = baskets.where(F.col("n_items") > small_items)
         return cls(
             baskets.where(F.col("n_items").between(1, small_items)).drop("n_items"),
@@ -82,9 +104,10 @@ class Baskets:
             members.groupBy("basket").agg(F.count("*").alias("n_items"), F.lit(1).alias("weight"))
         )
         sized = staged(HotKeys.find(members, "basket").join(members, sizes))
-        small = sized.where(F.col("n_items") <= small_items).groupBy("basket", "weight")
+        in_small = sized.where(F.col("n_items") <= small_items)
+        small = in_small.groupBy("basket", "weight").agg(F.collect_list("item").alias("items"))
         return cls(
-            small.agg(F.collect_list("item").alias("items")),
+            _staged_for_pairing(small, _total(in_small, F.col("n_items"))),
             sized.where(F.col("n_items") > small_items),
             small_items,
         )
@@ -121,16 +144,18 @@ def _tiles(members: DataFrame, tile_items: int) -> DataFrame:
     return placed.join(mirrored.hint("merge"), ["basket", "block", "other_block"])
 
 
-def _cheapest_cut(large: DataFrame) -> tuple[int, int]:
+def _cheapest_cut(large: DataFrame, small_pairs: int) -> tuple[int, int]:
     """The size from which baskets best pair kinds, and the pairs that all large ones then make.
 
     One size is tried between every two powers of two, by counting kinds without pairing them.
+    None is taken unless it halves all pairs, the ``small_pairs`` included.
     """
     size = F.col("n_items")
     tiers = large.groupBy(F.floor(F.log2(size))).agg(F.min(size), F.sum(size)).collect()
     item_pairs = {least: pairs for _, least, pairs in tiers}
-    if not item_pairs:
-        return 0, 0
+    without_kinds = sum(item_pairs.values())
+    if without_kinds <= small_pairs:
+        return _ABOVE_ALL_BASKETS, without_kinds
     tried = large.withColumn("cut", F.explode(F.lit(list(item_pairs)))).where(size >= F.col("cut"))
     kinds = tried.groupBy("cut", "item").agg(F.bit_xor(F.xxhash64("basket")).alias("kind"))
     kind_pairs = (
@@ -145,14 +170,17 @@ def _cheapest_cut(large: DataFrame) -> tuple[int, int]:
         cut: pairs + sum(n for least, n in item_pairs.items() if least < cut)
         for cut, pairs in sorted(kind_pairs.collect())
     }
-    return min(totals.items(), key=lambda total: total[1])
+    cut, with_kinds = min(totals.items(), key=lambda total: total[1])
+    if 2 * (small_pairs + with_kinds) > small_pairs + without_kinds:
+        return _ABOVE_ALL_BASKETS, without_kinds
+    return cut, with_kinds
 
 
-def _item_pairs(baskets: Baskets, cut: int, n_tasks: int) -> DataFrame:
+def _item_pairs(baskets: Baskets, cut: int) -> DataFrame:
     """``weight, item, partner`` for every two items of each basket below the ``cut``."""
-    small = baskets.small.repartition(n_tasks, "basket")
+    in_small = _pairs_within(baskets.small, "items", "items")
     tiles = _tiles(baskets.large.where(F.col("n_items") < cut), baskets.small_items)
-    return _pairs_within(small, "items", "items").union(_pairs_within(tiles, "items", "partners"))
+    return in_small.union(_pairs_within(tiles, "items", "partners"))
 
 
 def _frequent_items(baskets: Baskets, cut: int, min_size: int) -> DataFrame:
@@ -206,29 +234,40 @@ def _shortlists(items: DataFrame, overlaps: DataFrame, closeness: Closeness, k:
     return contenders.groupBy("kind").agg(F.collect_list("partner").alias("partners"))
 
 
+def _with_overlaps(pairs: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """Add what their kinds share to stored pairs. Only those that have two kinds are shuffled."""
+    has_kinds = (F.col("kind") != "") & (F.col("partner_kind") != "")
+    return (
+        join_on_compound_key(pairs.where(has_kinds), overlaps, ["kind", "partner_kind"], "left")
+        .withColumn("shared", F.expr("shared + coalesce(in_large, 0)"))
+        .drop("in_large")
+        .unionByName(pairs.where(~has_kinds))
+    )
+
+
 def closest_partners(baskets: Baskets, closeness: Closeness, k: int, min_shared: int) -> DataFrame:
     """Each item's ``k`` closest partners among those that share ``min_shared`` or more with it.
 
     Returns ``item, rank, partner, shared, size, partner_size, score``, where ``shared`` is the
     weight of the baskets that hold both and a size that of the baskets that hold one.
     """
-    cut, large_pairs = _cheapest_cut(baskets.large)
-    small_pairs = baskets.small.agg(F.sum(F.size("items") ** 2)).first()[0] or 0
-    n_pairs = small_pairs + large_pairs + (k + 1) * baskets.large.count()
+    small_pairs = _total(baskets.small, F.size("items") ** 2)
+    cut, large_pairs = _cheapest_cut(baskets.large, small_pairs)
+    listed_pairs = (k + 1) * baskets.large.count()
     spark = baskets.small.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_pairs / PAIRS_PER_TASK))
+    n_tasks = _tasks_for(spark, small_pairs) + _tasks_for(spark, large_pairs + listed_pairs)
 
     items = staged(_frequent_items(baskets, cut, min_shared))
     hot, common_kinds = HotKeys.from_counts(items, "item", "size"), HotKeys.find(items, "kind")
     kinds = staged(_kinds_in_baskets(baskets, cut, items, hot))
-    with shuffle_tasks(spark, n_tasks):
+    with shuffle_tasks(spark, n_tasks), task_per_file(spark):
         overlaps = staged(_kind_overlaps(kinds, baskets.small_items))
         enough = overlaps.where(F.col("in_large") >= min_shared)
         shortlists = _shortlists(items, enough, closeness, k)
         listed = common_kinds.join(items, shortlists).withColumn("partner", F.explode("partners"))
         most_in_large = overlaps.agg(F.max("in_large")).first()[0] or 0
         counted = (
-            _item_pairs(baskets, cut, n_tasks)
+            _item_pairs(baskets, cut)
             .union(listed.selectExpr("0", "least(item, partner)", "greatest(item, partner)"))
             .where(F.col("item") < F.col("partner"))
             .groupBy("item", "partner")
@@ -242,11 +281,7 @@ def closest_partners(baskets: Baskets, closeness: Closeness, k: int, min_shared:
         hopeful = hot.join(counted, items).where(suffices | (F.col("kind") != ""))
         described = hot.on("partner").join(hopeful, partners)
         candidates = staged(described.where(suffices | (F.col("partner_kind") != "")))
-        complete = (
-            join_on_compound_key(candidates, overlaps, ["kind", "partner_kind"], "left")
-            .withColumn("shared", F.expr("shared + coalesce(in_large, 0)"))
-            .where(suffices)
-        )
+        complete = _with_overlaps(candidates, overlaps).where(suffices)
         both_ways = complete.selectExpr(
             """stack(2, item, size, partner, partner_size, partner, partner_size, item, size)
             AS (item, size, partner, partner_size)""",

@@ -63,3 +63,11 @@ def shuffle_tasks(spark: SparkSession, n_tasks: int) -> Iterator[None]:
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
     ):
         yield
+
+
+@contextmanager
+def task_per_file(spark: SparkSession) -> Iterator[None]:
+    """Keep the scans that run within the block from packing several files into one task."""
+    full_task = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with setting(spark, "spark.sql.files.openCostInBytes", full_task):
+        yield

@@ -21,8 +21,10 @@ from postflow.operators.ranking import preview, rank_categories, with_position
 from postflow.operators.running import with_preceding
 from postflow.operators.shortlists import first_unmet
 from postflow.operators.skew import MIN_SALTS, SALT, HotKeys, join_on_compound_key
+from postflow.plans.tags import related_tags
+from postflow.session import task_per_file
 from postflow.workspace import staged
-from tests.building import at, event, frame
+from tests.building import at, event, frame, write_dataset
 from tests.comparing import assert_same, rows
 
 
@@ -207,6 +209,54 @@ def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("n_large", [1, 3])
+def test_a_few_long_lists_add_no_shuffle_of_baskets_or_pairs(spark, rng, monkeypatch, n_large):
+    plans, stored = [], []
+
+    def recording(table):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        stored.append(staged(table))
+        return stored[-1]
+
+    monkeypatch.setattr(cooccurrence, "staged", recording)
+    names = [str(number) for number in range(40)]
+    made = [rng.sample(names, 3) for _ in range(30)]
+    made += [rng.sample(names, 10) for _ in range(n_large)] * 2
+    table = frame(spark, [(basket,) for basket in made], "tags array<string>")
+    found = closest_partners(Baskets.of_arrays(table, F.col("tags"), 4), SHARED_WEIGHT, 3, 2)
+    expected = brute_force_partners(made, lambda both, a, b: both, 3, 2)
+    assert Counter(rows(found.select("item", "rank", "partner", "shared"))) == expected
+    assert not any("REPARTITION" in plan for plan in plans)
+    to_complete = [pairs.where("kind != ''") for pairs in stored if "partner_kind" in pairs.columns]
+    assert to_complete and all(pairs.isEmpty() for pairs in to_complete)
+
+
+def test_small_baskets_are_stored_in_even_shares_of_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 5000)
+    # The longer lists all come first.
+    lists = spark.range(4000).selectExpr("sequence(id, id + if(id < 1000, 9, 1)) AS tags")
+    small = Baskets.of_arrays(lists, F.col("tags")).small
+    with task_per_file(spark):
+        shares = rows(small.groupBy(F.spark_partition_id()).agg(F.sum(F.size("items") ** 2)))
+    assert len(shares) >= 23 and max(pairs for _, pairs in shares) < 2 * 5000
+
+
+@pytest.mark.parametrize(
+    ("tag_lists", "expected"),
+    [
+        ([], []),
+        ([None, "", " , ,"], []),
+        (
+            [None, "", "a,b", "a,b", " B,a,A,", "a", "c"],
+            [("a", 1, "b", 3, 0.75, 1.25), ("b", 1, "a", 3, 1.0, 1.25)],
+        ),
+    ],
+)
+def test_related_tags_skip_empty_lists_and_count_repeats(spark, tmp_path, tag_lists, expected):
+    data_dir = write_dataset(tmp_path, pin_events=[event(1, tag_list=tags) for tags in tag_lists])
+    assert sorted(rows(related_tags(spark, data_dir))) == expected
+
+
 def test_shortlists_skip_the_met_however_many(spark, small_keys_are_hot):
     lists = spark.range(5000).selectExpr("'long' AS list", "id AS profile_id")
     lists = lists.union(
